@@ -1,15 +1,18 @@
 """Helpers for writing small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from whatif.schema import TABLE_SCHEMAS
+from whatif.sources.literals import literal_table
 from whatif.specifications import specification
 
 _DUCKDB_TYPES = {
@@ -23,6 +26,17 @@ _DUCKDB_TYPES = {
 }
 
 
+def table(spark, schema, values):
+    """A DataFrame of tuples, under a schema that may be given as text."""
+    return literal_table(spark, values, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def arrow_table(name, rows):
     """Rows of an input table, given as tuples; columns left off at the end are null."""
     schema = to_arrow_schema(TABLE_SCHEMAS[name])
