@@ -24,8 +24,8 @@ BIRTHS = [
     date(1, 1, 1),
     None,
 ]
-# The two spellings of "é", and two characters that sort differently in UTF-16 than by code point.
-CLASSIFICATIONS = ["A", "A", "a", "", 'x,"y"\\', "é", "é", "Ａ", "\U0001f600", None]
+# With both Unicode forms of one letter, and two characters whose order differs in UTF-16.
+CLASSIFICATIONS = ["A", "A", "a", "", 'x,"y"\\', "\u00e9", "e\u0301", "\uff21", "\U0001f600", None]
 SCORES = [1, 2, 2, 9, 10, 0, -1, None]
 LABELS = ["Ja", "Ja", "Ja", "Nee", "Nee", "Nee", "ja", "Nee ", "", None]
 MOMENTS = [
@@ -96,7 +96,7 @@ FILES = {
     "clean.csv": [HEADER, GOOD_LINE, line_with(case_id=str(BIG), goal_reached="")],
     "header only.csv": [HEADER],
     "bad header.csv": ['a,"b', "1,2"],
-    "other.csv": ['"a,1",b,c,,e', "TRUE,1.5,2020-1-1,,1", "false,-3,2020-01-01 1:2:3.25,,true", "1"],
+    "other.csv": ['"a,1",b,c,,e', "TRUE,1.5,2020-1-1,,1", "false,-3,2020-1-01 1:2:3.25,,true", "1"],
 }
 
 SUBJECT_REFS = ["6", " 6 ", "006", "1", "1", "2", "3", "7", "999", "0" * 19, "9" * 18, "-6", "6.0"]

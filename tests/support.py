@@ -28,7 +28,9 @@ _DUCKDB_TYPES = {
 
 def table(spark, schema, values):
     """A DataFrame of tuples, under a schema that may be given as text."""
-    return literal_table(spark, values, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return literal_table(spark, values, schema)
 
 
 def physical_plan(frame):

@@ -31,5 +31,6 @@ def test_one_person_is_scored_from_a_csv_history(small, tmp_path):
     )
     files = (tmp_path / "result").glob("*.json")
     scores = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    assert {(score["subject_id"], score["is_candidate"]) for score in scores} == {(6, True), (6, False)}
+    assert {score["subject_id"] for score in scores} == {6}
+    assert {score["is_candidate"] for score in scores} == {True, False}
     assert (tmp_path / "out" / "row_counts" / "_SUCCESS").exists()

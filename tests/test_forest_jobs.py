@@ -1,6 +1,6 @@
 """Jobs that train a forest.
 
-A forest's probabilities have no exact statement. So these tests check exactly which rows are scored,
+A forest's probabilities have no exact statement. So these tests check which rows are scored,
 recompute every derived figure from plain scores, and measure accuracy on held-out people.
 """
 
@@ -123,14 +123,15 @@ def test_cohort_scores_are_replaced_by_a_rerun(spark, awkward, tmp_path):
     first = rows(scoring.score_cohort(spark, awkward, settings=QUICK, out=tmp_path))
     again = rows(scoring.score_cohort(spark, awkward, settings=QUICK, out=tmp_path))
     assert sorted(again) == sorted(first)
-    expected = specified(awkward, "build_model_input", f"{KEY}, goal_reached, is_candidate", OF_COHORT)
+    own_values = f"{KEY}, goal_reached, is_candidate"
+    expected = specified(awkward, "build_model_input", own_values, OF_COHORT)
     assert_same_rows([row[:6] for row in again], expected)
     files = (tmp_path / "cohort_scores").glob("*.json")
     assert sum(len(file.read_text().splitlines()) for file in files) == len(expected)
 
     counts = read_document(spark, f"{tmp_path}/row_counts")
-    everything = specified(awkward, "history_and_candidates", rest=f"{OF_COHORT} OR NOT is_candidate")
-    assert counts["total_rows"] + counts["dropped_rows"] == len(everything)
+    offered = specified(awkward, "history_and_candidates", rest=f"{OF_COHORT} OR NOT is_candidate")
+    assert counts["total_rows"] + counts["dropped_rows"] == len(offered)
 
 
 def test_relapse_is_found_by_name_when_placeholders_make_it_the_rarer_class(spark, small):
@@ -165,20 +166,23 @@ def test_population_run_resumes_with_the_folds_that_are_missing(
     scores = run()
     assert (sorted(trained[:2]), trained[2:]) == ([0, 2], [1])
     assert_same_rows(rows(scores, *CANDIDATE_KEY), specified(awkward, "scorable_candidates", KEY))
-    assert max(Counter(person for person, _ in set(rows(scores, "subject_id", "fold"))).values()) == 1
+    assert len(set(rows(scores, "subject_id", "fold"))) == len(set(rows(scores, "subject_id")))
     with pytest.raises(ValueError, match="other settings"):
         run(replace(QUICK, seed=1))
 
 
 def test_own_outcomes_never_affect_a_cross_validated_prediction(spark, awkward, tmp_path):
     def predictions(tables):
-        return evaluation.cross_validate_forest(spark, tables, settings=QUICK, folds=3, out=tmp_path)
+        return evaluation.cross_validate_forest(
+            spark, tables, settings=QUICK, folds=3, out=tmp_path
+        )
 
     plain = predictions(awkward)
     own_values = specified(awkward, "usable_outcomes", f"{KEY}, goal_reached, relapsed")
     assert_same_rows([row[:6] for row in rows(plain)], own_values)
-    quality = dict(rows(spark.read.parquet(f"{tmp_path}/cross_validation_quality"), "fold", "n_rows"))
-    assert quality == dict(rows(plain.groupBy("fold").count())) | {None: len(own_values)}
+    quality = spark.read.parquet(f"{tmp_path}/cross_validation_quality")
+    sizes = dict(rows(plain.groupBy("fold").count())) | {None: len(own_values)}
+    assert dict(rows(quality, "fold", "n_rows")) == sizes
 
     flipped = predictions(with_labels_flipped(Tables(spark, awkward), subject_id=1))
     for people, unchanged in (("subject_id = 1", True), ("subject_id <> 1", False)):

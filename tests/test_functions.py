@@ -162,7 +162,8 @@ def test_sparse_vector_can_be_very_wide(spark):
 
 def test_mean_probability_does_not_depend_on_row_order(spark):
     values = spark.range(1, 3000).select((1 / F.col("id")).alias("value"))
-    means = {values.repartition(n).agg(mean_probability(F.col("value"))).first()[0] for n in (1, 3, 7)}
+    mean = mean_probability(F.col("value"))
+    means = {values.repartition(n).agg(mean).first()[0] for n in (1, 3, 7)}
     assert len(means) == 1
     assert means.pop() == pytest.approx(sum(1 / n for n in range(1, 3000)) / 2999)
-    assert evaluate(spark, "double", [0.1] * 3, mean_probability(F.col("value"))) == [0.1]
+    assert evaluate(spark, "double", [0.1] * 3, mean) == [0.1]

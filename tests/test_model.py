@@ -147,8 +147,8 @@ def test_all_importance_goes_to_the_only_varying_column(spark):
 def test_a_history_of_one_row_and_one_class(spark, label, p_relapse):
     history = two_options(spark, 1).where("id = 0").withColumn("relapsed", F.lit(label))
     forest = train(history, SETTINGS, REPORTING_DATE)
-    scored = forest.score(history, "probabilities")
-    assert rows(scored, "p_relapse", "predicted_label", "probabilities") == [(p_relapse, label, [1])]
+    (row,) = forest.score(history, "probabilities").collect()
+    assert (row.p_relapse, row.predicted_label, row.probabilities) == (p_relapse, label, [1])
     assert rows(explain(forest, history), "base_rate") == [(p_relapse,)]
     assert {share for _, _, share in column_importances(forest)} == {0.0}
 

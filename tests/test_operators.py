@@ -20,7 +20,7 @@ from whatif.operators.partitioning import lookup_join, many_to_many_join
 from whatif.plans import estimates, steps
 from whatif.plans.evidence import grow_decision_tree
 from whatif.plans.features import build_feature_table, build_model_input, cohort_holdout_split
-from whatif.plans.people import linked_subject_groups, subject_ages
+from whatif.plans.people import linked_cohort, linked_subject_groups, subject_ages
 from whatif.schema import CATEGORIES, FEATURES, NUMBERS
 from whatif.sources.outputs import read_document
 
@@ -172,8 +172,18 @@ def test_groups_ignore_unknown_people_and_cases(spark, large_table_plans, reques
     assert_same_rows(rows(linked_subject_groups(spark, folder)), brute_force_groups(people, links))
 
 
+def test_linked_cohort_takes_whole_groups(spark, small):
+    people = [n for (n,) in sql(small, "SELECT subject_id FROM subjects").fetchall()]
+    members = {n for (n,) in sql(small, "FROM cohort_members").fetchall()}
+    groups = brute_force_groups(people, specified(small, "reported_cases", "subject_id, case_id"))
+    touched = {group for person, group, _ in groups if person in members}
+    expected = [(n, group, n in members) for n, group, _ in groups if group in touched]
+    assert len(members) < len(expected) < len(people)
+    assert_same_rows(rows(linked_cohort(spark, small)), expected)
+
+
 def brute_force_tree(outcomes, node_no=1):
-    """The tree in exact fractions. Each outcome holds the features, and last whether it relapsed."""
+    """The tree in exact fractions. An outcome holds the features, then whether it relapsed."""
 
     def impurity_mass(part):
         relapses = sum(row[-1] for row in part)
@@ -235,8 +245,8 @@ def test_folds_are_even_and_overlap_is_refused(spark):
 
 def test_distinct_estimate_is_close_and_repeatable_beyond_the_size_of_its_sketch(spark):
     def estimate(partitions):
-        values = spark.range(600_000, numPartitions=partitions).selectExpr("1 AS g", "id DIV 2 AS v")
-        return distinct_estimates(values, ["g"], "v").first()
+        values = spark.range(600_000, numPartitions=partitions)
+        return distinct_estimates(values.selectExpr("1 AS g", "id DIV 2 AS v"), ["g"], "v").first()
 
     assert estimate(1) == estimate(7)
     assert estimate(3).n_distinct == pytest.approx(300_000, rel=0.03)

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +21,9 @@ from whatif.schema import CANDIDATE_KEY
 from whatif.sources.batches import AppendTable
 from whatif.sources.outputs import Outputs
 from whatif.streaming.requests import stream_score_requests
+from whatif.streaming.runner import Pace
+
+FILE_BY_FILE = Pace(files_per_batch=1)
 
 STREAMED_TABLES = {
     "stream_history_load": ["history_lines"],
@@ -53,20 +58,20 @@ class Deliveries:
         return [content[:400], content[400::2], content[401::2]]
 
     def _write(self, name, content, part=0):
-        path = f"{self.folder}/{name}.parquet/part-{part}.parquet"
-        pq.write_table(arrow_table(name, content), path)
-        return path
+        """Let a file appear all at once. The last part bears a date long before the others."""
+        unfinished = f"{self.folder}/unfinished"
+        pq.write_table(arrow_table(name, content), unfinished)
+        if part == 2:
+            os.utime(unfinished, (0, time.time() - 90 * 24 * 3600))
+        os.rename(unfinished, f"{self.folder}/{name}.parquet/part-{part}.parquet")
 
     def deliver(self, part):
         for name, parts in self.pending.items():
-            path = self._write(name, parts[part], part)
-            if part == 2:
-                long_ago = os.path.getmtime(path) - 90 * 24 * 3600
-                os.utime(path, (long_ago, long_ago))
+            self._write(name, parts[part], part)
 
 
 def run_with_a_crash(run, deliveries, monkeypatch):
-    """Handle one part, crash in the second just after its first write, and finish with the third."""
+    """Handle one part, crash after the first write of the second, and finish with the third."""
     deliveries.deliver(0)
     run()
     deliveries.deliver(1)
@@ -89,12 +94,32 @@ def test_resumed_stream_neither_loses_nor_doubles_rows(spark, awkward, tmp_path,
     deliveries = Deliveries(tmp_path / "in", STREAMED_TABLES[name])
 
     def run():
-        return rows(jobs()[name](spark, deliveries.folder, out=tmp_path, files_per_batch=1))
+        return rows(jobs()[name](spark, deliveries.folder, out=tmp_path, pace=FILE_BY_FILE))
 
     assert_same_rows(run_with_a_crash(run, deliveries, monkeypatch), specified(awkward, name))
     assert_same_rows(run(), specified(awkward, name))
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, awkward, tmp_path):
+    name = "stream_outcome_rates"
+    deliveries = Deliveries(tmp_path / "in", STREAMED_TABLES[name])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            jobs()[name], spark, deliveries.folder, out=tmp_path, pace=Pace(poll_seconds=1)
+        )
+        deadline = time.monotonic() + 120
+        try:
+            for part in range(3):
+                deliveries.deliver(part)
+                while not (tmp_path / "outcome_rates_progress" / "commits" / str(part)).exists():
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(rows(job.result()), specified(awkward, name))
+
+
 def test_streamed_lines_reach_the_history_or_the_quarantine(spark, awkward, tmp_path):
     jobs()["stream_history_load"](spark, awkward, out=tmp_path)
     store = HistoryStore(Outputs(spark, tmp_path))
@@ -118,7 +143,7 @@ def test_each_request_is_answered_once_with_its_persons_scores(
 
     def run():
         answers = stream_score_requests(
-            spark, deliveries.folder, out=tmp_path, files_per_batch=1, **forests
+            spark, deliveries.folder, out=tmp_path, pace=FILE_BY_FILE, **forests
         )
         # From here on the saved forests must do.
         monkeypatch.delattr(FoldTrainer, "forest_for", raising=False)

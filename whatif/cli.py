@@ -5,12 +5,11 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whatif.model.forest import ForestSettings
 from whatif.plans import (
     advice,
     candidates,
@@ -53,7 +52,8 @@ _JOB_MODULES = (
     steps,
 )
 
-# How an option is read, by the type of the job's argument. Other types stay text.
+# How an option is read, by the type of the job's argument. Other types stay text, and a group of
+# settings gives one whole-number option per field.
 _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
@@ -84,22 +84,23 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [p for p in parameters if p.kind is p.KEYWORD_ONLY and p.annotation != DataFrame | None]
 
 
-def _flag(name: str) -> str:
-    return f"--{name.replace('_', '-')}"
-
-
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    def add(name: str, kind: object, default: object) -> None:
+        if default is inspect.Parameter.empty:
+            details = {"required": True}
+        elif default is None:
+            details = {}
+        else:
+            details = {"default": default, "help": f"default {default}"}
+        parser.add_argument(f"--{name.replace('_', '-')}", **_OPTION_KINDS.get(kind, {}), **details)
+
     for option in _options(job):
-        if option.annotation is ForestSettings:
-            for name, default in vars(option.default).items():
-                parser.add_argument(_flag(name), type=int, default=default, help=f"default {default}")
-        elif option.default is option.empty:
-            kind = _OPTION_KINDS.get(option.annotation, {})
-            parser.add_argument(_flag(option.name), required=True, **kind)
+        if is_dataclass(option.default):
+            for name, default in asdict(option.default).items():
+                add(name, int, default)
         else:
-            kind = _OPTION_KINDS.get(option.annotation, {})
             default = date.today() if option.name == "as_of" else option.default
-            parser.add_argument(_flag(option.name), default=default, help=f"default {default}", **kind)
+            add(option.name, option.annotation, default)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -142,8 +143,8 @@ def _open_tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
 def _job_arguments(args: argparse.Namespace) -> dict:
     arguments = {}
     for option in _options(args.job):
-        if option.annotation is ForestSettings:
-            chosen = {field.name: getattr(args, field.name) for field in fields(ForestSettings)}
+        if is_dataclass(option.default):
+            chosen = {name: getattr(args, name) for name in asdict(option.default)}
             arguments[option.name] = replace(option.default, **chosen)
         else:
             arguments[option.name] = getattr(args, option.name)

@@ -51,9 +51,9 @@ def train_on_others(
     if on_null == "fail":
         require_complete(model_input)
 
-    held_out, complete = F.col("held_out"), complete_rows(model_input)
-    to_score = materialize(complete.where(held_out).drop("held_out"))
-    require_disjoint(complete.where(~held_out), to_score)
+    held_out = F.col("held_out")
+    to_score = materialize(complete_rows(model_input).where(held_out).drop("held_out"))
+    require_disjoint(model_input.where(~held_out), to_score)
 
     # With no side for incomplete rows, the pass that finds the patterns also gives every count.
     sides = model_input.withColumn("held_out", F.when(all_present(MODEL_COLUMNS), held_out))

@@ -9,7 +9,8 @@ same forest whatever the files, their order or the cluster.
 
 MLlib also keeps a few kilobytes per training row. Up to ``bootstrap_units`` rows, every copy is a
 row of its own and is drawn separately. Beyond that, copies of one pattern are bundled into weighted
-rows, so that about that many remain. Every outcome still counts; the bootstrap then draws bundles.
+rows, which leaves that many plus at most one per pattern. Every outcome still counts; the bootstrap
+then draws bundles.
 """
 
 import math
@@ -78,14 +79,14 @@ def _partition_count(n_rows: int) -> int:
     return 8 * math.ceil(n_rows / (8 * _MAX_PARTITION_ROWS))
 
 
-def _lay_out(patterns: DataFrame, columns: Sequence[str], total: int, bundle: int) -> DataFrame:
+def _lay_out(patterns: DataFrame, columns: Sequence[str], n_rows: int, bundle: int) -> DataFrame:
     """Cut patterns into pieces of bounded size, partitioned and ordered by their content."""
     step = _ROWS_PER_PIECE * bundle
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(step))
     return (
         patterns.withColumn("start", F.explode(starts))
         .withColumn("copies", F.least(F.col("copies") - F.col("start"), F.lit(step)))
-        .repartition(_partition_count(math.ceil(total / bundle)), *columns, "start")
+        .repartition(_partition_count(n_rows), *columns, "start")
         .sortWithinPartitions(*columns, "start", "copies")
     )
 
@@ -111,14 +112,15 @@ def fit_forests(
     shared = variants[0]
     if len({(variant.case_slots, variant.bootstrap_units) for variant in variants}) > 1:
         raise ValueError("forests that are fitted together must have the same inputs")
-    total = patterns.agg(F.sum("copies")).first()[0]
+    total, n_patterns = patterns.agg(F.sum("copies"), F.count("*")).first()
     if not total:
         raise ValueError("there are no training rows: no complete outcome is left to learn from")
     vocabulary = vocabulary or Vocabulary.fit(patterns, shared.categories, weight="copies")
 
     bundle = math.ceil(total / shared.bootstrap_units)
+    n_rows = min(total, total // bundle + n_patterns)
     # Ordered with the option last, neighbouring rows take much the same paths through the trees.
-    pieces = _lay_out(patterns, [*reversed(shared.features), LABEL], total, bundle)
+    pieces = _lay_out(patterns, [*reversed(shared.features), LABEL], n_rows, bundle)
     pieces = vocabulary.with_label_index(vocabulary.encode(pieces))
     pieces = pieces.select("features", "label", "copies").persist()
 

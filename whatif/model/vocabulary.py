@@ -63,19 +63,21 @@ class Vocabulary:
         An unknown value gets the index after the known ones. That last index has no slot, so the
         block stays all zero and every split on the column treats the value as "another one".
         """
-        indexes = {
-            index_column(name): _nominal(listed_index(name, known), index_column(name), len(known) + 1)
+        numbered = [
+            _nominal(listed_index(name, known), index_column(name), len(known) + 1)
             for name, known in self.categories.items()
-        }
-        indexed = rows.select("*", *indexes.values())
+        ]
+        indexed = rows.select("*", *numbered)
+        indexes = [index_column(name) for name in self.categories]
         blocks = [block_column(name) for name in self.categories]
         stages = [
-            OneHotEncoder(inputCols=list(indexes), outputCols=blocks, dropLast=True),
+            OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True),
             VectorAssembler(inputCols=[*blocks, *NUMBERS], outputCol="features"),
         ]
         encoded = Pipeline(stages=stages).fit(indexed).transform(indexed)
         # Without slot metadata MLlib splits an indicator at 0.5 instead of by sets of values. That
-        # is the same split, and with more than two classes it trains over twice as fast.
+        # is the same split, and with more than two classes it trains over twice as fast. The price
+        # is that a value missing from MLlib's sample of 10,000 rows is never split on.
         return encoded.withMetadata("features", {})
 
     def with_label_index(self, rows: DataFrame) -> DataFrame:

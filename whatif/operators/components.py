@@ -1,28 +1,38 @@
 """Groups of people who are tied together by shared cases.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). In each pass every node merges into the neighbour with the smallest hash. The
+analysis", ICDE 2020). In each pass every node merges into a nearby node with a smaller hash. The
 graph shrinks by a constant factor per pass, so a chain of any length takes logarithmically many
 passes, each cheaper than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whatif.operators.partitioning import lookup_join
 from whatif.sources.scratch import materialize
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the ``target`` to merge into: itself or a neighbour, whichever hashes lowest."""
-    a, b = F.col("a"), F.col("b")
+def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Where each node of ``first`` ends up after both sets of merges."""
+    both = lookup_join(first, then.toDF("target", "final"), ["target"], "left")
+    return both.select("node", F.coalesce("final", "target").alias("target"))
+
+
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Per node, the ``target`` to merge into: two steps towards ever lower hashes.
+
+    Each hash serves two passes. In the first, a hub takes on the lowest hash around it, so that in
+    the second all its neighbours merge into it at once.
+    """
 
-    def rank(node):
-        return F.xxhash64(F.lit(seed), node)
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(pass_no // 2), node)
 
-    lower = F.when(rank(a) < rank(b), a).otherwise(b)
-    ends = edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("target"))
-    return ends.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
+    lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("target"))
+    step = materialize(ends.groupBy("node").agg(F.min_by("target", rank("target")).alias("target")))
+    return _follow(step, step)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -39,12 +49,6 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return _distinct_edges(moved)
 
 
-def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Where each node of ``first`` ends up after both sets of merges."""
-    both = lookup_join(first, then.toDF("target", "final"), ["target"], "left")
-    return both.select("node", F.coalesce("final", "target").alias("target"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``a, b`` a ``component``: the id of one of its nodes.
 
@@ -53,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_distinct_edges(edges))
     passes = []
     while not edges.isEmpty():
-        passes.append(materialize(_merge_targets(edges, seed=len(passes))))
+        passes.append(materialize(_merge_targets(edges, pass_no=len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
 
     # Composed from the last and smallest pass, so each pass is joined once at its own size.

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from whatif.sources.literals import literal_array
 
 # Sketches are merged in two steps, so that no task receives one from every input partition.
 _MERGE_GROUPS = 256
@@ -12,17 +15,36 @@ _MERGE_GROUPS = 256
 _DISTINCT_SKETCH_BITS = 14
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and feature: the ``feature`` name and its value as ``category`` text."""
-    texts = [F.col(name).cast("string").alias(name) for name in features]
-    return rows.unpivot(list(keep), texts, "feature", "category")
+def per_value(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
+    """Aggregate per ``feature`` name and its value as ``category`` text, null included.
+
+    Integers are grouped as numbers, and become text only once per distinct value.
+    """
+    is_integer = [isinstance(rows.schema[name].dataType, IntegralType) for name in features]
+    keys = [
+        F.struct(
+            F.lit(n).alias("_feature"),
+            (F.col(name) if is_integer[n] else F.lit(0)).cast("bigint").alias("_number"),
+            (F.lit("") if is_integer[n] else F.col(name).cast("string")).alias("_text"),
+        )
+        for n, name in enumerate(features)
+    ]
+    grouped = (
+        rows.select("*", F.inline(F.array(*keys)))
+        .groupBy(*by, "_feature", "_number", "_text")
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    )
+    feature = F.get(literal_array(features, "string"), "_feature")
+    was_integer = F.get(literal_array(is_integer, "boolean"), "_feature")
+    category = F.when(was_integer, F.col("_number").cast("string")).otherwise(F.col("_text"))
+    return grouped.select(*by, feature.alias("feature"), category.alias("category"), *aggregates)
 
 
 def value_counts(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
     """``n_rows`` per feature and category. ``weight`` names a column of counts to add up."""
-    values = feature_values(rows, features, [weight] if weight else [])
-    n_rows = F.sum(weight) if weight else F.count("*")
-    return values.groupBy("feature", "category").agg(n_rows.alias("n_rows"))
+    return per_value(rows, features, n_rows=F.sum(weight) if weight else F.count("*"))
 
 
 def _merge_group() -> Column:

@@ -63,7 +63,7 @@ def _parse(name: str, text: Column) -> Column:
 def check_lines(lines: DataFrame) -> DataFrame:
     """Give each line a ``status`` and its fields as the 13 typed model columns.
 
-    The status is ``header`` for line 1, ``malformed`` unless the line is exactly 15 RFC 4180 fields,
+    The status is ``header`` for line 1, ``malformed`` unless it is exactly 15 RFC 4180 fields,
     ``bad_value`` if a filled field is not of its type, and else ``accepted``. ``bad_column`` names
     the first field with a bad value. Empty fields become null, and nothing is trimmed.
     """
@@ -121,9 +121,11 @@ def file_ledger(checked: DataFrame) -> DataFrame:
 def _fitting_types(value: Column) -> Column:
     """The bits of all types that can hold a value."""
     bits = _TYPE_BITS
+    # A cast that overflows is slow, and ids beyond 32 bits are common, so that range is compared.
+    number = value.try_cast("bigint")
     whole_number = (
-        F.when(value.try_cast("int").isNotNull(), bits["int"] | bits["bigint"] | bits["double"])
-        .when(value.try_cast("bigint").isNotNull(), bits["bigint"] | bits["double"])
+        F.when(number.between(-(2**31), 2**31 - 1), bits["int"] | bits["bigint"] | bits["double"])
+        .when(number.isNotNull(), bits["bigint"] | bits["double"])
         .otherwise(bits["double"])
     )
     return (

@@ -39,7 +39,7 @@ def position_column(feature: str) -> str:
 
 
 def listed_index(feature: str, known: Sequence[str]) -> Column:
-    """The place of a column's value, as text, in a short list; the list's length if it is absent."""
+    """The place of a column's value, as text, in a short list; its length if it is absent."""
     place = F.array_position(literal_array(known, "string"), F.col(feature).cast("string"))
     # An absent value has place 0, which wraps to the first unused number.
     return F.pmod(or_zero(place) - 1, F.lit(len(known) + 1)).cast("int")
@@ -62,17 +62,22 @@ class CategoryIndex:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> CategoryIndex:
-        """Index the non-null values that the features take in ``rows``.
+        """Index the non-null values that the features take in ``rows``."""
+        return cls.from_counts(value_counts(rows, features), features)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, features: Sequence[str]) -> CategoryIndex:
+        """Index a table of ``feature, category, n_rows``.
 
         A window would rank all values of a feature in one task. Instead the counts are sorted
         across partitions, and each partition numbers its rows from where the one before it ended.
         """
         feature_no = F.array_position(F.lit(list(features)), F.col("feature")).cast("int") - 1
         ordered = materialize(
-            value_counts(rows, features)
-            .where(F.isnotnull("category"))
+            counts.where(F.isnotnull("category"))
             .orderBy(feature_no, F.desc("n_rows"), "category")
-            .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+            .withColumn("part", F.spark_partition_id())
+            .withColumn("serial", F.monotonically_increasing_id())
         )
         # One row per partition, and one more wherever a feature ends.
         blocks = ordered.groupBy("part", "feature").agg(F.count("*"), F.min("serial")).collect()
@@ -123,7 +128,8 @@ class CategoryIndex:
                 encoded = encoded.withColumn(name, listed_index(feature, listed[feature]))
                 continue
             text = F.col(feature).cast("string").alias("category")
-            known = self.only([feature]).table.select("category", F.col("category_index").alias(name))
+            number = F.col("category_index").alias(name)
+            known = self.only([feature]).table.select("category", number)
             joined = lookup_join(
                 encoded.select("*", text), known, ["category"], "left", keys_as_in=rows.select(text)
             )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whatif.operators.partitioning import lookup_join
+from whatif.sources.scratch import materialize
 
 FOLDS = 5
 
@@ -42,6 +43,12 @@ def fold_of(column: str = "subject_id", folds: int = FOLDS) -> Column:
     return F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(folds)).cast("int")
 
 
+def split_by_fold(rows: DataFrame, folds: int) -> list[DataFrame]:
+    """The rows of each fold, with its number as ``fold``, from a single pass over them."""
+    stored = materialize(rows.withColumn("fold", fold_of(folds=folds)), partition_by=["fold"])
+    return [stored.where(F.col("fold") == fold) for fold in range(folds)]
+
+
 def require_disjoint(training: DataFrame, scored: DataFrame) -> None:
     """Raise ``LeakageError`` if any subject occurs in both tables."""
     shared = distinct_subjects(scored).join(distinct_subjects(training), "subject_id")

@@ -87,7 +87,8 @@ def lookup_join(
     is_hot = key_hash.isin([key.value for key in hot])
     # A retried task must salt its rows as before, so the salt is not random and does not depend on
     # row order. The partition number separates rows that are exact copies.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(every_salt))

@@ -7,13 +7,17 @@ and options are added last, so that only situations are ever shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whatif.functions.nulls import all_present, or_zero
+from whatif.operators.counting import per_value
 from whatif.operators.holdout import distinct_subjects
+from whatif.operators.model_input import with_age
 from whatif.operators.options import active_options, pair_with_options
 from whatif.operators.partitioning import is_small, lookup_join, use_all_cores
 from whatif.schema import (
@@ -102,8 +106,8 @@ class Register:
         of ``reports`` are carried along.
         """
         links = self.reports.distinct()
-        links = self._lookup(links, self.eligible_subjects(complete), "subject_id")
-        return self._lookup(links, self.eligible_cases(complete), "case_id")
+        links = self._join(links, self.eligible_subjects(complete), "subject_id")
+        return self._join(links, self.eligible_cases(complete), "case_id")
 
     def offer(self, situations: DataFrame) -> DataFrame:
         """One candidate per given situation and active option, in the 13 columns of the history."""
@@ -117,6 +121,24 @@ class Register:
         """The candidates of all situations, or of the complete ones."""
         return self.offer(self.situations(complete))
 
+    def candidate_values(self, features: Sequence[str], as_of: date | None = None) -> DataFrame:
+        """``n_candidates`` and ``n_subjects`` per feature and category of the complete candidates.
+
+        Every situation meets every option, so the counts are paired with options and not the rows.
+        """
+        situations = with_age(self.situations(complete=True), as_of).withColumns(
+            {"option_id": F.lit(None), "score_parent_id": F.col("case_id")}
+        )
+        counts = per_value(
+            situations, features, n_rows=F.count("*"), n_subjects=F.count_distinct("subject_id")
+        )
+        category = F.coalesce("category", F.col("option_id").cast("string")).alias("category")
+        return (
+            pair_with_options(counts, self.options)
+            .groupBy("feature", category)
+            .agg(F.sum("n_rows").alias("n_candidates"), F.max("n_subjects").alias("n_subjects"))
+        )
+
     def coverage(self) -> DataFrame:
         """Per person, how many rows each join of the candidate query yields.
 
@@ -156,7 +178,7 @@ class Register:
             "complete_situations": F.when(F.col("complete"), F.col("filled_values")),
         }
         per_subject = (
-            self._lookup(links, cases, "case_id", "left")
+            self._join(links, cases, "case_id", "left")
             .groupBy("subject_id")
             .agg(*[F.sum(term).alias(name) for name, term in sums.items()])
         )
@@ -172,5 +194,6 @@ class Register:
             (or_zero(scorable) * n_options).alias("n_scorable"),
         )
 
-    def _lookup(self, links: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def _join(self, links: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join rows that derive from the reports, whose hot keys they therefore share."""
         return lookup_join(links, table, [key], how, keys_as_in=self.reports)

@@ -9,18 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from whatif.functions.nulls import or_zero
 from whatif.functions.outcomes import is_relapse
-from whatif.operators.counting import feature_values
+from whatif.operators.counting import per_value
 from whatif.schema import FEATURES, NUMBERS
+from whatif.sources.literals import literal_array
 from whatif.sources.scratch import materialize, scratch_scope
 
 # Gains this close count as equal, and a gain this small as none.
 TOLERANCE = 1e-12
 
+# The values of a category compete in this many heats before their best meet in a final.
+_HEATS = 64
+
 
 @dataclass
 class Node:
@@ -44,64 +48,57 @@ def _impurity_mass(n_rows: Column, ja_rows: Column) -> Column:
     return 2 * share * (1 - share) * n_rows
 
 
-def _all_splits(counts: DataFrame) -> DataFrame:
-    """Every split of every node that leaves rows on both sides, with its gain."""
-    per_value = (
-        feature_values(counts, FEATURES, ["node_no", "n_rows", "ja_rows"])
-        .groupBy("node_no", "feature", F.col("category").alias("split_value"))
-        .agg(F.sum("n_rows").alias("left_rows"), F.sum("ja_rows").alias("left_ja"))
-    )
-    # A number also takes the smaller values to the left; there are only so many ages. A category
-    # value is alone in its window, so a feature with very many values stays spread over tasks.
-    is_number = F.col("feature").isin(*NUMBERS)
-    taken_along = Window.partitionBy(
-        "node_no", "feature", F.when(~is_number, F.col("split_value"))
-    ).orderBy(F.when(is_number, F.col("split_value").cast("bigint")))
-    left = materialize(
-        per_value.withColumns({n: F.sum(n).over(taken_along) for n in ("left_rows", "left_ja")})
-    )
-    totals = (
-        left.where(is_number)
-        .groupBy("node_no")
-        .agg(F.max("left_rows").alias("n_rows"), F.max("left_ja").alias("ja_rows"))
-    )
+def _near_best(splits: DataFrame, among: WindowSpec) -> DataFrame:
+    threshold = F.max("gain").over(among) - TOLERANCE
+    return splits.withColumn("is_near", F.col("gain") >= threshold).where("is_near")
 
-    n_rows, ja_rows = F.col("n_rows"), F.col("ja_rows")
+
+def _best_splits(counts: DataFrame, nodes: Sequence[Node], per: str) -> DataFrame:
+    """The split with the largest gain per node or per feature.
+
+    Ties go to the earlier feature, then to the smaller value. Splits first compete within small
+    groups, so that a feature with very many values is never gathered in one task.
+    """
+    is_number, value = F.col("feature").isin(*NUMBERS), F.col("category")
+    number = F.when(is_number, value.cast("bigint"))
+    # The values of a number stay together, since each takes the smaller ones to the left with it.
+    heat = F.when(is_number, 0).otherwise(F.pmod(F.hash(value), F.lit(_HEATS)))
+    in_heat = Window.partitionBy("node_no", "feature", "heat")
+
+    def on_the_left(name: str) -> Column:
+        return F.when(is_number, F.sum(name).over(in_heat.orderBy("number"))).otherwise(F.col(name))
+
+    def of_node(figure: str) -> Column:
+        pairs = [F.lit(item) for node in nodes for item in (node.node_no, getattr(node, figure))]
+        return F.create_map(*pairs)[F.col("node_no")]
+
+    n_rows, ja_rows = of_node("n_rows"), of_node("ja_rows")
     left_rows, left_ja = F.col("left_rows"), F.col("left_ja")
-    right_rows, right_ja = n_rows - left_rows, ja_rows - left_ja
+    right_rows, right_ja = F.col("right_rows"), F.col("right_ja")
+    before = _impurity_mass(left_rows + right_rows, left_ja + right_ja)
     after = _impurity_mass(left_rows, left_ja) + _impurity_mass(right_rows, right_ja)
-    gain = F.greatest((_impurity_mass(n_rows, ja_rows) - after) / n_rows, F.lit(0.0))
-    return (
-        left.join(totals, "node_no")
+    splits = (
+        per_value(counts, FEATURES, ["node_no"], n=F.sum("n_rows"), ja=F.sum("ja_rows"))
+        .withColumns({"heat": heat, "number": number, "split_value": value})
+        .withColumns({"left_rows": on_the_left("n"), "left_ja": on_the_left("ja")})
+        .withColumns({"right_rows": n_rows - left_rows, "right_ja": ja_rows - left_ja})
         .where(right_rows > 0)
-        .withColumns({"right_rows": right_rows, "right_ja": right_ja, "gain": gain})
+        .withColumn("gain", F.greatest((before - after) / (left_rows + right_rows), F.lit(0.0)))
     )
 
-
-def _best_splits(counts: DataFrame, per: Sequence[str]) -> DataFrame:
-    """The split with the largest gain per group. Ties go to the earlier feature, then value."""
-    splits = _all_splits(counts)
-    largest = splits.groupBy(*per).agg(F.max("gain").alias("largest"))
-    preference = F.struct(
-        F.array_position(F.lit(list(FEATURES)), F.col("feature")),
-        F.when(F.col("feature").isin(*NUMBERS), F.col("split_value").cast("bigint")),
-        "split_value",
-    )
-    return (
-        splits.join(largest, list(per))
-        .where(F.col("gain") >= F.col("largest") - TOLERANCE)
-        .groupBy(*per)
-        .agg(F.min_by(F.struct(*splits.columns), preference).alias("best"))
-        .select("best.*")
-    )
+    finalists = _near_best(_near_best(splits, in_heat), Window.partitionBy(per))
+    feature_no = F.array_position(literal_array(FEATURES, "string"), F.col("feature"))
+    preferred = Window.partitionBy(per).orderBy(feature_no, "number", "split_value")
+    return finalists.withColumn("place", F.row_number().over(preferred)).where("place = 1")
 
 
 def best_split_per_feature(outcomes: DataFrame) -> DataFrame:
     """For each feature that can split the outcomes, its best split and the rows on either side."""
+    root = Node(1, *outcomes.agg(F.count("*"), F.count_if(is_relapse())).first())
     counts = outcomes.withColumns(
         {"node_no": F.lit(1), "n_rows": F.lit(1), "ja_rows": is_relapse().cast("int")}
     )
-    return _best_splits(counts, ["feature"])
+    return _best_splits(counts, [root], per="feature")
 
 
 def _node_of_row(nodes: dict[int, Node], node_no: int = 1) -> Column:
@@ -127,8 +124,9 @@ def grow_tree(outcomes: DataFrame, max_depth: int) -> list[Node]:
         totals = counts.agg(or_zero(F.sum("n_rows")), or_zero(F.sum("ja_rows"))).first()
         nodes = {1: Node(1, *totals)}
         for depth in range(max_depth):
-            level = counts.withColumn("node_no", _node_of_row(nodes))
-            best = _best_splits(level.where(F.col("node_no") >= 2**depth), ["node_no"])
+            level = [node for node in nodes.values() if node.node_no >= 2**depth]
+            placed = counts.withColumn("node_no", _node_of_row(nodes))
+            best = _best_splits(placed.where(F.col("node_no") >= 2**depth), level, per="node_no")
             chosen = best.where(F.col("gain") > TOLERANCE).collect()
             if not chosen:
                 break

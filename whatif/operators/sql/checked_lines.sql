@@ -12,8 +12,10 @@ WITH checked_fields(field_no, name, kind) AS (
     SELECT file_name, line_no, arg_min(name, field_no) AS bad_column
     FROM cells JOIN checked_fields USING (field_no)
     WHERE cell <> '' AND NOT CASE kind
-        WHEN 'long' THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL
-        WHEN 'int' THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS INT) IS NOT NULL
+        WHEN 'long'
+            THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL
+        WHEN 'int'
+            THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS INT) IS NOT NULL
         ELSE regexp_full_match(cell, '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?') AND cell >= '0001'
             AND try_strptime(cell, '%Y-%m-%d %H:%M:%S') IS NOT NULL
     END

@@ -15,8 +15,8 @@ from whatif.model.forest import DEFAULT_SETTINGS, Forest, ForestSettings
 from whatif.model.held_out import FoldTrainer
 from whatif.model.inspection import column_importances
 from whatif.model.training import concurrently, train, train_forests
-from whatif.operators.counting import feature_values
-from whatif.operators.holdout import FOLDS, fold_of, rows_not_of
+from whatif.operators.counting import per_value
+from whatif.operators.holdout import FOLDS, rows_not_of, split_by_fold
 from whatif.operators.metrics import prediction_quality
 from whatif.operators.model_input import usable_outcomes
 from whatif.plans.inputs import cohort_forest, member_outcomes, outsider_outcomes
@@ -70,10 +70,11 @@ def cross_validate_forest(
     predictions = AppendTable(spark, scratch_folder(spark), _FOLD_PREDICTIONS)
     with scratch_scope(spark):
         trainer = FoldTrainer(outcomes, settings, as_of, folds)
+        held_out = split_by_fold(outcomes, folds)
 
         def predict_fold(fold: int) -> None:
-            own = outcomes.where(fold_of(folds=folds) == fold).withColumn("fold", F.lit(fold))
-            predictions.write(trainer.forest_for(fold, own).score(own), batch=fold)
+            forest = trainer.forest_for(fold, held_out[fold])
+            predictions.write(forest.score(held_out[fold]), batch=fold)
 
         concurrently(spark, predict_fold, range(folds))
 
@@ -166,19 +167,16 @@ def group_error_audit(
     forest = cohort_forest(tables, settings, as_of, forest_path)
     scored = forest.score(member_outcomes(tables, as_of))
     scored = scored.withColumn("age_decade", F.col("age") - F.pmod("age", F.lit(10)))
-    groups = feature_values(
-        scored, ["gender", "residence_id", "age_decade"], [LABEL, "predicted_label", "p_relapse"]
-    )
     flagged = is_relapse("predicted_label")
-    return groups.groupBy(
-        F.col("feature").alias("attribute"), F.col("category").alias("group_value")
-    ).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_relapse()).alias("relapsed_rows"),
-        mean_probability(F.col("p_relapse")).alias("mean_predicted"),
-        F.count_if(flagged & ~is_relapse()).alias("false_positives"),
-        F.count_if(~flagged & is_relapse()).alias("false_negatives"),
-    )
+    return per_value(
+        scored,
+        ["gender", "residence_id", "age_decade"],
+        n_rows=F.count("*"),
+        relapsed_rows=F.count_if(is_relapse()),
+        mean_predicted=mean_probability(F.col("p_relapse")),
+        false_positives=F.count_if(flagged & ~is_relapse()),
+        false_negatives=F.count_if(~flagged & is_relapse()),
+    ).withColumnsRenamed({"feature": "attribute", "category": "group_value"})
 
 
 def feature_importance(
@@ -190,8 +188,8 @@ def feature_importance(
 ) -> DataFrame:
     """Which input columns a forest of the whole history relies on, as shares that add up to 1."""
     outcomes = usable_outcomes(Tables.of(spark, data)["outcome_history"], as_of)
-    importances = column_importances(train(outcomes, settings, as_of))
-    return literal_table(spark, importances, struct_of(feature=TEXT, n_slots=LONG, importance=DOUBLE))
+    schema = struct_of(feature=TEXT, n_slots=LONG, importance=DOUBLE)
+    return literal_table(spark, column_importances(train(outcomes, settings, as_of)), schema)
 
 
 def tune_forest(

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whatif.functions.nulls import first_null
 from whatif.operators.encoding import CategoryIndex, index_column, position_column
 from whatif.operators.holdout import mark_held_out
 from whatif.operators.model_input import combine, complete_rows
+from whatif.operators.options import pair_with_options
 from whatif.operators.partitioning import use_all_cores
 from whatif.operators.register import Register
 from whatif.plans.inputs import cohort_model_input, cohort_register
@@ -64,17 +65,26 @@ def label_index(spark: SparkSession, data: Data) -> DataFrame:
     is why scoring finds the relapse class by name.
     """
     rows = cohort_model_input(Tables.of(spark, data), REPORTING_DATE)
-    history_rows, candidate_rows = F.col("history_rows"), F.col("candidate_rows")
-    per_class = rows.groupBy(LABEL).agg(
-        F.count_if(~F.col("is_candidate")).alias("history_rows"),
-        F.count_if("is_candidate").alias("candidate_rows"),
+    per_class = materialize(
+        rows.groupBy(LABEL).agg(
+            F.count_if(~F.col("is_candidate")).alias("history_rows"),
+            F.count_if("is_candidate").alias("candidate_rows"),
+        )
     )
-    # These windows see one row per class.
-    overall = F.row_number().over(Window.orderBy(F.desc(history_rows + candidate_rows), LABEL))
-    in_history = F.row_number().over(Window.orderBy(F.desc(history_rows), LABEL))
-    return per_class.withColumns(
-        {"label_index": overall - 1, "history_index": F.when(history_rows > 0, in_history - 1)}
+    ranked_by = {
+        "label_index": F.col("history_rows") + F.col("candidate_rows"),
+        "history_index": F.col("history_rows"),
+    }
+    counts = per_class.withColumns(ranked_by).unpivot(
+        F.col(LABEL).alias("category"), list(ranked_by), "feature", "n_rows"
     )
+    numbers = (
+        CategoryIndex.from_counts(counts.where(F.col("n_rows") > 0), list(ranked_by))
+        .table.groupBy(F.col("category").alias(LABEL))
+        .pivot("feature", list(ranked_by))
+        .max("category_index")
+    )
+    return per_class.join(numbers, LABEL)
 
 
 def build_feature_table(
@@ -132,10 +142,17 @@ def encode_with_saved_index(
         outputs.table("history_index", fitted.table)
         index_path = outputs.path("history_index")
     index = CategoryIndex.load(spark, index_path, CATEGORIES)
+
+    # All but the option is encoded once per situation, before the options multiply the rows.
+    register = Register.of(tables)
+    situations = use_all_cores(register.situations(complete=True), "subject_id", "case_id")
+    of_situation = index.only([name for name in CATEGORIES if name != "option_id"])
+    candidates = pair_with_options(of_situation.with_indexes(situations), register.options)
+    encoded = index.only(["option_id"]).with_indexes(candidates)
+
     unseen = [(F.col(index_column(name)) == n).cast("int") for name, n in index.sizes.items()]
-    return index.with_indexes(Register.of(tables).candidates(complete=True)).select(
-        *CANDIDATE_KEY, *map(index_column, CATEGORIES), sum(unseen).alias("n_unseen")
-    )
+    n_unseen = sum(unseen).alias("n_unseen")
+    return encoded.select(*CANDIDATE_KEY, *map(index_column, CATEGORIES), n_unseen)
 
 
 def cohort_holdout_split(spark: SparkSession, data: Data, *, out: str | None = None) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from whatif.functions.nulls import or_zero
 from whatif.functions.outcomes import is_relapse
-from whatif.operators.counting import feature_values, value_counts
+from whatif.operators.counting import value_counts
 from whatif.operators.holdout import rows_of
-from whatif.operators.model_input import usable_outcomes, with_age
-from whatif.operators.options import pair_with_options
+from whatif.operators.model_input import usable_outcomes
 from whatif.operators.partitioning import lookup_join
 from whatif.operators.register import Register
 from whatif.plans.inputs import cohort_register, outsider_outcomes
@@ -26,13 +25,8 @@ def unseen_categories(spark: SparkSession, data: Data) -> DataFrame:
     The forest knows nothing about these, so the scores of their candidates deserve less trust.
     """
     tables = Tables.of(spark, data)
-    candidates = cohort_register(tables).candidates(complete=True)
-    offered = (
-        feature_values(candidates, ALL_CATEGORIES, keep=["subject_id"])
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("n_candidates"), F.count_distinct("subject_id").alias("n_subjects"))
-    )
-    trained = feature_values(outsider_outcomes(tables, REPORTING_DATE), ALL_CATEGORIES).distinct()
+    offered = cohort_register(tables).candidate_values(ALL_CATEGORIES)
+    trained = value_counts(outsider_outcomes(tables, REPORTING_DATE), ALL_CATEGORIES)
     return offered.join(trained, ["feature", "category"], "left_anti")
 
 
@@ -61,26 +55,16 @@ def candidate_drift(spark: SparkSession, data: Data, *, as_of: date = REPORTING_
     they share no value, and null if either side is empty.
     """
     tables, features = Tables.of(spark, data), (*CATEGORIES, "age")
-    register = Register.of(tables)
     past = value_counts(usable_outcomes(tables["outcome_history"], as_of), features)
-
-    # Every situation meets every option, so the counts are paired with options instead of the rows.
-    situations = with_age(register.situations(complete=True), as_of)
-    per_option = value_counts(situations.withColumn("option_id", F.lit(None)), features)
-    offered = pair_with_options(per_option, register.options).select(
-        "feature",
-        F.coalesce("category", F.col("option_id").cast("string")).alias("category"),
-        F.col("n_rows").alias("offered"),
-    )
+    offered = Register.of(tables).candidate_values(features, as_of)
 
     # A row without counts keeps a feature in the result even if both sides are empty.
     names = literal_table(spark, zip(features), struct_of(feature=TEXT))
     counts = materialize(
-        past.withColumnRenamed("n_rows", "past")
-        .unionByName(offered, allowMissingColumns=True)
+        past.unionByName(offered, allowMissingColumns=True)
         .unionByName(names, allowMissingColumns=True)
         .groupBy("feature", "category")
-        .agg(F.sum("past").alias("past"), F.sum("offered").alias("offered"))
+        .agg(F.sum("n_rows").alias("past"), F.sum("n_candidates").alias("offered"))
     )
     n_past, n_offered = counts.where("feature = 'age'").agg(F.sum("past"), F.sum("offered")).first()
     gap = F.abs(or_zero("past") / F.lit(n_past) - or_zero("offered") / F.lit(n_offered))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from whatif.functions.dates import date_text, or_fail, parse_date, parse_timestamp_date
 from whatif.operators.components import linked_groups
+from whatif.operators.holdout import mark_held_out
 from whatif.operators.model_input import with_age
+from whatif.operators.partitioning import lookup_join
 from whatif.schema import REPORTING_DATE
+from whatif.sources.scratch import materialize
 from whatif.sources.tables import Data, Tables
 
 
@@ -43,3 +46,18 @@ def linked_subject_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Group people who share cases, directly or through others, to hold them out together."""
     tables = Tables.of(spark, data)
     return linked_groups(tables["subjects"], tables["reports"], tables["cases"])
+
+
+def linked_cohort(spark: SparkSession, data: Data) -> DataFrame:
+    """The cohort's members together with everyone who is tied to one of them by shared cases.
+
+    Holding out this list instead of the cohort keeps the members' cases out of training altogether,
+    as far as reports show them. People whom the register lacks are left out.
+    """
+    tables = Tables.of(spark, data)
+    groups = linked_subject_groups(spark, tables)
+    groups = materialize(mark_held_out(groups, tables["cohort_members"]))
+    touched = groups.where("held_out").select("group_id").distinct()
+    return lookup_join(groups, touched, ["group_id"], "left_semi").select(
+        "subject_id", "group_id", F.col("held_out").alias("is_member")
+    )

@@ -17,8 +17,9 @@ from whatif.model.forest import DEFAULT_SETTINGS, Forest, ForestSettings
 from whatif.model.held_out import FoldTrainer, train_on_others
 from whatif.model.inspection import read_trees
 from whatif.model.training import concurrently, train
-from whatif.operators.holdout import FOLDS, fold_of, mark_held_out, rows_not_of
+from whatif.operators.holdout import FOLDS, mark_held_out, rows_not_of, split_by_fold
 from whatif.operators.model_input import combine, usable_outcomes, with_age
+from whatif.operators.partitioning import is_small
 from whatif.operators.register import Register
 from whatif.plans.candidates import EXAMPLE_SUBJECT
 from whatif.plans.inputs import cohort_forest, cohort_register
@@ -107,7 +108,11 @@ def score_cohort(
         tables = tables.replace(cohort_members=members)
     candidates = materialize(cohort_register(tables).candidates())
     rows = combine(tables["outcome_history"], candidates, as_of)
-    run = train_on_others(mark_held_out(rows, tables["cohort_members"]), settings, as_of, on_null)
+    rows = mark_held_out(rows, tables["cohort_members"])
+    if not is_small(tables["cohort_members"]):
+        # The rows are read several times, and marking a large cohort shuffles the history.
+        rows = materialize(rows)
+    run = train_on_others(rows, settings, as_of, on_null)
     outputs.report("row_counts", asdict(run.counts))
 
     scores = run.forest.score(run.rows).select(
@@ -139,13 +144,13 @@ def score_population(
 
     with scratch_scope(spark):
         register = Register.of(tables)
-        situations = materialize(register.situations(complete=True))
+        situations = split_by_fold(register.situations(complete=True), folds)
         outcomes = usable_outcomes(tables["outcome_history"], as_of)
         trainer = FoldTrainer(outcomes, settings, as_of, folds)
 
         def score_fold(fold: int) -> None:
-            own = situations.where(fold_of(folds=folds) == fold)
-            scored = trainer.forest_for(fold, own).score(with_age(register.offer(own), as_of))
+            forest = trainer.forest_for(fold, situations[fold])
+            scored = forest.score(with_age(register.offer(situations[fold]), as_of))
             scores.write(scored.withColumn("fold", F.lit(fold)), batch=fold)
 
         concurrently(spark, score_fold, missing)

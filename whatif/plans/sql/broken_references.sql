@@ -9,7 +9,8 @@ WITH missing(table_name, column_name, missing_id) AS (
     SELECT 'outcome_history', 'subject_id', subject_id
     FROM outcome_history ANTI JOIN subjects USING (subject_id)
     UNION ALL
-    SELECT 'outcome_history', 'case_id', case_id FROM outcome_history ANTI JOIN cases USING (case_id)
+    SELECT 'outcome_history', 'case_id', case_id
+    FROM outcome_history ANTI JOIN cases USING (case_id)
     UNION ALL
     SELECT 'outcome_history', 'score_parent_id', score_parent_id
     FROM outcome_history ANTI JOIN cases c ON c.case_id = score_parent_id

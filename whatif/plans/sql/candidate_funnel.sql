@@ -5,7 +5,8 @@ WITH scored AS (
 )
 SELECT 1 AS stage_no, 'subjects' AS stage, count(*) AS n_rows, count(*) AS n_subjects FROM subjects
 UNION ALL
-SELECT 2, 'reports', count(*), count(DISTINCT subject_id) FROM subjects JOIN reports USING (subject_id)
+SELECT 2, 'reports', count(*), count(DISTINCT subject_id)
+FROM subjects JOIN reports USING (subject_id)
 UNION ALL
 SELECT 3, 'cases', count(*), count(DISTINCT subject_id) FROM reported_cases
 UNION ALL

@@ -1,13 +1,13 @@
 WITH cells AS (
     SELECT * FROM (
-        SELECT {'subject_id': subject_id, 'case_id': case_id, 'score': score, 'option_id': option_id}
-            AS id, COLUMNS(*)::VARCHAR
+        SELECT struct_pack(subject_id, case_id, score, option_id) AS id, COLUMNS(*)::VARCHAR
         FROM scorable_candidates)
     UNPIVOT (category FOR feature IN (
         option_id, gender, marital_status_id, residence_id, classification, theme_id, score))
 ), numbered AS (
     SELECT id, feature, position IS NULL AS unseen,
-        coalesce(position, (SELECT count(*) FROM outcome_index i WHERE i.feature = c.feature))::INT AS n
+        coalesce(position, (SELECT count(*) FROM outcome_index i WHERE i.feature = c.feature))::INT
+            AS n
     FROM cells c LEFT JOIN outcome_index USING (feature, category)
 )
 SELECT id.subject_id, id.case_id, id.score, id.option_id,

@@ -6,8 +6,8 @@ WITH cells AS (
     SELECT *,
         regexp_full_match(cell, '-?\d+') AS whole,
         regexp_full_match(cell, '\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?(\.\d+)?)?') AND cell >= '0001'
-            AND try_strptime(split_part(cell, '.', 1), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']) IS NOT NULL
-            AS moment
+            AND try_strptime(split_part(cell, '.', 1), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])
+                IS NOT NULL AS moment
     FROM cells
     WHERE line_no <> 1 AND cell <> ''
 )

@@ -9,5 +9,6 @@ SELECT *,
     (row_number() OVER (ORDER BY history_rows + candidate_rows DESC, relapsed) - 1)::INT
         AS label_index,
     CASE WHEN history_rows > 0
-         THEN (row_number() OVER (ORDER BY history_rows DESC, relapsed) - 1)::INT END AS history_index
+         THEN (row_number() OVER (ORDER BY history_rows DESC, relapsed) - 1)::INT END
+        AS history_index
 FROM counts

@@ -1,5 +1,7 @@
 WITH good AS MATERIALIZED (
-    SELECT file_name, [nullif(f, '') FOR f IN fields] AS f FROM checked_lines WHERE status = 'accepted'
+    SELECT file_name, [nullif(f, '') FOR f IN fields] AS f
+    FROM checked_lines
+    WHERE status = 'accepted'
 )
 SELECT file_name, f[1]::BIGINT AS option_id, f[3]::BIGINT AS subject_id, f[4] AS gender,
     strptime(f[5], '%Y-%m-%d %H:%M:%S')::DATE AS birth_date, f[6]::BIGINT AS marital_status_id,

@@ -1,6 +1,7 @@
 WITH past AS (
     SELECT subject_id, option_id, count(*) AS n_rows, count(DISTINCT case_id) AS n_cases,
-        first(h ORDER BY recorded_at DESC, goal_reached DESC NULLS LAST, relapsed NULLS LAST) AS latest
+        first(h ORDER BY recorded_at DESC, goal_reached DESC NULLS LAST, relapsed NULLS LAST)
+            AS latest
     FROM outcome_history h
     GROUP BY ALL
 )

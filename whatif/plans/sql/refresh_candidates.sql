@@ -1,5 +1,6 @@
 WITH earlier AS (
-    SELECT subject_id, case_id, score, option_id, gender, birth_date, marital_status_id, residence_id
+    SELECT
+        subject_id, case_id, score, option_id, gender, birth_date, marital_status_id, residence_id
     FROM all_candidates
 ), later AS (
     SELECT DISTINCT

@@ -47,6 +47,8 @@ from whatif.schema import (
 from whatif.sources.literals import literal_table
 from whatif.sources.tables import Data, Tables
 
+_PERSON_AND_CASE = ("subject_id", *SUBJECT_ATTRIBUTES, "case_id", *CASE_ATTRIBUTES)
+
 
 def history_columns(spark: SparkSession, data: Data) -> DataFrame:
     """The 13 columns of the history that a run reads, as they are stored."""
@@ -80,7 +82,7 @@ def reported_cases(spark: SparkSession, data: Data) -> DataFrame:
     register = Register.of(Tables.of(spark, data))
     people = lookup_join(register.reports, register.subjects, ["subject_id"])
     both = lookup_join(people, register.cases, ["case_id"], keys_as_in=register.reports)
-    return both.select("subject_id", *SUBJECT_ATTRIBUTES, "case_id", *CASE_ATTRIBUTES)
+    return both.select(*_PERSON_AND_CASE)
 
 
 def case_scores(spark: SparkSession, data: Data) -> DataFrame:
@@ -99,7 +101,7 @@ def eligible_links(spark: SparkSession, data: Data) -> DataFrame:
 def distinct_situations(spark: SparkSession, data: Data) -> DataFrame:
     """What is left of eligible reports and their scores once repeats are removed."""
     situations = Register.of(Tables.of(spark, data)).situations()
-    return situations.select("subject_id", *SUBJECT_ATTRIBUTES, "case_id", *CASE_ATTRIBUTES, "score")
+    return situations.select(*_PERSON_AND_CASE, "score")
 
 
 def offered_options(spark: SparkSession, data: Data) -> DataFrame:
@@ -182,7 +184,7 @@ def _encoded(rows: DataFrame) -> DataFrame:
 
 
 def _vector_content() -> list[Column]:
-    """The ``width`` of the feature vector, and its ``filled`` slots as text such as ``3:1 9:34``."""
+    """The feature vector's ``width``, and its ``filled`` slots as text such as ``3:1 9:34``."""
     stored = F.unwrap_udt(F.col("features"))
     width = F.coalesce(stored["size"], F.array_size(stored["values"]))
     slots = F.zip_with(
@@ -219,7 +221,7 @@ def history_vectors(spark: SparkSession, data: Data, *, as_of: date = REPORTING_
 def encoded_model_input(
     spark: SparkSession, data: Data, *, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """History and cohort candidates as the cohort's forest gets them: a vector and a class number."""
+    """History and cohort candidates as a forest gets them: a vector and a class number."""
     label = F.col("label").cast("int").alias("label_index")
     encoded = _encoded(cohort_model_input(Tables.of(spark, data), as_of))
     return encoded.select(*CANDIDATE_KEY, "is_candidate", *_vector_content(), label)
@@ -232,7 +234,7 @@ def tree_summaries(
     as_of: date = REPORTING_DATE,
     settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Fit a forest on the whole history, and give each tree's size, depth, sample and first split."""
+    """Fit a forest on the whole history; gives each tree's size, depth, sample and first split."""
     outcomes = usable_outcomes(Tables.of(spark, data)["outcome_history"], as_of)
     trees = []
     for tree_no, root in enumerate(read_trees(spark, train(outcomes, settings, as_of))):

@@ -6,7 +6,7 @@ and tells the planner their true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -36,14 +36,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times or built up in a loop.
 
-    The copy belongs to the session ``spark``, by default that of ``rows``.
+    A filter on the ``partition_by`` columns then reads only its own files. The copy belongs to the
+    session ``spark``, by default that of ``rows``.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

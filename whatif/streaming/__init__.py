@@ -3,4 +3,5 @@
 Each job handles the files that have arrived since its last run, updates its tables under ``out``
 and returns their current content. Progress is kept under ``out`` too, so running a job again, also
 after a crash, carries on where it stopped. No job sets a watermark: late rows always count.
+A ``Pace`` can bound the size of batches, or keep a job running.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from whatif.functions.dates import month_start, start_of
 from whatif.functions.nulls import all_present
 from whatif.functions.outcomes import is_relapse
-from whatif.operators.counting import feature_values
+from whatif.operators.counting import per_value, value_counts
 from whatif.operators.csv_lines import check_lines
 from whatif.operators.model_input import complete_rows
 from whatif.plans.ingest import HistoryStore
@@ -16,28 +16,28 @@ from whatif.schema import CATEGORIES, LABEL, REVIEW_CUTOFF, TEXT, struct_of
 from whatif.sources.batches import AppendTable, KeyedTable
 from whatif.sources.outputs import Outputs
 from whatif.sources.tables import Data, Tables
-from whatif.streaming.runner import process_available
+from whatif.streaming.runner import ALL_AVAILABLE, Pace, run_stream
 
 
 def stream_history_load(
-    spark: SparkSession, data: Data, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Load CSV lines as they arrive into ``history`` and ``quarantine``; returns the ledger."""
     outputs = Outputs(spark, out)
     store = HistoryStore(outputs)
-    lines = Tables.of(spark, data).stream("history_lines", files_per_batch)
-    process_available(check_lines(lines), outputs.path("history_progress"), store.write)
+    lines = Tables.of(spark, data).stream("history_lines", pace.files_per_batch)
+    run_stream(check_lines(lines), outputs.path("history_progress"), store.write, pace)
     return store.files()
 
 
 def stream_outcome_rates(
-    spark: SparkSession, data: Data, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Keep ``outcome_rates``, the monthly goal and relapse figures per intervention, current."""
     outputs = Outputs(spark, out)
     rates = (
         Tables.of(spark, data)
-        .stream("outcome_history", files_per_batch)
+        .stream("outcome_history", pace.files_per_batch)
         .where(all_present(["option_id", LABEL]))
         .groupBy(month_start(F.col("recorded_at")).alias("month_start"), "option_id")
         .agg(
@@ -49,7 +49,7 @@ def stream_outcome_rates(
     )
     keys = ["month_start", "option_id"]
     table = KeyedTable(spark, outputs.path("outcome_rates"), rates.schema, keys)
-    process_available(rates, outputs.path("outcome_rates_progress"), table.upsert)
+    run_stream(rates, outputs.path("outcome_rates_progress"), table.upsert, pace)
     return table.read()
 
 
@@ -59,7 +59,7 @@ def stream_new_categories(
     *,
     cutoff: date = REVIEW_CUTOFF,
     out: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = ALL_AVAILABLE,
 ) -> DataFrame:
     """Watch arriving outcomes for category values that the saved encodings lack.
 
@@ -71,20 +71,17 @@ def stream_new_categories(
     known = AppendTable(spark, outputs.path("known_categories"), value_schema)
     if not known.batches():
         early = tables["outcome_history"].where(F.col("recorded_at") < start_of(cutoff))
-        known.write(feature_values(complete_rows(early), CATEGORIES).distinct(), batch=0)
+        known.write(value_counts(complete_rows(early), CATEGORIES), batch=0)
 
     # Counting before the comparison leaves one row per value to compare, however common it is.
-    arriving = tables.stream("outcome_history", files_per_batch)
-    seen = (
-        feature_values(arriving, CATEGORIES, keep=["recorded_at"])
-        .where(F.isnotnull("category"))
-        .groupBy(value_schema.names)
-        .agg(F.count("*").alias("n_rows"), F.min("recorded_at").alias("first_seen_at"))
-    )
+    arriving = tables.stream("outcome_history", pace.files_per_batch)
+    seen = per_value(
+        arriving, CATEGORIES, n_rows=F.count("*"), first_seen_at=F.min("recorded_at")
+    ).where(F.isnotnull("category"))
     table = KeyedTable(spark, outputs.path("new_categories"), seen.schema, value_schema.names)
 
     def store(values: DataFrame, batch: int) -> None:
         table.upsert(values.join(known.read(), value_schema.names, "left_anti"), batch)
 
-    process_available(seen, outputs.path("new_categories_progress"), store)
+    run_stream(seen, outputs.path("new_categories_progress"), store, pace)
     return table.read()

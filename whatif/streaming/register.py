@@ -12,7 +12,7 @@ from whatif.sources.batches import KeyedTable
 from whatif.sources.outputs import Outputs
 from whatif.sources.scratch import materialize
 from whatif.sources.tables import Data, Tables
-from whatif.streaming.runner import process_available
+from whatif.streaming.runner import ALL_AVAILABLE, Pace, run_stream
 
 _LINK = ["subject_id", "case_id"]
 _CANDIDATES = struct_of(
@@ -25,7 +25,7 @@ _READINESS = struct_of(
 
 
 def stream_candidates(
-    spark: SparkSession, data: Data, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Keep ``reported_candidates`` current as reports arrive, with each what-if row in it once.
 
@@ -36,7 +36,7 @@ def stream_candidates(
     register = Register.of(tables)
     table = KeyedTable(spark, outputs.path("reported_candidates"), _CANDIDATES, CANDIDATE_KEY)
     links = (
-        tables.stream("reports", files_per_batch)
+        tables.stream("reports", pace.files_per_batch)
         .where(all_present(_LINK))
         .groupBy(_LINK)
         .agg(F.min("reported_at").alias("first_reported_at"))
@@ -46,12 +46,12 @@ def stream_candidates(
         situations = register.for_reports(touched).situations()
         table.upsert(pair_with_options(situations, register.options), batch)
 
-    process_available(links, outputs.path("reported_candidates_progress"), store)
+    run_stream(links, outputs.path("reported_candidates_progress"), store, pace)
     return table.read()
 
 
 def stream_case_readiness(
-    spark: SparkSession, data: Data, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Keep ``case_readiness`` current: when each person's case first had both a report and a score.
 
@@ -63,8 +63,8 @@ def stream_case_readiness(
     first_scores = KeyedTable(spark, outputs.path("first_scores"), _FIRST_SCORES, ["case_id"])
     readiness = KeyedTable(spark, outputs.path("case_readiness"), _READINESS, _LINK)
 
-    reports = tables.stream("reports", files_per_batch).where(all_present(_LINK))
-    scores = tables.stream("domain_scores", files_per_batch)
+    reports = tables.stream("reports", pace.files_per_batch).where(all_present(_LINK))
+    scores = tables.stream("domain_scores", pace.files_per_batch)
     scores = scores.where(all_present(["score_parent_id", "score"]))
     # A score concerns the whole case, which a null subject stands for.
     earliest = (
@@ -94,5 +94,5 @@ def stream_case_readiness(
         )
         readiness.upsert(matched, batch)
 
-    process_available(earliest, outputs.path("case_readiness_progress"), store)
+    run_stream(earliest, outputs.path("case_readiness_progress"), store, pace)
     return readiness.read()

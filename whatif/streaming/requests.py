@@ -16,7 +16,7 @@ from whatif.functions.text import parse_subject_ref
 from whatif.model.forest import DEFAULT_SETTINGS, Forest, ForestSettings
 from whatif.model.held_out import FoldTrainer
 from whatif.model.training import concurrently
-from whatif.operators.holdout import FOLDS, fold_of
+from whatif.operators.holdout import FOLDS, fold_of, split_by_fold
 from whatif.operators.model_input import usable_outcomes, with_age
 from whatif.operators.partitioning import lookup_join, many_to_many_join
 from whatif.operators.register import Register
@@ -25,7 +25,7 @@ from whatif.sources.batches import AppendTable
 from whatif.sources.outputs import Outputs
 from whatif.sources.scratch import materialize, scratch_scope
 from whatif.sources.tables import Data, Tables
-from whatif.streaming.runner import process_available
+from whatif.streaming.runner import ALL_AVAILABLE, Pace, run_stream
 
 _CHECKS = struct_of(request_id=LONG, subject_id=LONG, status=TEXT, n_candidates=LONG)
 _REFUSALS = struct_of(request_id=LONG, subject_ref=TEXT, status=TEXT)
@@ -66,7 +66,7 @@ def check_requests(requests: DataFrame, register: Register) -> DataFrame:
 
 
 def stream_request_checks(
-    spark: SparkSession, data: Data, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Tell arriving requests that can be answered from malformed, unknown and empty ones.
 
@@ -82,8 +82,8 @@ def stream_request_checks(
         refusals.write(checked.where(F.col("status") != "accepted"), batch)
         checks.write(checked, batch)
 
-    requests = first_deliveries(tables.stream("score_requests", files_per_batch))
-    process_available(requests, outputs.path("request_checks_progress"), store)
+    requests = first_deliveries(tables.stream("score_requests", pace.files_per_batch))
+    run_stream(requests, outputs.path("request_checks_progress"), store, pace)
     return checks.read()
 
 
@@ -115,11 +115,10 @@ def answer_requests(
     requests: DataFrame, register: Register, forests: list[Forest], as_of: date
 ) -> DataFrame:
     """Every request with the scored candidates of its person, each person being scored once."""
-    situations = materialize(register.for_subjects(requests).situations(complete=True))
-    candidates = with_age(register.offer(situations), as_of)
+    situations = register.for_subjects(requests).situations(complete=True)
     per_fold = [
-        forest.score(candidates.where(fold_of(folds=len(forests)) == fold))
-        for fold, forest in enumerate(forests)
+        forest.score(with_age(register.offer(own), as_of))
+        for forest, own in zip(forests, split_by_fold(situations, len(forests)))
     ]
     scores = reduce(DataFrame.unionByName, per_fold).select(*CANDIDATE_KEY, "p_relapse")
     asked = requests.select("request_id", "subject_id")
@@ -134,7 +133,7 @@ def stream_score_requests(
     settings: ForestSettings = DEFAULT_SETTINGS,
     folds: int = FOLDS,
     out: str | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = ALL_AVAILABLE,
 ) -> DataFrame:
     """Answer arriving requests with each person's scored options, as JSON lines in ``answers``.
 
@@ -149,6 +148,6 @@ def stream_score_requests(
     def store(requests: DataFrame, batch: int) -> None:
         answers.write(answer_requests(requests, register, forests, as_of), batch)
 
-    requests = first_deliveries(tables.stream("score_requests", files_per_batch))
-    process_available(requests, outputs.path("answers_progress"), store)
+    requests = first_deliveries(tables.stream("score_requests", pace.files_per_batch))
+    run_stream(requests, outputs.path("answers_progress"), store, pace)
     return answers.read()

@@ -1,7 +1,8 @@
-"""Running a stream over whatever has arrived, with its progress and state kept for the next run."""
+"""Running a stream, with its progress and state kept for the next run."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,21 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in its files.
+
+    ``files_per_batch`` bounds the size of a batch. With ``poll_seconds`` the job keeps running and
+    looks for new files that often; without, it stops when it has handled what is there.
+    """
+
+    files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+
+ALL_AVAILABLE = Pace()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them as it starts."""
@@ -29,10 +45,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def process_available(
-    stream: DataFrame, progress_path: str, store: Callable[[DataFrame, int], None]
+def run_stream(
+    stream: DataFrame, progress_path: str, store: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Pass each batch of new or changed rows to ``store`` with its number, until none is left.
+    """Pass each batch of new or changed rows to ``store``, with its number.
 
     After a crash Spark repeats the last batch under the same number, so ``store`` must replace what
     it wrote for that number. It may read the batch as often as it likes.
@@ -42,11 +58,15 @@ def process_available(
     def handle(rows: DataFrame, batch: int) -> None:
         with scratch_scope(spark):
             # Reading a stateful batch is what updates the state, so that happens exactly once.
-            store(materialize(rows, spark), batch)
+            store(materialize(rows, spark=spark), batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    if pace.poll_seconds:
+        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     with _state_on_disk(spark):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_path)
+        query = writer.start(checkpointLocation=progress_path)
     try:
         query.awaitTermination()
     finally:

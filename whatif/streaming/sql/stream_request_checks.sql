@@ -10,4 +10,5 @@ SELECT request_id, subject_id,
          ELSE 'accepted' END AS status,
     coalesce(n, 0) AS n_candidates
 FROM requests
-LEFT JOIN (SELECT subject_id, count(*) AS n FROM scorable_candidates GROUP BY ALL) USING (subject_id)
+LEFT JOIN (SELECT subject_id, count(*) AS n FROM scorable_candidates GROUP BY ALL)
+    USING (subject_id)
