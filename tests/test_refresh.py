@@ -7,6 +7,7 @@ from whatif.model.forest import Forest, ForestSettings
 from whatif.plans import refresh
 from whatif.plans.candidates import build_candidates
 from whatif.plans.inputs import cohort_candidates
+from whatif.plans.scoring import train_forest
 from whatif.schema import CANDIDATE_KEY, PREVIOUS_REPORTING_DATE, REPORTING_DATE
 from whatif.sources.outputs import Outputs
 from whatif.sources.tables import Tables
@@ -65,3 +66,7 @@ def test_refreshed_scores_equal_scoring_everything_afresh(spark, medium, tmp_pat
     march = date(2025, 3, 31)
     third = refresh.update_scores(spark, fewer, run_no=3, out=tmp_path, as_of=march)
     assert sorted(rows(third.drop("scored_in_run"))) == afresh(fewer, march)
+
+    train_forest(spark, tables, settings=ForestSettings(num_trees=3), out=tmp_path)
+    fourth = refresh.update_scores(spark, fewer, run_no=4, out=tmp_path, as_of=march)
+    assert sorted(rows(fourth.drop("scored_in_run"))) == afresh(fewer, march)

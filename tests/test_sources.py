@@ -146,13 +146,13 @@ def test_loading_a_file_again_adds_no_rows(spark, awkward, tmp_path):
     known = "WHERE file_name <> 'no header.csv'"
     for _ in range(2):
         assert_same_rows(load(FILES), specified(awkward, "load_history_csv", rest=known))
-    quarantine = HistoryStore(Outputs(spark, tmp_path)).quarantine.read()
+    quarantine = HistoryStore(spark, f"{tmp_path}/loaded_exports").quarantine.read()
     assert_same_rows(rows(quarantine), specified(awkward, "history_rejects"))
 
 
 def test_a_load_that_stopped_before_its_ledger_is_done_again(spark, awkward, tmp_path):
     load_history_csv(spark, awkward, out=tmp_path)
-    (tmp_path / "ledger" / "batch=0" / "_SUCCESS").unlink()
+    (tmp_path / "loaded_exports" / "ledger" / "batch=0" / "_SUCCESS").unlink()
     loaded = load_history_csv(spark, awkward, out=tmp_path)
     assert_same_rows(rows(loaded), specified(awkward, "load_history_csv"))
 
@@ -186,6 +186,8 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, mon
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_same_rows(rows(stored.read()), expected.items())
     assert len(list((tmp_path / "snapshots").iterdir())) == 3
+    with pytest.raises(ValueError, match="batch 5 builds on it"):
+        stored.upsert(stored.read(), batch=4)
 
 
 def test_an_output_replaces_only_itself(spark, tmp_path):

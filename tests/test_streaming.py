@@ -19,7 +19,6 @@ from whatif.plans.ingest import HistoryStore
 from whatif.plans.scoring import score_population
 from whatif.schema import CANDIDATE_KEY
 from whatif.sources.batches import AppendTable
-from whatif.sources.outputs import Outputs
 from whatif.streaming.requests import stream_score_requests
 from whatif.streaming.runner import Pace
 
@@ -122,7 +121,7 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, awkward, tmp
 
 def test_streamed_lines_reach_the_history_or_the_quarantine(spark, awkward, tmp_path):
     jobs()["stream_history_load"](spark, awkward, out=tmp_path)
-    store = HistoryStore(Outputs(spark, tmp_path))
+    store = HistoryStore(spark, f"{tmp_path}/streamed_exports")
     assert_same_rows(rows(store.history.read()), specified(awkward, "load_history_csv"))
     assert_same_rows(rows(store.quarantine.read()), specified(awkward, "history_rejects"))
 

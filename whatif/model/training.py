@@ -36,10 +36,9 @@ Result = TypeVar("Result")
 # A pattern with many copies is shuffled in pieces of this many rows, which spreads it over tasks.
 _ROWS_PER_PIECE = 250
 
-# Partitions hold at most the first number of rows. Small inputs still get up to eight partitions,
-# as long as each has the second number.
-_MAX_PARTITION_ROWS = 100_000
-_MIN_PARTITION_ROWS = 2_000
+# Partitions come in multiples of the first number, and hold at most the second number of rows.
+_PARTITION_STEP = 8
+_PARTITION_ROWS = 100_000
 
 # Between the levels of one forest the cluster waits; a few forests at once fill those gaps.
 _CONCURRENT_FITS = 3
@@ -73,20 +72,15 @@ def count_patterns(rows: DataFrame, settings: ForestSettings, by: Sequence[str]
     return materialize(grouped.agg(F.count("*").alias("copies")))
 
 
-def _partition_count(n_rows: int) -> int:
-    if n_rows <= 8 * _MIN_PARTITION_ROWS:
-        return math.ceil(n_rows / _MIN_PARTITION_ROWS)
-    return 8 * math.ceil(n_rows / (8 * _MAX_PARTITION_ROWS))
-
-
 def _lay_out(patterns: DataFrame, columns: Sequence[str], n_rows: int, bundle: int) -> DataFrame:
     """Cut patterns into pieces of bounded size, partitioned and ordered by their content."""
+    partitions = _PARTITION_STEP * math.ceil(n_rows / (_PARTITION_STEP * _PARTITION_ROWS))
     step = _ROWS_PER_PIECE * bundle
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(step))
     return (
         patterns.withColumn("start", F.explode(starts))
         .withColumn("copies", F.least(F.col("copies") - F.col("start"), F.lit(step)))
-        .repartition(_partition_count(n_rows), *columns, "start")
+        .repartition(partitions, *columns, "start")
         .sortWithinPartitions(*columns, "start", "copies")
     )
 

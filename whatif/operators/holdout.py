@@ -18,15 +18,17 @@ def distinct_subjects(rows: DataFrame) -> DataFrame:
     return rows.select("subject_id").where(F.isnotnull("subject_id")).distinct()
 
 
-def rows_of(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows whose subject occurs in ``members``."""
-    return lookup_join(rows, distinct_subjects(members), ["subject_id"], "left_semi")
+def rows_of(rows: DataFrame, members: DataFrame, keys_as_in: DataFrame | None = None) -> DataFrame:
+    """The rows whose subject occurs in ``members``. For ``keys_as_in`` see ``lookup_join``."""
+    return lookup_join(rows, distinct_subjects(members), ["subject_id"], "left_semi", keys_as_in)
 
 
-def rows_not_of(rows: DataFrame, members: DataFrame) -> DataFrame:
+def rows_not_of(
+    rows: DataFrame, members: DataFrame, keys_as_in: DataFrame | None = None
+) -> DataFrame:
     """The rows of all other subjects. A row without a subject could be anyone's, and is dropped."""
     known = rows.where(F.isnotnull("subject_id"))
-    return lookup_join(known, distinct_subjects(members), ["subject_id"], "left_anti")
+    return lookup_join(known, distinct_subjects(members), ["subject_id"], "left_anti", keys_as_in)
 
 
 def mark_held_out(rows: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from whatif.functions.outcomes import is_relapse
 from whatif.schema import LABEL
 
 # Probabilities are ranked within this many equal ranges, and then the ranges among each other.
-_RANGES = 65_536
+_RANGES = 4096
 
 
 def _others_before(window: WindowSpec) -> Column:

@@ -61,9 +61,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows that may pile up on a few keys to a table with few rows per key.
 
-    A small lookup table is left for Spark to broadcast. Otherwise a first pass finds the keys with
-    more than one task's share of the rows. Their rows are salted over many tasks and their lookup
-    rows are copied to each; all other keys join as usual.
+    The lookup table must have no more rows than the tables that it is computed from. If those fit
+    under the broadcast limit, it is broadcast. Otherwise a first pass finds the keys with more than
+    one task's share of the rows. Their rows are salted over many tasks and their lookup rows are
+    copied to each; all other keys join as usual.
 
     ``keys_as_in`` is a table with about the same keys as ``rows`` that is cheaper to scan. The
     result is the same whichever keys are found.
@@ -72,7 +73,7 @@ def lookup_join(
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     keys = list(keys)
     if is_small(lookup):
-        return rows.join(lookup, keys, how)
+        return rows.join(F.broadcast(lookup), keys, how)
 
     tasks = min(max(_sql_settings(rows).numShufflePartitions(), 16), _MAX_SALTS)
     # Hashed as text, since equal integers of different widths have different hashes.

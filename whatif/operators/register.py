@@ -109,10 +109,13 @@ class Register:
         links = self._join(links, self.eligible_subjects(complete), "subject_id")
         return self._join(links, self.eligible_cases(complete), "case_id")
 
+    def with_options(self, situations: DataFrame) -> DataFrame:
+        """Repeat situations for every active option, on all cores even if they are few."""
+        return pair_with_options(use_all_cores(situations, "subject_id", "case_id"), self.options)
+
     def offer(self, situations: DataFrame) -> DataFrame:
         """One candidate per given situation and active option, in the 13 columns of the history."""
-        spread = use_all_cores(situations, "subject_id", "case_id", "score")
-        paired = with_scenario(pair_with_options(spread, self.options))
+        paired = with_scenario(self.with_options(situations))
         # The label is a placeholder that lets candidates stand beside history; it is never learned.
         filled = {"score_parent_id": F.col("case_id"), LABEL: F.lit(NOT_RELAPSED)}
         return paired.withColumns(filled).select(*MODEL_COLUMNS)

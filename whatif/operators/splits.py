@@ -48,48 +48,62 @@ def _impurity_mass(n_rows: Column, ja_rows: Column) -> Column:
     return 2 * share * (1 - share) * n_rows
 
 
-def _near_best(splits: DataFrame, among: WindowSpec) -> DataFrame:
-    threshold = F.max("gain").over(among) - TOLERANCE
-    return splits.withColumn("is_near", F.col("gain") >= threshold).where("is_near")
+def _in_heat() -> WindowSpec:
+    return Window.partitionBy("node_no", "feature", "heat")
 
 
-def _best_splits(counts: DataFrame, nodes: Sequence[Node], per: str) -> DataFrame:
-    """The split with the largest gain per node or per feature.
-
-    Ties go to the earlier feature, then to the smaller value. Splits first compete within small
-    groups, so that a feature with very many values is never gathered in one task.
-    """
+def _all_splits(counts: DataFrame, nodes: Sequence[Node]) -> DataFrame:
+    """Every split of the nodes that leaves rows on both sides, with its gain."""
     is_number, value = F.col("feature").isin(*NUMBERS), F.col("category")
     number = F.when(is_number, value.cast("bigint"))
     # The values of a number stay together, since each takes the smaller ones to the left with it.
     heat = F.when(is_number, 0).otherwise(F.pmod(F.hash(value), F.lit(_HEATS)))
-    in_heat = Window.partitionBy("node_no", "feature", "heat")
 
     def on_the_left(name: str) -> Column:
-        return F.when(is_number, F.sum(name).over(in_heat.orderBy("number"))).otherwise(F.col(name))
+        running_sum = F.sum(name).over(_in_heat().orderBy("number", "split_value"))
+        return F.when(is_number, running_sum).otherwise(F.col(name))
 
     def of_node(figure: str) -> Column:
-        pairs = [F.lit(item) for node in nodes for item in (node.node_no, getattr(node, figure))]
-        return F.create_map(*pairs)[F.col("node_no")]
+        numbers = literal_array([node.node_no for node in nodes], "int")
+        figures = literal_array([getattr(node, figure) for node in nodes], "bigint")
+        return F.map_from_arrays(numbers, figures)[F.col("node_no")]
 
     n_rows, ja_rows = of_node("n_rows"), of_node("ja_rows")
     left_rows, left_ja = F.col("left_rows"), F.col("left_ja")
     right_rows, right_ja = F.col("right_rows"), F.col("right_ja")
-    before = _impurity_mass(left_rows + right_rows, left_ja + right_ja)
     after = _impurity_mass(left_rows, left_ja) + _impurity_mass(right_rows, right_ja)
-    splits = (
+    gain = (_impurity_mass(n_rows, ja_rows) - after) / n_rows
+    return (
         per_value(counts, FEATURES, ["node_no"], n=F.sum("n_rows"), ja=F.sum("ja_rows"))
         .withColumns({"heat": heat, "number": number, "split_value": value})
         .withColumns({"left_rows": on_the_left("n"), "left_ja": on_the_left("ja")})
         .withColumns({"right_rows": n_rows - left_rows, "right_ja": ja_rows - left_ja})
         .where(right_rows > 0)
-        .withColumn("gain", F.greatest((before - after) / (left_rows + right_rows), F.lit(0.0)))
+        .withColumn("gain", F.greatest(gain, F.lit(0.0)))
     )
 
-    finalists = _near_best(_near_best(splits, in_heat), Window.partitionBy(per))
+
+def _best_splits(counts: DataFrame, nodes: Sequence[Node], per: str) -> DataFrame:
+    """The split with the largest gain per node or per feature.
+
+    Ties go to the earlier feature, then to the smaller value. Splits first compete within small
+    groups, so that a feature with very many values is never gathered in one task.
+    """
+    gain = F.col("gain")
+
+    def is_near_best(among: WindowSpec) -> Column:
+        return gain >= F.max(gain).over(among) - TOLERANCE
+
+    earlier = _in_heat().orderBy("number", "split_value").rowsBetween(Window.unboundedPreceding, -1)
+    beats_earlier = gain > F.coalesce(F.max(gain).over(earlier), F.lit(-1.0))
+    in_final = Window.partitionBy(per)
     feature_no = F.array_position(literal_array(FEATURES, "string"), F.col("feature"))
-    preferred = Window.partitionBy(per).orderBy(feature_no, "number", "split_value")
-    return finalists.withColumn("place", F.row_number().over(preferred)).where("place = 1")
+    place = F.row_number().over(in_final.orderBy(feature_no, "number", "split_value"))
+
+    splits = _all_splits(counts, nodes)
+    for stays in (is_near_best(_in_heat()) & beats_earlier, is_near_best(in_final), place == 1):
+        splits = splits.withColumn("stays", stays).where("stays")
+    return splits
 
 
 def best_split_per_feature(outcomes: DataFrame) -> DataFrame:

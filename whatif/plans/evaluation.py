@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from whatif.functions.dates import month_start, start_of
 from whatif.functions.nulls import or_zero
 from whatif.functions.outcomes import is_relapse, mean_probability
-from whatif.model.forest import DEFAULT_SETTINGS, Forest, ForestSettings
+from whatif.model.forest import DEFAULT_SETTINGS, ForestSettings
 from whatif.model.held_out import FoldTrainer
 from whatif.model.inspection import column_importances
 from whatif.model.training import concurrently, train, train_forests
@@ -214,13 +215,14 @@ def tune_forest(
 
     with scratch_scope(spark):
         held_out = materialize(member_outcomes(tables, as_of).select(*settings.features, LABEL))
-
-        def measure(forest: Forest) -> tuple[int, float | None, float | None]:
-            quality = prediction_quality(forest.score(held_out), by=[]).first()
-            return quality.n_rows or 0, quality.brier, quality.auc
-
-        measures = concurrently(spark, measure, forests)
-
+        scored = [
+            forest.score(held_out).withColumn("variant", F.lit(n))
+            for n, forest in enumerate(forests)
+        ]
+        quality = prediction_quality(reduce(DataFrame.unionByName, scored), ["variant"])
+        found = {row.variant: (row.n_rows, row.brier, row.auc) for row in quality.collect()}
+
+    measures = [found.get(n, (0, None, None)) for n in range(len(grid))]
     _, _, best = min((brier or 0.0, grid[n], n) for n, (_, brier, _) in enumerate(measures))
     forests[best].save(spark, Outputs(spark, out).path("forest"))
     rows = [(*grid[n], forests[n].training_rows, *measures[n], n == best) for n in range(len(grid))]

@@ -9,7 +9,6 @@ from whatif.functions.nulls import first_null
 from whatif.operators.encoding import CategoryIndex, index_column, position_column
 from whatif.operators.holdout import mark_held_out
 from whatif.operators.model_input import combine, complete_rows
-from whatif.operators.options import pair_with_options
 from whatif.operators.partitioning import use_all_cores
 from whatif.operators.register import Register
 from whatif.plans.inputs import cohort_model_input, cohort_register
@@ -145,9 +144,9 @@ def encode_with_saved_index(
 
     # All but the option is encoded once per situation, before the options multiply the rows.
     register = Register.of(tables)
-    situations = use_all_cores(register.situations(complete=True), "subject_id", "case_id")
+    situations = register.situations(complete=True)
     of_situation = index.only([name for name in CATEGORIES if name != "option_id"])
-    candidates = pair_with_options(of_situation.with_indexes(situations), register.options)
+    candidates = register.with_options(of_situation.with_indexes(situations))
     encoded = index.only(["option_id"]).with_indexes(candidates)
 
     unseen = [(F.col(index_column(name)) == n).cast("int") for name, n in index.sizes.items()]

@@ -30,12 +30,14 @@ def cohort_model_input(tables: Tables, as_of: date) -> DataFrame:
 
 def member_outcomes(tables: Tables, as_of: date) -> DataFrame:
     """The usable outcomes of the cohort, on which a forest can be tested."""
-    return rows_of(usable_outcomes(tables["outcome_history"], as_of), tables["cohort_members"])
+    history, members = tables["outcome_history"], tables["cohort_members"]
+    return rows_of(usable_outcomes(history, as_of), members, keys_as_in=history)
 
 
 def outsider_outcomes(tables: Tables, as_of: date) -> DataFrame:
     """The usable outcomes of everyone outside the cohort, on which a forest is trained."""
-    return rows_not_of(usable_outcomes(tables["outcome_history"], as_of), tables["cohort_members"])
+    history, members = tables["outcome_history"], tables["cohort_members"]
+    return rows_not_of(usable_outcomes(history, as_of), members, keys_as_in=history)
 
 
 def cohort_forest(

@@ -29,6 +29,7 @@ from whatif.schema import (
     PREVIOUS_REPORTING_DATE,
     REPORTING_DATE,
     SUBJECT_ATTRIBUTES,
+    TEXT,
     struct_of,
 )
 from whatif.sources.batches import REMOVED, KeyedTable
@@ -43,8 +44,10 @@ _ARRIVAL = {
     "outcome_history": "recorded_at",
 }
 
-# Scores are stored with their inputs, so that a later run can tell which are still valid.
-_SCORES = StructType([*MODEL_SCHEMA, *struct_of(age=INT, scored_in_run=INT, p_relapse=DOUBLE)])
+# Scores are stored with their inputs and forest, so that a later run can tell which still hold.
+_SCORES = StructType(
+    [*MODEL_SCHEMA, *struct_of(age=INT, forest_id=TEXT, scored_in_run=INT, p_relapse=DOUBLE)]
+)
 
 
 def _after(column: str, day: date) -> Column:
@@ -143,7 +146,7 @@ def _score_table(outputs: Outputs) -> KeyedTable:
 def _score_changes(
     tables: Tables, forest: Forest, stored: KeyedTable, run_no: int, as_of: date
 ) -> DataFrame:
-    candidates = cohort_candidates(tables, as_of)
+    candidates = cohort_candidates(tables, as_of).withColumn("forest_id", F.lit(forest.model.uid))
     earlier = stored.read(before=run_no).select(candidates.columns)
     changes = materialize(
         differences(earlier, candidates, CANDIDATE_KEY).withColumns(
@@ -160,9 +163,9 @@ def update_scores(
 ) -> DataFrame:
     """Bring the cohort's ``current_scores`` up to date with the ``forest`` saved under ``out``.
 
-    Only candidates that are new or have another input, such as their age, are scored. Those that no
-    longer exist are removed. A run compares itself with the runs before its number, so repeating or
-    resuming the latest run gives the same table.
+    Only candidates that are new or have another input, such as their age, are scored; all are if
+    the forest was replaced. Those that no longer exist are removed. A run compares itself with the
+    runs before its number, so repeating or resuming the latest run gives the same table.
     """
     outputs = Outputs(spark, out)
     forest = Forest.load(spark, outputs.path("forest"))

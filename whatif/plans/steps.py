@@ -24,7 +24,7 @@ from whatif.model.training import train
 from whatif.model.vocabulary import Vocabulary, block_column
 from whatif.operators.holdout import mark_held_out, rows_of
 from whatif.operators.model_input import combine, usable_outcomes, with_age
-from whatif.operators.options import active_options, pair_with_options
+from whatif.operators.options import active_options
 from whatif.operators.partitioning import lookup_join, use_all_cores
 from whatif.operators.register import REQUIRED_OF_CASE, REQUIRED_OF_SUBJECT, Register, with_scenario
 from whatif.plans.candidates import EXAMPLE_SUBJECT
@@ -107,7 +107,7 @@ def distinct_situations(spark: SparkSession, data: Data) -> DataFrame:
 def offered_options(spark: SparkSession, data: Data) -> DataFrame:
     """The keys of every situation paired with every active intervention."""
     register = Register.of(Tables.of(spark, data))
-    return pair_with_options(register.situations(), register.options).select(*CANDIDATE_KEY)
+    return register.with_options(register.situations()).select(*CANDIDATE_KEY)
 
 
 def assumed_outcomes(spark: SparkSession, data: Data, *, goal_reached: int = 1) -> DataFrame:

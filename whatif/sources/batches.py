@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from whatif.sources.filesystem import matching_paths
+from whatif.sources.literals import literal_table
 
 REMOVED = "is_removed"
 
@@ -46,9 +47,7 @@ class AppendTable:
         """The rows of the given batches, with their number in a ``batch`` column."""
         schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
         if not batches:
-            return self.spark.range(0).select(
-                [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            )
+            return literal_table(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
         return reader.load([f"{self.path}/batch={n}" for n in batches], basePath=self.path)
 
@@ -78,8 +77,10 @@ class KeyedTable:
 
         Where the optional column ``is_removed`` is true, the key is removed instead.
         """
-        if batch is None:
-            batch = max(self._changes.next_batch(), self._snapshots.next_batch())
+        latest = max(self._changes.batches() + self._snapshots.batches(), default=-1)
+        batch = latest + 1 if batch is None else batch
+        if batch < latest:
+            raise ValueError(f"batch {batch} cannot be written, as batch {latest} builds on it")
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         snapshot, changes = self._parts(before=batch)

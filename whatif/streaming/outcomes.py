@@ -22,11 +22,14 @@ from whatif.streaming.runner import ALL_AVAILABLE, Pace, run_stream
 def stream_history_load(
     spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
-    """Load CSV lines as they arrive into ``history`` and ``quarantine``; returns the ledger."""
+    """Load CSV lines as they arrive, and return the ledger of good and bad lines per file.
+
+    The typed rows, the quarantined lines and the ledger are kept under ``streamed_exports``.
+    """
     outputs = Outputs(spark, out)
-    store = HistoryStore(outputs)
+    store = HistoryStore(spark, outputs.path("streamed_exports"))
     lines = Tables.of(spark, data).stream("history_lines", pace.files_per_batch)
-    run_stream(check_lines(lines), outputs.path("history_progress"), store.write, pace)
+    run_stream(check_lines(lines), outputs.path("streamed_exports_progress"), store.write, pace)
     return store.files()
 
 

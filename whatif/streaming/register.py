@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whatif.functions.nulls import all_present
-from whatif.operators.options import pair_with_options
 from whatif.operators.partitioning import lookup_join
 from whatif.operators.register import Register
 from whatif.schema import CANDIDATE_KEY, LONG, INT, MOMENT, struct_of
@@ -44,7 +43,7 @@ def stream_candidates(
 
     def store(touched: DataFrame, batch: int) -> None:
         situations = register.for_reports(touched).situations()
-        table.upsert(pair_with_options(situations, register.options), batch)
+        table.upsert(register.with_options(situations), batch)
 
     run_stream(links, outputs.path("reported_candidates_progress"), store, pace)
     return table.read()
