@@ -89,12 +89,12 @@ def test_csv_fields_undo_a_csv_writer(spark, records):
 
 
 def test_csv_fields_refuse_damaged_quoting(spark):
-    # Made-up lines, each damaged on purpose.
+    # These lines are made up for the test, and each is damaged on purpose.
     lines = ['"a', 'a"', 'a,"b"c', '"a""', ' "a"', "a\rb", '"' + 'x""' * 50_000]
     assert evaluate(spark, "string", lines, text.csv_fields(F.col("value"))) == [None] * len(lines)
 
 
-# The SQL text is made up, as something that an attacker might type.
+# The SQL text is made up for the test, as something that an attacker might type.
 @pytest.mark.parametrize("typed", ["", "6.0", "-6", "+6", "6 or 1=1", "６", "6\n", "1" * 19, None])
 def test_an_id_that_is_no_whole_number_is_refused(spark, typed):
     assert evaluate(spark, "string", [typed], text.parse_subject_ref(F.col("value"))) == [None]

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -98,7 +99,7 @@ def test_empty_connection_settings_are_refused(spark, url, properties):
 
 
 def test_a_database_does_not_print_its_password(spark):
-    # A made-up password.
+    # The password is made up for the test.
     assert "hunter2" not in repr(Database(spark, "jdbc:x;pwd=hunter2", {"password": "hunter2"}))
 
 
@@ -218,3 +219,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_its_own(spark
         inside = folder_of(materialize(spark.range(3)))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)

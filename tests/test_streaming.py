@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward import awkward_tables
+from tests.awkward import GOOD_LINE, HEADER, awkward_tables
 from tests.support import arrow_table, assert_same_rows, rows, specified
 from whatif.cli import jobs
 from whatif.model.forest import ForestSettings
@@ -126,6 +126,19 @@ def test_streamed_lines_reach_the_history_or_the_quarantine(spark, awkward, tmp_
     assert_same_rows(rows(store.quarantine.read()), specified(awkward, "history_rejects"))
 
 
+def test_a_folder_of_csv_files_can_be_followed(spark, empty, tmp_path):
+    def ledger_after(name, text):
+        (tmp_path / "in" / name).write_text(text)
+        files = jobs()["stream_history_load"](spark, empty, follow=f"{tmp_path}/in", out=tmp_path)
+        return sorted(rows(files, "file_name", "accepted_rows", "rejected_rows"))
+
+    (tmp_path / "in").mkdir()
+    first = ("a [1] 5%.csv", 2, 1)
+    assert ledger_after(first[0], f"{HEADER}\n{GOOD_LINE}\n\n{GOOD_LINE}\n") == [first]
+    assert ledger_after("nothing.csv", "") == [first]
+    assert ledger_after("b.csv", HEADER) == [first, ("b.csv", 0, 0)]
+
+
 def test_refused_requests_keep_their_raw_text(spark, awkward, tmp_path):
     checks = jobs()["stream_request_checks"](spark, awkward, out=tmp_path)
     refused = rows(spark.read.parquet(f"{tmp_path}/refused_requests"), "subject_ref", "status")

@@ -17,6 +17,9 @@ _SALT = "_salt"
 # Bounds both the number of keys that count as hot and the number of tasks that share one.
 _MAX_SALTS = 1000
 
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 4096
+
 # A cell of a many-to-many join yields about the square of this many rows at most.
 _STRIP_ROWS = 1000
 
@@ -45,11 +48,12 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by their input bytes, which leaves cores idle if rows are then multiplied or
     scored. A table with enough input for every core is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores * _sql_settings(rows).filesMaxPartitionBytes()
-    if rows.isStreaming or _input_bytes(rows) >= enough:
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _input_bytes(rows)
+    if size >= cores * _sql_settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(min(cores, 1 + size // _MIN_TASK_BYTES), *keys)
 
 
 def lookup_join(

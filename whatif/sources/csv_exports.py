@@ -1,5 +1,7 @@
 """CSV exports of past outcomes."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructField
 from whatif.functions.dates import parse_any_date
 from whatif.functions.text import parse_integer
 from whatif.schema import DATE, MODEL_SCHEMA, TEXT, require_columns, struct_of
+from whatif.sources.tables import file_stream
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -35,8 +38,8 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.select([_typed(field) for field in MODEL_SCHEMA])
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of files as a ``history_lines`` table: one numbered row per line.
+def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Files, or a folder of them, as a ``history_lines`` table: one numbered row per line.
 
     A large file is read in many blocks. Each block numbers its own lines, and a first pass counts
     the lines of the blocks before it, so no file has to pass through a single task.
@@ -59,3 +62,17 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     return lines.join(shifts, block).select("file_name", line_no, "line_text", "delivered_at")
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of the ``path`` of each file that appears in a folder. No content is read."""
+    reader = file_stream(spark, files_per_batch).format("binaryFile")
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(schema).load(folder).select("path")
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """The lines of one batch from ``arriving_files``. Only the names leave the cluster."""
+    # Spark reads a path as a pattern, so characters that mean something in one are escaped.
+    paths = [re.sub(r"([][{}*?\\])", r"\\\1", file.path) for file in files.collect()]
+    return read_csv_lines(files.sparkSession, paths)

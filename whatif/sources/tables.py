@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from whatif.schema import REGISTER_COLUMNS, TABLE_SCHEMAS, require_columns, table_schema
 from whatif.sources.filesystem import is_file
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that misses none, whatever their time stamps."""
+    # By default Spark ignores files stamped over a week before the newest one that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class Tables:
     """Input tables by name: ``NAME.parquet`` in a folder, unless a DataFrame is given for the name.
 
@@ -45,16 +53,11 @@ class Tables:
             if not self._frames[name].isStreaming:
                 raise ValueError(f"table {name} must be a streaming DataFrame for this job")
             return self._frames[name]
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        # Spark would ignore files stamped over a week before the newest one that it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)
         if is_file(self.spark, path):
             # The file source follows a folder or a pattern, so name a lone file by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return reader.parquet(path)
+        return file_stream(self.spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def check_register(self) -> None:
         """Raise if a register table lacks a column that candidates need, or has another type.

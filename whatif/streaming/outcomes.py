@@ -14,22 +14,38 @@ from whatif.operators.model_input import complete_rows
 from whatif.plans.ingest import HistoryStore
 from whatif.schema import CATEGORIES, LABEL, REVIEW_CUTOFF, TEXT, struct_of
 from whatif.sources.batches import AppendTable, KeyedTable
+from whatif.sources.csv_exports import arriving_files, lines_of
 from whatif.sources.outputs import Outputs
+from whatif.sources.scratch import materialize
 from whatif.sources.tables import Data, Tables
 from whatif.streaming.runner import ALL_AVAILABLE, Pace, run_stream
 
 
 def stream_history_load(
-    spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
+    spark: SparkSession,
+    data: Data,
+    *,
+    follow: str | None = None,
+    out: str | None = None,
+    pace: Pace = ALL_AVAILABLE,
 ) -> DataFrame:
-    """Load CSV lines as they arrive, and return the ledger of good and bad lines per file.
+    """Load CSV exports as they arrive, and return the ledger of good and bad lines per file.
 
-    The typed rows, the quarantined lines and the ledger are kept under ``streamed_exports``.
+    They arrive in ``history_lines``, or as files in the folder ``follow``. The typed rows, the
+    quarantined lines and the ledger are kept under ``streamed_exports``.
     """
     outputs = Outputs(spark, out)
     store = HistoryStore(spark, outputs.path("streamed_exports"))
-    lines = Tables.of(spark, data).stream("history_lines", pace.files_per_batch)
-    run_stream(check_lines(lines), outputs.path("streamed_exports_progress"), store.write, pace)
+    progress = outputs.path("streamed_exports_progress")
+
+    def store_files(files: DataFrame, batch: int) -> None:
+        store.write(materialize(check_lines(lines_of(files))), batch)
+
+    if follow is None:
+        lines = Tables.of(spark, data).stream("history_lines", pace.files_per_batch)
+        run_stream(check_lines(lines), progress, store.write, pace)
+    else:
+        run_stream(arriving_files(spark, follow, pace.files_per_batch), progress, store_files, pace)
     return store.files()
 
 
