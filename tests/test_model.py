@@ -79,8 +79,8 @@ def test_node_weights_are_bootstrap_samples_of_the_rows_on_their_path(outcomes,
             assert not node.children or node.weight == sum(c.weight for c in node.children)
 
 
-def test_scores_and_explanations_equal_a_walk_through_the_listed_nodes(outcomes, forest, trees):
-    for row in explain(forest, outcomes.where("option_id IN (3, 4)")).toArrow().to_pylist():
+def test_scores_and_explanations_equal_a_walk_through_the_nodes(spark, outcomes, forest, trees):
+    for row in explain(spark, forest, outcomes.where("option_id IN (3, 4)")).toArrow().to_pylist():
         paths = [path_of(root, row) for root in trees]
         assert row["p_relapse"] == pytest.approx(fmean(path[-1].relapse_share for path in paths))
         assert row["base_rate"] == pytest.approx(fmean(root.relapse_share for root in trees))
@@ -149,7 +149,7 @@ def test_a_history_of_one_row_and_one_class(spark, label, p_relapse):
     forest = train(history, SETTINGS, REPORTING_DATE)
     (row,) = forest.score(history, "probabilities").collect()
     assert (row.p_relapse, row.predicted_label, row.probabilities) == (p_relapse, label, [1])
-    assert rows(explain(forest, history), "base_rate") == [(p_relapse,)]
+    assert rows(explain(spark, forest, history), "base_rate") == [(p_relapse,)]
     assert {share for _, _, share in column_importances(forest)} == {0.0}
 
 

@@ -18,7 +18,7 @@ from whatif.operators.holdout import LeakageError, fold_of, require_disjoint
 from whatif.operators.metrics import prediction_quality
 from whatif.operators.partitioning import lookup_join, many_to_many_join
 from whatif.plans import estimates, steps
-from whatif.plans.evidence import grow_decision_tree
+from whatif.plans.evidence import candidate_support, grow_decision_tree
 from whatif.plans.features import build_feature_table, build_model_input, cohort_holdout_split
 from whatif.plans.people import linked_cohort, linked_subject_groups, subject_ages
 from whatif.schema import CATEGORIES, FEATURES, NUMBERS
@@ -73,6 +73,12 @@ def test_a_catalogue_too_large_to_list_gives_the_same_pairs(spark, monkeypatch):
     assert_same_rows(rows(options.pair_with_options(spark.range(5), catalogue)), expected)
 
 
+def test_peers_are_counted_alike_with_a_catalogue_in_parts(spark, awkward, monkeypatch):
+    monkeypatch.setattr(options, "MAX_LISTED_OPTIONS", 2)
+    expected = specified(awkward, "candidate_support")
+    assert_same_rows(rows(candidate_support(spark, awkward)), expected)
+
+
 def test_index_over_many_partitions_has_the_order_of_string_indexer(spark):
     values = spark.range(5000).selectExpr("id * id % 1201 AS wide", "string(id % 7 % 4) AS narrow")
     with session_settings(spark, UNMERGED_PARTITIONS):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from whatif.model.vocabulary import Vocabulary
 from whatif.operators.encoding import index_column
+from whatif.operators.options import Offers, pair_with_options, per_option_list
 from whatif.operators.partitioning import is_small, lookup_join, use_all_cores
 from whatif.schema import ALL_CATEGORIES, CATEGORIES, NUMBERS, RELAPSED
 from whatif.sources.literals import literal_array
@@ -49,6 +50,13 @@ class ForestSettings:
 
 DEFAULT_SETTINGS = ForestSettings()
 
+AddColumns = Callable[[DataFrame], DataFrame]
+
+
+def _join_computed(rows: DataFrame, features: Sequence[str], compute: AddColumns) -> DataFrame:
+    profiles = use_all_cores(rows.select(*features).distinct(), *features)
+    return lookup_join(rows, materialize(compute(profiles)), features)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -95,20 +103,37 @@ class Forest:
             *rows.columns, *[available[output].alias(name) for name, output in outputs.items()]
         )
 
-    def per_profile(self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def per_profile(self, rows: DataFrame | Offers, compute: AddColumns) -> DataFrame:
         """Add the columns that ``compute`` derives from the features of rows without nulls.
 
         Walking hundreds of trees costs far more than a join, and the features have only so many
         combinations. A large table is therefore computed once per distinct combination.
         """
-        features = self.settings.features
+        if isinstance(rows, Offers):
+            return self._per_offer(rows, compute)
         if is_small(rows):
             return compute(use_all_cores(rows))
-        rows = materialize(rows)
-        profiles = use_all_cores(rows.select(*features).distinct(), *features)
-        return lookup_join(rows, materialize(compute(profiles)), features)
+        return _join_computed(materialize(rows), self.settings.features, compute)
+
+    def _per_offer(self, offers: Offers, compute: AddColumns) -> DataFrame:
+        """Join the results of all options as one list, so that only situations are shuffled."""
+        if is_small(offers.situations):
+            return compute(pair_with_options(use_all_cores(offers.situations), offers.options))
+        situations = materialize(offers.situations)
+        features = [name for name in self.settings.features if name != "option_id"]
+
+        def for_options(options: DataFrame) -> DataFrame:
+            def list_results(profiles: DataFrame) -> DataFrame:
+                computed = compute(pair_with_options(profiles, options))
+                result = F.struct(*[name for name in computed.columns if name not in features])
+                return computed.groupBy(features).agg(F.collect_list(result).alias("results"))
+
+            joined = _join_computed(situations, features, list_results)
+            return joined.select(*situations.columns, F.inline("results"))
+
+        return per_option_list(offers.options, for_options)
 
-    def score(self, rows: DataFrame, *extras: str) -> DataFrame:
+    def score(self, rows: DataFrame | Offers, *extras: str) -> DataFrame:
         """Add ``p_relapse``, ``predicted_label`` and any further outputs of ``predict``."""
         outputs = {name: name for name in ("p_relapse", "predicted_label", *extras)}
         return self.per_profile(rows, lambda profiles: self.predict(profiles, **outputs))

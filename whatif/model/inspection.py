@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whatif.model.forest import Forest
+from whatif.operators.options import Offers
 from whatif.schema import RELAPSED, SHORT_NAMES
 from whatif.sources.literals import literal_array
 from whatif.sources.scratch import scratch_folder, scratch_scope
@@ -96,13 +97,13 @@ def part_column(feature: str) -> str:
     return f"{SHORT_NAMES[feature]}_part"
 
 
-def explain(forest: Forest, rows: DataFrame) -> DataFrame:
+def explain(spark: SparkSession, forest: Forest, rows: DataFrame | Offers) -> DataFrame:
     """Add ``p_relapse``, and a ``base_rate`` and one ``_part`` per input column that add up to it.
 
     Each step down a tree credits its change in the share of relapse to the column that was split
     on. A leaf fixes the whole path, so credits are summed per leaf once and rows only look them up.
     """
-    trees = read_trees(rows.sparkSession, forest)
+    trees = read_trees(spark, forest)
     credits = [list(_leaf_credits(root, {})) for root in trees]
     first_leaf = literal_array(accumulate(map(len, credits), initial=0), "int")
     # On very little data a tree can draw no row at all. MLlib gives it no vote.

@@ -1,8 +1,11 @@
 """The catalogue of interventions."""
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whatif.operators.partitioning import lookup_join
@@ -12,11 +15,35 @@ from whatif.sources.literals import literal_array
 MAX_LISTED_OPTIONS = 10_000
 
 
+@dataclass(frozen=True)
+class Offers:
+    """Candidates that are not multiplied out yet: every situation with every active option."""
+
+    situations: DataFrame
+    options: DataFrame
+
+
 def active_options(options: DataFrame) -> DataFrame:
     """The ids of the options on offer. A null flag does not count as active."""
     return options.where(F.col("is_inactive") == 0).select("option_id")
 
 
+def _list_numbers(options: DataFrame) -> tuple[int, Column]:
+    """How many lists of bounded size the active options fill, and the list that an option is on."""
+    n_lists = max(math.ceil(active_options(options).count() / MAX_LISTED_OPTIONS), 1)
+    return n_lists, F.pmod(F.hash("option_id"), F.lit(n_lists))
+
+
+def per_option_list(options: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Unite the results of ``work`` on parts of the catalogue whose options fit in one array.
+
+    Any ordinary catalogue is a single part.
+    """
+    n_lists, list_no = _list_numbers(options)
+    parts = [work(options.where(list_no == n)) for n in range(n_lists)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def pair_with_options(rows: DataFrame, options: DataFrame) -> DataFrame:
     """Repeat each row for every active option, adding ``option_id``.
 
@@ -29,10 +56,8 @@ def pair_with_options(rows: DataFrame, options: DataFrame) -> DataFrame:
         ids = literal_array(sorted({option.option_id for option in listed}), "bigint")
         return rows.withColumn("option_id", F.explode(ids))
 
-    n_lists = math.ceil(active.count() / MAX_LISTED_OPTIONS)
-    lists = active.groupBy(F.pmod(F.hash("option_id"), F.lit(n_lists)).alias("list_no")).agg(
-        F.collect_set("option_id").alias("ids")
-    )
+    n_lists, list_no = _list_numbers(options)
+    lists = active.groupBy(list_no.alias("list_no")).agg(F.collect_set("option_id").alias("ids"))
     per_list = rows.withColumn("list_no", F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))))
     paired = lookup_join(per_list, lists, ["list_no"])
     return paired.select(*rows.columns, F.explode("ids").alias("option_id"))

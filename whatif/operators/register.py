@@ -18,7 +18,7 @@ from whatif.functions.nulls import all_present, or_zero
 from whatif.operators.counting import per_value
 from whatif.operators.holdout import distinct_subjects
 from whatif.operators.model_input import with_age
-from whatif.operators.options import active_options, pair_with_options
+from whatif.operators.options import Offers, active_options, pair_with_options
 from whatif.operators.partitioning import is_small, lookup_join, use_all_cores
 from whatif.schema import (
     CASE_ATTRIBUTES,
@@ -113,7 +113,7 @@ class Register:
         """Repeat situations for every active option, on all cores even if they are few."""
         return pair_with_options(use_all_cores(situations, "subject_id", "case_id"), self.options)
 
-    def offer(self, situations: DataFrame) -> DataFrame:
+    def as_candidates(self, situations: DataFrame) -> DataFrame:
         """One candidate per given situation and active option, in the 13 columns of the history."""
         paired = with_scenario(self.with_options(situations))
         # The label is a placeholder that lets candidates stand beside history; it is never learned.
@@ -122,16 +122,23 @@ class Register:
 
     def candidates(self, complete: bool = False) -> DataFrame:
         """The candidates of all situations, or of the complete ones."""
-        return self.offer(self.situations(complete))
+        return self.as_candidates(self.situations(complete))
+
+    def offers(
+        self, as_of: date | None, situations: DataFrame | None = None, goal_reached: int = 1
+    ) -> Offers:
+        """The candidates to score, with every input of the forest; by default all complete ones."""
+        if situations is None:
+            situations = self.situations(complete=True)
+        described = with_scenario(with_age(situations, as_of), goal_reached)
+        return Offers(described.withColumn("score_parent_id", F.col("case_id")), self.options)
 
     def candidate_values(self, features: Sequence[str], as_of: date | None = None) -> DataFrame:
         """``n_candidates`` and ``n_subjects`` per feature and category of the complete candidates.
 
         Every situation meets every option, so the counts are paired with options and not the rows.
         """
-        situations = with_age(self.situations(complete=True), as_of).withColumns(
-            {"option_id": F.lit(None), "score_parent_id": F.col("case_id")}
-        )
+        situations = self.offers(as_of).situations.withColumn("option_id", F.lit(None))
         counts = per_value(
             situations, features, n_rows=F.count("*"), n_subjects=F.count_distinct("subject_id")
         )

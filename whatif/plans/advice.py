@@ -16,7 +16,7 @@ from whatif.model.forest import DEFAULT_SETTINGS, ForestSettings
 from whatif.model.inspection import explain, part_column
 from whatif.model.training import train_forests
 from whatif.operators.register import with_scenario
-from whatif.plans.inputs import cohort_candidates, cohort_forest, outsider_outcomes
+from whatif.plans.inputs import cohort_forest, cohort_register, outsider_outcomes
 from whatif.schema import CANDIDATE_KEY, REPORTING_DATE
 from whatif.sources.outputs import Outputs
 from whatif.sources.tables import Data, Tables
@@ -40,7 +40,7 @@ def rank_options(
     tables, outputs = Tables.of(spark, data), Outputs(spark, out)
     forest = cohort_forest(tables, settings, as_of, forest_path)
     risks = (
-        forest.score(cohort_candidates(tables, as_of))
+        forest.score(cohort_register(tables).offers(as_of))
         .groupBy("subject_id", "case_id", "option_id")
         .agg(F.count("*").alias("n_scores"), mean_probability(F.col("p_relapse")).alias("risk"))
     )
@@ -76,8 +76,8 @@ def goal_scenarios(
         rows = forest.predict(with_scenario(rows, missed), p_missed="p_relapse")
         return forest.predict(with_scenario(rows, reached), p_reached="p_relapse")
 
-    candidates = with_scenario(cohort_candidates(tables, as_of), reached)
-    return forest.per_profile(candidates, score_both).select(
+    offers = cohort_register(tables).offers(as_of, goal_reached=reached)
+    return forest.per_profile(offers, score_both).select(
         *CANDIDATE_KEY,
         "p_reached",
         "p_missed",
@@ -101,7 +101,7 @@ def option_risk_by_theme(
     tables = Tables.of(spark, data)
     forest = cohort_forest(tables, settings, as_of, forest_path)
     return (
-        forest.score(cohort_candidates(tables, as_of))
+        forest.score(cohort_register(tables).offers(as_of))
         .groupBy("theme_id", "option_id")
         .agg(
             F.count("*").alias("n_candidates"),
@@ -124,7 +124,7 @@ def explain_scores(
     """Break each cohort candidate's risk into a base rate and one contribution per input column."""
     tables = Tables.of(spark, data)
     forest = cohort_forest(tables, settings, as_of, forest_path)
-    return explain(forest, cohort_candidates(tables, as_of)).select(
+    return explain(spark, forest, cohort_register(tables).offers(as_of)).select(
         *CANDIDATE_KEY, "p_relapse", "base_rate", *map(part_column, forest.settings.features)
     )
 
@@ -156,7 +156,7 @@ def score_stability(
 
     lowest, highest = F.least(*names), F.greatest(*names)
     mean = F.least(F.greatest(sum(map(F.col, names)) / len(names), lowest), highest)
-    scored = forests[0].per_profile(cohort_candidates(tables, as_of), score_with_all)
+    scored = forests[0].per_profile(cohort_register(tables).offers(as_of), score_with_all)
     return scored.select(
         *CANDIDATE_KEY, lowest.alias("p_min"), mean.alias("p_mean"), highest.alias("p_max")
     )

@@ -24,9 +24,9 @@ from whatif.plans.inputs import cohort_forest, member_outcomes, outsider_outcome
 from whatif.schema import (
     DOUBLE,
     FLAG,
-    LONG,
     INT,
     LABEL,
+    LONG,
     REPORTING_DATE,
     REVIEW_CUTOFF,
     TEXT,

@@ -1,28 +1,23 @@
 """Jobs that show the plain counts behind the scores, without a forest."""
 
-from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whatif.functions.dates import start_of
 from whatif.functions.nulls import all_present, or_zero
 from whatif.functions.outcomes import is_relapse
 from whatif.operators.model_input import usable_outcomes
-from whatif.operators.options import active_options, pair_with_options
-from whatif.operators.partitioning import lookup_join, use_all_cores
+from whatif.operators.options import Offers, pair_with_options
+from whatif.operators.peers import peer_counts
 from whatif.operators.register import Register
 from whatif.operators.splits import best_split_per_feature, grow_tree
-from whatif.schema import CANDIDATE_KEY, LONG, INT, LABEL, REPORTING_DATE, TEXT, struct_of
+from whatif.schema import INT, LABEL, LONG, REPORTING_DATE, TEXT, struct_of
 from whatif.sources.literals import literal_table
-from whatif.sources.scratch import materialize
 from whatif.sources.tables import Data, Tables
 
-# What a past outcome must have in common with a candidate, beside the option, to be comparable.
-_PEER_KEY = ("classification", "theme_id", "score")
-
 
 def option_outcome_rates(spark: SparkSession, data: Data) -> DataFrame:
     """The observed relapse rate of each intervention, with its goal reached and missed."""
@@ -52,41 +47,11 @@ def option_outcome_rates(spark: SparkSession, data: Data) -> DataFrame:
 def candidate_support(spark: SparkSession, data: Data) -> DataFrame:
     """For every candidate, the comparable outcomes of other people and how often they relapsed.
 
-    Comparable means the same option, classification, theme and score, with the goal reached. A
-    person's own counts are subtracted from everyone's, so no candidate meets its peers row by row.
-    The counts of all active options travel as one map, so the joins come before rows multiply.
+    Comparable means the same option, classification, theme and score, with the goal reached.
     """
     tables = Tables.of(spark, data)
     register = Register.of(tables)
-    own_key = ("subject_id", *_PEER_KEY)
-    history = tables["outcome_history"]
-    peers = history.where((F.col("goal_reached") == 1) & all_present([*own_key, LABEL]))
-    counts = materialize(
-        lookup_join(peers, active_options(register.options), ["option_id"], "left_semi")
-        .groupBy(*own_key, "option_id")
-        .agg(F.count("*").alias("rows"), F.count_if(is_relapse()).alias("relapses"))
-    )
-
-    def by_option(key: Sequence[str], name: str) -> DataFrame:
-        sums = F.struct(F.sum("rows").alias("rows"), F.sum("relapses").alias("relapses"))
-        per_option = counts.groupBy(*key, "option_id").agg(sums.alias("sums"))
-        entries = F.collect_list(F.struct("option_id", "sums"))
-        return per_option.groupBy(*key).agg(F.map_from_entries(entries).alias(name))
-
-    def of_others(figure: str) -> Column:
-        everyone, own = (F.try_element_at(name, "option_id")[figure] for name in ("all", "own"))
-        return or_zero(everyone) - or_zero(own)
-
-    situations = materialize(register.situations().select("case_id", *own_key))
-    rows = use_all_cores(situations, "subject_id", "case_id")
-    rows = lookup_join(rows, materialize(by_option(_PEER_KEY, "all")), _PEER_KEY, "left")
-    rows = lookup_join(rows, by_option(own_key, "own"), own_key, "left", keys_as_in=situations)
-    return pair_with_options(rows, register.options).select(
-        *CANDIDATE_KEY,
-        of_others("rows").alias("peer_rows"),
-        of_others("relapses").alias("peer_relapses"),
-        F.try_divide(of_others("relapses"), of_others("rows")).alias("peer_rate"),
-    )
+    return peer_counts(Offers(register.situations(), register.options), tables["outcome_history"])
 
 
 def prior_option_use(spark: SparkSession, data: Data) -> DataFrame:

@@ -18,12 +18,12 @@ from whatif.model.held_out import FoldTrainer, train_on_others
 from whatif.model.inspection import read_trees
 from whatif.model.training import concurrently, train
 from whatif.operators.holdout import FOLDS, mark_held_out, rows_not_of, split_by_fold
-from whatif.operators.model_input import combine, usable_outcomes, with_age
+from whatif.operators.model_input import combine, usable_outcomes
 from whatif.operators.partitioning import is_small
 from whatif.operators.register import Register
 from whatif.plans.candidates import EXAMPLE_SUBJECT
 from whatif.plans.inputs import cohort_forest, cohort_register
-from whatif.schema import CANDIDATE_KEY, DOUBLE, LONG, INT, REPORTING_DATE, TEXT, struct_of
+from whatif.schema import CANDIDATE_KEY, DOUBLE, INT, LONG, REPORTING_DATE, TEXT, struct_of
 from whatif.sources.batches import AppendTable
 from whatif.sources.literals import literal_table
 from whatif.sources.outputs import Outputs
@@ -150,7 +150,7 @@ def score_population(
 
         def score_fold(fold: int) -> None:
             forest = trainer.forest_for(fold, situations[fold])
-            scored = forest.score(with_age(register.offer(situations[fold]), as_of))
+            scored = forest.score(register.offers(as_of, situations[fold]))
             scores.write(scored.withColumn("fold", F.lit(fold)), batch=fold)
 
         concurrently(spark, score_fold, missing)
@@ -213,8 +213,8 @@ def score_newcomers(
     if members is None:
         everyone = tables["subjects"].select("subject_id")
         members = materialize(rows_not_of(everyone, tables["outcome_history"]))
-    candidates = Register.of(tables).for_subjects(members).candidates(complete=True)
-    scored = Forest.load(spark, forest_path).score(with_age(candidates, as_of), "has_unseen")
+    offers = Register.of(tables).for_subjects(members).offers(as_of)
+    scored = Forest.load(spark, forest_path).score(offers, "has_unseen")
     return scored.select(*CANDIDATE_KEY, "has_unseen", "p_relapse", "predicted_label")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from whatif.functions.nulls import all_present
 from whatif.operators.partitioning import lookup_join
 from whatif.operators.register import Register
-from whatif.schema import CANDIDATE_KEY, LONG, INT, MOMENT, struct_of
+from whatif.schema import CANDIDATE_KEY, INT, LONG, MOMENT, struct_of
 from whatif.sources.batches import KeyedTable
 from whatif.sources.outputs import Outputs
 from whatif.sources.scratch import materialize

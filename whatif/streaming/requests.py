@@ -17,10 +17,10 @@ from whatif.model.forest import DEFAULT_SETTINGS, Forest, ForestSettings
 from whatif.model.held_out import FoldTrainer
 from whatif.model.training import concurrently
 from whatif.operators.holdout import FOLDS, fold_of, split_by_fold
-from whatif.operators.model_input import usable_outcomes, with_age
+from whatif.operators.model_input import usable_outcomes
 from whatif.operators.partitioning import lookup_join, many_to_many_join
 from whatif.operators.register import Register
-from whatif.schema import CANDIDATE_KEY, DOUBLE, LONG, INT, REPORTING_DATE, TEXT, struct_of
+from whatif.schema import CANDIDATE_KEY, DOUBLE, INT, LONG, REPORTING_DATE, TEXT, struct_of
 from whatif.sources.batches import AppendTable
 from whatif.sources.outputs import Outputs
 from whatif.sources.scratch import materialize, scratch_scope
@@ -117,7 +117,7 @@ def answer_requests(
     """Every request with the scored candidates of its person, each person being scored once."""
     situations = register.for_subjects(requests).situations(complete=True)
     per_fold = [
-        forest.score(with_age(register.offer(own), as_of))
+        forest.score(register.offers(as_of, own))
         for forest, own in zip(forests, split_by_fold(situations, len(forests)))
     ]
     scores = reduce(DataFrame.unionByName, per_fold).select(*CANDIDATE_KEY, "p_relapse")
