@@ -53,6 +53,7 @@ def read_trees(spark: SparkSession, forest: Forest) -> list[TreeNode]:
     with scratch_scope(spark):
         folder = scratch_folder(spark)
         forest.model.save(folder)
+        # One row per node: fewer than 2^(depth + 1) for each tree.
         stored = spark.read.parquet(f"{folder}/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
     slots, labels = forest.vocabulary.slots, forest.vocabulary.labels
