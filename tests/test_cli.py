@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import sql
 from whatif.cli import build_parser, jobs, main
@@ -34,3 +35,14 @@ def test_one_person_is_scored_from_a_csv_history(small, tmp_path):
     assert {score["subject_id"] for score in scores} == {6}
     assert {score["is_candidate"] for score in scores} == {True, False}
     assert (tmp_path / "out" / "row_counts" / "_SUCCESS").exists()
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_missing_column_is_an_error_only_for_jobs_that_use_it(small, tmp_path, capsys):
+    sql(small, "SELECT subject_id, birth_date FROM subjects").write_parquet(
+        f"{tmp_path}/subjects.parquet"
+    )
+    main(["subject-ages", "--data", str(tmp_path)])
+    assert "|age" in capsys.readouterr().out
+    with pytest.raises(AnalysisException, match="gender"):
+        main(["eligibility-reasons", "--data", str(tmp_path)])

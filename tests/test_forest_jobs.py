@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows, specified, sql, table
 from whatif.model.forest import Forest, ForestSettings
 from whatif.model.held_out import FoldTrainer
+from whatif.operators import options
 from whatif.plans import advice, evaluation, scoring, steps
-from whatif.plans.inputs import cohort_candidates, member_outcomes
+from whatif.plans.inputs import cohort_candidates, cohort_register, member_outcomes
 from whatif.schema import CANDIDATE_KEY, CATEGORIES, REPORTING_DATE
 from whatif.sources.outputs import read_document
 from whatif.sources.tables import Tables
@@ -222,8 +223,8 @@ def test_newcomers_are_scored_from_storage(spark, awkward, tmp_path):
 def test_suggestions_are_the_lowest_mean_risks(spark, awkward, forest_path, candidate_scores):
     expected = []
     for case, scored in grouped(candidate_scores, lambda row: key_of(row)[:2]).items():
-        options = grouped(scored, lambda row: row.option_id)
-        ranked = sorted((mean_risk(own), option, len(own)) for option, own in options.items())
+        by_option = grouped(scored, lambda row: row.option_id)
+        ranked = sorted((mean_risk(own), option, len(own)) for option, own in by_option.items())
         expected += [(*case, n, o, count, risk) for n, (risk, o, count) in enumerate(ranked[:3], 1)]
     assert expected
     assert_same_rows(rows(advice.rank_options(spark, awkward, forest_path=forest_path)), expected)
@@ -263,6 +264,17 @@ def test_explanations_add_up_to_the_scores(
     )
 
 
+def test_a_catalogue_in_parts_gives_the_same_scores(
+    spark, awkward, forest_path, candidate_scores, large_table_plans, monkeypatch
+):
+    monkeypatch.setattr(options, "MAX_LISTED_OPTIONS", 2)
+    offers = cohort_register(Tables(spark, awkward)).offers(REPORTING_DATE)
+    assert_same_rows(
+        rows(Forest.load(spark, forest_path).score(offers), *CANDIDATE_KEY, "p_relapse"),
+        [(*key_of(row), row.p_relapse) for row in candidate_scores],
+    )
+
+
 def test_stability_spans_the_score_of_the_usual_seed(spark, awkward, candidate_scores):
     ranges = {r[:4]: r[4:] for r in rows(advice.score_stability(spark, awkward, settings=QUICK))}
     assert len(ranges) == len(candidate_scores)

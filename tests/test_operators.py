@@ -6,6 +6,7 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
@@ -20,7 +21,12 @@ from whatif.operators.partitioning import lookup_join, many_to_many_join
 from whatif.plans import estimates, steps
 from whatif.plans.evidence import candidate_support, grow_decision_tree
 from whatif.plans.features import build_feature_table, build_model_input, cohort_holdout_split
-from whatif.plans.people import linked_cohort, linked_subject_groups, subject_ages
+from whatif.plans.people import (
+    linked_cohort,
+    linked_subject_groups,
+    parse_birth_dates,
+    subject_ages,
+)
 from whatif.schema import CATEGORIES, FEATURES, NUMBERS
 from whatif.sources.outputs import read_document
 
@@ -300,6 +306,11 @@ def test_estimates_stay_within_their_bounds(spark, request, tables):
             assert abs(n - exact[key]) <= 0.005 * exact.total() <= exact[key]
 
 
+def test_strict_birth_dates_fail_and_name_the_column(spark, awkward):
+    with pytest.raises(PySparkException, match="column birth_text holds no valid date"):
+        parse_birth_dates(spark, awkward, strict=True).collect()
+
+
 def test_ages_can_be_taken_on_any_day(spark, awkward):
     ages = subject_ages(spark, awkward, as_of=date(2000, 2, 13))
     assert dict(rows(ages, "subject_id", "age"))[6] == 9

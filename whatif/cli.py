@@ -137,7 +137,7 @@ def _open_tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
         frames["outcome_history"] = read_history_csv(spark, args.history_csv)
     if args.exports:
         frames["history_lines"] = read_csv_lines(spark, args.exports)
-    return Tables(spark, args.data, **frames)
+    return Tables(spark, args.data, strict=True, **frames)
 
 
 def _job_arguments(args: argparse.Namespace) -> dict:

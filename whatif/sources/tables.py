@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from whatif.schema import REGISTER_COLUMNS, TABLE_SCHEMAS, require_columns, table_schema
 from whatif.sources.filesystem import is_file
@@ -23,13 +24,23 @@ class Tables:
 
         Tables(spark, folder, outcome_history=read_history_csv(spark, exports))
         Tables(spark, folder, **read_register(database))
+
+    Files are read under their declared schema, in which a column that they lack is null. With
+    ``strict``, which costs a look at each table's footer, using such a column is an error instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        strict: bool = False,
+        **frames: DataFrame,
+    ):
         if unknown := sorted(set(frames) - set(TABLE_SCHEMAS)):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self.folder = folder
+        self.strict = strict
         self._frames = frames
 
     @classmethod
@@ -39,13 +50,16 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, except for the given ones."""
-        return Tables(self.spark, self.folder, **self._frames | frames)
+        return Tables(self.spark, self.folder, self.strict, **self._frames | frames)
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table under its declared schema, which spares a job to read file footers."""
         if name in self._frames:
             return self._frames[name]
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        schema = TABLE_SCHEMAS[name]
+        if self.strict:
+            present = self.spark.read.parquet(self._path(name)).columns
+            schema = StructType([field for field in schema if field.name in present])
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -60,10 +74,7 @@ class Tables:
         return file_stream(self.spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def check_register(self) -> None:
-        """Raise if a register table lacks a column that candidates need, or has another type.
-
-        Under a declared schema a missing column reads as nulls, and would merely give no rows.
-        """
+        """Raise if a register table lacks a column that candidates need, or has another type."""
         for name, columns in REGISTER_COLUMNS.items():
             given = self._frames.get(name)
             table = self.spark.read.parquet(self._path(name)) if given is None else given
