@@ -33,6 +33,10 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _witness(text: Column) -> Column:
+    return F.struct(F.octet_length(text).alias("n_bytes"), F.xxhash64(text).alias("hash"))
+
+
 def _merge(entries: DataFrame) -> DataFrame:
     """Sort each range of each run by digest, and fold neighbours with the same digest into one."""
     agreed = F.when(F.min("witness") == F.max("witness"), F.min("witness"))
@@ -83,10 +87,8 @@ def exact_groups(
         raise ValueError("a merge needs at least two runs")
     texts = docs.select("doc_id", normalised_text().alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
-    witness = F.struct(F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("hash"))
-    digests = materialize(
-        texts.select("doc_id", "digest", witness.alias("witness"), F.spark_partition_id().alias("run"))
-    )
+    witness, run = _witness(F.col("text")).alias("witness"), F.spark_partition_id().alias("run")
+    digests = materialize(texts.select("doc_id", "digest", witness, run))
     root = materialize(_merge_tree(digests, fan_in)).drop("witness")
     if compare_texts:
         _compare_texts(texts, root.where(F.col("group_size") > 1))

@@ -82,7 +82,8 @@ class _Page:
         for node in reversed(nodes[1:]):
             own, parent = node.start, node.parent.start
             self.sums[parent] += self.density[own]
-            self.best_sums[parent] = max(self.best_sums[parent], self.sums[parent], self.best_sums[own])
+            best = max(self.sums[parent], self.best_sums[own])
+            self.best_sums[parent] = max(self.best_sums[parent], best)
 
     def _path_to_heart(self) -> list[Node]:
         path = [self.nodes[self.sums.index(self.best_sums[0])]]
@@ -96,15 +97,17 @@ class _Page:
         if root.tag == "article" and not is_alike:
             return node.tag == "h1" and peer is root
         if node.tag in PROSE or node.tag is None:
-            return node.tag == "h1" or peer is root and (node.tag in HEADINGS or root.parent.start > 0)
+            in_container = root.parent.start > 0
+            return node.tag == "h1" or peer is root and (node.tag in HEADINGS or in_container)
         if is_alike and (node.label or node.tag == "section"):
             return True
-        return node.tags > 0 and self.best_sums[node.start] >= _MIN_SHARE_OF_HEART * self.best_sums[0]
+        is_substantial = self.best_sums[node.start] >= _MIN_SHARE_OF_HEART * self.best_sums[0]
+        return is_substantial and node.tags > node.links
 
     def blocks(self) -> list[str]:
         path = self._path_to_heart()
         threshold = min(self.density[node.start] for node in path)
-        # A long list or quotation is only part of an article, and so is a section of an ``article``.
+        # A long list or quotation is only part of the text, and so is a section of an article.
         root = next((node for node in path if node.tag == "article"), None)
         root = root or next(node for node in path if node.tag not in PROSE)
         child_on_path = {parent: child for child, parent in zip(path, path[1:])}

@@ -26,7 +26,7 @@ Weights = DataFrame | Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``budget`` times the corpus's words, and no document over ``max_epochs`` times."""
+    """The mix has ``budget`` times the corpus's words, and none over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: int = 3
@@ -36,8 +36,8 @@ class MixSettings:
 def cycled_weights(sources: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """A ``weight`` per distinct ``source``, dealt from a cycle in code point order, null last."""
     order = F.col("source").asc_nulls_last()
-    ranges = sources.repartitionByRange(order).select("source", F.spark_partition_id().alias("part"))
-    ranges = materialize(ranges)
+    part = F.spark_partition_id().alias("part")
+    ranges = materialize(sources.repartitionByRange(order).select("source", part))
     before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     starts = ranges.groupBy("part").count().select("part", before.alias("start"))
     rank = F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1

@@ -140,7 +140,8 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS:
             # The id of a heading is an anchor that is made from its words, whatever these are.
             labels = attributes | {"id": ""} if tag in HEADINGS else attributes
-            self.open_block(tag, attributes.get("class") or "", _label_words(labels) if attrs else set())
+            words = _label_words(labels) if attrs else set()
+            self.open_block(tag, attributes.get("class") or "", words)
         elif tag == "a":
             if "href" not in attributes:
                 return

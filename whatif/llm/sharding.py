@@ -53,15 +53,17 @@ def assign_shards(
     and get consecutive slots, in an order that depends on their content only. No rows give no
     rows. All columns pass through, whatever they hold, but ``shard`` and ``slot`` are replaced.
     """
+    shard = rendezvous_shard(F.col(key), weights, seed)
     range_bits = max((_ORDER_RANGES // len(weights)).bit_length() - 1, 1)
     placed = rows.select(
         F.struct("*").alias("row"),
-        rendezvous_shard(F.col(key), weights, seed).alias("shard"),
+        shard.alias("shard"),
         F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("order"),
     ).withColumn("range", F.shiftright("order", 64 - range_bits))
 
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
-    starts = placed.groupBy("shard", "range").count().select("shard", "range", before.alias("start"))
+    counts = placed.groupBy("shard", "range").count()
+    starts = counts.select("shard", "range", before.alias("start"))
     comparable = [F.col("row")[name] for name, kind in rows.dtypes if "map<" not in kind]
     in_range = Window.partitionBy("shard", "range").orderBy("order", F.xxhash64(*comparable))
     slot = F.col("start") + F.row_number().over(in_range) - 1

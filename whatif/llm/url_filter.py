@@ -64,7 +64,8 @@ class DigestArray:
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, mode="r")
         n = int(data[:8].view("<i8")[0])
-        _, keys, offsets, self.verdicts, strings = np.split(data, np.cumsum([8, 8 * n, 8 * n + 8, n]))
+        ends = np.cumsum([8, 8 * n, 8 * (n + 1), n])
+        _, keys, offsets, self.verdicts, strings = np.split(data, ends)
         self.keys = keys.view("<i8")
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(strings)]
         self.strings = pa.Array.from_buffers(pa.large_binary(), n, buffers)
@@ -117,8 +118,8 @@ def build_rule_index(
 
     def write_file(entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("key")
-        strings = entries["entry"].to_pylist()
-        parts = DigestArray.encode(entries["key"].to_numpy(), strings, entries["verdict"].to_numpy())
+        keys, verdicts = entries["key"].to_numpy(), entries["verdict"].to_numpy()
+        parts = DigestArray.encode(keys, entries["entry"].to_pylist(), verdicts)
         name = write_new_file(folder, ".digests", parts)
         size = sum(map(len, parts))
         return pa.table({"file": entries["file"][:1], "name": [name], "n_bytes": [size]})
