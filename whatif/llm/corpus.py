@@ -71,3 +71,10 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataF
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(others, allowMissingColumns=True)
+
+
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A stored table of document keys with the ``text`` of each, however often its row repeats."""
+    texts = docs.select(document_key(), text_or_empty().alias("text"))
+    concerned, _ = split_by_keys(texts, wanted, "key")
+    return concerned.dropDuplicates(["key"]).join(wanted, "key")
