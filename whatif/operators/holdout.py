@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whatif.operators.partitioning import lookup_join
+from whatif.operators.partitioning import KeysAsIn, lookup_join
 from whatif.sources.scratch import materialize
 
 FOLDS = 5
@@ -18,24 +18,23 @@ def distinct_subjects(rows: DataFrame) -> DataFrame:
     return rows.select("subject_id").where(F.isnotnull("subject_id")).distinct()
 
 
-def rows_of(rows: DataFrame, members: DataFrame, keys_as_in: DataFrame | None = None) -> DataFrame:
+def rows_of(rows: DataFrame, members: DataFrame, keys_as_in: KeysAsIn = None) -> DataFrame:
     """The rows whose subject occurs in ``members``. For ``keys_as_in`` see ``lookup_join``."""
     return lookup_join(rows, distinct_subjects(members), ["subject_id"], "left_semi", keys_as_in)
 
 
-def rows_not_of(
-    rows: DataFrame, members: DataFrame, keys_as_in: DataFrame | None = None
-) -> DataFrame:
+def rows_not_of(rows: DataFrame, members: DataFrame, keys_as_in: KeysAsIn = None) -> DataFrame:
     """The rows of all other subjects. A row without a subject could be anyone's, and is dropped."""
     known = rows.where(F.isnotnull("subject_id"))
     return lookup_join(known, distinct_subjects(members), ["subject_id"], "left_anti", keys_as_in)
 
 
-def mark_held_out(rows: DataFrame, members: DataFrame) -> DataFrame:
+def mark_held_out(rows: DataFrame, members: DataFrame, keys_as_in: KeysAsIn = None) -> DataFrame:
     """Add ``held_out``: whether the subject occurs in ``members``, or null without a subject."""
     flagged = distinct_subjects(members).withColumn("is_member", F.lit(True))
     held_out = F.when(F.isnotnull("subject_id"), F.isnotnull("is_member")).alias("held_out")
-    return lookup_join(rows, flagged, ["subject_id"], "left").select(*rows.columns, held_out)
+    marked = lookup_join(rows, flagged, ["subject_id"], "left", keys_as_in)
+    return marked.select(*rows.columns, held_out)
 
 
 def fold_of(column: str = "subject_id", folds: int = FOLDS) -> Column:

@@ -6,8 +6,9 @@ counts are safe from that, as Spark aggregates before it shuffles. Joins are not
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from whatif.operators.counting import frequent_values
@@ -56,12 +57,42 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(cores, 1 + size // _MIN_TASK_BYTES), *keys)
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    # Hashed as text, since equal integers of different widths have different hashes.
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+
+class KeyProfile:
+    """The keys with more than one task's share of a table, for each of several joins.
+
+    They are all found in one pass, when the first join turns out to need them.
+    """
+
+    def __init__(self, rows: DataFrame, *joins: Sequence[str]):
+        self.tasks = min(max(_sql_settings(rows).numShufflePartitions(), 16), _MAX_SALTS)
+        self._rows = rows
+        self._names = {tuple(keys): f"key_{n}" for n, keys in enumerate(joins)}
+
+    @cached_property
+    def _frequent(self) -> list[Row]:
+        hashes = self._rows.select([_key_hash(keys).alias(n) for keys, n in self._names.items()])
+        return frequent_values(hashes, hashes.columns, 1 / self.tasks).collect()
+
+    def hot_shares(self, keys: Sequence[str]) -> dict[int, float]:
+        """The share of the rows that each hot key has, by the key's hash."""
+        found = [row for row in self._frequent if row.column_name == self._names[tuple(keys)]]
+        return {row.value: row.approx_rows / row.total_rows for row in found}
+
+
+KeysAsIn = DataFrame | KeyProfile | None
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    keys_as_in: DataFrame | None = None,
+    keys_as_in: KeysAsIn = None,
 ) -> DataFrame:
     """Join rows that may pile up on a few keys to a table with few rows per key.
 
@@ -70,8 +101,8 @@ def lookup_join(
     one task's share of the rows. Their rows are salted over many tasks and their lookup rows are
     copied to each; all other keys join as usual.
 
-    ``keys_as_in`` is a table with about the same keys as ``rows`` that is cheaper to scan. The
-    result is the same whichever keys are found.
+    ``keys_as_in`` is a table with about the same keys as ``rows`` that is cheaper to scan, or
+    a profile of one that several joins share. The result is the same whichever keys are found.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -79,17 +110,15 @@ def lookup_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    tasks = min(max(_sql_settings(rows).numShufflePartitions(), 16), _MAX_SALTS)
-    # Hashed as text, since equal integers of different widths have different hashes.
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    hashes = (rows if keys_as_in is None else keys_as_in).select(key_hash.alias("key_hash"))
-    hot = frequent_values(hashes, ["key_hash"], 1 / tasks).collect()
+    profile = rows if keys_as_in is None else keys_as_in
+    if not isinstance(profile, KeyProfile):
+        profile = KeyProfile(profile, keys)
+    hot = profile.hot_shares(keys)
     if not hot:
         return rows.join(lookup, keys, how)
 
-    largest_share = max(key.approx_rows / key.total_rows for key in hot)
-    salts = min(math.ceil(8 * tasks * largest_share), _MAX_SALTS)
-    is_hot = key_hash.isin([key.value for key in hot])
+    salts = min(math.ceil(8 * profile.tasks * max(hot.values())), _MAX_SALTS)
+    is_hot = _key_hash(keys).isin(list(hot))
     # A retried task must salt its rows as before, so the salt is not random and does not depend on
     # row order. The partition number separates rows that are exact copies.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from whatif.operators.counting import per_value
 from whatif.operators.holdout import distinct_subjects
 from whatif.operators.model_input import with_age
 from whatif.operators.options import Offers, active_options, pair_with_options
-from whatif.operators.partitioning import is_small, lookup_join, use_all_cores
+from whatif.operators.partitioning import KeyProfile, is_small, lookup_join, use_all_cores
 from whatif.schema import (
     CASE_ATTRIBUTES,
     LABEL,
@@ -204,6 +205,10 @@ class Register:
             (or_zero(scorable) * n_options).alias("n_scorable"),
         )
 
+    @cached_property
+    def _report_keys(self) -> KeyProfile:
+        return KeyProfile(self.reports, ["subject_id"], ["case_id"])
+
     def _join(self, links: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join rows that derive from the reports, whose hot keys they therefore share."""
-        return lookup_join(links, table, [key], how, keys_as_in=self.reports)
+        return lookup_join(links, table, [key], how, keys_as_in=self._report_keys)
