@@ -17,6 +17,7 @@ from tests.support import rows, table
 from whatif.functions import checks, dates, text
 from whatif.functions.outcomes import mean_probability
 from whatif.functions.records import json_record, sparse_vector
+from whatif.plans.features import read_feature_table
 
 
 def evaluate(spark, kind, values, expression):
@@ -155,9 +156,11 @@ def test_json_escapes_only_what_it_must(spark):
     assert without == "{}"
 
 
-def test_sparse_vector_can_be_very_wide(spark):
+def test_sparse_vector_can_be_very_wide(spark, tmp_path):
     vector = sparse_vector(2**31 - 1, [F.lit(3), F.lit(2**30)], [F.lit(1), F.lit(-7)])
-    assert spark.range(1).select(vector).first()[0] == SparseVector(2**31 - 1, {3: 1, 2**30: -7})
+    spark.range(1).select(vector.alias("features")).write.parquet(f"{tmp_path}/features")
+    (stored,) = read_feature_table(spark, f"{tmp_path}/features").first()
+    assert stored == SparseVector(2**31 - 1, {3: 1, 2**30: -7})
 
 
 def test_mean_probability_does_not_depend_on_row_order(spark):

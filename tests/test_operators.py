@@ -20,14 +20,19 @@ from whatif.operators.metrics import prediction_quality
 from whatif.operators.partitioning import lookup_join, many_to_many_join
 from whatif.plans import estimates, steps
 from whatif.plans.evidence import candidate_support, grow_decision_tree
-from whatif.plans.features import build_feature_table, build_model_input, cohort_holdout_split
+from whatif.plans.features import (
+    build_feature_table,
+    build_model_input,
+    cohort_holdout_split,
+    read_feature_table,
+)
 from whatif.plans.people import (
     linked_cohort,
     linked_subject_groups,
     parse_birth_dates,
     subject_ages,
 )
-from whatif.schema import CATEGORIES, FEATURES, NUMBERS
+from whatif.schema import ALL_CATEGORIES, FEATURES, NUMBERS
 from whatif.sources.outputs import read_document
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -105,7 +110,7 @@ def test_stored_vectors_decode_to_the_values_of_their_rows(spark, awkward, tmp_p
     build_feature_table(spark, awkward, out=tmp_path)
     slots = {row[0]: row[1:] for row in rows(spark.read.parquet(f"{tmp_path}/feature_slots"))}
     decoded = []
-    for row in spark.read.parquet(f"{tmp_path}/features").collect():
+    for row in read_feature_table(spark, f"{tmp_path}/features").collect():
         assert row.features.size == len(slots)
         *indicators, goal, age = row.features.indices
         assert (slots[goal][0], slots[age][0]) == NUMBERS
@@ -115,13 +120,13 @@ def test_stored_vectors_decode_to_the_values_of_their_rows(spark, awkward, tmp_p
     assert_same_rows(decoded, specified(awkward, "build_model_input", as_text))
 
 
-def test_vectors_from_stock_stages_follow_the_frequency_index(spark, awkward):
+def test_vectors_follow_the_frequency_index(spark, awkward):
     index = specified(awkward, "outcome_index", "feature, category, position")
-    ordered = sorted(index, key=lambda value: (CATEGORIES.index(value[0]), value[2]))
+    ordered = sorted(index, key=lambda value: (ALL_CATEGORIES.index(value[0]), value[2]))
     slots = [value[:2] for value in ordered]
     expected = []
-    for values in specified(awkward, "usable_outcomes", ", ".join(FEATURES)):
-        filled = {slots.index((name, str(value))): 1 for name, value in zip(CATEGORIES, values)}
+    for values in specified(awkward, "usable_outcomes", ", ".join(ALL_CATEGORIES + NUMBERS)):
+        filled = {slots.index((name, str(value))): 1 for name, value in zip(ALL_CATEGORIES, values)}
         filled |= dict(enumerate(values[-2:], start=len(slots)))
         expected.append((len(slots) + 2, " ".join(f"{n}:{v}" for n, v in filled.items() if v)))
     assert_same_rows(rows(steps.history_vectors(spark, awkward), "width", "filled"), expected)

@@ -2,12 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from whatif.schema import struct_of
-
 
 def json_record(columns: Sequence[str]) -> Column:
     """One compact JSON object with the columns in order. Null fields are left out.
@@ -18,16 +15,15 @@ def json_record(columns: Sequence[str]) -> Column:
 
 
 def sparse_vector(width: int, positions: Sequence[Column], values: Sequence[Column]) -> Column:
-    """An ML vector from ascending positions and their values.
+    """A vector's ``size``, ``indices`` and ``values``, from ascending positions and their values.
 
     ``VectorAssembler`` describes every slot in the column's metadata, which cannot hold a slot per
-    case. The JSON reader is the one native expression that yields a sparse vector without that.
+    case. This plain struct has the layout in which MLlib stores vectors, so Parquet files of it can
+    be read back as ML vectors.
     """
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.array(*positions).alias("indices"),
-        F.array(*values).alias("values"),
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(width).cast("int").alias("size"),
+        F.array(*positions).cast("array<int>").alias("indices"),
+        F.array(*values).cast("array<double>").alias("values"),
     )
-    text = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(text, struct_of(vector=VectorUDT()))["vector"]

@@ -136,6 +136,10 @@ class CategoryIndex:
             encoded = joined.drop("category").fillna(size, [name])
         return encoded
 
+    def indicator_block(self, feature: str) -> Column:
+        """One feature's indicator vector, for rows with the ``_index`` column of a known value."""
+        return sparse_vector(self.sizes[feature], [F.col(index_column(feature))], [F.lit(1)])
+
     def with_vectors(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
         """Add the sparse ``features`` vector to rows with the ``_index`` columns of known values.
 

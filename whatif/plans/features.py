@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,6 +127,12 @@ def build_feature_table(
     return outputs.table("features", encoded).drop("score", "features")
 
 
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``build_feature_table`` stored, with ``features`` as vectors for MLlib."""
+    types = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    return spark.read.schema(struct_of(**types | {"features": VectorUDT()})).parquet(path)
+
+
 def encode_with_saved_index(
     spark: SparkSession, data: Data, *, index_path: str | None = None, out: str | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from whatif.functions.text import require_subject_id
 from whatif.model.forest import DEFAULT_SETTINGS, ForestSettings
 from whatif.model.inspection import read_trees
 from whatif.model.training import train
-from whatif.model.vocabulary import Vocabulary, block_column
+from whatif.operators.encoding import CategoryIndex, index_column
 from whatif.operators.holdout import mark_held_out, rows_of
 from whatif.operators.model_input import combine, usable_outcomes, with_age
 from whatif.operators.options import active_options
@@ -30,14 +30,15 @@ from whatif.operators.register import REQUIRED_OF_CASE, REQUIRED_OF_SUBJECT, Reg
 from whatif.plans.candidates import EXAMPLE_SUBJECT
 from whatif.plans.inputs import cohort_forest, cohort_model_input, member_outcomes
 from whatif.schema import (
+    ALL_CATEGORIES,
     CANDIDATE_KEY,
     CASE_ATTRIBUTES,
-    CATEGORIES,
     DOUBLE,
     INT,
     LABEL,
     MODEL_COLUMNS,
     MODEL_SCHEMA,
+    NUMBERS,
     REPORTING_DATE,
     SUBJECT_ATTRIBUTES,
     TEXT,
@@ -179,28 +180,29 @@ def history_with_ages(
 
 
 def _encoded(rows: DataFrame) -> DataFrame:
-    vocabulary = Vocabulary.fit(rows, CATEGORIES)
-    return vocabulary.with_label_index(vocabulary.encode(use_all_cores(rows)))
+    """Add the vector of all eight categories, which has a slot per case, and the class number."""
+    index = CategoryIndex.fit(rows, [*ALL_CATEGORIES, LABEL])
+    return index.only(ALL_CATEGORIES).with_vectors(index.with_indexes(use_all_cores(rows)), NUMBERS)
 
 
 def _vector_content() -> list[Column]:
     """The feature vector's ``width``, and its ``filled`` slots as text such as ``3:1 9:34``."""
-    stored = F.unwrap_udt(F.col("features"))
-    width = F.coalesce(stored["size"], F.array_size(stored["values"]))
-    slots = F.zip_with(
-        F.coalesce(stored["indices"], F.sequence(F.lit(0), width - 1)),
-        stored["values"],
-        lambda position, value: F.when(value != 0, F.concat_ws(":", position, value.cast("int"))),
-    )
-    return [width.alias("width"), F.array_join(slots, " ").alias("filled")]
+
+    def slot(n: int) -> Column:
+        position, value = F.col("features.indices")[n], F.col("features.values")[n].cast("int")
+        return F.when(value != 0, F.concat_ws(":", position, value))
+
+    filled = F.concat_ws(" ", *map(slot, range(len(ALL_CATEGORIES + NUMBERS))))
+    return [F.col("features.size").alias("width"), filled.alias("filled")]
 
 
 def indicator_blocks(spark: SparkSession, data: Data) -> DataFrame:
     """Per category value: the width of its block, where its rows have their 1, and their number."""
     outcomes = usable_outcomes(Tables.of(spark, data)["outcome_history"], REPORTING_DATE)
+    index = CategoryIndex.fit(outcomes, ALL_CATEGORIES)
 
     def described(name: str) -> Column:
-        block = F.unwrap_udt(F.col(block_column(name)))
+        block = index.indicator_block(name)
         return F.struct(
             F.lit(name).alias("feature"),
             F.col(name).cast("string").alias("category"),
@@ -208,7 +210,8 @@ def indicator_blocks(spark: SparkSession, data: Data) -> DataFrame:
             block["indices"][0].alias("position"),
         )
 
-    blocks = _encoded(outcomes).select(F.inline(F.array(*map(described, CATEGORIES))))
+    indexed = index.with_indexes(use_all_cores(outcomes))
+    blocks = indexed.select(F.inline(F.array(*map(described, ALL_CATEGORIES))))
     return blocks.groupBy(blocks.columns).agg(F.count("*").alias("n_rows"))
 
 
@@ -221,8 +224,8 @@ def history_vectors(spark: SparkSession, data: Data, *, as_of: date = REPORTING_
 def encoded_model_input(
     spark: SparkSession, data: Data, *, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """History and cohort candidates as a forest gets them: a vector and a class number."""
-    label = F.col("label").cast("int").alias("label_index")
+    """History and cohort candidates, encoded together: each as a vector and a class number."""
+    label = F.col(index_column(LABEL)).alias("label_index")
     encoded = _encoded(cohort_model_input(Tables.of(spark, data), as_of))
     return encoded.select(*CANDIDATE_KEY, "is_candidate", *_vector_content(), label)
 
