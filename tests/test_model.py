@@ -153,15 +153,41 @@ def test_a_history_of_one_row_and_one_class(spark, label, p_relapse):
     assert {share for _, _, share in column_importances(forest)} == {0.0}
 
 
-def test_only_the_largest_cases_get_a_slot(outcomes):
-    forest = train(outcomes, replace(SETTINGS, case_slots=3), REPORTING_DATE)
-    sizes = outcomes.groupBy("score_parent_id").count().orderBy(F.desc("count"), "score_parent_id")
+def test_only_common_cases_get_a_slot(outcomes):
+    forest = train(outcomes, replace(SETTINGS, min_case_share=0.01), REPORTING_DATE)
+    sizes = rows(outcomes.groupBy("score_parent_id").count())
+    common = {str(case) for case, size in sizes if 100 * size >= forest.training_rows}
     known = forest.vocabulary.categories
-    assert set(known["score_parent_id"]) == {str(case) for case, _ in rows(sizes)[:3]}
+    assert set(known["score_parent_id"]) == common and 0 < len(common) < len(sizes)
     assert len(known) == len(CATEGORIES) + 1
     assert forest.training_rows == outcomes.count()
 
 
+def test_rare_values_are_split_on_in_a_large_history(spark):
+    is_rare = F.col("id") < 100
+    history = two_options(spark, 150_000).withColumns(
+        {
+            "option_id": F.when(is_rare, 10 + F.col("id") % 10).otherwise(F.col("option_id")),
+            "relapsed": F.when(is_rare, "Ja").when(F.col("id") == 100, "Onbekend").otherwise("Nee"),
+        }
+    )
+    forest = train(history, ForestSettings(num_trees=40), REPORTING_DATE)
+    nodes = [node for root in read_trees(spark, forest) for node in root.walk()]
+    split_on = {int(node.category) for node in nodes if node.feature == "option_id"}
+    assert split_on >= set(range(10, 20))
+    assert min(rows(forest.score(history.where(is_rare)), "p_relapse")) > (0.05,)
+
+
+def test_long_lists_of_values_are_joined_with_the_same_result(
+    spark, outcomes, forest, trees, monkeypatch
+):
+    rows_to_score = outcomes.withColumn("theme_id", F.col("theme_id") * 2)
+    expected = sorted(rows(forest.score(rows_to_score, "has_unseen")))
+    monkeypatch.setattr(vocabulary, "MAX_LISTED_VALUES", 2)
+    assert sorted(rows(forest.score(rows_to_score, "has_unseen"))) == expected
+    assert read_trees(spark, train(outcomes, SETTINGS, REPORTING_DATE)) == trees
+
+
 def test_training_without_rows_fails_clearly(outcomes):
     with pytest.raises(ValueError, match="no training rows"):
         train(outcomes.where("age > 5000"), SETTINGS, REPORTING_DATE)

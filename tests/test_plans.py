@@ -1,13 +1,17 @@
 """The shape of query plans, on which the jobs rely at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows, session_settings
 from whatif.cli import jobs
+from whatif.operators import partitioning
 from whatif.operators.register import Register
 from whatif.plans.candidates import subject_candidates
+from whatif.schema import FEATURES
 from whatif.sources.tables import Tables
 
 LAZY_JOBS = [
@@ -59,5 +63,30 @@ def test_a_large_score_table_is_filtered_for_one_person_before_any_shuffle(spark
         assert_same_rows(rows(narrowed.candidates()), expected)
 
 
+def test_hot_people_and_cases_are_found_in_one_pass(spark, small, large_table_plans, monkeypatch):
+    sketch = Mock(wraps=partitioning.frequent_values)
+    monkeypatch.setattr(partitioning, "frequent_values", sketch)
+    Register.of(Tables(spark, small)).candidates()
+    assert sketch.call_count == 1
+
+
+def test_vectors_take_any_number_of_values_without_collecting_them(spark, small, monkeypatch):
+    tables, collect, n_cases = Tables(spark, small), type(spark.range(0)).collect, 110_000
+    outcome = tables["outcome_history"].dropna().limit(1).drop("score_parent_id")
+    history = spark.range(n_cases).toDF("score_parent_id").withColumns(
+        {name: F.lit(value) for name, value in outcome.first().asDict().items()}
+    )
+
+    def collect_few(frame):
+        assert len(found := collect(frame)) < 1000
+        return found
+
+    monkeypatch.setattr(type(history), "collect", collect_few)
+    vectors = jobs()["history_vectors"](spark, tables.replace(outcome_history=history))
+    summary = vectors.groupBy("width").agg(F.count_distinct("filled"))
+    assert rows(summary) == [(n_cases + len(FEATURES), n_cases)]
+    assert "to_json" not in physical_plan(vectors)
+
+
 def test_a_line_is_split_only_once(spark, small):
     assert physical_plan(jobs()["history_rejects"](spark, small)).count("regexp_extract_all") == 1

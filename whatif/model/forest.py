@@ -13,35 +13,39 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whatif.model.vocabulary import Vocabulary
+from whatif.model.vocabulary import MAX_SLOTS, Vocabulary
 from whatif.operators.encoding import index_column
 from whatif.operators.options import Offers, pair_with_options, per_option_list
 from whatif.operators.partitioning import is_small, lookup_join, use_all_cores
 from whatif.schema import ALL_CATEGORIES, CATEGORIES, NUMBERS, RELAPSED
 from whatif.sources.literals import literal_array
 from whatif.sources.outputs import read_document, write_document
-from whatif.sources.scratch import materialize
+from whatif.sources.scratch import materialize, rereadable
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is trained.
 
-    ``case_slots`` above 0 makes ``score_parent_id`` an eighth category. That many of the largest
-    cases get a slot each, and the rest are pooled. ``bootstrap_units`` is explained in
-    ``whatif.model.training``.
+    ``min_case_share`` above 0 makes ``score_parent_id`` an eighth category. Every case with at
+    least that share of the training rows gets a slot, and rarer ones are pooled.
+    ``bootstrap_units`` is explained in ``whatif.model.training``.
     """
 
     num_trees: int = 200
     max_depth: int = 5
     max_bins: int = 32
     seed: int = 42
-    case_slots: int = 0
+    min_case_share: float = 0.0
     bootstrap_units: int = 200_000_000
 
+    def __post_init__(self) -> None:
+        if self.min_case_share and self.min_case_share * MAX_SLOTS < 1:
+            raise ValueError(f"min_case_share must be 0 or at least {1 / MAX_SLOTS}")
+
     @property
     def categories(self) -> tuple[str, ...]:
-        return ALL_CATEGORIES if self.case_slots else CATEGORIES
+        return ALL_CATEGORIES if self.min_case_share else CATEGORIES
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -113,13 +117,13 @@ class Forest:
             return self._per_offer(rows, compute)
         if is_small(rows):
             return compute(use_all_cores(rows))
-        return _join_computed(materialize(rows), self.settings.features, compute)
+        return _join_computed(rereadable(rows), self.settings.features, compute)
 
     def _per_offer(self, offers: Offers, compute: AddColumns) -> DataFrame:
         """Join the results of all options as one list, so that only situations are shuffled."""
         if is_small(offers.situations):
             return compute(pair_with_options(use_all_cores(offers.situations), offers.options))
-        situations = materialize(offers.situations)
+        situations = rereadable(offers.situations)
         features = [name for name in self.settings.features if name != "option_id"]
 
         def for_options(options: DataFrame) -> DataFrame:

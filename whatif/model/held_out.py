@@ -1,7 +1,8 @@
 """Scoring people with forests that never saw their rows: one group at a time, or all by folds."""
 
 import logging
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,30 @@ from pyspark.sql import functions as F
 
 from whatif.functions.nulls import all_present
 from whatif.model.forest import Forest, ForestSettings
-from whatif.model.training import count_patterns, fit_forests
+from whatif.model.training import common_cases, count_patterns, fit_forests, pool_cases
 from whatif.model.vocabulary import Vocabulary
-from whatif.operators.holdout import fold_of, require_disjoint
-from whatif.operators.model_input import complete_rows, require_complete
-from whatif.schema import MODEL_COLUMNS
+from whatif.operators.counting import value_counts
+from whatif.operators.holdout import (
+    distinct_subjects,
+    fold_of,
+    mark_held_out,
+    require_disjoint,
+    rows_of,
+)
+from whatif.operators.model_input import combine, complete_rows, require_complete, with_age
+from whatif.operators.options import Offers, active_options
+from whatif.operators.partitioning import KeyProfile
+from whatif.operators.register import Register
+from whatif.schema import (
+    CANDIDATE_KEY,
+    LABEL,
+    MODEL_COLUMNS,
+    MODEL_SCHEMA,
+    NOT_RELAPSED,
+    conform,
+)
 from whatif.sources.scratch import materialize
+from whatif.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -31,39 +50,104 @@ class RowCounts:
 
 @dataclass(frozen=True)
 class HeldOutRun:
-    """A forest, the complete rows that were kept from it, and the row counts of the run."""
+    """A forest, the complete outcomes and candidates that were kept from it, and the row counts."""
 
     forest: Forest
-    rows: DataFrame
+    outcomes: DataFrame
+    offers: Offers
     counts: RowCounts
 
+    def scores(self, *extras: str) -> DataFrame:
+        """Both kinds of rows scored, with their keys, ``goal_reached`` and ``is_candidate``."""
 
-def train_on_others(
-    model_input: DataFrame, settings: ForestSettings, as_of: date, on_null: str = "drop"
+        def scored(rows: DataFrame | Offers) -> DataFrame:
+            is_candidate = F.lit(rows is self.offers).alias("is_candidate")
+            columns = [*CANDIDATE_KEY, "goal_reached", is_candidate, "p_relapse", "predicted_label"]
+            return self.forest.score(rows, *extras).select(*columns, *extras)
+
+        return scored(self.offers).unionByName(scored(self.outcomes))
+
+
+def _shared_vocabulary(patterns: DataFrame, offers: Offers, settings: ForestSettings) -> Vocabulary:
+    """The values of outcomes and candidates together, the latter with their placeholder label."""
+    columns = [*settings.categories, LABEL]
+    offers = replace(offers, situations=offers.situations.withColumn(LABEL, F.lit(NOT_RELAPSED)))
+    counts = value_counts(patterns, columns, "copies").unionByName(offers.value_counts(columns))
+    totals = counts.groupBy("feature", "category").agg(F.sum("n_rows").alias("n_rows"))
+    return Vocabulary.from_counts(totals, settings.categories)
+
+
+def _train_on_others(
+    history: DataFrame,
+    own_history: DataFrame,
+    register: Register,
+    settings: ForestSettings,
+    as_of: date,
+    on_null: str,
 ) -> HeldOutRun:
-    """Train on the model input whose ``held_out`` flag is false.
+    """Train on the history whose ``held_out`` flag is false; the other two concern the rest.
 
-    The vocabulary covers both sides, so that no held-out value is unknown. Rows with a null are
-    dropped and counted, or with ``on_null="fail"`` raise an error that names the column.
+    The history is reduced straight to patterns, and candidates are counted from their situations,
+    so neither is ever stored in full.
     """
     if on_null not in ("drop", "fail"):
         raise ValueError(f"on_null must be 'drop' or 'fail', got {on_null!r}")
+    situations = materialize(register.situations())
     if on_null == "fail":
-        require_complete(model_input)
+        require_complete(combine(history, register.as_candidates(situations), as_of))
 
+    # With no side for incomplete rows, the pass that finds the patterns also counts them.
     held_out = F.col("held_out")
-    to_score = materialize(complete_rows(model_input).where(held_out).drop("held_out"))
-    require_disjoint(model_input.where(~held_out), to_score)
+    sides = history.withColumn("held_out", F.when(all_present(MODEL_COLUMNS), held_out))
+    cases = common_cases(sides.where(~held_out), settings)
+    patterns = count_patterns(pool_cases(sides, cases), settings, by=["held_out"])
+
+    is_complete = all_present(situations.columns)
+    n_options = active_options(register.options).count()
+    offered = situations.select(F.when(is_complete, True), F.lit(n_options))
+    all_rows = patterns.select(held_out, "copies").union(offered)
+    sizes = Counter(dict(all_rows.groupBy(held_out).sum("copies").collect()))
+    counts = RowCounts(sizes[False] + sizes[True], sizes[False], sizes[True], sizes[None])
+
+    offers = register.offers(as_of, situations.where(is_complete))
+    offers = replace(offers, situations=pool_cases(offers.situations, cases))
+    vocabulary = _shared_vocabulary(patterns.where(held_out.isNotNull()), offers, settings)
+    (forest,) = fit_forests(patterns.where(~held_out), [settings], as_of, vocabulary)
+    outcomes = materialize(pool_cases(complete_rows(own_history), cases))
+    return HeldOutRun(forest, outcomes, offers, counts)
 
-    # With no side for incomplete rows, the pass that finds the patterns also gives every count.
-    sides = model_input.withColumn("held_out", F.when(all_present(MODEL_COLUMNS), held_out))
-    patterns = count_patterns(sides, settings, by=["held_out"])
-    sizes = dict(patterns.groupBy(held_out).agg(F.sum("copies")).collect())
-    training, scored, dropped = (sizes.get(side, 0) for side in (False, True, None))
 
-    vocabulary = Vocabulary.fit(patterns.where(held_out.isNotNull()), settings.categories, "copies")
-    (forest,) = fit_forests(patterns.where(~held_out), [settings], as_of, vocabulary)
-    return HeldOutRun(forest, to_score, RowCounts(training + scored, training, scored, dropped))
+def _aged_history(tables: Tables, as_of: date) -> DataFrame:
+    return with_age(conform(tables["outcome_history"], MODEL_SCHEMA), as_of)
+
+
+def hold_out_subject(
+    tables: Tables, subject_id: int, settings: ForestSettings, as_of: date, on_null: str = "drop"
+) -> HeldOutRun:
+    """Train on everybody but one person.
+
+    The vocabulary covers their rows too, so that none of their values is unknown. Rows with a null
+    are dropped and counted, or with ``on_null="fail"`` raise an error that names the column.
+    """
+    history = _aged_history(tables, as_of).withColumn("held_out", F.col("subject_id") == subject_id)
+    register = Register.of(tables).for_subject(subject_id)
+    return _train_on_others(history, history.where("held_out"), register, settings, as_of, on_null)
+
+
+def hold_out_cohort(
+    tables: Tables, settings: ForestSettings, as_of: date, on_null: str = "drop"
+) -> HeldOutRun:
+    """Likewise for all ``cohort_members``, with a check that nobody is on both sides."""
+    history, members = _aged_history(tables, as_of), tables["cohort_members"]
+    keys = KeyProfile(history, ["subject_id"])
+    marked, own = mark_held_out(history, members, keys), rows_of(history, members, keys)
+    register = Register.of(tables).for_subjects(members)
+    run = _train_on_others(marked, own, register, settings, as_of, on_null)
+
+    people = mark_held_out(distinct_subjects(history), members, keys)
+    scored = run.outcomes.select("subject_id").union(run.offers.situations.select("subject_id"))
+    require_disjoint(people.where(~F.col("held_out")), scored)
+    return run
 
 
 class FoldTrainer:
@@ -77,13 +161,14 @@ class FoldTrainer:
         self.settings = settings
         self.as_of = as_of
         outcomes = outcomes.withColumn("fold", fold_of(folds=folds))
-        self._patterns = count_patterns(outcomes, settings, by=["fold"])
+        pooled = pool_cases(outcomes, common_cases(outcomes, settings))
+        self.patterns = count_patterns(pooled, settings, by=["fold"])
         self._subjects = materialize(outcomes.select("subject_id", "fold").distinct())
 
     def forest_for(self, fold: int, to_score: DataFrame) -> Forest:
         """The fold's forest, after checking that it learns from no subject in ``to_score``."""
         other_folds = F.col("fold") != fold
         require_disjoint(self._subjects.where(other_folds), to_score)
-        (forest,) = fit_forests(self._patterns.where(other_folds), [self.settings], self.as_of)
+        (forest,) = fit_forests(self.patterns.where(other_folds), [self.settings], self.as_of)
         log.info("fold %d: trained on %d rows", fold, forest.training_rows)
         return forest

@@ -64,12 +64,13 @@ def read_trees(spark: SparkSession, forest: Forest) -> list[TreeNode]:
         if node.leftChild < 0:
             return TreeNode(node_no, *weights)
         feature, category = slots[node.split.featureIndex]
-        # MLlib sends low values left, which for an indicator are the rows without the category.
-        is_indicator = category is not None
-        threshold = None if is_indicator else node.split.leftCategoriesOrThreshold[0]
+        left_values = node.split.leftCategoriesOrThreshold
+        threshold = left_values[0] if category is None else None
+        # MLlib may put the rows that have the category, whose indicator is 1, on either side.
+        is_swapped = category is not None and 1 not in left_values
         children = (
-            build(tree_no, node.leftChild, 2 * node_no + is_indicator),
-            build(tree_no, node.rightChild, 2 * node_no + (not is_indicator)),
+            build(tree_no, node.leftChild, 2 * node_no + is_swapped),
+            build(tree_no, node.rightChild, 2 * node_no + (not is_swapped)),
         )
         return TreeNode(node_no, *weights, feature, category, threshold, children)
 

@@ -11,6 +11,10 @@ MLlib also keeps a few kilobytes per training row. Up to ``bootstrap_units`` row
 row of its own and is drawn separately. Beyond that, copies of one pattern are bundled into weighted
 rows, which leaves that many plus at most one per pattern. Every outcome still counts; the bootstrap
 then draws bundles.
+
+A training row takes about 4 bytes per slot and 8 per tree: 2 KB for 200 trees, or 400 GB over the
+cluster at the default limit, on disk as far as memory is short. Jobs with several forests fit three
+at a time unless the session's ``spark.whatif.concurrentFits`` says otherwise.
 """
 
 import math
@@ -40,15 +44,13 @@ _ROWS_PER_PIECE = 250
 _PARTITION_STEP = 8
 _PARTITION_ROWS = 100_000
 
-# Between the levels of one forest the cluster waits; a few forests at once fill those gaps.
-_CONCURRENT_FITS = 3
-
 
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply ``work`` to a few items at a time, under the caller's job group and scratch scope."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+    # Between the levels of one forest the cluster waits; a few forests at once fill those gaps.
+    with ThreadPoolExecutor(int(spark.conf.get("spark.whatif.concurrentFits", "3"))) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
             for item in items
@@ -56,24 +58,31 @@ def concurrently(
         return [future.result() for future in futures]
 
 
-def _pool_small_cases(rows: DataFrame, slots: int) -> DataFrame:
-    """Blank the case of all rows outside the largest cases, which leaves them without a slot."""
-    sizes = rows.where(F.isnotnull(CASE_CATEGORY)).groupBy(CASE_CATEGORY).count()
-    largest = sizes.orderBy(F.desc("count"), CASE_CATEGORY).limit(slots).collect()
+def common_cases(training_rows: DataFrame, settings: ForestSettings) -> list[int]:
+    """The cases that get a slot: those with ``min_case_share`` of the rows, which bounds them."""
+    if not settings.min_case_share:
+        return []
+    sizes = materialize(training_rows.groupBy(CASE_CATEGORY).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 1
+    common = sizes.where(F.col("count") / total >= settings.min_case_share)
+    return [case for case, _ in common.collect()]
+
+
+def pool_cases(rows: DataFrame, common: Sequence[int]) -> DataFrame:
+    """Blank the case category of all rows outside the common cases, which leaves them no slot."""
     case = F.col(CASE_CATEGORY)
-    return rows.withColumn(CASE_CATEGORY, F.when(case.isin([row[0] for row in largest]), case))
+    pooled = F.when(case.isin(list(common)), case) if common else F.lit(None).cast("bigint")
+    return rows.withColumn(CASE_CATEGORY, pooled)
 
 
 def count_patterns(rows: DataFrame, settings: ForestSettings, by: Sequence[str] = ()) -> DataFrame:
     """The patterns of some outcomes, counted separately per value of the ``by`` columns."""
-    if settings.case_slots:
-        rows = _pool_small_cases(rows, settings.case_slots)
     grouped = rows.groupBy(*by, *settings.features, LABEL)
     return materialize(grouped.agg(F.count("*").alias("copies")))
 
 
 def _lay_out(patterns: DataFrame, columns: Sequence[str], n_rows: int, bundle: int) -> DataFrame:
-    """Cut patterns into pieces of bounded size, partitioned and ordered by their content."""
+    """Cut patterns into pieces of bounded size, partitioned by their content."""
     partitions = _PARTITION_STEP * math.ceil(n_rows / (_PARTITION_STEP * _PARTITION_ROWS))
     step = _ROWS_PER_PIECE * bundle
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(step))
@@ -81,7 +90,6 @@ def _lay_out(patterns: DataFrame, columns: Sequence[str], n_rows: int, bundle: i
         patterns.withColumn("start", F.explode(starts))
         .withColumn("copies", F.least(F.col("copies") - F.col("start"), F.lit(step)))
         .repartition(partitions, *columns, "start")
-        .sortWithinPartitions(*columns, "start", "copies")
     )
 
 
@@ -104,7 +112,7 @@ def fit_forests(
     unless a wider one is given.
     """
     shared = variants[0]
-    if len({(variant.case_slots, variant.bootstrap_units) for variant in variants}) > 1:
+    if len({(variant.min_case_share, variant.bootstrap_units) for variant in variants}) > 1:
         raise ValueError("forests that are fitted together must have the same inputs")
     total, n_patterns = patterns.agg(F.sum("copies"), F.count("*")).first()
     if not total:
@@ -114,8 +122,9 @@ def fit_forests(
     bundle = math.ceil(total / shared.bootstrap_units)
     n_rows = min(total, total // bundle + n_patterns)
     # Ordered with the option last, neighbouring rows take much the same paths through the trees.
-    pieces = _lay_out(patterns, [*reversed(shared.features), LABEL], n_rows, bundle)
-    pieces = vocabulary.with_label_index(vocabulary.encode(pieces))
+    order = [*reversed(shared.features), LABEL]
+    pieces = vocabulary.encode(_lay_out(patterns, order, n_rows, bundle))
+    pieces = vocabulary.with_label_index(pieces).sortWithinPartitions(*order, "start", "copies")
     pieces = pieces.select("features", "label", "copies").persist()
 
     def fit(settings: ForestSettings) -> Forest:
@@ -128,7 +137,9 @@ def fit_forests(
             weightCol="weight",
             cacheNodeIds=True,
         )
-        model = classifier.fit(_weighted_rows(pieces, bundle))
+        # MLlib allows no more bins than rows.
+        slots = vocabulary.slot_metadata(min(settings.max_bins, math.ceil(total / bundle)))
+        model = classifier.fit(_weighted_rows(pieces, bundle).withMetadata("features", slots))
         return Forest(model, vocabulary, settings, as_of, total)
 
     try:
@@ -142,7 +153,8 @@ def train_forests(
 ) -> list[Forest]:
     """``fit_forests`` from outcomes without nulls, whose ages were taken on ``as_of``."""
     with scratch_scope(outcomes.sparkSession):
-        return fit_forests(count_patterns(outcomes, variants[0]), variants, as_of)
+        pooled = pool_cases(outcomes, common_cases(outcomes, variants[0]))
+        return fit_forests(count_patterns(pooled, variants[0]), variants, as_of)
 
 
 def train(outcomes: DataFrame, settings: ForestSettings, as_of: date) -> Forest:

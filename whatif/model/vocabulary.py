@@ -7,26 +7,34 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whatif.operators.counting import value_counts
-from whatif.operators.encoding import index_column, listed_index
-from whatif.schema import LABEL, NUMBERS, SHORT_NAMES
+from whatif.operators.encoding import MAX_LISTED_VALUES, index_column, listed_index
+from whatif.schema import INT, LABEL, NUMBERS, SHORT_NAMES, TEXT, struct_of
+from whatif.sources.literals import literal_table
 
 # MLlib keeps a bin number for every slot of every training row, so wider vectors cannot be trained.
 MAX_SLOTS = 100_000
 
 
-def block_column(feature: str) -> str:
-    return f"{SHORT_NAMES[feature]}_block"
-
-
-def _nominal(index: Column, name: str, n_values: int) -> Column:
-    """An index column that states its number of values, so that MLlib need not scan for it."""
-    # MLlib insists on at least two values, for classes and categories alike.
+def _with_index(
+    rows: DataFrame, column: str, known: Sequence[str], name: str, n_values: int
+) -> DataFrame:
+    """Add a value's place in ``known``, or else its length, as a nominal column for MLlib."""
+    source = rows
+    if len(known) <= MAX_LISTED_VALUES:
+        index = listed_index(column, known)
+    else:
+        # No list is longer than MAX_SLOTS.
+        places = literal_table(rows.sparkSession, enumerate(known), struct_of(_at=INT, _text=TEXT))
+        is_known = F.col(column).cast("string") == F.col("_text")
+        source = rows.join(F.broadcast(places), is_known, "left")
+        index = F.coalesce("_at", F.lit(len(known)))
+    # Stating the number of values saves MLlib a scan. It insists on at least two.
     described = {"ml_attr": {"type": "nominal", "num_vals": max(n_values, 2)}}
-    return index.cast("double").alias(name, metadata=described)
+    return source.select(*rows.columns, index.cast("double").alias(name, metadata=described))
 
 
 @dataclass(frozen=True)
@@ -39,7 +47,12 @@ class Vocabulary:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], weight: str | None = None) -> Vocabulary:
         """Count all features and the label in one pass. Nulls get no slot."""
-        counts = value_counts(rows, [*features, LABEL], weight).where(F.isnotnull("category"))
+        return cls.from_counts(value_counts(rows, [*features, LABEL], weight), features)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, features: Sequence[str]) -> Vocabulary:
+        """From one row of ``feature, category, n_rows`` per value of the features and the label."""
+        counts = counts.where(F.isnotnull("category"))
         found = counts.limit(MAX_SLOTS + 1).collect()
         if len(found) > MAX_SLOTS:
             name, n_values = counts.groupBy("feature").count().orderBy(F.desc("count")).first()
@@ -63,24 +76,32 @@ class Vocabulary:
         An unknown value gets the index after the known ones. That last index has no slot, so the
         block stays all zero and every split on the column treats the value as "another one".
         """
-        numbered = [
-            _nominal(listed_index(name, known), index_column(name), len(known) + 1)
-            for name, known in self.categories.items()
-        ]
-        indexed = rows.select("*", *numbered)
+        for name, known in self.categories.items():
+            rows = _with_index(rows, name, known, index_column(name), len(known) + 1)
         indexes = [index_column(name) for name in self.categories]
-        blocks = [block_column(name) for name in self.categories]
+        blocks = [f"{SHORT_NAMES[name]}_block" for name in self.categories]
         stages = [
             OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True),
             VectorAssembler(inputCols=[*blocks, *NUMBERS], outputCol="features"),
         ]
-        encoded = Pipeline(stages=stages).fit(indexed).transform(indexed)
-        # Without slot metadata MLlib splits an indicator at 0.5 instead of by sets of values. That
-        # is the same split, and with more than two classes it trains over twice as fast. The price
-        # is that a value missing from MLlib's sample of 10,000 rows is never split on.
-        return encoded.withMetadata("features", {})
+        return Pipeline(stages=stages).fit(rows).transform(rows)
+
+    def slot_metadata(self, bins: int) -> dict:
+        """Describes ``features`` to a fit with that many bins, with every indicator as nominal.
+
+        MLlib takes the split points of numbers from a sample, which would miss rare values, but
+        tries a nominal slot whatever its rows. With several classes it has a slow search for slots
+        with few values. Declaring more than the 0 and 1 that occur avoids that, for the same split.
+        """
+        n_values = min((bins // 2 + 1).bit_length() + 1, bins)
+        n_indicators = len(self.slots) - len(NUMBERS) if n_values > 1 else 0
+        kinds = {
+            "nominal": [{"idx": n, "num_vals": n_values} for n in range(n_indicators)],
+            "numeric": [{"idx": n} for n in range(n_indicators, len(self.slots))],
+        }
+        described = {kind: slots for kind, slots in kinds.items() if slots}
+        return {"ml_attr": {"attrs": described, "num_attrs": len(self.slots)}}
 
     def with_label_index(self, rows: DataFrame) -> DataFrame:
         """Add ``label``, the number of the row's class."""
-        index = listed_index(LABEL, self.labels)
-        return rows.select("*", _nominal(index, "label", len(self.labels)))
+        return _with_index(rows, LABEL, self.labels, "label", len(self.labels))

@@ -47,6 +47,13 @@ def value_counts(rows: DataFrame, features: Sequence[str], weight: str | None =
     return per_value(rows, features, n_rows=F.sum(weight) if weight else F.count("*"))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """Text that changes if a row does, but not with the order or partitioning of the rows."""
+    # A hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    return "{} rows, hash {}".format(*rows.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 

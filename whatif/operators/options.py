@@ -1,13 +1,14 @@
 """The catalogue of interventions."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whatif.operators.counting import value_counts
 from whatif.operators.partitioning import lookup_join
 from whatif.sources.literals import literal_array
 
@@ -22,6 +23,16 @@ class Offers:
     situations: DataFrame
     options: DataFrame
 
+    def value_counts(self, features: Sequence[str]) -> DataFrame:
+        """The candidates' ``n_rows`` per feature and category, without multiplying them out."""
+        counts = value_counts(self.situations.withColumn("option_id", F.lit(None)), features)
+        option = F.when(F.col("feature") == "option_id", F.col("option_id").cast("string"))
+        return (
+            pair_with_options(counts, self.options)
+            .groupBy("feature", F.coalesce(option, "category").alias("category"))
+            .agg(F.sum("n_rows").alias("n_rows"))
+        )
+
 
 def active_options(options: DataFrame) -> DataFrame:
     """The ids of the options on offer. A null flag does not count as active."""

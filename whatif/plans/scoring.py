@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from whatif.functions.records import json_record
 from whatif.functions.text import require_subject_id
 from whatif.model.forest import DEFAULT_SETTINGS, Forest, ForestSettings
-from whatif.model.held_out import FoldTrainer, train_on_others
+from whatif.model.held_out import FoldTrainer, hold_out_cohort, hold_out_subject
 from whatif.model.inspection import read_trees
 from whatif.model.training import concurrently, train
-from whatif.operators.holdout import FOLDS, mark_held_out, rows_not_of, split_by_fold
-from whatif.operators.model_input import combine, usable_outcomes
-from whatif.operators.partitioning import is_small
+from whatif.operators.counting import content_digest
+from whatif.operators.holdout import FOLDS, fold_of, rows_not_of
+from whatif.operators.model_input import usable_outcomes
+from whatif.operators.options import active_options
 from whatif.operators.register import Register
 from whatif.plans.candidates import EXAMPLE_SUBJECT
-from whatif.plans.inputs import cohort_forest, cohort_register
+from whatif.plans.inputs import cohort_forest
 from whatif.schema import CANDIDATE_KEY, DOUBLE, INT, LONG, REPORTING_DATE, TEXT, struct_of
 from whatif.sources.batches import AppendTable
 from whatif.sources.literals import literal_table
@@ -30,8 +31,8 @@ from whatif.sources.outputs import Outputs
 from whatif.sources.scratch import materialize, scratch_scope
 from whatif.sources.tables import Data, Tables
 
-# A person's own case can be informative when others share it, so their forest sees the large cases.
-SUBJECT_SETTINGS = ForestSettings(case_slots=32)
+# A person's own case can be informative when others share it, so their forest sees common cases.
+SUBJECT_SETTINGS = ForestSettings(min_case_share=0.005)
 
 _POPULATION_SCORES = struct_of(
     subject_id=LONG,
@@ -71,14 +72,10 @@ def score_subject(
     with a null are dropped, or with ``on_null="fail"`` stop the job. Counts go to ``row_counts``.
     """
     subject_id = require_subject_id(subject)
-    tables = Tables.of(spark, data)
-    candidates = materialize(Register.of(tables).for_subject(subject_id).candidates())
-    rows = combine(tables["outcome_history"], candidates, as_of)
-    rows = rows.withColumn("held_out", F.col("subject_id") == subject_id)
-    run = train_on_others(rows, settings, as_of, on_null)
+    run = hold_out_subject(Tables.of(spark, data), subject_id, settings, as_of, on_null)
     Outputs(spark, out).report("row_counts", asdict(run.counts))
 
-    scored = run.forest.score(run.rows, "probabilities", "prediction")
+    scored = run.scores("probabilities", "prediction")
     return scored.withColumn("probability", array_to_vector(F.col("probabilities"))).select(
         *CANDIDATE_KEY,
         "is_candidate",
@@ -106,19 +103,9 @@ def score_cohort(
     tables, outputs = Tables.of(spark, data), Outputs(spark, out)
     if members is not None:
         tables = tables.replace(cohort_members=members)
-    candidates = materialize(cohort_register(tables).candidates())
-    rows = combine(tables["outcome_history"], candidates, as_of)
-    rows = mark_held_out(rows, tables["cohort_members"])
-    if not is_small(tables["cohort_members"]):
-        # The rows are read several times, and marking a large cohort shuffles the history.
-        rows = materialize(rows)
-    run = train_on_others(rows, settings, as_of, on_null)
+    run = hold_out_cohort(tables, settings, as_of, on_null)
     outputs.report("row_counts", asdict(run.counts))
-
-    scores = run.forest.score(run.rows).select(
-        *CANDIDATE_KEY, "goal_reached", "is_candidate", "p_relapse", "predicted_label"
-    )
-    return outputs.json_lines("cohort_scores", scores)
+    return outputs.json_lines("cohort_scores", run.scores())
 
 
 def score_population(
@@ -133,27 +120,31 @@ def score_population(
     """Score every active intervention for everyone, each person by a forest that never saw them.
 
     People are divided into folds, and each fold is stored in ``population_scores`` as it finishes.
-    A run with the same ``out`` does only the folds that are missing.
+    A run with the same ``out`` does only the folds that are missing. It is refused if the settings,
+    or anything in the tables that the scores depend on, are no longer the same.
     """
     tables, outputs = Tables.of(spark, data), Outputs(spark, out)
     outputs.pin("population_settings", asdict(settings) | {"as_of": str(as_of), "folds": folds})
     scores = AppendTable(spark, outputs.path("population_scores"), _POPULATION_SCORES)
-    missing = sorted(set(range(folds)) - set(scores.batches()))
-    if not missing:
-        return scores.read()
 
     with scratch_scope(spark):
         register = Register.of(tables)
-        situations = split_by_fold(register.situations(complete=True), folds)
+        situations = register.situations(complete=True).withColumn("fold", fold_of(folds=folds))
+        situations = materialize(situations, partition_by=["fold"])
         outcomes = usable_outcomes(tables["outcome_history"], as_of)
         trainer = FoldTrainer(outcomes, settings, as_of, folds)
+        inputs = {
+            "situations": situations,
+            "options": active_options(register.options),
+            "outcome patterns": trainer.patterns,
+        }
+        outputs.pin("population_inputs", {n: content_digest(inputs[n]) for n in inputs}, "inputs")
 
         def score_fold(fold: int) -> None:
-            forest = trainer.forest_for(fold, situations[fold])
-            scored = forest.score(register.offers(as_of, situations[fold]))
-            scores.write(scored.withColumn("fold", F.lit(fold)), batch=fold)
+            own = situations.where(F.col("fold") == fold)
+            scores.write(trainer.forest_for(fold, own).score(register.offers(as_of, own)), fold)
 
-        concurrently(spark, score_fold, missing)
+        concurrently(spark, score_fold, sorted(set(range(folds)) - set(scores.batches())))
     return scores.read()
 
 

@@ -58,13 +58,13 @@ class Outputs:
         log.info("%s: %s", name, figures)
         write_document(self.spark, self.path(name), figures)
 
-    def pin(self, name: str, settings: dict) -> None:
-        """Record the settings of work that can be resumed, and refuse to resume it under others."""
+    def pin(self, name: str, settings: dict, kind: str = "settings") -> None:
+        """Record what resumable work rests on, and refuse to resume it on anything else."""
         recorded = read_document(self.spark, self.path(name))
         if recorded is None:
             write_document(self.spark, self.path(name), settings)
         elif recorded != settings:
             raise ValueError(
-                f"{self.folder} holds work that was started with other settings ({recorded});"
+                f"{self.folder} holds work that was started with other {kind} ({recorded});"
                 " use those or another output folder"
             )

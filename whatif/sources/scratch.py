@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="whatif-"))
     return context.getCheckpointDir()
@@ -50,6 +50,15 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """``materialize``, unless the rows are only a selection from Parquet files as it is."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_stored = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return rows if is_stored else materialize(rows)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that this block itself makes, once it ends.
