@@ -77,7 +77,7 @@ TABLE_SCHEMAS = {
 SUBJECT_ATTRIBUTES = ("gender", "birth_date", "marital_status_id", "residence_id")
 CASE_ATTRIBUTES = ("classification", "theme_id")
 
-# The part of the register that candidates are built from; each table's first column is an id.
+# The part of the register that candidates are built from.
 REGISTER_COLUMNS = {
     "subjects": ("subject_id", *SUBJECT_ATTRIBUTES),
     "reports": ("case_id", "subject_id"),

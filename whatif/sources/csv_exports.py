@@ -4,19 +4,43 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from whatif.functions.dates import parse_any_date
 from whatif.functions.text import parse_integer
 from whatif.schema import DATE, MODEL_SCHEMA, TEXT, require_columns, struct_of
 from whatif.sources.tables import file_stream
 
+# A batch of arriving files is listed in one process, so there is always a limit to its size.
+_MAX_FILES_PER_BATCH = 10_000
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """RFC 4180 files that share one header: as text, or with types inferred in an extra pass."""
-    return spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, inferSchema=infer_types
+_DAMAGED = "_damaged_record"
+
+
+def read_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """RFC 4180 files that share one header: as text, or with types inferred in an extra pass.
+
+    A record with more or fewer fields than the header fails the job that uses it, naming the file.
+    Line breaks within quotes need ``multi_line``, under which each file is read by a single task.
+    """
+    # With column pruning, Spark would not count the fields of a record.
+    reader = spark.read.options(
+        header=True, escape='"', multiLine=multi_line, enforceSchema=False, columnPruning=False
     )
+    schema = reader.csv(path, inferSchema=infer_types).schema
+    flagged = StructType([*schema, StructField(_DAMAGED, TEXT)])
+    rows = reader.csv(path, schema=flagged, columnNameOfCorruptRecord=_DAMAGED)
+    problem = f"%s has a record without exactly {len(schema)} fields: %s"
+    refusal = F.raise_error(F.format_string(problem, "_metadata.file_path", _DAMAGED))
+
+    # Each column is guarded, so that no filter can drop a damaged record before it is seen.
+    def guarded(name: str) -> Column:
+        value = rows["`" + name.replace("`", "``") + "`"]
+        return F.when(F.isnull(_DAMAGED), value).otherwise(refusal).alias(name)
+
+    return rows.select([guarded(name) for name in schema.names])
 
 
 def _typed(field: StructField) -> Column:
@@ -27,13 +51,17 @@ def _typed(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_history_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The 13 model columns of CSV files, found by their header names, in any order among others.
 
-    A value that is empty or not of its column's type becomes null, so scoring drops or reports its
-    row. To keep a record of such lines, load the files with ``load_history_csv`` instead.
+    A damaged record is an error, as in ``read_csv``. A value that is empty or not of its column's
+    type becomes null, so scoring drops or reports its row. To set both kinds of lines aside and
+    keep a record of them, load the files with ``load_history_csv`` instead.
+
+    That job holds exports to their one date form. These files may be a dump of any typed table, so
+    here a year-month-day may also come without a time of day, or with a fraction of a second.
     """
-    rows = read_csv(spark, path)
+    rows = read_csv(spark, path, multi_line=multi_line)
     require_columns(path, rows.schema, struct_of(**dict.fromkeys(MODEL_SCHEMA.names, TEXT)))
     return rows.select([_typed(field) for field in MODEL_SCHEMA])
 
@@ -66,7 +94,7 @@ def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     """A stream of the ``path`` of each file that appears in a folder. No content is read."""
-    reader = file_stream(spark, files_per_batch).format("binaryFile")
+    reader = file_stream(spark, files_per_batch or _MAX_FILES_PER_BATCH).format("binaryFile")
     schema = "path string, modificationTime timestamp, length long, content binary"
     return reader.schema(schema).load(folder).select("path")
 
