@@ -6,30 +6,42 @@ Each table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from whatif.sources.filesystem import matching_paths
+from whatif.sources.filesystem import hadoop_path, matching_paths
 from whatif.sources.literals import literal_table
 
 REMOVED = "is_removed"
+_BUCKET = "bucket"
 
 # Readers of a keyed table merge at most this many batches into its latest snapshot.
 BATCHES_PER_SNAPSHOT = 32
 
 
 class AppendTable:
-    """A table that is the union of its complete batches."""
+    """A table that is the union of its complete batches.
+
+    A batch has a subfolder per value of the ``partition_by`` columns, which filters can skip.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.file_format = file_format
+        self.partition_by = list(partition_by)
+        self._written: set[int] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
@@ -40,8 +52,20 @@ class AppendTable:
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        writer = rows.select(self.schema.names).write.format(self.file_format)
-        writer.save(f"{self.path}/batch={batch}", mode="overwrite")
+        rows = rows.select(self.schema.names)
+        if self.partition_by:
+            # Few files per subfolder, but several tasks for one that is large.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer.save(f"{self.path}/batch={batch}", mode="overwrite", partitionOverwriteMode="static")
+        self._written.add(batch)
+
+    def retire(self, before: int) -> None:
+        """Remove the batches below a number that this object wrote itself. All others stay."""
+        for batch in sorted(n for n in self._written if n < before):
+            system, location = hadoop_path(self.spark, f"{self.path}/batch={batch}")
+            system.delete(location, True)
+            self._written.remove(batch)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in a ``batch`` column."""
@@ -49,40 +73,78 @@ class AppendTable:
         if not batches:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([f"{self.path}/batch={n}" for n in batches], basePath=self.path)
+        folders = [f"{self.path}/batch={n}" for n in batches]
+        return reader.load(folders, basePath=self.path).select(schema.names)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A division of a table by the hash of one key column. It is fixed once the table exists."""
+
+    column: str
+    count: int
+
+    def number(self) -> Column:
+        return F.pmod(F.hash(self.column), F.lit(self.count))
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The buckets that some rows fall in."""
+        return [bucket for (bucket,) in rows.select(self.number()).distinct().collect()]
+
+
 class KeyedTable:
     """A table with one row per key, in which later batches replace or remove earlier rows.
 
     A change costs a write of the changed rows only. Readers merge the changes into the latest
     snapshot, and a new snapshot is taken when they pile up. A null in a key is a value like others.
+
+    Of the batches that a run writes, it removes those from before the last ``keep_snapshots``
+    snapshots, so a long stream does not pile up copies. What earlier runs wrote is left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        buckets: Buckets | None = None,
+        keep_snapshots: int = 3,
+    ):
+        if keep_snapshots < 2:
+            raise ValueError("repeating the latest batch needs the snapshot before it")
         self.keys = list(keys)
         self.columns = schema.names
-        flagged = T.StructType([*schema, T.StructField(REMOVED, T.BooleanType())])
-        self._changes = AppendTable(spark, f"{path}/changes", flagged)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self.buckets = buckets
+        self.keep_snapshots = keep_snapshots
+        folders = [_BUCKET] if buckets else []
+        stored = T.StructType([*schema, *[T.StructField(n, T.IntegerType()) for n in folders]])
+        flagged = T.StructType([*stored, T.StructField(REMOVED, T.BooleanType())])
+        self._changes = AppendTable(spark, f"{path}/changes", flagged, partition_by=folders)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, partition_by=folders)
 
     def exists(self) -> bool:
         return bool(self._snapshots.batches())
 
+    def next_batch(self) -> int:
+        return max(self._changes.next_batch(), self._snapshots.next_batch())
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store rows with distinct keys, as a new batch or in place of the latest one.
 
         Where the optional column ``is_removed`` is true, the key is removed instead.
         """
-        latest = max(self._changes.batches() + self._snapshots.batches(), default=-1)
+        latest = self.next_batch() - 1
         batch = latest + 1 if batch is None else batch
         if batch < latest:
             raise ValueError(f"batch {batch} cannot be written, as batch {latest} builds on it")
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
+        if self.buckets:
+            rows = rows.withColumn(_BUCKET, self.buckets.number())
         snapshot, changes = self._parts(before=batch)
         if not snapshot:
             self._snapshots.write(rows.where(~F.col(REMOVED)), batch)
@@ -90,10 +152,17 @@ class KeyedTable:
         self._changes.write(rows, batch)
         if len(changes) + 1 >= BATCHES_PER_SNAPSHOT:
             self._snapshots.write(self._merge(snapshot, [*changes, batch]), batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch."""
-        return self._merge(*self._parts(before))
+            oldest_kept = self._snapshots.batches()[-self.keep_snapshots :][0]
+            self._snapshots.retire(before=oldest_kept)
+            self._changes.retire(before=oldest_kept)
+
+    def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those before a recent batch; all, or only those of some buckets."""
+        snapshots = self._snapshots.batches()
+        is_past_keeping = len(snapshots) > self.keep_snapshots and before is not None
+        if is_past_keeping and before <= snapshots[-self.keep_snapshots]:
+            raise ValueError(f"the rows before batch {before} are no longer kept")
+        return self._merge(*self._parts(before), buckets).select(self.columns)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches of changes after it."""
@@ -102,17 +171,21 @@ class KeyedTable:
         start = max(snapshot, default=-1)
         return snapshot, [n for n in self._changes.batches() if start < n < end]
 
-    def _merge(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        stored = self._snapshots.read_batches(snapshot).select(self.columns)
+    def _merge(
+        self, snapshot: list[int], changes: list[int], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        wanted = F.lit(True) if buckets is None else F.col(_BUCKET).isin(list(buckets))
+        stored = self._snapshots.read_batches(snapshot).where(wanted).drop("batch")
         if not changes:
             return stored
-        values = [name for name in self.columns if name not in self.keys]
+        values = [name for name in stored.columns if name not in self.keys]
         latest = (
             self._changes.read_batches(changes)
+            .where(wanted)
             .groupBy(self.keys)
             .agg(F.max_by(F.struct(*values, REMOVED), "batch").alias("latest"))
             .select(*self.keys, "latest.*")
         )
         same_key = [stored[key].eqNullSafe(latest[key]) for key in self.keys]
         untouched = stored.join(latest, same_key, "left_anti")
-        return untouched.unionByName(latest.where(~F.col(REMOVED)).select(self.columns))
+        return untouched.unionByName(latest.where(~F.col(REMOVED)).select(stored.columns))

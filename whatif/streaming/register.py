@@ -7,7 +7,7 @@ from whatif.functions.nulls import all_present
 from whatif.operators.partitioning import lookup_join
 from whatif.operators.register import Register
 from whatif.schema import CANDIDATE_KEY, INT, LONG, MOMENT, struct_of
-from whatif.sources.batches import KeyedTable
+from whatif.sources.batches import Buckets, KeyedTable
 from whatif.sources.outputs import Outputs
 from whatif.sources.scratch import materialize
 from whatif.sources.tables import Data, Tables
@@ -50,17 +50,27 @@ def stream_candidates(
 
 
 def stream_case_readiness(
-    spark: SparkSession, data: Data, *, out: str | None = None, pace: Pace = ALL_AVAILABLE
+    spark: SparkSession,
+    data: Data,
+    *,
+    buckets: int = 64,
+    out: str | None = None,
+    pace: Pace = ALL_AVAILABLE,
 ) -> DataFrame:
     """Keep ``case_readiness`` current: when each person's case first had both a report and a score.
 
     A pair that is still waiting has no ``ready_at``. Either side may come first by any margin,
     which a join of two streams could only allow by keeping all their rows. Instead both are reduced
     to their earliest moments, and the reduced rows are matched batch by batch.
+
+    Stored rows are divided into ``buckets`` by case, and a batch reads only those that it touches.
+    That pays most with several times as many buckets as a batch has cases.
     """
     tables, outputs = Tables.of(spark, data), Outputs(spark, out)
-    first_scores = KeyedTable(spark, outputs.path("first_scores"), _FIRST_SCORES, ["case_id"])
-    readiness = KeyedTable(spark, outputs.path("case_readiness"), _READINESS, _LINK)
+    outputs.pin("case_readiness_settings", {"buckets": buckets})
+    by_case, path = Buckets("case_id", buckets), outputs.path
+    first_scores = KeyedTable(spark, path("first_scores"), _FIRST_SCORES, ["case_id"], by_case)
+    readiness = KeyedTable(spark, path("case_readiness"), _READINESS, _LINK, by_case)
 
     reports = tables.stream("reports", pace.files_per_batch).where(all_present(_LINK))
     scores = tables.stream("domain_scores", pace.files_per_batch)
@@ -77,7 +87,8 @@ def stream_case_readiness(
         scored = touched.where(F.isnull("subject_id")).select("case_id", "moment")
         first_scores.upsert(scored.toDF(*_FIRST_SCORES.names), batch)
 
-        earlier = readiness.read(before=batch).select(*_LINK, "first_received_at")
+        concerned = by_case.touched_by(touched)
+        earlier = readiness.read(batch, concerned).select(*_LINK, "first_received_at")
         affected = lookup_join(earlier, scored, ["case_id"], "left_semi").select(earlier.columns)
         pairs = materialize(
             touched.where(F.isnotnull("subject_id"))
@@ -86,7 +97,7 @@ def stream_case_readiness(
             .agg(F.min("moment").alias("first_received_at"))
         )
         cases = touched.select("case_id").distinct()
-        known = first_scores.read().join(cases, "case_id", "left_semi")
+        known = first_scores.read(buckets=concerned).join(cases, "case_id", "left_semi")
         both = F.greatest("first_received_at", "first_scored_at")
         matched = lookup_join(pairs, known, ["case_id"], "left").withColumn(
             "ready_at", F.when(F.isnotnull("first_scored_at"), both)
