@@ -1,17 +1,25 @@
 """Incremental updates must end where a full rebuild would, however they are split or repeated."""
 
-from datetime import date
+from datetime import date, datetime
 
-from tests.support import assert_same_rows, rows, specified
+from tests.support import assert_same_rows, rows, specified, table
 from whatif.model.forest import Forest, ForestSettings
 from whatif.plans import refresh
 from whatif.plans.candidates import build_candidates
 from whatif.plans.inputs import cohort_candidates
 from whatif.plans.scoring import train_forest
-from whatif.schema import CANDIDATE_KEY, PREVIOUS_REPORTING_DATE, REPORTING_DATE
+from whatif.schema import (
+    CANDIDATE_KEY,
+    FEATURES,
+    PREVIOUS_REPORTING_DATE,
+    REPORTING_DATE,
+    TABLE_SCHEMAS,
+)
 from whatif.sources.outputs import Outputs
 from whatif.sources.tables import Tables
 
+QUICK = ForestSettings(num_trees=12)
+
 
 def with_updates(tables, condition):
     return tables.replace(subject_updates=tables["subject_updates"].where(condition))
@@ -42,10 +50,58 @@ def test_refreshed_candidates_equal_a_full_rebuild(spark, awkward, tmp_path):
     assert_same_rows(rows(stored.read()), rebuilt)
 
 
+def test_candidates_follow_a_log_in_parts_out_of_order_and_twice(spark, awkward, tmp_path):
+    tables = Tables(spark, awkward)
+    updated = tables.replace(subjects=refresh.apply_subject_updates(spark, tables))
+    for part in ("changed_at >= '2025-01-01'", "update_id < 20", "update_id >= 10"):
+        refresh.refresh_candidates(spark, with_updates(tables, part), out=tmp_path)
+    stored = refresh.current_candidates(Outputs(spark, tmp_path))
+    assert_same_rows(rows(stored.read()), rows(build_candidates(spark, updated)))
+
+
+def test_an_old_deletion_that_comes_again_removes_nobody(spark, small, tmp_path):
+    deletion = (1, 6, True, None, None, None, None, datetime(2025, 1, 1))
+    comeback = (2, 6, False, "V", "1990-03-01", 1, 1, datetime(2025, 1, 2))
+
+    def changes(*updates):
+        log = table(spark, TABLE_SCHEMAS["subject_updates"], updates)
+        tables = Tables(spark, small, subject_updates=log)
+        return set(rows(refresh.refresh_candidates(spark, tables, out=tmp_path), "change_kind"))
+
+    assert changes(deletion, comeback) == {("update",)}
+    assert changes(deletion) == set()
+    stored = refresh.current_candidates(Outputs(spark, tmp_path)).read()
+    assert stored.where("subject_id = 6").count() == len(specified(small, "subject_candidates"))
+
+
+def test_carried_scores_show_what_the_last_run_changed(spark, medium, tmp_path):
+    def run():
+        return rows(refresh.carry_scores_forward(spark, medium, settings=QUICK, out=tmp_path))
+
+    def afresh(tables, day):
+        arrived = tables.replace(
+            reports=tables["reports"].where(f"to_date(received_at) <= '{day}'"),
+            domain_scores=tables["domain_scores"].where(f"to_date(scored_at) <= '{day}'"),
+        )
+        scored = Forest.load(spark, f"{tmp_path}/forest").score(cohort_candidates(arrived, day))
+        return {row[:4]: row[4:] for row in rows(scored, *CANDIDATE_KEY, "p_relapse", *FEATURES)}
+
+    tables, found = Tables(spark, medium), run()
+    updated = tables.replace(subjects=refresh.apply_subject_updates(spark, tables))
+    before, after = afresh(tables, PREVIOUS_REPORTING_DATE), afresh(updated, REPORTING_DATE)
+    expected = [(*key, "delete", before[key][0], None) for key in before.keys() - after.keys()]
+    expected += [(*key, "insert", None, after[key][0]) for key in after.keys() - before.keys()]
+    for key in before.keys() & after.keys():
+        kind = "keep" if before[key] == after[key] else "update"
+        expected.append((*key, kind, before[key][0], after[key][0]))
+    assert {row[4] for row in expected} == {"delete", "insert", "keep", "update"}
+    assert_same_rows(found, expected)
+    assert_same_rows(run(), expected)
+
+
 def test_refreshed_scores_equal_scoring_everything_afresh(spark, medium, tmp_path):
     def run():
-        settings = ForestSettings(num_trees=12)
-        return sorted(rows(refresh.refresh_scores(spark, medium, settings=settings, out=tmp_path)))
+        return sorted(rows(refresh.refresh_scores(spark, medium, settings=QUICK, out=tmp_path)))
 
     def afresh(tables, as_of):
         scored = Forest.load(spark, f"{tmp_path}/forest").score(cohort_candidates(tables, as_of))

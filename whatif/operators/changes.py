@@ -13,7 +13,7 @@ UPDATE = "update"
 DELETE = "delete"
 
 # Orders the states of one person; null, for a person who was never updated, comes first.
-_VERSION = ("changed_at", "last_update_id")
+VERSION = ("changed_at", "last_update_id")
 
 
 def initial_states(subjects: DataFrame) -> DataFrame:
@@ -27,22 +27,28 @@ def initial_states(subjects: DataFrame) -> DataFrame:
     )
 
 
+def logged_states(updates: DataFrame) -> DataFrame:
+    """The state that each update gives its person."""
+    typed = updates.withColumns(
+        {"last_update_id": F.col("update_id"), "birth_date": parse_date(F.col("birth_text"))}
+    )
+    return typed.select("subject_id", *VERSION, "is_deleted", *SUBJECT_ATTRIBUTES)
+
+
 def latest_states(updates: DataFrame) -> DataFrame:
     """Per person in the log, the update that decides: the latest, ties going to the larger id.
 
     A deletion stays as a row, so that an older update arriving later cannot undo it.
     """
-    typed = updates.withColumns(
-        {"last_update_id": F.col("update_id"), "birth_date": parse_date(F.col("birth_text"))}
-    )
-    state = F.struct(*_VERSION, "is_deleted", *SUBJECT_ATTRIBUTES)
+    typed = logged_states(updates)
+    state = F.struct(*VERSION, "is_deleted", *SUBJECT_ATTRIBUTES)
     return typed.groupBy("subject_id").agg(F.max(state).alias("s")).select("subject_id", "s.*")
 
 
 def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
     """The states that are later than what is stored for their person."""
-    known = stored.select("subject_id", F.struct(*_VERSION).alias("stored"))
-    is_newer = F.isnull("stored") | (F.struct(*_VERSION) > F.col("stored"))
+    known = stored.select("subject_id", F.struct(*VERSION).alias("stored"))
+    is_newer = F.isnull("stored") | (F.struct(*VERSION) > F.col("stored"))
     return states.join(known, "subject_id", "left").where(is_newer).drop("stored")
 
 

@@ -1,5 +1,6 @@
 """Jobs that bring stored people, candidates and scores up to date by writing only what changed."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 
@@ -11,6 +12,8 @@ from whatif.functions.dates import age_in_years, start_of
 from whatif.model.forest import DEFAULT_SETTINGS, Forest, ForestSettings
 from whatif.operators.changes import (
     DELETE,
+    INSERT,
+    UPDATE,
     differences,
     initial_states,
     latest_states,
@@ -37,6 +40,8 @@ from whatif.sources.outputs import Outputs
 from whatif.sources.scratch import materialize
 from whatif.sources.tables import Data, Tables
 
+MONTH_ENDS = (date(2024, 12, 31), PREVIOUS_REPORTING_DATE, REPORTING_DATE)
+
 # The column that tells, in each growing table, when a row became known.
 _ARRIVAL = {
     "reports": "received_at",
@@ -55,6 +60,12 @@ def _after(column: str, day: date) -> Column:
     return F.col(column) >= start_of(day + timedelta(days=1))
 
 
+def _as_arrived_by(tables: Tables, day: date) -> Tables:
+    """The tables without the reports, scores and outcomes that became known on later days."""
+    arrived = {name: tables[name].where(~_after(at, day)) for name, at in _ARRIVAL.items()}
+    return tables.replace(**arrived)
+
+
 def apply_subject_updates(spark: SparkSession, data: Data, *, out: str | None = None) -> DataFrame:
     """Merge the change log into ``current_subjects``, a stored copy of the people in the register.
 
@@ -81,20 +92,26 @@ def refresh_candidates(spark: SparkSession, data: Data, *, out: str | None = Non
     """Update ``current_candidates`` after changes to people, and list the rows that changed.
 
     The table is built from the register if it is not there yet. Only people in the change log get
-    their candidates built again, after which the table equals a full rebuild. A second run with the
-    same log finds nothing left to change.
+    their candidates built again, after which the table equals a full rebuild. The deciding update
+    of each person is kept in ``applied_updates``, and one that is not later changes nothing. So the
+    log may come in parts, in any order and more than once.
     """
-    tables = Tables.of(spark, data)
-    stored = current_candidates(Outputs(spark, out))
+    tables, outputs = Tables.of(spark, data), Outputs(spark, out)
+    stored = current_candidates(outputs)
     if not stored.exists():
         stored.upsert(Register.of(tables).candidates())
 
-    states = materialize(latest_states(tables["subject_updates"]))
+    # Updates count as applied once the candidates have their batch, so a stopped run is repeated.
+    arrived, batch = latest_states(tables["subject_updates"]), stored.next_batch()
+    applied = KeyedTable(spark, outputs.path("applied_updates"), arrived.schema, ["subject_id"])
+    states = materialize(newer_states(arrived, applied.read(before=batch)))
+    applied.upsert(states, batch)
+
     updated = Register.of(tables.replace(subjects=living_subjects(states))).for_subjects(states)
     changes = materialize(
         differences(rows_of(stored.read(), states), updated.candidates(), CANDIDATE_KEY)
     )
-    stored.upsert(changes.withColumn(REMOVED, F.col("change_kind") == DELETE))
+    stored.upsert(changes.withColumn(REMOVED, F.col("change_kind") == DELETE), batch)
     return changes.select(*CANDIDATE_KEY, "change_kind", *SUBJECT_ATTRIBUTES)
 
 
@@ -158,6 +175,14 @@ def _score_changes(
     return stored.read().select(*CANDIDATE_KEY, "age", "scored_in_run", "p_relapse")
 
 
+def _first_run(tables: Tables, outputs: Outputs, settings: ForestSettings, day: date) -> None:
+    """Train and save the forest on what had arrived by a day, and store its scores as run 1."""
+    back_then = _as_arrived_by(tables, day)
+    forest = cohort_forest(back_then, settings, day)
+    forest.save(tables.spark, outputs.path("forest"))
+    _score_changes(back_then, forest, _score_table(outputs), run_no=1, as_of=day)
+
+
 def update_scores(
     spark: SparkSession, data: Data, *, run_no: int, out: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
@@ -187,11 +212,48 @@ def refresh_scores(
     there. Run 2 sees everything. Later runs are calls to ``update_scores``.
     """
     tables, outputs = Tables.of(spark, data), Outputs(spark, out)
+    if not _score_table(outputs).exists():
+        _first_run(tables, outputs, settings, last_run)
+    return update_scores(spark, tables, run_no=2, out=outputs.folder, as_of=as_of)
+
+
+def carry_scores_forward(
+    spark: SparkSession,
+    data: Data,
+    *,
+    days: Sequence[date] = MONTH_ENDS,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    out: str | None = None,
+) -> DataFrame:
+    """Take ``current_scores`` through a run on each of some days, and list what the last changed.
+
+    Each run sees the rows that had arrived by its day, and the last also the changes to people.
+    Only the first trains. Runs that are stored already are skipped, except for the last. Every
+    candidate of the last two runs is listed, with its score before and after.
+    """
+    if len(days) < 2:
+        raise ValueError("at least two runs are needed")
+    tables, outputs = Tables.of(spark, data), Outputs(spark, out)
     stored = _score_table(outputs)
     if not stored.exists():
-        arrived = {name: tables[name].where(~_after(at, last_run)) for name, at in _ARRIVAL.items()}
-        back_then = tables.replace(**arrived)
-        forest = cohort_forest(back_then, settings, last_run)
-        forest.save(spark, outputs.path("forest"))
-        _score_changes(back_then, forest, stored, run_no=1, as_of=last_run)
-    return update_scores(spark, tables, run_no=2, out=outputs.folder, as_of=as_of)
+        _first_run(tables, outputs, settings, days[0])
+    forest = Forest.load(spark, outputs.path("forest"))
+    for run_no in range(stored.next_batch(), len(days)):
+        day = days[run_no - 1]
+        _score_changes(_as_arrived_by(tables, day), forest, stored, run_no, day)
+    latest = tables.replace(subjects=apply_subject_updates(spark, tables, out=outputs.folder))
+    _score_changes(_as_arrived_by(latest, days[-1]), forest, stored, len(days), days[-1])
+
+    def side(scores: DataFrame, name: str) -> DataFrame:
+        inputs = F.struct(*forest.settings.features).alias(name)
+        return scores.select(*CANDIDATE_KEY, inputs, F.col("p_relapse").alias(f"p_{name}"))
+
+    before, after = side(stored.read(before=len(days)), "before"), side(stored.read(), "after")
+    kind = (
+        F.when(F.isnull("before"), INSERT)
+        .when(F.isnull("after"), DELETE)
+        .when(F.col("before") != F.col("after"), UPDATE)
+        .otherwise("keep")
+    )
+    both = before.join(after, list(CANDIDATE_KEY), "full")
+    return both.select(*CANDIDATE_KEY, kind.alias("change_kind"), "p_before", "p_after")
