@@ -11,13 +11,14 @@ from datetime import date
 from statistics import correlation, fmean
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows, specified, sql, table
+from tests.support import assert_same_rows, physical_plan, rows, specified, sql, table
 from whatif.model.forest import Forest, ForestSettings
-from whatif.model.held_out import FoldTrainer
+from whatif.model.held_out import FoldTrainer, HeldOutRun, hold_out_subject
 from whatif.operators import options
-from whatif.plans import advice, evaluation, scoring, steps
+from whatif.plans import advice, audit, evaluation, scoring, steps
 from whatif.plans.inputs import cohort_candidates, cohort_register, member_outcomes
 from whatif.schema import CANDIDATE_KEY, CATEGORIES, REPORTING_DATE
 from whatif.sources.outputs import read_document
@@ -111,7 +112,7 @@ def test_scoring_one_person_refuses_what_it_cannot_do(spark, awkward, empty):
 
 
 def test_a_cohort_of_one_equals_scoring_that_person(spark, awkward):
-    settings = replace(QUICK, case_slots=4)
+    settings = replace(QUICK, min_case_share=0.02)
     members = table(spark, "subject_id long", [(6,), (6,), (None,)])
     columns = [*CANDIDATE_KEY, "is_candidate", "p_relapse", "predicted_label"]
     assert_same_rows(
@@ -120,6 +121,48 @@ def test_a_cohort_of_one_equals_scoring_that_person(spark, awkward):
     )
 
 
+def test_cases_keep_a_slot_by_their_share_of_the_training_rows(spark, awkward):
+    tables = Tables(spark, awkward)
+    outcome = tables["outcome_history"].dropna().where("subject_id = 1").limit(1)
+
+    def of_cases(first, last, copies=1):
+        cases = F.flatten(F.array_repeat(F.sequence(F.lit(first), F.lit(last)), copies))
+        return outcome.withColumn("score_parent_id", F.explode(cases))
+
+    history = (
+        of_cases(1, 40, copies=10)
+        .union(of_cases(41, 140))
+        .union(of_cases(200, 200, copies=5000).withColumn("gender", F.lit(None)))
+        .union(of_cases(201, 201, copies=5000).withColumn("subject_id", F.lit(6)))
+    )
+    settings = replace(scoring.SUBJECT_SETTINGS, num_trees=2)
+    run = hold_out_subject(tables.replace(outcome_history=history), 6, settings, REPORTING_DATE)
+    assert sorted(map(int, run.forest.vocabulary.categories["score_parent_id"])) == [*range(1, 41)]
+
+
+@pytest.mark.parametrize("job", [scoring.score_subject, scoring.score_cohort])
+def test_large_plans_store_neither_the_history_nor_multiplied_candidates(
+    spark, small, large_table_plans, monkeypatch, job
+):
+    stored, plans, write, scores = [], [], DataFrameWriter.parquet, HeldOutRun.scores
+
+    def note_write(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path))
+
+    def note_plan(run, *extras):
+        result = scores(run, *extras)
+        plans.append(physical_plan(result))
+        return result
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_write)
+    monkeypatch.setattr(HeldOutRun, "scores", note_plan)
+    n_own_outcomes = job(spark, small, settings=QUICK).where("NOT is_candidate").count()
+    per_person_and_option = [t for t in stored if {"subject_id", "option_id"} <= set(t.columns)]
+    assert [written.count() for written in per_person_and_option] == [n_own_outcomes]
+    assert plans[0].index("Generate") < plans[0].index("Exchange")
+
+
 def test_cohort_scores_are_replaced_by_a_rerun(spark, awkward, tmp_path):
     first = rows(scoring.score_cohort(spark, awkward, settings=QUICK, out=tmp_path))
     again = rows(scoring.score_cohort(spark, awkward, settings=QUICK, out=tmp_path))
@@ -157,8 +200,9 @@ def test_population_run_resumes_with_the_folds_that_are_missing(
         trained.append(fold)
         return train_fold(trainer, fold, to_score)
 
-    def run(settings=QUICK):
-        return scoring.score_population(spark, awkward, settings=settings, folds=3, out=tmp_path)
+    def run(settings=QUICK, **changed):
+        tables = Tables(spark, awkward, **changed)
+        return scoring.score_population(spark, tables, settings=settings, folds=3, out=tmp_path)
 
     monkeypatch.setattr(FoldTrainer, "forest_for", forest_for)
     with pytest.raises(InterruptedError):
@@ -170,6 +214,8 @@ def test_population_run_resumes_with_the_folds_that_are_missing(
     assert len(set(rows(scores, "subject_id", "fold"))) == len(set(rows(scores, "subject_id")))
     with pytest.raises(ValueError, match="other settings"):
         run(replace(QUICK, seed=1))
+    with pytest.raises(ValueError, match="other inputs"):
+        run(outcome_history=with_labels_flipped(Tables(spark, awkward), 1)["outcome_history"])
 
 
 def test_own_outcomes_never_affect_a_cross_validated_prediction(spark, awkward, tmp_path):
@@ -230,6 +276,30 @@ def test_suggestions_are_the_lowest_mean_risks(spark, awkward, forest_path, cand
     assert_same_rows(rows(advice.rank_options(spark, awkward, forest_path=forest_path)), expected)
 
 
+def test_given_options_are_ranked_among_the_active_ones(spark, awkward, forest_path, tmp_path):
+    tables = Tables(spark, awkward)
+    active = [option for (option,) in rows(options.active_options(tables["intervention_options"]))]
+    outcomes = member_outcomes(tables, REPORTING_DATE).where(F.col("option_id").isin(active))
+    own = F.struct(F.monotonically_increasing_id(), *CANDIDATE_KEY, "goal_reached", "relapsed")
+    tried = outcomes.withColumns({"own": own, "goal_reached": F.lit(1)})
+    tried = tried.withColumn("option_id", F.explode(F.lit(active)))
+    scored = Forest.load(spark, forest_path).score(tried).select("own", "p_relapse", "option_id")
+    expected = []
+    for outcome, risks in grouped(scored.collect(), lambda row: row.own).items():
+        ranked = sorted(row[1:] for row in risks)
+        rank = [option for _, option in ranked].index(outcome.option_id)
+        expected.append((*outcome[1:], rank + 1, ranked[rank][0], *reversed(ranked[0])))
+
+    found = audit.evaluate_suggestions(spark, awkward, forest_path=forest_path, out=tmp_path)
+    assert expected
+    assert_same_rows(rows(found), expected)
+    by_rank = grouped(expected, lambda row: row[6])
+    assert_same_rows(
+        rows(spark.read.parquet(f"{tmp_path}/relapse_by_rank")),
+        [(rank, len(own), fmean(row[5] == "Ja" for row in own)) for rank, own in by_rank.items()],
+    )
+
+
 def test_risk_by_theme_sums_up_the_scores(spark, awkward, forest_path, candidate_scores):
     expected = []
     for group, scored in grouped(candidate_scores, lambda r: (r.theme_id, r.option_id)).items():
@@ -328,7 +398,7 @@ def test_backtest_predicts_later_outcomes_of_new_people(spark, medium, tmp_path)
 def test_importance_finds_that_the_option_matters(spark, medium):
     found = {name: rest for name, *rest in rows(evaluation.feature_importance(spark, medium))}
     widths = dict(specified(medium, "outcome_index", "DISTINCT feature, width"))
-    assert {name: found[name][0] for name in CATEGORIES} == widths
+    assert all(found[name][0] == widths[name] for name in CATEGORIES)
     assert sum(share for _, share in found.values()) == pytest.approx(1)
     assert found["option_id"][1] > found["gender"][1] + found["marital_status_id"][1]
 

@@ -68,6 +68,11 @@ def age_in_years(column: str, as_of: date | None = None) -> Column:
     return F.expr(_AGE.format(born=f"`{column}`", as_of=day))
 
 
+def age_on(column: str, moment: str) -> Column:
+    """Likewise on the day of each row's own date or timestamp in the column ``moment``."""
+    return F.expr(_AGE.format(born=f"`{column}`", as_of=f"`{moment}`"))
+
+
 def register_sql_functions(spark: SparkSession) -> None:
     """Offer ``age_in_years(born [, as_of])`` to SQL callers. Spark inlines it into the query."""
     spark.sql(
