@@ -6,16 +6,27 @@ from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.awkward import FILES, GOOD_LINE, HEADER
-from tests.support import assert_same_rows, physical_plan, rows, session_settings, specified, table
+from tests.awkward import FILES, GOOD_LINE, HEADER, line_with
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    rows,
+    session_settings,
+    specified,
+    sql,
+    table,
+    write_tables,
+)
+from whatif.cli import main
+from whatif.operators.model_input import usable_outcomes
 from whatif.plans.candidates import build_candidates, subject_candidates
 from whatif.plans.ingest import HistoryStore, extract_report_details, load_history_csv
-from whatif.schema import INT, LONG, TEXT, conform_by_position, struct_of
+from whatif.schema import INT, LONG, REPORTING_DATE, TEXT, conform_by_position, struct_of
 from whatif.sources import batches
-from whatif.sources.batches import AppendTable, KeyedTable
+from whatif.sources.batches import AppendTable, Buckets, KeyedTable
 from whatif.sources.csv_exports import read_csv, read_csv_lines, read_history_csv
 from whatif.sources.database import Database, read_register
 from whatif.sources.outputs import Outputs
@@ -34,8 +45,9 @@ INSERT INTO cases VALUES (100, 'A', 1), (101, 'B', NULL), (102, 'A', 2), (103, '
 CREATE TABLE reports (report_id INT, subject_id INT, case_id BIGINT);
 INSERT INTO reports VALUES (1, 6, 100), (2, 6, 100), (3, 6, 101), (4, 6, 103), (50, 7, 100),
     (60, 7, 102), (70, 8, 102), (80, 9, 102), (90, 6, NULL);
-CREATE TABLE domain_scores (score_parent_id BIGINT, score INT);
-INSERT INTO domain_scores VALUES (100, 3), (100, 3), (100, 5), (101, 2), (102, NULL), (NULL, 1);
+CREATE TABLE domain_scores (score_id INT, score_parent_id BIGINT, score INT);
+INSERT INTO domain_scores VALUES (1, 100, 3), (2, 100, 3), (3, 100, 5), (4, 101, 2),
+    (5, 102, NULL), (6, NULL, 1);
 CREATE TABLE intervention_options (option_id INT, is_inactive INT);
 INSERT INTO intervention_options VALUES (1, 0), (2, 0), (3, 1), (4, NULL)
 """
@@ -74,7 +86,8 @@ def test_database_result_does_not_depend_on_the_slices(spark, database_url, slic
 def test_rows_without_a_slice_key_are_read_too(spark, database_url):
     schema = struct_of(parent=LONG, points=TEXT)
     database = Database(spark, database_url)
-    result = database.select("SELECT * FROM domain_scores;", schema, "score_parent_id")
+    query = "SELECT score_parent_id, score FROM domain_scores;"
+    result = database.select(query, schema, "score_parent_id")
     assert result.schema == schema
     assert (None, "1") in rows(result)
 
@@ -87,6 +100,29 @@ def test_candidates_from_a_database(spark, database_url):
     assert "EqualTo(SUBJECT_ID,7)" in physical_plan(tables["subjects"].where("subject_id = 7"))
 
 
+def test_the_rows_of_one_case_are_read_by_several_connections(spark, database_url):
+    register = read_register(Database(spark, database_url, slices=3))
+    for name, case in (("reports", "case_id"), ("domain_scores", "score_parent_id")):
+        assert len(set(rows(register[name].where(f"{case} = 100"), F.spark_partition_id()))) > 1
+
+
+def test_a_database_and_a_csv_history_score_like_parquet(spark, database_url, awkward, tmp_path):
+    sql(awkward, "FROM outcome_history").write_csv(f"{tmp_path}/history.csv")
+    # CSV cannot tell empty text from null.
+    history = Tables(spark, awkward)["outcome_history"].replace("", None)
+    tables = read_register(Database(spark, database_url)) | {"outcome_history": history}
+    for name, content in tables.items():
+        content.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def scores(sources, result):
+        main(f"score-subject {sources} --num-trees 5 --result {tmp_path}/{result}".split())
+        return rows(spark.read.parquet(f"{tmp_path}/{result}"))
+
+    found = scores(f"--jdbc-url {database_url} --history-csv {tmp_path}/history.csv", "mixed")
+    assert {row[4] for row in found} == {True, False}
+    assert_same_rows(found, scores(f"--data {tmp_path}", "parquet"))
+
+
 def test_a_failed_query_raises(spark, database_url):
     with pytest.raises((PySparkException, Py4JJavaError), match="NOWHERE"):
         Database(spark, database_url).select("SELECT id FROM nowhere", struct_of(id=LONG), "id")
@@ -115,6 +151,34 @@ def test_register_with_a_missing_or_mistyped_column_is_refused(spark, small):
         build_candidates(spark, tables.replace(cases=cases))
 
 
+def test_a_missing_column_fails_the_job_that_needs_it(spark, tmp_path):
+    folder = write_tables(tmp_path, {})
+    sql(folder, "SELECT 1::BIGINT AS case_id, 'A' AS classification").write_parquet(
+        f"{folder}/cases.parquet"
+    )
+    with pytest.raises(AnalysisException, match="theme_id"):
+        subject_candidates(spark, folder)
+    assert Tables(spark, folder).stream("cases").columns == ["case_id", "classification"]
+
+
+@pytest.mark.parametrize(
+    "line", [GOOD_LINE + ",", GOOD_LINE[:-3], line_with(classification='"two\nlines"')]
+)
+def test_a_csv_record_with_other_than_the_headers_fields_is_an_error(spark, tmp_path, line):
+    folder = write_files(tmp_path / "in", {"a.csv": [HEADER, GOOD_LINE, line]})
+    outcomes = usable_outcomes(read_history_csv(spark, folder), REPORTING_DATE)
+    with pytest.raises(PySparkException, match="a.csv has a record without exactly 15 fields"):
+        outcomes.select("option_id").collect()
+
+
+def test_quoted_line_breaks_can_be_read(spark, tmp_path):
+    texts = ["a\nb", 'c,\n\n"d"', "e\rf", "g\r\nh"]
+    lines = [line_with(classification='"' + text.replace('"', '""') + '"') for text in texts]
+    (tmp_path / "a.csv").write_bytes("\n".join([HEADER, *lines]).encode())
+    history = read_history_csv(spark, str(tmp_path), multi_line=True)
+    assert rows(history, "classification") == list(zip(texts))
+
+
 def test_history_csv_is_read_by_header_name(spark, tmp_path):
     def backwards(line):
         return ",".join(reversed(line.split(",")))
@@ -191,6 +255,36 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, mon
         stored.upsert(stored.read(), batch=4)
 
 
+def test_a_run_retires_only_its_own_superseded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 1)
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).upsert(table(spark, PAIRS, [(0, "earlier")]))
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], keep_snapshots=2)
+    for batch in (1, 2, 3, 4, 4):
+        stored.upsert(table(spark, PAIRS, [(batch, "later")]), batch)
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")) == [
+        *[f"changes/batch={n}" for n in (3, 4)],
+        *[f"snapshots/batch={n}" for n in (0, 3, 4)],
+    ]
+    assert (stored.read().count(), stored.read(before=4).count()) == (5, 4)
+    with pytest.raises(ValueError, match="no longer kept"):
+        stored.read(before=3)
+
+
+def test_reading_some_buckets_opens_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    buckets = Buckets("key", 4)
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], buckets)
+    for value in ("a", "b", "c", "d"):
+        stored.upsert(table(spark, PAIRS, [(key, value) for key in range(40)]))
+    assert_same_rows(rows(stored.read()), [(key, "d") for key in range(40)])
+
+    (touched,) = buckets.touched_by(table(spark, PAIRS, [(7, "e")]))
+    for file in tmp_path.glob(f"*/*/bucket=[!{touched}]/*.parquet"):
+        file.write_text("damaged for the test")
+    found = rows(stored.read(buckets=[touched]))
+    assert (7, "d") in found and len(found) < 20
+
+
 def test_an_output_replaces_only_itself(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     outputs = Outputs(spark, tmp_path)

@@ -7,11 +7,13 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from whatif.plans import (
     advice,
+    audit,
     candidates,
     estimates,
     evaluation,
@@ -22,6 +24,7 @@ from whatif.plans import (
     people,
     quality,
     refresh,
+    retraining,
     scoring,
     steps,
 )
@@ -37,6 +40,8 @@ _JOB_MODULES = (
     scoring,
     advice,
     evaluation,
+    audit,
+    retraining,
     candidates,
     features,
     ingest,
@@ -53,14 +58,16 @@ _JOB_MODULES = (
 )
 
 # How an option is read, by the type of the job's argument. Other types stay text, and a group of
-# settings gives one whole-number option per field.
+# settings gives one option per field.
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
 }
 
 # Credentials come from the environment, so that they do not show in the list of processes.
@@ -96,8 +103,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
     for option in _options(job):
         if is_dataclass(option.default):
+            kinds = get_type_hints(type(option.default))
             for name, default in asdict(option.default).items():
-                add(name, int, default)
+                add(name, kinds[name], default)
         else:
             default = date.today() if option.name == "as_of" else option.default
             add(option.name, option.annotation, default)
@@ -109,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     group.add_argument("--data", help="folder with the input tables as NAME.parquet")
     group.add_argument("--cohort", help="Parquet table of subject_id, in place of cohort_members")
     group.add_argument("--history-csv", help="CSV files with a header, in place of outcome_history")
+    group.add_argument("--multi-line", action="store_true", help="these have quoted line breaks")
     group.add_argument("--exports", help="folder of raw CSV files, in place of history_lines")
     group.add_argument("--jdbc-url", help="database that holds the five register tables")
     group.add_argument("--result", help="new folder for the result; without it, a sample is shown")
@@ -134,10 +143,10 @@ def _open_tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     if args.cohort:
         frames["cohort_members"] = spark.read.parquet(args.cohort)
     if args.history_csv:
-        frames["outcome_history"] = read_history_csv(spark, args.history_csv)
+        frames["outcome_history"] = read_history_csv(spark, args.history_csv, args.multi_line)
     if args.exports:
         frames["history_lines"] = read_csv_lines(spark, args.exports)
-    return Tables(spark, args.data, strict=True, **frames)
+    return Tables(spark, args.data, **frames)
 
 
 def _job_arguments(args: argparse.Namespace) -> dict:

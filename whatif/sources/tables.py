@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -25,23 +26,17 @@ class Tables:
         Tables(spark, folder, outcome_history=read_history_csv(spark, exports))
         Tables(spark, folder, **read_register(database))
 
-    Files are read under their declared schema, in which a column that they lack is null. With
-    ``strict``, which costs a look at each table's footer, using such a column is an error instead.
+    Files are read under their declared types. A declared column that they lack is left out, so a
+    job that needs it fails and names it, and other jobs do not mind.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        strict: bool = False,
-        **frames: DataFrame,
-    ):
+    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         if unknown := sorted(set(frames) - set(TABLE_SCHEMAS)):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self.folder = folder
-        self.strict = strict
         self._frames = frames
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Tables:
@@ -50,16 +45,12 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, except for the given ones."""
-        return Tables(self.spark, self.folder, self.strict, **self._frames | frames)
+        return Tables(self.spark, self.folder, **self._frames | frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
-        schema = TABLE_SCHEMAS[name]
-        if self.strict:
-            present = self.spark.read.parquet(self._path(name)).columns
-            schema = StructType([field for field in schema if field.name in present])
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self.spark.read.schema(self._schema(name)).parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -71,7 +62,7 @@ class Tables:
         if is_file(self.spark, path):
             # The file source follows a folder or a pattern, so name a lone file by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return file_stream(self.spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(path)
+        return file_stream(self.spark, files_per_batch).schema(self._schema(name)).parquet(path)
 
     def check_register(self) -> None:
         """Raise if a register table lacks a column that candidates need, or has another type."""
@@ -80,6 +71,18 @@ class Tables:
             table = self.spark.read.parquet(self._path(name)) if given is None else given
             require_columns(name, table.schema, table_schema(name, columns))
 
+    def _schema(self, name: str) -> StructType:
+        """The declared columns that a table's files have; all of them while it has no files."""
+        if name not in self._schemas:
+            try:
+                present = self.spark.read.parquet(self._path(name)).columns
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                return TABLE_SCHEMAS[name]
+            self._schemas[name] = StructType([f for f in TABLE_SCHEMAS[name] if f.name in present])
+        return self._schemas[name]
+
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise ValueError(f"table {name} was not given, and there is no folder to read it from")
