@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, store, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, rows
+from tests.support import assert_same_rows, physical_plan, rows, session_settings
+from whatif.llm import sharding
 from whatif.llm.sharding import assign_shards, rendezvous_shard, shard_documents, write_shards
 
 CORPUS = [
@@ -53,6 +54,23 @@ def test_slots_do_not_depend_on_layout(spark, large_table_plans):
     assert_same_rows(rows(sharded), rows(assign_shards(docs.repartition(7, "text"))))
 
 
+def test_a_hot_key_is_numbered_in_parts_with_the_same_result(spark, monkeypatch):
+    hot = [(None, f"text {n}") for n in range(900)] + [(5, "the same")] * 900
+    docs = documents(spark, CORPUS + hot)
+    expected, in_parts, n_parts = rows(assign_shards(docs)), sharding._in_parts, []
+
+    def note_parts(crowded):
+        parts = in_parts(crowded)
+        n_parts.append(len(set(rows(parts.where("row.text = 'the same'"), "part"))))
+        return parts
+
+    monkeypatch.setattr(sharding, "MIN_CROWDED_ROWS", 100)
+    monkeypatch.setattr(sharding, "_in_parts", note_parts)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(rows(assign_shards(docs)), expected)
+    assert n_parts[0] > 1
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, CORPUS), (1, 1)), str(tmp_path / "out"), 1000)
     for shard in (0, 1):

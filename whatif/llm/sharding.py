@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 
 from whatif.llm.corpus import read_table, text_or_empty
 from whatif.sources.literals import literal_array
+from whatif.sources.scratch import materialize
 
 EIGHT_EQUAL_SHARDS = (1.0,) * 8
 
-# Records are numbered in about this many ranges, so that no task has to sort a whole shard.
+# Records are numbered in at most this many ranges, or two per shard, so that no task has to sort a
+# whole shard. That also bounds the table of ranges, which is broadcast.
 _ORDER_RANGES = 1 << 15
 
+# A range with this many rows, and far more than the others, holds a hot key and is cut further.
+MIN_CROWDED_ROWS = 10_000
+
+_RANGE = ("shard", "range")
+_ORDER = ("order", "content")
+
 
 def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = 0) -> Column:
     """The shard of a key, as a position in ``weights``. A weight of 0 retires its shard.
@@ -41,6 +49,21 @@ def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = 0) -> Co
     return F.coalesce(F.array_max(scores)["shard"], F.lit(0))
 
 
+def _starts(rows: DataFrame, group: Sequence[str], step: str) -> DataFrame:
+    """Per group and step, its ``count`` of rows and the number ``before`` it in the group."""
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy(step))
+    return rows.groupBy(*group, step).count().withColumn("before", so_far - F.col("count"))
+
+
+def _in_parts(crowded: DataFrame) -> DataFrame:
+    """Cut ranges into consecutive parts, between identical rows too, and move up their starts."""
+    parts = crowded.repartitionByRange(*_RANGE, *_ORDER, F.spark_partition_id())
+    parts = materialize(parts.withColumn("part", F.spark_partition_id()))
+    starts = _starts(parts, _RANGE, "part").select(*_RANGE, "part", F.col("before").alias("shift"))
+    shifted = parts.join(starts, [*_RANGE, "part"])
+    return shifted.withColumn("before", F.col("before") + F.col("shift")).drop("shift")
+
+
 def assign_shards(
     rows: DataFrame,
     weights: Sequence[float] = EIGHT_EQUAL_SHARDS,
@@ -50,25 +73,32 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot`` there: a number from 0, without gaps.
 
     Slots follow a seeded shuffle of the keys. Rows with the same key, null included, share a shard
-    and get consecutive slots, in an order that depends on their content only. No rows give no
-    rows. All columns pass through, whatever they hold, but ``shard`` and ``slot`` are replaced.
+    and get consecutive slots, in an order that depends on their content only; if they are many,
+    several tasks number them. No rows give no rows. All columns pass through, whatever they hold,
+    but ``shard`` and ``slot`` are replaced.
     """
     shard = rendezvous_shard(F.col(key), weights, seed)
     range_bits = max((_ORDER_RANGES // len(weights)).bit_length() - 1, 1)
+    order = F.xxhash64(F.col(key).cast("string"), F.lit(seed))
+    hashable = [F.col("row")[name] for name, kind in rows.dtypes if "map<" not in kind]
     placed = rows.select(
         F.struct("*").alias("row"),
         shard.alias("shard"),
-        F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("order"),
-    ).withColumn("range", F.shiftright("order", 64 - range_bits))
-
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
-    counts = placed.groupBy("shard", "range").count()
-    starts = counts.select("shard", "range", before.alias("start"))
-    comparable = [F.col("row")[name] for name, kind in rows.dtypes if "map<" not in kind]
-    in_range = Window.partitionBy("shard", "range").orderBy("order", F.xxhash64(*comparable))
-    slot = F.col("start") + F.row_number().over(in_range) - 1
+        F.shiftright(order, 64 - range_bits).alias("range"),
+        order.alias("order"),
+        F.lit(0).alias("part"),
+    ).withColumn("content", F.xxhash64(*hashable))
+
+    usual = F.sum("count").over(Window.partitionBy("shard")) / (1 << range_bits)
+    is_crowded = F.col("count") > F.greatest(8 * usual, F.lit(MIN_CROWDED_ROWS))
+    ranges = materialize(_starts(placed, ["shard"], "range").withColumn("is_crowded", is_crowded))
+    placed = placed.join(F.broadcast(ranges), list(_RANGE))
+    if not ranges.where("is_crowded").isEmpty():
+        placed = placed.where("NOT is_crowded").unionByName(_in_parts(placed.where("is_crowded")))
+
+    place = F.row_number().over(Window.partitionBy(*_RANGE, "part").orderBy(*_ORDER))
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    numbered = placed.join(starts, ["shard", "range"]).withColumn("slot", slot)
+    numbered = placed.withColumn("slot", F.col("before") + place - 1)
     return numbered.select(row.alias("row")).select("row.*")
 
 
