@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whatif.operators.partitioning import is_small
+from whatif.operators.partitioning import is_small, lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -57,17 +57,28 @@ def split_by_keys(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFra
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
-def sparse_join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Join wide rows by ``key`` to a stored table that concerns only some of them.
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    how: str = "inner",
+    key: str = "key",
+    keys_as_in: DataFrame | None = None,
+) -> DataFrame:
+    """Join wide rows to a stored table that concerns only some of them.
 
-    Only rows that may have a partner are shuffled.
+    Only rows that may have a partner are shuffled. Where many different rows can share a key, pass
+    a narrow table of their keys as ``keys_as_in``, and the hot ones are salted. Mere repeats of one
+    row are left to Spark's own splitting of skewed joins.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join needs all rows in one shuffle")
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), "key", how)
-    concerned, others = split_by_keys(rows, lookup, "key")
-    joined = concerned.join(lookup, "key", how)
+        return rows.join(F.broadcast(lookup), key, how)
+    concerned, others = split_by_keys(rows, lookup, key)
+    if keys_as_in is None:
+        joined = concerned.join(lookup, key, how)
+    else:
+        joined = lookup_join(concerned, lookup, [key], how, keys_as_in)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(others, allowMissingColumns=True)

@@ -216,9 +216,10 @@ def write_archive(
     rows = pages.select(
         F.unhex(F.sha2(payload, 256)).alias("key"), page.alias("page"), payload.alias("payload")
     )
-    originals = (
-        rows.where(F.length("payload") >= settings.min_revisit_bytes)
-        .groupBy("key")
+    may_revisit = F.length("payload") >= settings.min_revisit_bytes
+    digests = materialize(rows.where(may_revisit).drop("payload"))
+    originals = materialize(
+        digests.groupBy("key")
         .agg(F.max("page").alias("original"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") > 1)
         .drop("n_pages")
@@ -229,7 +230,7 @@ def write_archive(
         while entries := _write_bundle(frames, bundles, settings.bundle_bytes):
             yield pa.RecordBatch.from_pylist(entries, _INDEX)
 
-    records = sparse_join(rows, materialize(originals), "left").drop("key")
+    records = sparse_join(rows, originals, "left", keys_as_in=digests).drop("key")
     records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
