@@ -35,6 +35,12 @@ LAYOUTS = {
     "sections": f"""<ul>{LINKS}</ul><div>{HEADING}<section><p>{FIRST}<p>Yes.</section>
         <section><p>{SECOND}</section></div>""",
     "title beside the text": f"<ul>{LINKS}</ul><div>{HEADING}<div>{PARAGRAPHS}</div></div>",
+    "unnamed text that outweighs a marked article": f"""<h1>{OTHER}</h1>
+        <main>{HEADING}{PARAGRAPHS}</main><div>{f"<p>{FIRST}</p>" * 9}</div>""",
+    "teasers marked as articles": f"""<div><article><p>{OTHER}</article></div>
+        <div>{HEADING}{PARAGRAPHS}</div>""",
+    "names run together": f"""<article class="tag-social">{HEADING}{PARAGRAPHS}
+        <div class="cookiebar">{OTHER}</div><ol id="commentlist"><li>{OTHER}</ol></article>""",
     "line breaks": f"<ul>{LINKS}</ul><div>{HEADING}{FIRST}<br><br>Yes.<br/> <br/>{SECOND}</div>",
     "unclosed tags": f"<title>{OTHER}</title>{HEADING}<p><b>{FIRST}<br><p><i>Yes.<p>{SECOND}",
 }

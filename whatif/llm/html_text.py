@@ -10,18 +10,23 @@ the markup itself calls furniture (``nav``, ``class="comments"``) counts as link
 """
 
 import math
+from collections.abc import Container
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whatif.llm.corpus import read_table, text_or_empty
-from whatif.llm.page_tree import HEADINGS, PROSE, Node, parse_page
+from whatif.llm.page_tree import PROSE, Node, parse_page
 from whatif.llm.tasks import pieces
 
 # A part of the page away from the heart needs this share of the heart's density sum.
 _MIN_SHARE_OF_HEART = 0.5
 
+# The elements by which a page says where its content is.
+_REGIONS = ("article", "main")
+
 
 def composite_density(node: Node, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that falls as links take over the node."""
@@ -34,19 +39,25 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness) / math.log(base)
 
 
-def _mark_furniture(nodes: list[Node]) -> None:
-    """Extend furniture to its content, unless it wraps the page like ``class="with-sidebar"``."""
-    chars = [node.chars for node in nodes]
-    has_article = [node.tag in ("main", "article", "h1") for node in nodes]
-    has_prose = [node.tag in ("main", "article", "p") for node in nodes]
+def _holds(nodes: list[Node], tags: Container[str]) -> list[bool]:
+    """Per node, whether its subtree has an element with one of these tags."""
+    found = [node.tag in tags for node in nodes]
     for node in reversed(nodes[1:]):
-        chars[node.parent.start] += chars[node.start]
-        has_article[node.parent.start] |= has_article[node.start]
-        has_prose[node.parent.start] |= has_prose[node.start]
-    for node in nodes[1:]:
-        if node.is_furniture and node.tag in ("div", "section", "form", "main", "article"):
-            wraps_page = 2 * chars[node.start] > chars[0] and has_prose[node.start]
-            node.is_furniture = node.is_comment or not (wraps_page and has_article[node.start])
+        found[node.parent.start] |= found[node.start]
+    return found
+
+
+def _mark_furniture(nodes: list[Node], has_title: list[bool]) -> None:
+    """Extend furniture to its content, unless it wraps the page like ``class="with-sidebar"``."""
+    chars = [0, *accumulate(node.chars for node in nodes)]
+    has_region, has_prose = _holds(nodes, _REGIONS), _holds(nodes, ["p"])
+    for at, node in enumerate(nodes[1:], start=1):
+        if node.tag in _REGIONS and has_title[at]:
+            node.is_furniture = False
+        elif node.is_furniture and node.tag in ("div", "section", "form", *_REGIONS):
+            is_most = 2 * (chars[node.end] - chars[at]) > chars[-1]
+            has_article = has_title[at] and has_prose[at] or has_region[at] and not node.is_comment
+            node.is_furniture = not (is_most and has_article)
         node.is_furniture |= node.parent.is_furniture
 
 
@@ -72,7 +83,8 @@ class _Page:
 
     def __init__(self, html: str):
         self.nodes = nodes = parse_page(html)
-        _mark_furniture(nodes)
+        self.has_title = _holds(nodes, ["h1"])
+        _mark_furniture(nodes, self.has_title)
         _count_subtrees(nodes)
         link_share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
         self.density = [composite_density(node, link_share) for node in nodes]
@@ -86,19 +98,33 @@ class _Page:
             self.best_sums[parent] = max(self.best_sums[parent], best)
 
     def _path_to_heart(self) -> list[Node]:
-        path = [self.nodes[self.sums.index(self.best_sums[0])]]
+        """From the node with the largest sum up to the body.
+
+        An ``article`` or ``main`` element narrows the search, unless it is a mere teaser.
+        """
+        scope = self.nodes[0]
+        for node in self.nodes:
+            if node.tag in _REGIONS and not node.is_furniture and self.best_sums[node.start]:
+                share = self.best_sums[node.start] / self.best_sums[scope.start]
+                has_title = self.has_title[node.start]
+                if node.start < scope.end:
+                    scope = node if has_title or share >= _MIN_SHARE_OF_HEART else scope
+                elif (has_title, share) > (self.has_title[scope.start], 1):
+                    scope = node
+        path = [self.nodes[self.sums.index(self.best_sums[scope.start], scope.start)]]
         while path[-1].parent:
             path.append(path[-1].parent)
         return path
 
-    def _continues(self, node: Node, peer: Node, root: Node) -> bool:
+    def _continues(self, node: Node, peer: Node, root: Node, region: Node) -> bool:
         """Whether a dense node is more of the article. ``peer`` is its sibling on the path."""
         is_alike = (node.tag, node.label) == (peer.tag, peer.label)
-        if root.tag == "article" and not is_alike:
-            return node.tag == "h1" and peer is root
+        is_missing_title = node.tag == "h1" and not self.has_title[peer.start]
+        if not region.start <= node.start < region.end:
+            return peer is region and (is_alike or is_missing_title)
         if node.tag in PROSE or node.tag is None:
             in_container = root.parent.start > 0
-            return node.tag == "h1" or peer is root and (node.tag in HEADINGS or in_container)
+            return is_missing_title or peer is root and in_container
         if is_alike and (node.label or node.tag == "section"):
             return True
         is_substantial = self.best_sums[node.start] >= _MIN_SHARE_OF_HEART * self.best_sums[0]
@@ -108,8 +134,8 @@ class _Page:
         path = self._path_to_heart()
         threshold = min(self.density[node.start] for node in path)
         # A long list or quotation is only part of the text, and so is a section of an article.
-        root = next((node for node in path if node.tag == "article"), None)
-        root = root or next(node for node in path if node.tag not in PROSE)
+        region = next((node for node in path if node.tag in _REGIONS), path[-1])
+        root = region if region.tag == "article" else next(n for n in path if n.tag not in PROSE)
         child_on_path = {parent: child for child, parent in zip(path, path[1:])}
 
         blocks, at = [], 1
@@ -121,7 +147,7 @@ class _Page:
             elif node.is_furniture or _is_link_list(node):
                 keep = False
             elif node.parent in child_on_path and not root.start <= at < root.end:
-                keep = is_dense and self._continues(node, child_on_path[node.parent], root)
+                keep = is_dense and self._continues(node, child_on_path[node.parent], root, region)
             else:
                 keep = is_dense or node.parent.start > 0 or node.tag is None or node.tag in PROSE
             if keep and node.text:

@@ -31,15 +31,17 @@ _CLOSES = {
     "p": HEADINGS,
 }
 
-# Words in a class, id or role that mark reader comments, and those that mark other furniture.
-_COMMENT_WORDS = frozenset("comment comments reply replies discussion responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar "
-    "masthead topbar banner footer contentinfo copyright sidebar aside complementary widget "
-    "related recommended share social newsletter subscribe signup login search "
-    "notice cookie cookies consent alert popup modal dialog "
-    "ad ads advert adverts advertisement sponsor sponsored promo".split()
+# Words in a class, id or role that mark furniture, and those that also do within a longer word.
+_FURNITURE_WORDS = frozenset(
+    "nav topnav subnav pager toolbar masthead topbar foot contentinfo copyright legal "
+    "side aside complementary widget related recommended share sharing social "
+    "subscribe signup login search notice consent alert popup modal dialog ad ads promo".split()
 )
+_FURNITURE_STEMS = re.compile(
+    "navbar|navigation|menu|breadcrumb|pagination|banner|footer|sidebar|newsletter|cookie|"
+    "advert|adbox|adsby|sponsor"
+)
+_COMMENT_STEMS = re.compile(r"comment(?!ary)|\b(?:reply|replies|discussion|responses)\b")
 
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -118,13 +120,16 @@ class _TreeBuilder(HTMLParser):
         self.end_run()
         node = Node(tag, self.block, len(self.nodes))
         node.label = label
-        node.is_comment = not words.isdisjoint(_COMMENT_WORDS)
         # The header of an article holds its title, unlike that of the page.
         if tag == "header" or "header" in words and tag not in HEADINGS:
             node.is_furniture = not (self.n_open["article"] or self.n_open["main"])
         else:
             node.is_furniture = tag in _FURNITURE
-        node.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
+        if words:
+            spelled = " ".join(words)
+            node.is_comment = bool(_COMMENT_STEMS.search(spelled))
+            is_named = words & _FURNITURE_WORDS or _FURNITURE_STEMS.search(spelled)
+            node.is_furniture |= node.is_comment or bool(is_named)
         self.nodes.append(node)
         self.block = node
 
