@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, sql_rows, store, with_clashing_columns
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, physical_plan, rows
 from whatif.llm import exact_dedup
 from whatif.llm.exact_dedup import EQUAL_DOCUMENTS_SQL, exact_groups, group_equal_documents
 
@@ -37,6 +37,16 @@ def test_any_tree_gives_the_same_groups(spark, large_table_plans, tmp_path, runs
     assert_same_rows(rows(groups.withColumn("digest", F.lower(F.hex("digest")))), expected)
 
 
+def test_runs_are_merged_in_sorted_order_over_logarithmic_rounds(spark):
+    digests = spark.range(9).select(
+        *[F.col("id").alias(name) for name in ("doc_id", "run")],
+        F.encode(F.col("id").cast("string"), "utf-8").alias("digest"),
+        exact_dedup._witness(F.col("id").cast("string")).alias("witness"),
+    )
+    plan = physical_plan(exact_dedup._merge_tree(digests, fan_in=2))
+    assert plan.count("REPARTITION_BY_COL") == 4 and "HashAggregate" not in plan
+
+
 def test_a_digest_collision_is_caught_while_merging(spark):
     docs = documents(spark, [(1, "ab"), (2, "ac")])
     with pytest.raises(Exception, match="same digest"):
