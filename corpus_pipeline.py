@@ -65,16 +65,21 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The stored result of the first stages. What it was made from is removed once it is stored."""
+    if not n_stages:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        result = stage(spark, _after(spark, sf_dir, n_stages - 1), sf_dir)
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` in a folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        folder = scratch_folder(spark)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
-    return docs
+    return _after(spark, sf_dir, len(STAGES))
 
 
 def main() -> None:
