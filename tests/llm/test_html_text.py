@@ -87,6 +87,13 @@ def test_odd_pages(spark):
     assert "Exchange" not in physical_plan(found) and extract_main_text(frame.limit(0)).isEmpty()
 
 
+def test_bytes_and_references_that_are_no_characters(spark):
+    # Deliberately corrupted for the test.
+    page = b"<p>a\xff&#" + b"9" * 5000 + b";b"
+    pages = table(spark, "html binary", [(page,)]).selectExpr("string(html)")
+    assert rows(extract_main_text(pages), "text") == [("a\ufffd\ufffdb",)]
+
+
 def test_given_pages(spark, medium):
     expected = []
     for page_id, url, page in stored_rows(medium, "pages", "page_id", "url", "html"):

@@ -26,6 +26,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable_text(column: str = "text") -> Column:
+    """``text_or_empty`` for Python code, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def document_key() -> Column:
     """A ``key`` that tells documents apart even if their ``doc_id`` is null or used twice.
 

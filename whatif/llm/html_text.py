@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whatif.llm.corpus import read_table, text_or_empty
+from whatif.llm.corpus import decodable_text, read_table
 from whatif.llm.page_tree import PROSE, Node, parse_page
 from whatif.llm.tasks import pieces
 
@@ -177,7 +177,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         texts = (map(main_text, piece.to_pylist()) for piece in pieces(html))
         return pa.concat_arrays([pa.array(piece, pa.string()) for piece in texts])
 
-    return pages.withColumn("text", article(text_or_empty("html")))
+    return pages.withColumn("text", article(decodable_text("html")))
 
 
 def extract_page_texts(spark: SparkSession, data: str) -> DataFrame:

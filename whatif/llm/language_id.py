@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from whatif.llm.corpus import read_table, text_or_empty
+from whatif.llm.corpus import decodable_text, read_table, text_or_empty
 from whatif.llm.crf import forward_backward, loss_gradients
 from whatif.llm.tasks import offsets_of, pieces
 from whatif.llm.word_features import Words, split_words, word_features
@@ -98,7 +98,7 @@ def _excerpts(labelled: DataFrame, settings: TrainingSettings) -> list[tuple[str
     thinned = labelled.where(F.col("draw") / 2.0**64 + 0.5 <= rates[F.col("lang")])
     spare = F.greatest(F.length("text") - settings.excerpt_chars, F.lit(0))
     start = (F.pmod("draw", spare + 1) + 1).cast("int")
-    excerpt = F.substring("text", start, F.lit(settings.excerpt_chars)).alias("excerpt")
+    excerpt = F.substring(decodable_text(), start, F.lit(settings.excerpt_chars)).alias("excerpt")
     sample = (
         thinned.select("lang", "draw", excerpt)
         .distinct()
@@ -213,7 +213,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
         parts = pieces(texts, piece_bytes)
         return pa.concat_arrays([label_texts(fitted, part.to_pylist()) for part in parts])
 
-    return predict(text_or_empty())
+    return predict(decodable_text())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

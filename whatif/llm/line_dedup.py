@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from whatif.llm.corpus import (
+    decodable_text,
     document_key,
     keyed,
     read_table,
     sparse_join,
     split_by_keys,
-    text_or_empty,
 )
 from whatif.operators.partitioning import lookup_join
 from whatif.sources.scratch import materialize
@@ -138,7 +138,7 @@ def _per_row(function, result: pa.DataType, *columns: Column | str, **options) -
 
 def _repeated_windows(docs: DataFrame, settings: RunSettings) -> DataFrame:
     """Per document ``key`` that has any, the sorted ``windows`` that also occur earlier."""
-    winnowed = _per_row(winnow, _LINES, text_or_empty(), settings=settings).alias("lines")
+    winnowed = _per_row(winnow, _LINES, decodable_text(), settings=settings).alias("lines")
     lines = materialize(docs.select(document_key(), winnowed).select("key", "lines.*"))
 
     prints = lines.select("key", F.inline("prints"))
@@ -172,11 +172,11 @@ def remove_repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()
     Other columns pass through, except those named like the two new ones, which are replaced.
     """
     rows = sparse_join(keyed(docs), _repeated_windows(docs, settings), "left")
-    text = F.col("row.text")
-    edited = _per_row(_delete, _EDITED, F.when(F.col("windows").isNotNull(), text), "windows")
+    affected_text = F.when(F.col("windows").isNotNull(), decodable_text("row.text"))
+    edited = _per_row(_delete, _EDITED, affected_text, "windows")
     row = (
         F.col("row")
-        .withField("text", F.coalesce("edited.text", text))
+        .withField("text", F.coalesce("edited.text", "row.text"))
         .withField("removed_lines", F.col("edited.removed_lines"))
         .withField("removed_runs", F.col("edited.removed_runs"))
     )

@@ -47,6 +47,9 @@ _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SPACES = re.compile("  +")
 
+# No character has such a number, and Python refuses to read one with thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{64,};?")
+
 
 class Node:
     """A block element, or a run of text between block boundaries if it has no ``tag``.
@@ -184,7 +187,7 @@ def parse_page(html: str) -> list[Node]:
     references are decoded. A line break is a space, and two in a row end a run.
     """
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     while builder.open:
         builder.close_last()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whatif.llm.corpus import read_table, text_or_empty
+from whatif.llm.corpus import decodable_text, read_table, text_or_empty
 from whatif.llm.tasks import offsets_of, open_store, write_new_file
 from whatif.sources.literals import literal_table
 from whatif.sources.scratch import scratch_folder
@@ -216,7 +216,7 @@ def judge_urls(
         for hosts, paths in batches:
             yield matcher.match(hosts.to_pylist(), paths.to_pylist())
 
-    url = text_or_empty("url")
+    url = decodable_text("url")
     parsed = pages.withColumns(
         {
             "host": _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),

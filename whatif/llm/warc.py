@@ -209,9 +209,8 @@ def write_archive(
     """
     bundles = _bundle_folder(pages.sparkSession, folder)
     payload = text_or_empty("html").cast("binary")
-    page = F.struct(
-        F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url")
-    )
+    url = F.make_valid_utf8(F.col("url").cast("string"))
+    page = F.struct(F.col("page_id").cast("bigint").alias("page_id"), url.alias("url"))
     # Payloads are compared by SHA-256, as pages with the same SHA-1 can be forged.
     rows = pages.select(
         F.unhex(F.sha2(payload, 256)).alias("key"), page.alias("page"), payload.alias("payload")
