@@ -45,7 +45,9 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, except for the given ones."""
-        return Tables(self.spark, self.folder, **self._frames | frames)
+        replaced = Tables(self.spark, self.folder, **self._frames | frames)
+        replaced._schemas = self._schemas
+        return replaced
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._frames:
