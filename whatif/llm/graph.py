@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from whatif.operators.components import connected_components
 from whatif.operators.partitioning import lookup_join
-from whatif.sources.scratch import materialize
+from whatif.sources.scratch import materialize, rereadable
 
 
 def _block_roots(edges: pa.Table) -> pa.Table:
@@ -34,7 +34,7 @@ def merge_components(labelled: DataFrame, merges: DataFrame) -> DataFrame:
 
 def star_components(edges: DataFrame, edges_per_block: int = 500_000) -> DataFrame:
     """Give each ``node`` of the edges ``a, b`` a ``component``: the id of one of its nodes."""
-    edges = materialize(edges.select("a", "b"))
+    edges = rereadable(edges.select("a", "b"))
     block = F.pmod(F.xxhash64("a", "b"), F.lit(1 + edges.count() // edges_per_block))
     blocks = edges.withColumn("block", block).groupBy("block")
     roots = materialize(blocks.applyInArrow(_block_roots, "node bigint, root bigint"))

@@ -2,9 +2,10 @@
 
 1. One pass sketches every text. Documents with the same shingle set become one node.
 2. Nodes that agree in a band of their signatures share a bucket. Each is compared only with the
-   bucket's centre, on full sets, so a bucket of n nodes gives n - 1 pairs.
-3. Two members may be close to each other but not to the centre. Buckets that still span several
-   components are therefore settled exactly. Members with too many shingles that no other component
+   bucket's centre, on full sets, so a bucket of n nodes gives n - 1 pairs. All buckets with the
+   same centre make one star.
+3. Two nodes may be close to each other but not to their centre. Stars that still span several
+   components are therefore settled exactly. Nodes with too many shingles that no other component
    has cannot link and drop out, as do most that only share a passage. The rest take turns as centre
    within cells of bounded size, and only links that join two components are passed on.
 
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whatif.llm.corpus import (
@@ -94,32 +95,36 @@ def _shingles(settings: NearDuplicateSettings) -> Column:
     return shingles("text")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, and its centre.
+def _spokes(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``centre`` of each bucket that it shares, and the sizes of both.
 
-    The centre is the smallest set, which is the nearest to whatever the members have in common.
+    The centre is the member with the most company over all its buckets. In a group of copies that
+    is the one with the fewest edits, so most bands choose the same and most members link to it.
     """
-    rank = F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("digest"), 32)
-    entries = nodes.select("node", "size", rank.alias("rank"), F.explode("buckets").alias("bucket"))
-    centre = F.min_by("node", "rank").alias("centre")
-    centres = materialize(
-        entries.groupBy("bucket")
-        .agg(centre, F.min("rank").alias("rank"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .select("bucket", "centre", F.shiftright("rank", 32).alias("centre_size"))
+    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    crowds = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    maybe_shared, _ = split_by_keys(entries, crowds, "bucket")
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = materialize(lookup_join(maybe_shared, crowds, ["bucket"]).select("*", company))
+
+    best = F.max(F.struct("company", "node", "size")).alias("best")
+    centres = members.groupBy("bucket").agg(best)
+    spokes = lookup_join(members, centres, ["bucket"]).select(
+        "node", "size", F.col("best.node").alias("centre"), F.col("best.size").alias("centre_size")
     )
-    shared, _ = split_by_keys(entries.drop("rank"), centres, "bucket")
-    return materialize(lookup_join(shared, centres, ["bucket"]))
+    return materialize(spokes.where(F.col("node") != F.col("centre")).distinct())
 
 
 def _star_links(spokes: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The links between members and the centres of their buckets."""
+    """The spokes that are links."""
     size, centre_size = F.col("size"), F.col("centre_size")
-    edges = spokes.where(settings.links(centre_size, size, centre_size)).drop("bucket").distinct()
-    pairs = lookup_join(materialize(edges), sets.toDF("centre", "centre_shingles"), ["centre"])
+    spokes = spokes.where(settings.links(F.least(size, centre_size), size, centre_size))
+    centre_sets, _ = split_by_keys(sets.toDF("centre", "centre_shingles"), spokes, "centre")
+    own_sets = sparse_join(sets, spokes, key="node")
+    pairs = lookup_join(own_sets, centre_sets, ["centre"], keys_as_in=spokes)
     overlap = F.size(F.array_intersect("shingles", "centre_shingles")).cast("bigint")
-    compared = materialize(pairs.join(sets, "node").select(*edges.columns, overlap.alias("n")))
-    linked = compared.where(settings.links(F.col("n"), size, centre_size))
+    compared = materialize(pairs.select(*spokes.columns, overlap.alias("overlap")))
+    linked = compared.where(settings.links(F.col("overlap"), size, centre_size))
     return linked.select(F.col("node").alias("a"), F.col("centre").alias("b"))
 
 
@@ -130,62 +135,55 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _suspects(spokes: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The members that may still link to a member of their bucket in another component."""
+    """The spokes whose node may still link to a node of the same star in another component."""
     spans_components = (F.min("component") != F.max("component")).alias("is_open")
-    buckets = spokes.groupBy("bucket").agg(spans_components, F.min("size").alias("smallest"))
-    members = materialize(lookup_join(spokes, buckets.where("is_open"), ["bucket"]))
-
-    nodes = members.select("node", "component").distinct()
-    shingles = sets.join(nodes, "node").withColumn("shingle", F.explode("shingles"))
-    shingles = shingles.drop("shingles")
-    common = materialize(shingles.groupBy("shingle").agg(spans_components).where("is_open"))
-    maybe_common, _ = split_by_keys(shingles, common, "shingle")
-    shared = lookup_join(maybe_common, common, ["shingle"], "left_semi")
+    stars = spokes.groupBy("centre").agg(spans_components, F.min("size").alias("smallest"))
+    spokes = materialize(lookup_join(spokes, stars.where("is_open"), ["centre"]))
+
+    nodes = spokes.select("node", "component").distinct()
+    open_sets = materialize(sparse_join(sets, nodes, key="node"))
+    shingles = open_sets.select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(spans_components).where("is_open")
+    shared = lookup_join(shingles.drop("component"), common, ["shingle"], "left_semi")
     bounds = shared.groupBy("node").agg(F.count("*").alias("bound"))
 
-    # At best a member overlaps in all its common shingles, with a partner as small as they come.
+    # At best a node overlaps in all its common shingles, with a partner as small as they come.
     bound = F.col("bound")
     may_link = settings.links(bound, F.col("size"), F.greatest(bound, "smallest"))
-    suspects = members.join(bounds, "node").where(may_link)
-    return materialize(suspects.select("bucket", "node", "size", "component"))
+    suspects = spokes.join(bounds, "node").where(may_link)
+    return materialize(suspects.select("centre", "node", "size", "component"))
 
 
 def _cells(suspects: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Cut buckets into blocks, and list each member in the cells where its block meets another.
+    """Cut stars into blocks, and list each node in the cells where its block meets another.
 
-    The largest component of a bucket gets blocks of its own, which need not meet each other.
+    The largest component of a star gets blocks of its own, which need not meet each other.
     """
-    components = suspects.groupBy("bucket", "component").agg(
-        F.sum(F.col("size") + _MEMBER_LOAD).alias("load"),
-        F.bit_xor(F.xxhash64("node")).alias("nodes"),
-    )
-    buckets = components.groupBy("bucket").agg(
+    load = F.sum(F.col("size") + _MEMBER_LOAD).alias("load")
+    components = suspects.groupBy("centre", "component").agg(load)
+    stars = components.groupBy("centre").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         F.ceil(F.max("load") / settings.cell_shingles).alias("largest_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / settings.cell_shingles).alias("other_blocks"),
-        F.bit_xor("nodes").alias("nodes"),
     )
-    # Several bands often give a bucket with the very same members.
-    buckets = buckets.where(F.col("other_blocks") > 0).dropDuplicates(["largest", "nodes"])
 
     in_largest, others = F.col("component") == F.col("largest"), F.col("other_blocks")
     n_blocks = F.when(in_largest, F.col("largest_blocks")).otherwise(others)
-    first_block = F.when(in_largest, others).otherwise(0)
-    block = first_block + F.pmod(F.xxhash64("node"), n_blocks)
+    block = F.when(in_largest, others).otherwise(0) + F.pmod(F.xxhash64("node"), n_blocks)
     n_partners = F.when(in_largest, others).otherwise(others + F.col("largest_blocks"))
-    placed = lookup_join(suspects, materialize(buckets), ["bucket"]).select(
+    placed = lookup_join(suspects, stars.where(others > 0), ["centre"]).select(
         *suspects.columns,
         block.alias("block"),
         F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
     )
     sides = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return placed.withColumns(sides).drop("partner")
+    return materialize(placed.withColumns(sides).drop("partner"))
 
 
 def _remaining_links(
     suspects: DataFrame, sets: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    """Links ``a, b`` between components, enough to connect all that suspects in a bucket do."""
+    """Links ``a, b`` between components, enough to connect all that suspects in a star do."""
 
     def links_in_cell(cell: pa.Table) -> pa.Table:
         block, size = cell["block"].to_numpy(), cell["size"].to_numpy()
@@ -203,24 +201,22 @@ def _remaining_links(
                 component[np.isin(component, joined)] = component[centre]
         return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
-    cell = ["bucket", "low", "high"]
-    members = _cells(suspects, settings).join(sets, "node")
+    cell = ["centre", "low", "high"]
+    members = sparse_join(sets, _cells(suspects, settings), key="node")
     cells = members.repartition(shuffle_partitions(members), *cell).groupBy(*cell)
     return cells.applyInArrow(links_in_cell, "a bigint, b bigint").distinct()
 
 
 def _components(docs: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The ``digest``, ``key`` and ``component`` of every node that shares a bucket."""
-    members = _bucket_members(nodes)
-    in_buckets = members.select("node").distinct()
-    candidates = materialize(nodes.select("node", "digest", "key").join(in_buckets, "node"))
+    spokes = _spokes(nodes)
+    ends = spokes.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
+    candidates = materialize(nodes.select("node", "digest", "key").join(ends, "node"))
     texts = fetch_texts(docs, candidates)
     sets = materialize(texts.select("node", _shingles(settings).alias("shingles")))
 
-    spokes = members.where(F.col("node") != F.col("centre"))
     labels = star_components(_star_links(spokes, sets, settings))
-    labelled_spokes = materialize(_labelled(spokes.select("bucket", "node", "size"), labels))
-    suspects = _suspects(labelled_spokes, sets, settings)
+    suspects = _suspects(materialize(_labelled(spokes, labels)), sets, settings)
     components = _labelled(candidates, labels)
     if not suspects.isEmpty():
         merges = star_components(_remaining_links(suspects, sets, settings))
