@@ -37,6 +37,10 @@ LAYOUTS = {
     "title beside the text": f"<ul>{LINKS}</ul><div>{HEADING}<div>{PARAGRAPHS}</div></div>",
     "unnamed text that outweighs a marked article": f"""<h1>{OTHER}</h1>
         <main>{HEADING}{PARAGRAPHS}</main><div>{f"<p>{FIRST}</p>" * 9}</div>""",
+    "unnamed comments after a titled text": f"""<div>{HEADING}{PARAGRAPHS}</div>
+        <div>{f"<div><p>{FIRST}</p></div>" * 3}</div>""",
+    "title above the article": f"""<main><header>{HEADING}</header><article>{PARAGRAPHS}</article>
+        <ul>{LINKS}</ul></main>""",
     "teasers marked as articles": f"""<div><article><p>{OTHER}</article></div>
         <div>{HEADING}{PARAGRAPHS}</div>""",
     "names run together": f"""<article class="tag-social">{HEADING}{PARAGRAPHS}
@@ -76,6 +80,11 @@ def test_any_soup_gives_trimmed_blocks(parts):
     assert all(block and block == " ".join(block.split()) for block in blocks)
 
 
+@pytest.mark.parametrize("ending", ["<a ", "<!--", "</", "<a b='"])
+def test_an_unfinished_tag_of_any_length_is_dropped(ending):
+    assert main_text("<p>AT&T" + ending * 20_000) == main_text("<p>AT&T") == "AT&T"
+
+
 def test_odd_pages(spark):
     deep, long = "<div>" * 20_000 + "deep", "<p>word</p>" * 30_000
     pages = [(1, None, None), (2, "", ""), (3, "", "<nav>menu</nav>"), (4, "", long)]

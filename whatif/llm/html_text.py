@@ -21,8 +21,8 @@ from whatif.llm.corpus import decodable_text, read_table
 from whatif.llm.page_tree import PROSE, Node, parse_page
 from whatif.llm.tasks import pieces
 
-# A part of the page away from the heart needs this share of the heart's density sum.
-_MIN_SHARE_OF_HEART = 0.5
+# A part of a page is substantial if it has this share of the page's largest density sum.
+_MIN_SHARE_OF_BEST = 0.5
 
 # The elements by which a page says where its content is.
 _REGIONS = ("article", "main")
@@ -97,20 +97,27 @@ class _Page:
             best = max(self.sums[parent], self.best_sums[own])
             self.best_sums[parent] = max(self.best_sums[parent], best)
 
-    def _path_to_heart(self) -> list[Node]:
-        """From the node with the largest sum up to the body.
+    def _is_substantial(self, node: Node) -> bool:
+        return self.best_sums[node.start] >= _MIN_SHARE_OF_BEST * self.best_sums[0]
+
+    def _scope(self) -> Node:
+        """The part of the page that presents itself as the article, or else the body.
 
-        An ``article`` or ``main`` element narrows the search, unless it is a mere teaser.
+        That takes two of three: the tag for it, the title, and a substantial density sum.
         """
-        scope = self.nodes[0]
+        claims = []
         for node in self.nodes:
-            if node.tag in _REGIONS and not node.is_furniture and self.best_sums[node.start]:
-                share = self.best_sums[node.start] / self.best_sums[scope.start]
-                has_title = self.has_title[node.start]
-                if node.start < scope.end:
-                    scope = node if has_title or share >= _MIN_SHARE_OF_HEART else scope
-                elif (has_title, share) > (self.has_title[scope.start], 1):
-                    scope = node
+            is_marked, has_title = node.tag in _REGIONS, self.has_title[node.start]
+            part = node.parent if node.tag == "h1" else node
+            if (is_marked or node.tag == "h1") and not node.is_furniture:
+                best_sum, is_article = self.best_sums[part.start], part.tag == "article"
+                if best_sum and is_marked + has_title + self._is_substantial(part) >= 2:
+                    claims.append((is_marked, has_title, is_article, best_sum, part.start))
+        return self.nodes[max(claims)[-1] if claims else 0]
+
+    def _path_to_heart(self) -> list[Node]:
+        """From the node in scope with the largest density sum up to the body."""
+        scope = self._scope()
         path = [self.nodes[self.sums.index(self.best_sums[scope.start], scope.start)]]
         while path[-1].parent:
             path.append(path[-1].parent)
@@ -119,16 +126,17 @@ class _Page:
     def _continues(self, node: Node, peer: Node, root: Node, region: Node) -> bool:
         """Whether a dense node is more of the article. ``peer`` is its sibling on the path."""
         is_alike = (node.tag, node.label) == (peer.tag, peer.label)
-        is_missing_title = node.tag == "h1" and not self.has_title[peer.start]
+        is_title = node.tag in ("h1", "hgroup", "header") and self.has_title[node.start]
+        is_missing_title = is_title and not self.has_title[peer.start]
         if not region.start <= node.start < region.end:
             return peer is region and (is_alike or is_missing_title)
-        if node.tag in PROSE or node.tag is None:
+        if is_title or node.tag in PROSE or node.tag is None:
             in_container = root.parent.start > 0
             return is_missing_title or peer is root and in_container
         if is_alike and (node.label or node.tag == "section"):
             return True
-        is_substantial = self.best_sums[node.start] >= _MIN_SHARE_OF_HEART * self.best_sums[0]
-        return is_substantial and node.tags > node.links
+        is_complete = self.has_title[root.start]
+        return not is_complete and self._is_substantial(node) and node.tags > node.links
 
     def blocks(self) -> list[str]:
         path = self._path_to_heart()

@@ -187,8 +187,9 @@ def parse_page(html: str) -> list[Node]:
     references are decoded. A line break is a space, and two in a row end a run.
     """
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    builder.close()
+    # The line end flushes the last text. ``close`` would retry an unfinished tag at every "<",
+    # in quadratic time, where a browser just drops it.
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")) + "\n")
     while builder.open:
         builder.close_last()
     builder.end_run()
