@@ -15,11 +15,12 @@ to match any item are not fingerprinted, which changes no result. Everything her
 functions, and only the texts of suspects are shuffled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whatif.llm.corpus import (
@@ -82,17 +83,10 @@ def _distinct_shingles(start: Column, size: Column, width: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda at: _shingle_at(at, width)))
 
 
-def _running_sums(values: Column) -> Column:
-    """An array whose n-th element, from 0, is the sum of the first n values."""
-    return F.aggregate(
-        values,
-        F.array(F.lit(0).cast("bigint")),
-        lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value)),
-    )
-
-
-def _window_sum(sums: str, start: Column, size: Column) -> Column:
-    return F.get(sums, start + size) - F.get(sums, start)
+def _window_sum(field: str, start: Column, size: Column) -> Column:
+    """The sum of something over a window, from the row's running ``counts`` of it."""
+    before = F.coalesce(F.get("counts", start - 1)[field], F.lit(0))
+    return F.get("counts", start + size - 1)[field] - before
 
 
 class _SimHasher:
@@ -102,12 +96,21 @@ class _SimHasher:
         self.width = next(width for width in _COUNTER_WIDTHS if 2 * longest_window < 1 << width)
         self.ones = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, self.width))
 
-    def with_counts(self, rows: DataFrame) -> DataFrame:
-        def counts(lane: int) -> Column:
-            bits = F.transform("words", lambda word: F.shiftright(word, lane).bitwiseAND(self.ones))
-            return _running_sums(bits)
-
-        return rows.withColumns({f"counts_{lane}": counts(lane) for lane in range(self.width)})
+    def running_counts(self, rows: DataFrame, keys: Sequence[str], **more: Column) -> DataFrame:
+        """The ``keys`` of each row, and per word the ``counts`` of bits up to and including it.
+
+        ``more`` are further terms to count, which may refer to the word's place ``at``.
+        """
+        bits = [F.shiftright("word", lane).bitwiseAND(self.ones) for lane in range(self.width)]
+        lanes = {f"lane_{lane}": term for lane, term in enumerate(bits)}
+        so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+        sums = [F.sum(term).over(so_far).alias(name) for name, term in (lanes | more).items()]
+        return (
+            rows.select("*", F.posexplode("words").alias("at", "word"))
+            .select(*keys, F.struct("at", *sums).alias("counts"))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("counts")).alias("counts"))
+        )
 
     def fingerprint(self, start: Column, size: Column) -> Column:
         """The bits that are set in the hashes of more than half of a window's words."""
@@ -115,7 +118,7 @@ class _SimHasher:
         bias = ((1 << (self.width - 1)) - 1 - F.shiftright(size, 1)).cast("bigint") * self.ones
 
         def majority(lane: int) -> Column:
-            tops = F.shiftright(_window_sum(f"counts_{lane}", start, size) + bias, self.width - 1)
+            tops = F.shiftright(_window_sum(f"lane_{lane}", start, size) + bias, self.width - 1)
             return F.shiftleft(tops.bitwiseAND(self.ones), lane)
 
         return reduce(lambda bits, more: bits.bitwiseOR(more), map(majority, range(self.width)))
@@ -175,7 +178,7 @@ class _Benchmark:
         ]
         fingerprint = self.hasher.fingerprint(F.lit(0), F.col("size"))
         index = (
-            self.hasher.with_counts(self.items)
+            self.hasher.running_counts(self.items, ["item", "size"])
             .select("item", "size", fingerprint.alias("item_print"))
             .withColumn("probe", F.explode(_block_probes("item_print", blocks)))
             .withColumn("flip", F.explode(literal_array(flips, "bigint")))
@@ -209,30 +212,33 @@ def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
         .agg(F.collect_list(F.struct("offset", "hits")).alias("tiles"))
     )
     tiles = fetch_texts(docs, suspects).select("key", _words(), "tiles")
-    tiles = tiles.select("key", "words", F.inline("tiles"))
-    return materialize(tiles.withColumn("words", F.slice("words", F.col("offset") + 1, 2 * stride)))
+    return materialize(
+        tiles.select("key", "words", F.inline("tiles"))
+        .withColumn("words", F.slice("words", F.col("offset") + 1, 2 * stride))
+        .withColumn("tile", F.monotonically_increasing_id())
+    )
 
 
 def _candidates(tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The pairs of a window and an item of its size whose fingerprints are within the radius."""
     settings, start, size = benchmark.settings, F.col("start"), F.col("size")
     sizes = literal_array(map(Row.asDict, benchmark.sizes), "struct<size int, min_hits int>")
-    n_hits = _window_sum("hit_counts", start, size - settings.shingle_words + 1)
+    n_hits = _window_sum("n_hits", start, size - settings.shingle_words + 1)
     fingerprint = benchmark.hasher.fingerprint(start, size)
-    is_hit = F.transform("words", lambda _, at: F.array_contains("hits", at).cast("bigint"))
-    last_start = F.least(F.size("words") - size, F.lit(benchmark.longest - 1))
+    is_hit = F.array_contains("hits", F.col("at")).cast("bigint")
+    tiles = tiles.repartition(shuffle_partitions(tiles), "tile")
+    last_start = F.least(F.size("counts") - size, F.lit(benchmark.longest - 1))
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     return (
-        benchmark.hasher.with_counts(tiles.repartition(shuffle_partitions(tiles), "key", "offset"))
-        .withColumn("hit_counts", _running_sums(is_hit))
+        benchmark.hasher.running_counts(tiles, ["tile"], n_hits=is_hit)
         .select("*", F.inline(sizes))
         .withColumn("start", F.explode(_from_zero_to(last_start)))
         .where(n_hits >= F.col("min_hits"))
-        .select("key", "offset", "start", "size", fingerprint.alias("print"))
+        .select("tile", "start", "size", fingerprint.alias("print"))
         .withColumn("probe", F.explode(_block_probes("print", settings.blocks)))
         .join(benchmark.hamming_index(), "probe")
         .where(distance <= settings.radius)
-        .select("key", "offset", "start", "size", "item", distance.alias("distance"))
+        .select("tile", "start", "size", "item", distance.alias("distance"))
         .distinct()
     )
 
@@ -245,7 +251,7 @@ def _matches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> Data
     first_word = (F.col("offset") + F.col("start")).alias("first_word")
     verified = (
         _candidates(tiles, benchmark)
-        .join(tiles.drop("hits"), ["key", "offset"])
+        .join(tiles.drop("hits"), "tile")
         .select("key", "item", first_word, "distance", F.explode(shingles).alias("shingle"))
         .join(benchmark.shingle_table("item", "shingle", "weight"), ["item", "shingle"])
         .groupBy("key", "item", "first_word", "distance")
