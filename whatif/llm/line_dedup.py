@@ -1,8 +1,9 @@
 """Deleting runs of lines that occurred earlier in a corpus, found by winnowing.
 
 A window is a shortest run of lines that is long enough to delete. Winnowing (Schleimer, Wilkerson
-and Aiken, 2003) keeps the smallest line hash of each window as a fingerprint. Neighbouring windows
-often share theirs, yet two equal runs that are long enough are sure to have one in common.
+and Aiken, 2003) hashes every few consecutive lines and keeps the smallest hash of each window as a
+fingerprint. Neighbouring windows often share theirs, yet two equal runs that are long enough are
+sure to have one in common.
 
 Only fingerprints are counted over the whole corpus. Where one repeats, its positions are extended
 both ways to the windows around them, and equal windows are held against their earliest occurrence
@@ -53,14 +54,19 @@ _ROWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class RunSettings:
-    """A repeated run is deleted if it has ``min_lines`` lines or ``min_words`` words."""
+    """A repeated run is deleted if it has ``min_lines`` lines or ``min_words`` words.
+
+    A fingerprint covers ``gram_lines`` lines, or its whole window if that is shorter. That changes
+    no result: fewer lines give fewer fingerprints, but more that repeat without being in a run.
+    """
 
     min_lines: int = 3
     min_words: int = 50
+    gram_lines: int = 2
 
     def __post_init__(self):
-        if min(self.min_lines, self.min_words) < 1:
-            raise ValueError("a run has at least one line and one word")
+        if min(self.min_lines, self.min_words, self.gram_lines) < 1:
+            raise ValueError("runs and fingerprints have at least one line and one word")
 
 
 def _windows(words: Sequence[int], settings: RunSettings) -> set[tuple[int, int]]:
@@ -77,9 +83,15 @@ def _windows(words: Sequence[int], settings: RunSettings) -> set[tuple[int, int]
     return windows
 
 
-def _minimum(digests: Sequence[bytes], start: int, end: int) -> int:
-    """The position of a window's smallest digest; the rightmost if there are several."""
-    return min(reversed(range(start, end)), key=digests.__getitem__)
+def _minimum(
+    digests: Sequence[bytes], start: int, end: int, settings: RunSettings
+) -> tuple[int, int]:
+    """The fingerprint of a window, and the position of its first line."""
+    width = min(settings.gram_lines, end - start)
+    return min(
+        (xxhash.xxh3_64_intdigest(b"".join(digests[at : at + width])) >> 1, at)
+        for at in range(start, end - width + 1)
+    )
 
 
 def winnow(text: str, settings: RunSettings) -> tuple[list[bytes], list[int], list[tuple]]:
@@ -89,9 +101,8 @@ def winnow(text: str, settings: RunSettings) -> tuple[list[bytes], list[int], li
         if parts := line.split():
             digests.append(xxhash.xxh3_128_digest(b" ".join(parts)))
             words.append(len(parts))
-    positions = sorted({_minimum(digests, *window) for window in _windows(words, settings)})
-    prints = [(int.from_bytes(digests[at][8:], "big", signed=True), at) for at in positions]
-    return digests, words, prints
+    prints = {_minimum(digests, *window, settings) for window in _windows(words, settings)}
+    return digests, words, list(prints)
 
 
 def _extend(digests: list[bytes], words: list[int], matched: list[int], settings: RunSettings):
@@ -100,7 +111,7 @@ def _extend(digests: list[bytes], words: list[int], matched: list[int], settings
     return [
         (xxhash.xxh3_128_digest(b"".join(digests[start:end])), start, end)
         for start, end in _windows(words, settings)
-        if _minimum(digests, start, end) in matched
+        if _minimum(digests, start, end, settings)[1] in matched
     ]
 
 
@@ -145,10 +156,10 @@ def _repeated_windows(docs: DataFrame, settings: RunSettings) -> DataFrame:
     repeated = materialize(prints.groupBy("fingerprint").count().where(F.col("count") > 1))
     maybe_repeated, _ = split_by_keys(prints, repeated, "fingerprint")
     positions = lookup_join(maybe_repeated, repeated, ["fingerprint"], "left_semi")
-    matched = positions.groupBy("key").agg(F.collect_set("position").alias("matched"))
+    matched = materialize(positions.groupBy("key").agg(F.collect_set("position").alias("matched")))
 
     extended = _per_row(_extend, _WINDOWS, "digests", "words", "matched", settings=settings)
-    windows = materialize(lines.join(matched, "key").select("key", F.inline(extended)))
+    windows = materialize(sparse_join(lines, matched).select("key", F.inline(extended)))
     place = F.struct("key", "start")
     earliest = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     later = lookup_join(windows, earliest.where(F.col("n") > 1), ["digest"])
