@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, sql_rows, store, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, rows
 from whatif.llm import exact_dedup
-from whatif.llm.exact_dedup import EQUAL_DOCUMENTS_SQL, exact_groups, group_equal_documents
+from whatif.llm.exact_dedup import (
+    EQUAL_DOCUMENTS_SQL,
+    MergeSettings,
+    drop_exact_copies,
+    exact_groups,
+    group_equal_documents,
+)
 
 LONG = "long " * 200_000
 TEXTS = [
@@ -32,14 +38,21 @@ def test_given_documents(spark, medium):
 @pytest.mark.parametrize("runs, fan_in", [(1, 8), (9, 2), (10, 3)])
 def test_any_tree_gives_the_same_groups(spark, large_table_plans, tmp_path, runs, fan_in):
     docs = with_clashing_columns(documents(spark, CORPUS))
-    groups = exact_groups(docs.repartition(runs), fan_in)
+    groups = exact_groups(docs.repartition(runs), MergeSettings(fan_in))
     expected = sql_rows(store(tmp_path, documents=docs), "documents", EQUAL_DOCUMENTS_SQL)
     assert_same_rows(rows(groups.withColumn("digest", F.lower(F.hex("digest")))), expected)
 
 
+def test_one_row_of_each_group_stays(spark):
+    corpus = [(2, "a b"), (1, "a\nb"), (1, "a\nb"), (4, ""), (3, None), (None, "c"), (None, "c")]
+    kept = drop_exact_copies(with_clashing_columns(documents(spark, corpus)))
+    expected = [(1, "a\nb", "own key"), (3, None, "own key"), (None, "c", "own key")]
+    assert_same_rows(rows(kept, "doc_id", "text", "key"), expected)
+
+
 def test_runs_are_merged_in_sorted_order_over_logarithmic_rounds(spark):
     digests = spark.range(9).select(
-        *[F.col("id").alias(name) for name in ("doc_id", "run")],
+        *[F.col("id").alias(name) for name in ("key", "run")],
         F.encode(F.col("id").cast("string"), "utf-8").alias("digest"),
         exact_dedup._witness(F.col("id").cast("string")).alias("witness"),
     )
@@ -50,14 +63,14 @@ def test_runs_are_merged_in_sorted_order_over_logarithmic_rounds(spark):
 def test_a_digest_collision_is_caught_while_merging(spark):
     docs = documents(spark, [(1, "ab"), (2, "ac")])
     with pytest.raises(Exception, match="same digest"):
-        exact_groups(docs, digest=first_letter, compare_texts=False)
+        exact_groups(docs, MergeSettings(digest=first_letter, compare_texts=False))
 
 
 def test_a_collision_that_fools_the_witness_is_caught_by_the_texts(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_witness", F.octet_length)
     docs = documents(spark, [(1, "ab"), (2, "ac")])
     with pytest.raises(ValueError, match="same digest"):
-        exact_groups(docs, digest=first_letter)
+        exact_groups(docs, MergeSettings(digest=first_letter))
 
 
 def test_no_documents(spark):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whatif.operators.partitioning import is_small, lookup_join
+from whatif.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -97,3 +98,14 @@ def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     texts = docs.select(document_key(), text_or_empty().alias("text"))
     concerned, _ = split_by_keys(texts, wanted, "key")
     return concerned.dropDuplicates(["key"]).join(wanted, "key")
+
+
+def one_per_group(docs: DataFrame, keepers: DataFrame) -> DataFrame:
+    """The rows that are their own keeper, once each. ``keepers`` has a ``key, keeper`` per row."""
+    verdicts = keepers.groupBy("key").agg(
+        F.bool_and(F.col("key") == F.col("keeper")).alias("stays"), F.count("*").alias("n_rows")
+    )
+    surplus = materialize(verdicts.where(~F.col("stays") | (F.col("n_rows") > 1)))
+    repeated = sparse_join(keyed(docs), surplus.where("stays"), "left_semi")
+    once = repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return sparse_join(keyed(docs), surplus, "left_anti").unionByName(once).select("row.*")

@@ -10,11 +10,12 @@ were found equal are compared in full at the end. Everything here is DataFrame f
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whatif.llm.corpus import read_table, split_by_keys, text_or_empty
+from whatif.llm.corpus import document_key, one_per_group, read_table, split_by_keys, text_or_empty
 from whatif.operators.partitioning import lookup_join
 from whatif.sources.scratch import materialize
 
@@ -33,6 +34,22 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+@dataclass(frozen=True)
+class MergeSettings:
+    """``fan_in`` runs are merged at a time.
+
+    Without ``compare_texts`` only the witnesses guard against collisions, and no text is shuffled.
+    """
+
+    fan_in: int = 8
+    digest: Callable[[Column], Column] = sha256
+    compare_texts: bool = True
+
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError("a merge needs at least two runs")
+
+
 def _witness(text: Column) -> Column:
     return F.struct(F.octet_length(text).alias("n_bytes"), F.xxhash64(text).alias("hash"))
 
@@ -41,16 +58,16 @@ def _merge(entries: DataFrame) -> DataFrame:
     """Sort each range of each run by digest, and fold neighbours with the same digest into one."""
     agreed = F.when(F.min("witness") == F.max("witness"), F.min("witness"))
     return entries.groupBy("run", "range", "digest").agg(
-        F.min("keep_id").alias("keep_id"),
+        F.min("keeper").alias("keeper"),
         F.sum("group_size").alias("group_size"),
         agreed.otherwise(F.raise_error(_COLLISION)).alias("witness"),
     )
 
 
 def _merge_tree(digests: DataFrame, fan_in: int) -> DataFrame:
-    """The root run: one entry per digest, with the smallest id and the number of rows."""
+    """The root run: one entry per digest, with the smallest key and the number of rows."""
     leaves = digests.withColumns({"range": F.substring("digest", 1, 2), "group_size": F.lit(1)})
-    runs = _merge(leaves.withColumnRenamed("doc_id", "keep_id"))
+    runs = _merge(leaves.withColumnRenamed("key", "keeper"))
     last_run, span = digests.agg(F.max("run")).first()[0] or 0, 1
     while span <= last_run:
         span *= fan_in
@@ -67,38 +84,38 @@ def _compare_texts(texts: DataFrame, repeated: DataFrame) -> None:
         raise ValueError(_COLLISION)
 
 
-def exact_groups(
-    docs: DataFrame,
-    fan_in: int = 8,
-    digest: Callable[[Column], Column] = sha256,
-    compare_texts: bool = True,
-) -> DataFrame:
+def _keepers(docs: DataFrame, settings: MergeSettings) -> DataFrame:
+    """Per row its ``key`` and ``digest``, and the smallest key and the size of its group."""
+    texts = docs.select(document_key(), normalised_text().alias("text"))
+    texts = texts.withColumn("digest", settings.digest(F.col("text")))
+    witness, run = _witness(F.col("text")).alias("witness"), F.spark_partition_id().alias("run")
+    digests = materialize(texts.select("key", "digest", witness, run))
+    root = materialize(_merge_tree(digests, settings.fan_in)).drop("witness")
+    if settings.compare_texts:
+        _compare_texts(texts, root.where(F.col("group_size") > 1))
+    return lookup_join(digests.select("key", "digest"), root, ["digest"])
+
+
+def exact_groups(docs: DataFrame, settings: MergeSettings = MergeSettings()) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose texts are equal but for runs of white space.
 
     Returns per row ``doc_id``, the group's smallest id ``keep_id``, ``group_size``, ``kept`` and
-    the binary ``digest`` of the whole normalised text. A digest collision is an error, never a
-    merge. Without ``compare_texts`` only the witnesses guard against one, and no text is shuffled.
+    the binary ``digest`` of the whole normalised text, however long. A digest collision is an
+    error, never a merge.
 
     Null text is empty. A null id stays only in a group without any other. Repeated rows each
     count and each get a result, so all rows of a group that have its smallest id are ``kept``.
     No rows give no rows. Other columns are ignored.
     """
-    if fan_in < 2:
-        raise ValueError("a merge needs at least two runs")
-    texts = docs.select("doc_id", normalised_text().alias("text"))
-    texts = texts.withColumn("digest", digest(F.col("text")))
-    witness, run = _witness(F.col("text")).alias("witness"), F.spark_partition_id().alias("run")
-    digests = materialize(texts.select("doc_id", "digest", witness, run))
-    root = materialize(_merge_tree(digests, fan_in)).drop("witness")
-    if compare_texts:
-        _compare_texts(texts, root.where(F.col("group_size") > 1))
-    return lookup_join(digests.select("doc_id", "digest"), root, ["digest"]).select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "digest",
-    )
+    doc_id, keep_id = F.col("key.doc_id"), F.col("keeper.doc_id")
+    kept = doc_id.eqNullSafe(keep_id).alias("kept")
+    groups = _keepers(docs, settings)
+    return groups.select(doc_id, keep_id.alias("keep_id"), "group_size", kept, "digest")
+
+
+def drop_exact_copies(docs: DataFrame, settings: MergeSettings = MergeSettings()) -> DataFrame:
+    """One ``kept`` row of each group of ``exact_groups``, unchanged and with all its columns."""
+    return one_per_group(docs, _keepers(docs, settings))
 
 
 def group_equal_documents(spark: SparkSession, data: str) -> DataFrame:

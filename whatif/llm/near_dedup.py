@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from whatif.llm.corpus import (
     document_key,
     fetch_texts,
-    keyed,
+    one_per_group,
     read_table,
     shuffle_partitions,
     sparse_join,
@@ -272,13 +272,7 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, and one row stays even if several have that id.
     """
-    verdicts = _keepers(docs, settings).groupBy("key").agg(
-        F.bool_and(F.col("key") == F.col("keeper")).alias("stays"), F.count("*").alias("n_rows")
-    )
-    surplus = materialize(verdicts.where(~F.col("stays") | (F.col("n_rows") > 1)))
-    repeated = sparse_join(keyed(docs), surplus.where("stays"), "left_semi")
-    once = repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return sparse_join(keyed(docs), surplus, "left_anti").unionByName(once).select("row.*")
+    return one_per_group(docs, _keepers(docs, settings))
 
 
 def group_near_copies(spark: SparkSession, data: str) -> DataFrame:
