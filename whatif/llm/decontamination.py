@@ -30,6 +30,7 @@ from whatif.llm.corpus import (
     read_table,
     shuffle_partitions,
     sparse_join,
+    split_by_keys,
     text_or_empty,
 )
 from whatif.operators.partitioning import lookup_join
@@ -161,12 +162,13 @@ class _Benchmark:
         self.longest = max((row.size for row in self.sizes), default=1)
         self.hasher = _SimHasher(self.longest)
 
-    def _shared(self, table: DataFrame, max_rows: int) -> DataFrame:
-        return F.broadcast(table) if max_rows <= self.settings.max_broadcast_rows else table
-
-    def shingle_table(self, *columns: str) -> DataFrame:
-        n_words = sum(row.size * row.n for row in self.sizes)
-        return self._shared(self.shingles.select(*columns).distinct(), n_words)
+    def with_shingles(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join rows to the ``shingle``, ``item`` and ``weight`` of the items' distinct shingles."""
+        if sum(row.size * row.n for row in self.sizes) <= self.settings.max_broadcast_rows:
+            return rows.join(F.broadcast(self.shingles), list(keys), how)
+        maybe_known, _ = split_by_keys(rows, self.shingles, "shingle")
+        known = self.shingles.select(*keys).distinct() if how == "left_semi" else self.shingles
+        return lookup_join(materialize(maybe_known), known, keys, how)
 
     def hamming_index(self) -> DataFrame:
         """Each item under every ``probe`` that is within the per-block radius of one of its own."""
@@ -184,7 +186,8 @@ class _Benchmark:
             .withColumn("flip", F.explode(literal_array(flips, "bigint")))
             .select("item", "item_print", F.col("probe").bitwiseXOR(F.col("flip")).alias("probe"))
         )
-        return self._shared(index, sum(row.n for row in self.sizes) * blocks * len(flips))
+        n_rows = sum(row.n for row in self.sizes) * blocks * len(flips)
+        return F.broadcast(index) if n_rows <= self.settings.max_broadcast_rows else index
 
 
 def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
@@ -198,7 +201,7 @@ def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
     hits = words.withColumn("at", F.explode(_from_zero_to(F.size("words") - width)))
     hits = hits.select("key", "at", _shingle_at(F.col("at"), width).alias("shingle"))
     if benchmark.settings.screen:
-        hits = hits.join(benchmark.shingle_table("shingle"), "shingle", "left_semi")
+        hits = benchmark.with_shingles(hits, ["shingle"], "left_semi")
 
     own_tile = F.col("at") - F.col("at") % stride
     fewest_hits = min((row.min_hits for row in benchmark.sizes), default=1)
@@ -249,11 +252,13 @@ def _matches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> Data
     tiles = _tiles(docs, benchmark)
     shingles = _distinct_shingles(F.col("start"), F.col("size"), settings.shingle_words)
     first_word = (F.col("offset") + F.col("start")).alias("first_word")
-    verified = (
+    candidates = (
         _candidates(tiles, benchmark)
         .join(tiles.drop("hits"), "tile")
         .select("key", "item", first_word, "distance", F.explode(shingles).alias("shingle"))
-        .join(benchmark.shingle_table("item", "shingle", "weight"), ["item", "shingle"])
+    )
+    verified = (
+        benchmark.with_shingles(candidates, ["item", "shingle"], "inner")
         .groupBy("key", "item", "first_word", "distance")
         .agg(F.sum("weight").alias("held"))
     )
