@@ -141,8 +141,9 @@ def mix_counts(
     distinct sources. A source without a positive, finite weight is left out of the mix, and one
     that is listed twice gets the larger. Null is a source like any other.
 
-    Null and blank texts have size 0 and no copies. Ids may be null or repeat; rows with the same id
-    and text are drawn together, as one document. No rows give no rows. Other columns are ignored.
+    Null and blank texts have size 0 and no copies, and long ones are taken whole or not at all. Ids
+    may be null or repeat; rows with the same id and text are drawn together, as one document. No
+    rows give no rows. Other columns are ignored.
     """
     sizes = _sizes(docs, settings.seed)
     copies = _copies(F.col("size") > 0)

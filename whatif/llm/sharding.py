@@ -74,8 +74,8 @@ def assign_shards(
 
     Slots follow a seeded shuffle of the keys. Rows with the same key, null included, share a shard
     and get consecutive slots, in an order that depends on their content only; if they are many,
-    several tasks number them. No rows give no rows. All columns pass through, whatever they hold,
-    but ``shard`` and ``slot`` are replaced.
+    several tasks number them. No rows give no rows. All columns pass through, null, empty and long
+    texts too, but ``shard`` and ``slot`` are replaced.
     """
     shard = rendezvous_shard(F.col(key), weights, seed)
     range_bits = max((_ORDER_RANGES // len(weights)).bit_length() - 1, 1)

@@ -197,8 +197,8 @@ def judge_urls(
     rule wins, and of equally long ones that with the longer host. Without a rule the verdict is
     ``default``. A null URL, or one without ``://``, has an empty host and path and fits no rule.
 
-    Every row is judged by itself, repeats included, and no rows give no rows. Other columns pass
-    through, except those named like the four new ones, which are replaced.
+    Every row is judged by itself, repeats and URLs of any length included, and no rows give no
+    rows. Other columns pass through, except those named like the four new ones, which are replaced.
 
     An index on a mounted file system is mapped in place unless ``copy_index`` is set. From any
     other store Spark copies it to the executors, which is refused beyond ``MAX_COPIED_BYTES``.
