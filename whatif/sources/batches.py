@@ -159,7 +159,7 @@ class KeyedTable:
     def read(self, before: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or those before a recent batch; all, or only those of some buckets."""
         snapshots = self._snapshots.batches()
-        is_past_keeping = len(snapshots) > self.keep_snapshots and before is not None
+        is_past_keeping = len(snapshots) >= self.keep_snapshots and before is not None
         if is_past_keeping and before <= snapshots[-self.keep_snapshots]:
             raise ValueError(f"the rows before batch {before} are no longer kept")
         return self._merge(*self._parts(before), buckets).select(self.columns)
