@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows, session_settings, specified, sql, table
 from whatif.operators import options, partitioning
+from whatif.operators.as_of import as_of_join
 from whatif.operators.components import linked_groups
 from whatif.operators.counting import distinct_estimates, frequent_values
 from whatif.operators.encoding import CategoryIndex
@@ -120,6 +121,29 @@ def test_stored_vectors_decode_to_the_values_of_their_rows(spark, awkward, tmp_p
     assert_same_rows(decoded, specified(awkward, "build_model_input", as_text))
 
 
+def test_as_of_join_finds_the_last_version_that_had_begun(spark, large_table_plans):
+    rng = random.Random(3)
+
+    def event():
+        moment = datetime(1969, 12, 31, 22) + timedelta(minutes=10 * rng.randrange(30))
+        return rng.choice([1, 1, 1, 2, 3, None]), moment
+
+    asked, versions = [event() for _ in range(200)], [(*event(), n) for n in range(40)]
+    found = as_of_join(
+        table(spark, "key int, at timestamp_ntz", asked),
+        table(spark, "key int, since timestamp_ntz, number int", versions),
+        "key",
+        "at",
+        ["since", "number"],
+    )
+
+    def last(key, at):
+        begun = [(since, n) for own, since, n in versions if key and own == key and since <= at]
+        return max(begun)[1] if begun else None
+
+    assert_same_rows(rows(found, "key", "at", "version.number"), [(*a, last(*a)) for a in asked])
+
+
 def test_vectors_follow_the_frequency_index(spark, awkward):
     index = specified(awkward, "outcome_index", "feature, category, position")
     ordered = sorted(index, key=lambda value: (ALL_CATEGORIES.index(value[0]), value[2]))

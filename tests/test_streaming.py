@@ -10,15 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward import GOOD_LINE, HEADER, awkward_tables
-from tests.support import arrow_table, assert_same_rows, rows, specified
+from tests.awkward import BIG, GOOD_LINE, HEADER, MOMENTS, awkward_tables
+from tests.support import arrow_table, assert_same_rows, rows, specified, table
 from whatif.cli import jobs
 from whatif.model.forest import ForestSettings
 from whatif.model.held_out import FoldTrainer
 from whatif.plans.ingest import HistoryStore
 from whatif.plans.scoring import score_population
 from whatif.schema import CANDIDATE_KEY
-from whatif.sources.batches import AppendTable
+from whatif.sources.batches import AppendTable, Buckets
 from whatif.streaming.requests import stream_score_requests
 from whatif.streaming.runner import Pace
 
@@ -99,6 +99,22 @@ def test_resumed_stream_neither_loses_nor_doubles_rows(spark, awkward, tmp_path,
     assert_same_rows(run(), specified(awkward, name))
 
 
+def test_a_batch_of_readiness_reads_only_the_buckets_of_its_cases(spark, tmp_path):
+    deliveries = Deliveries(tmp_path / "in", ["reports"])
+    deliveries.pending["reports"][1] = [(999, 777, BIG, None, MOMENTS[0])]
+    deliveries.deliver(0)
+    jobs()["stream_case_readiness"](spark, deliveries.folder, buckets=8, out=tmp_path)
+
+    (own,) = Buckets("case_id", 8).touched_by(table(spark, "case_id bigint", [(BIG,)]))
+    others = list(tmp_path.glob(f"*/snapshots/*/bucket=[!{own}]/*.parquet"))
+    for file in others:
+        file.write_text("damaged for the test")
+    deliveries.deliver(1)
+    jobs()["stream_case_readiness"](spark, deliveries.folder, buckets=8, out=tmp_path)
+    changes = spark.read.parquet(f"{tmp_path}/case_readiness/changes").where("ready_at IS NOT NULL")
+    assert others and rows(changes, "subject_id", "case_id") == [(777, BIG)]
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, awkward, tmp_path):
     name = "stream_outcome_rates"
     deliveries = Deliveries(tmp_path / "in", STREAMED_TABLES[name])
