@@ -6,7 +6,8 @@ from statistics import correlation, fmean, median
 import pytest
 
 from tests.support import rows, specified
-from whatif.plans import advice, audit, evaluation, scoring
+from whatif.operators.metrics import prediction_quality
+from whatif.plans import advice, audit, evaluation, refresh, retraining, scoring
 from whatif.streaming.requests import stream_score_requests
 
 # Two folds show the same as five, with fewer forests to train.
@@ -57,6 +58,11 @@ def test_risk_by_theme_follows_the_share_of_relapse(spark, medium, forest_path):
     assert_follows_history(risks, "mean_risk", medium)
 
 
+def test_carried_scores_follow_the_share_of_relapse(spark, medium):
+    scores = refresh.carry_scores_forward(spark, medium).where("change_kind <> 'delete'")
+    assert_follows_history(scores, "p_after", medium)
+
+
 def test_seeds_move_scores_a_little(spark, medium):
     ranges = advice.score_stability(spark, medium)
     assert 0 < fmean(high - low for low, high in rows(ranges, "p_min", "p_max")) < 0.1
@@ -101,3 +107,10 @@ def test_cross_validated_scores_rank_relapses_higher(spark, medium, tmp_path):
     evaluation.cross_validate_forest(spark, medium, folds=FOLDS, out=tmp_path)
     quality = spark.read.parquet(f"{tmp_path}/cross_validation_quality")
     assert all(auc > 0.6 for (auc,) in rows(quality, "auc"))
+
+
+def test_old_and_retrained_forests_both_rank_relapses_higher(spark, medium):
+    scored = retraining.retrain_and_promote(spark, medium)
+    both = scored.unpivot("relapsed", ["p_old", "p_new"], "forest", "p_relapse")
+    quality = prediction_quality(both.selectExpr("*", "'' AS predicted_label"), ["forest"])
+    assert [auc > 0.6 for (auc,) in rows(quality, "auc")] == [True, True]
