@@ -14,7 +14,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows, specified, sql, table
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    rows,
+    session_settings,
+    specified,
+    sql,
+    table,
+)
 from whatif.model.forest import Forest, ForestSettings
 from whatif.model.held_out import FoldTrainer, HeldOutRun, hold_out_subject
 from whatif.operators import options
@@ -163,6 +171,16 @@ def test_large_plans_store_neither_the_history_nor_multiplied_candidates(
     assert plans[0].index("Generate") < plans[0].index("Exchange")
 
 
+def test_a_cohort_too_large_to_broadcast_gets_the_same_scores(spark, awkward, tmp_path):
+    def scores_and_counts():
+        scores = rows(scoring.score_cohort(spark, awkward, settings=QUICK, out=tmp_path))
+        return sorted(scores), read_document(spark, f"{tmp_path}/row_counts")
+
+    expected = scores_and_counts()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert scores_and_counts() == expected
+
+
 def test_cohort_scores_are_replaced_by_a_rerun(spark, awkward, tmp_path):
     first = rows(scoring.score_cohort(spark, awkward, settings=QUICK, out=tmp_path))
     again = rows(scoring.score_cohort(spark, awkward, settings=QUICK, out=tmp_path))

@@ -18,7 +18,7 @@ from whatif.operators.counting import distinct_estimates, frequent_values
 from whatif.operators.encoding import CategoryIndex
 from whatif.operators.holdout import LeakageError, fold_of, require_disjoint
 from whatif.operators.metrics import prediction_quality
-from whatif.operators.partitioning import lookup_join, many_to_many_join
+from whatif.operators.partitioning import lookup_join, many_to_many_join, split_by_keys
 from whatif.plans import estimates, steps
 from whatif.plans.evidence import candidate_support, grow_decision_tree
 from whatif.plans.features import (
@@ -121,6 +121,13 @@ def test_stored_vectors_decode_to_the_values_of_their_rows(spark, awkward, tmp_p
     assert_same_rows(decoded, specified(awkward, "build_model_input", as_text))
 
 
+def test_the_key_filter_loses_no_key_and_passes_few_others(spark):
+    every, some = spark.range(50_000), spark.range(0, 50_000, 50)
+    maybe, others = (set(rows(part)) for part in split_by_keys(every, some, "id"))
+    assert maybe >= set(rows(some)) and len(maybe) < 1000 + 0.02 * 49_000
+    assert others == set(rows(every)) - maybe
+
+
 def test_as_of_join_finds_the_last_version_that_had_begun(spark, large_table_plans):
     rng = random.Random(3)
 

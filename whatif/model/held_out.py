@@ -22,7 +22,7 @@ from whatif.operators.holdout import (
 )
 from whatif.operators.model_input import combine, complete_rows, require_complete, with_age
 from whatif.operators.options import Offers, active_options
-from whatif.operators.partitioning import KeyProfile
+from whatif.operators.partitioning import KeyProfile, is_small, split_by_keys
 from whatif.operators.register import Register
 from whatif.schema import (
     CANDIDATE_KEY,
@@ -140,8 +140,13 @@ def hold_out_cohort(
     """Likewise for all ``cohort_members``, with a check that nobody is on both sides."""
     history, members = _aged_history(tables, as_of), tables["cohort_members"]
     keys = KeyProfile(history, ["subject_id"])
-    marked, own = mark_held_out(history, members, keys), rows_of(history, members, keys)
-    register = Register.of(tables).for_subjects(members)
+    concerned, others = history, history.limit(0)
+    if not is_small(members):
+        # Only the rows that may be a member's are shuffled to find out.
+        concerned, others = split_by_keys(history, members, F.col("subject_id").cast("bigint"))
+    others = others.withColumn("held_out", F.lit(False))
+    marked = mark_held_out(concerned, members, keys).unionByName(others)
+    own, register = rows_of(concerned, members, keys), Register.of(tables).for_subjects(members)
     run = _train_on_others(marked, own, register, settings, as_of, on_null)
 
     people = mark_held_out(distinct_subjects(history), members, keys)

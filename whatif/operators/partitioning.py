@@ -24,6 +24,10 @@ _MIN_TASK_BYTES = 4096
 # A cell of a many-to-many join yields about the square of this many rows at most.
 _STRIP_ROWS = 1000
 
+# A Bloom filter has at most this many 64-bit words, which bounds what is broadcast to 16 MB.
+_MAX_BITMAP_WORDS = 1 << 20
+_BITS_PER_KEY = 16
+
 
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -129,6 +133,27 @@ def lookup_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def split_by_keys(
+    rows: DataFrame, lookup: DataFrame, key: str | Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``lookup`` and those whose key is not, without a shuffle.
+
+    Keys are tested against a Bloom filter of bounded size. A lookup table that fills it only
+    makes the first part larger. ``lookup`` is read more than once, so it should be stored. The key
+    must have the same type in both tables.
+    """
+    words = min(1 << (lookup.count() * _BITS_PER_KEY // 64).bit_length(), _MAX_BITMAP_WORDS)
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = F.shiftright(hashed, 32).bitwiseAND(words - 1)
+    # A key sets three bits of one word.
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bitmap = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join of two tables without repeated rows, where a key may be large on both sides.
 
