@@ -4,14 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows
-from whatif.llm.corpus import sparse_join, split_by_keys
-
-
-def test_the_key_filter_loses_no_key_and_passes_few_others(spark):
-    every, some = spark.range(50_000), spark.range(0, 50_000, 50)
-    maybe, others = (set(rows(part)) for part in split_by_keys(every, some, "id"))
-    assert maybe >= set(rows(some)) and len(maybe) < 1000 + 0.02 * 49_000
-    assert others == set(rows(every)) - maybe
+from whatif.llm.corpus import sparse_join
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -3,15 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whatif.operators.partitioning import is_small, lookup_join
+from whatif.operators.partitioning import is_small, lookup_join, split_by_keys
 from whatif.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A Bloom filter has at most this many 64-bit words, which bounds what is broadcast to 16 MB.
-_MAX_BITMAP_WORDS = 1 << 20
-_BITS_PER_KEY = 16
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder, on any store that Spark can read."""
@@ -48,24 +44,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
-def split_by_keys(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in ``lookup`` and those whose key is not, without a shuffle.
-
-    Keys are tested against a Bloom filter of bounded size. A lookup table that fills it only
-    makes the first part larger. ``lookup`` is read more than once, so it should be stored.
-    """
-    words = min(1 << (lookup.count() * _BITS_PER_KEY // 64).bit_length(), _MAX_BITMAP_WORDS)
-    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
-    word = F.shiftright(hashed, 32).bitwiseAND(words - 1)
-    # A key sets three bits of one word.
-    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    mask = first.bitwiseOR(second).bitwiseOR(third)
-    bitmap = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
-
-
 def sparse_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -30,10 +30,9 @@ from whatif.llm.corpus import (
     read_table,
     shuffle_partitions,
     sparse_join,
-    split_by_keys,
     text_or_empty,
 )
-from whatif.operators.partitioning import lookup_join
+from whatif.operators.partitioning import lookup_join, split_by_keys
 from whatif.sources.literals import literal_array
 from whatif.sources.scratch import materialize
 

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whatif.llm.corpus import document_key, one_per_group, read_table, split_by_keys, text_or_empty
-from whatif.operators.partitioning import lookup_join
+from whatif.llm.corpus import document_key, one_per_group, read_table, text_or_empty
+from whatif.operators.partitioning import lookup_join, split_by_keys
 from whatif.sources.scratch import materialize
 
 # Every run of white space but a lone space, which is most of them and needs no replacing.

@@ -22,15 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from whatif.llm.corpus import (
-    decodable_text,
-    document_key,
-    keyed,
-    read_table,
-    sparse_join,
-    split_by_keys,
-)
-from whatif.operators.partitioning import lookup_join
+from whatif.llm.corpus import decodable_text, document_key, keyed, read_table, sparse_join
+from whatif.operators.partitioning import lookup_join, split_by_keys
 from whatif.sources.scratch import materialize
 
 _LINES = pa.struct(

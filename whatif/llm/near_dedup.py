@@ -28,13 +28,12 @@ from whatif.llm.corpus import (
     read_table,
     shuffle_partitions,
     sparse_join,
-    split_by_keys,
     text_or_empty,
 )
 from whatif.llm.graph import merge_components, star_components
 from whatif.llm.minhash import band_keys, shingle_sets
 from whatif.llm.tasks import offsets_of, pieces
-from whatif.operators.partitioning import lookup_join
+from whatif.operators.partitioning import lookup_join, split_by_keys
 from whatif.sources.scratch import materialize
 
 # What a member adds to the load of a cell besides its shingles, so that tiny sets fill cells too.
