@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 
 # Working arrays are some twenty times the size of their text.
-PIECE_BYTES = 3 << 20
+PIECE_BYTES = 1 << 20
 
 
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
@@ -18,6 +18,8 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts.slice(start, end - start).fill_null("")
+    # Workers outlive their tasks, and Arrow would keep the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:
