@@ -80,3 +80,10 @@ def test_empty_tables(spark):
     pages = table(spark, PAGES, [(1, "x://a.org/", None)])
     assert rows(judge_urls(pages, index), "rule", "verdict") == [(None, "allow")]
     assert judge_urls(pages.limit(0), index).isEmpty()
+
+
+def test_a_rule_does_not_fit_a_url_that_splits_elsewhere_into_host_and_path(spark):
+    rules = [("allow", "a.com", "/"), ("block", "a.co", "m/x"), ("block", "a.com/y", None)]
+    index = build_rule_index(table(spark, "verdict string, host string, path string", rules))
+    urls = table(spark, "url string", [("http://a.com/x",), ("http://a.com/y",)])
+    assert rows(judge_urls(urls, index), "rule", "verdict") == [("a.com/", "allow")] * 2

@@ -99,11 +99,14 @@ def build_rule_index(
 
     A null path is empty and fits every path. Rules without a host or a verdict are ignored, and a
     verdict other than ``allow`` or ``block`` is an error. A rule given with both verdicts blocks.
+    A rule with a slash in its host, or none at the start of its path, fits no URL.
     """
     folder = folder or scratch_folder(rules.sparkSession)
     verdict = F.col("verdict")
     unknown = F.raise_error(F.concat(F.lit("a rule must allow or block, not "), verdict))
-    rules = rules.where(verdict.isNotNull() & (F.col("host") != "")).select(
+    # An entry is a host and a path run together, so only its first slash tells where they meet.
+    can_fit = F.col("host").rlike(r"\A[^/]+\z") & text_or_empty("path").rlike(r"\A(/|\z)")
+    rules = rules.where(verdict.isNotNull() & can_fit).select(
         _ascii_lower(F.col("host")).alias("host"),
         text_or_empty("path").alias("path"),
         F.when(verdict == "allow", _ALLOW)
