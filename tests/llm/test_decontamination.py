@@ -58,8 +58,8 @@ def fingerprint(words):
     return 2 * bits.sum(axis=0) > len(words)
 
 
-def every_window(text, radius):
-    items = [(item_id, words_of(item)) for item_id, item in ITEMS if item_id not in range(10, 14)]
+def every_window(text, radius, items=ITEMS):
+    items = [(item_id, words_of(item)) for item_id, item in items if item_id not in range(10, 14)]
     n_items = Counter(shingle for _, item in items for shingle in shingles(item))
     words = words_of(text)
     for item_id, item in items:
@@ -105,6 +105,25 @@ def test_long_items_at_the_end_of_long_documents(spark):
     assert_same_rows(rows(kept), rows(docs.where("doc_id > 1")))
 
 
+def test_a_shingle_that_repeats_in_a_window_counts_once(spark):
+    refrain, verse = prose(10, 8), prose(11, 30)
+    item = refrain * 2 + verse + refrain * 2
+    texts = [item * 2, refrain * 9, refrain * 5 + verse, refrain * 4 + verse[:20] + refrain * 2]
+    corpus, items = list(enumerate(map(edited, texts))), [(1, edited(item))]
+    found = rows(find_benchmark_items(documents(spark, corpus), table(spark, BENCHMARK, items)))
+    expected = [(n, *match) for n, text in corpus for match in every_window(text, 14, items)]
+    assert 0 < len(expected) < len(corpus)
+    assert_same_rows([(n, *match.values()) for n, _, own in found for match in own], expected)
+
+
+def test_an_item_as_long_as_a_book(spark):
+    item, filler = prose(12, 30_000), prose(13, 9_000)
+    docs = documents(spark, [(1, edited(filler + item + filler))])
+    items = table(spark, BENCHMARK, [(7, edited(item))])
+    ((_, _, matches),) = rows(find_benchmark_items(docs, items))
+    assert [tuple(match.values()) for match in matches] == [(7, 9_000, 30_000, 0, 1.0)]
+
+
 def test_empty_tables(spark):
     docs, no_items = documents(spark, [(1, "a b c d e f")]), table(spark, BENCHMARK, [])
     assert rows(find_benchmark_items(docs, no_items)) == [(1, False, [])]

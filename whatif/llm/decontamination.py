@@ -78,11 +78,21 @@ def _shingle_at(start: Column, width: int) -> Column:
     return F.xxhash64(*[F.col("words")[start + offset] for offset in range(width)])
 
 
-def _distinct_shingles(start: Column, size: Column, width: int) -> Column:
-    starts = F.sequence(start, start + size - width)
+def _distinct_shingles(width: int) -> Column:
+    starts = _from_zero_to(F.size("words") - width)
     return F.array_distinct(F.transform(starts, lambda at: _shingle_at(at, width)))
 
 
+def _marks(places: str) -> Column:
+    """An array with 1 at each of some sorted places and 0 between them. It ends at the last."""
+
+    def up_to(place: Column, number: Column) -> Column:
+        gap = place - F.coalesce(F.get(places, number - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(0), gap), 1)
+
+    return F.flatten(F.transform(places, up_to))
+
+
 def _window_sum(field: str, start: Column, size: Column) -> Column:
     """The sum of something over a window, from the row's running ``counts`` of it."""
     before = F.coalesce(F.get("counts", start - 1)[field], F.lit(0))
@@ -140,7 +150,7 @@ class _Benchmark:
         items = distinct.withColumns({"item": F.xxhash64("words"), "size": F.size("words")})
         self.items = materialize(items.where(F.col("size") >= settings.shingle_words))
 
-        own = _distinct_shingles(F.lit(0), F.col("size"), settings.shingle_words)
+        own = _distinct_shingles(settings.shingle_words)
         shingles = self.items.select("item", F.explode(own).alias("shingle"))
         # Whole numbers, so that sums do not depend on their order.
         rarity = F.round(1000 * F.log1p(self.items.count() / F.count("*"))).cast("bigint")
@@ -193,7 +203,7 @@ def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The stretches of documents where a matching window may start.
 
     Tiles begin one longest item apart and hold the ``words`` of two, so every window lies within
-    the tile that it starts in. ``hits`` are the places in a tile with a shingle of any item.
+    the tile that it starts in. ``hits`` marks the places in a tile with a shingle of any item.
     """
     width, stride = benchmark.settings.shingle_words, benchmark.longest
     words = docs.select(document_key(), _words())
@@ -208,7 +218,7 @@ def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
         hits.withColumn("offset", F.explode(F.array(own_tile, own_tile - stride)))
         .where(F.col("offset") >= 0)
         .groupBy("key", "offset")
-        .agg(F.collect_set(F.col("at") - F.col("offset")).alias("hits"))
+        .agg(F.sort_array(F.collect_set(F.col("at") - F.col("offset"))).alias("hits"))
         .where(F.size("hits") >= fewest_hits)
         .groupBy("key")
         .agg(F.collect_list(F.struct("offset", "hits")).alias("tiles"))
@@ -217,6 +227,7 @@ def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
     return materialize(
         tiles.select("key", "words", F.inline("tiles"))
         .withColumn("words", F.slice("words", F.col("offset") + 1, 2 * stride))
+        .withColumn("hits", _marks("hits"))
         .withColumn("tile", F.monotonically_increasing_id())
     )
 
@@ -227,7 +238,7 @@ def _candidates(tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
     sizes = literal_array(map(Row.asDict, benchmark.sizes), "struct<size int, min_hits int>")
     n_hits = _window_sum("n_hits", start, size - settings.shingle_words + 1)
     fingerprint = benchmark.hasher.fingerprint(start, size)
-    is_hit = F.array_contains("hits", F.col("at")).cast("bigint")
+    is_hit = F.coalesce(F.get("hits", F.col("at")), F.lit(0))
     tiles = tiles.repartition(shuffle_partitions(tiles), "tile")
     last_start = F.least(F.size("counts") - size, F.lit(benchmark.longest - 1))
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
@@ -245,23 +256,46 @@ def _candidates(tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
     )
 
 
+def _weigh(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """Add to each candidate the weight of the item's distinct shingles ``held`` by its window.
+
+    A copy of an item makes many overlapping windows candidates, so they are weighed in one sweep.
+    A shingle counts from the first window that has it and not its previous occurrence, up to the
+    window that starts with it.
+    """
+    width, pair, at = benchmark.settings.shingle_words, ["tile", "item", "size"], F.col("at")
+    last_shingle = F.col("size") - width
+    shingles = (
+        candidates.groupBy(pair)
+        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+        .join(tiles.select("tile", "words"), "tile")
+        .withColumn("at", F.explode(F.sequence("first", F.col("last") + last_shingle)))
+        .select(*pair, at, _shingle_at(at, width).alias("shingle"))
+    )
+    previous = F.lag(at).over(Window.partitionBy(*pair, "shingle").orderBy(at))
+    enters = F.struct(F.col("enters").alias("start"), F.col("weight").alias("change"))
+    leaves = F.struct((at + 1).alias("start"), (-F.col("weight")).alias("change"))
+    changes = (
+        benchmark.with_shingles(shingles, ["item", "shingle"], "inner")
+        .withColumn("enters", F.greatest(previous + 1, at - last_shingle))
+        .select(*pair, F.inline(F.array(enters, leaves)))
+    )
+    so_far = Window.partitionBy(pair).orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    return (
+        candidates.unionByName(changes, allowMissingColumns=True)
+        .select(*candidates.columns, F.sum("change").over(so_far).alias("held"))
+        .where(F.col("distance").isNotNull())
+    )
+
+
 def _matches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per document ``key`` and item that it holds, the best window."""
     benchmark = _Benchmark(items, settings)
     tiles = _tiles(docs, benchmark)
-    shingles = _distinct_shingles(F.col("start"), F.col("size"), settings.shingle_words)
+    weighed = _weigh(materialize(_candidates(tiles, benchmark)), tiles, benchmark)
     first_word = (F.col("offset") + F.col("start")).alias("first_word")
-    candidates = (
-        _candidates(tiles, benchmark)
-        .join(tiles.drop("hits"), "tile")
-        .select("key", "item", first_word, "distance", F.explode(shingles).alias("shingle"))
-    )
-    verified = (
-        benchmark.with_shingles(candidates, ["item", "shingle"], "inner")
-        .groupBy("key", "item", "first_word", "distance")
-        .agg(F.sum("weight").alias("held"))
-    )
-    verified = lookup_join(materialize(verified), benchmark.totals, ["item"])
+    placed = weighed.join(tiles, "tile").select("key", "item", first_word, "distance", "held")
+    verified = lookup_join(materialize(placed), benchmark.totals, ["item"])
     window = F.struct(
         "first_word",
         F.col("size").alias("n_words"),
