@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows
-from whatif.llm.corpus import sparse_join
+from tests.llm.support import documents
+from tests.support import assert_same_rows, physical_plan, rows
+from whatif.llm.corpus import document_key, fetch_texts, sparse_join
+from whatif.sources.scratch import materialize
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -15,3 +17,13 @@ def test_sparse_join_equals_a_plain_join(spark, large_table_plans, how):
     found = sparse_join(left, right, how, keys_as_in=left)
     expected = left.join(right, "key", how)
     assert_same_rows(rows(found, *expected.columns), rows(expected))
+
+
+def test_fetched_texts_are_shuffled_once(spark, large_table_plans):
+    docs = materialize(documents(spark, [(1, "a"), (1, "a"), (2, "b"), (None, None)]))
+    wanted = materialize(docs.where("doc_id IS DISTINCT FROM 2").select(document_key()).distinct())
+    fetched = fetch_texts(docs, wanted)
+    shuffles = [line for line in physical_plan(fetched).splitlines() if "hashpartitioning(" in line]
+    # One for the texts and one for the wanted keys.
+    assert sum("key#" in line for line in shuffles) == 2
+    assert sorted(rows(fetched, "text")) == [("",), ("a",)]

@@ -73,7 +73,9 @@ def sparse_join(
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """A stored table of document keys with the ``text`` of each, however often its row repeats."""
-    texts = docs.select(document_key(), text_or_empty().alias("text"))
+    # Stored keys have nullable fields. Left to the join, this cast would cost a second shuffle.
+    key = document_key().cast(wanted.schema["key"].dataType).alias("key")
+    texts = docs.select(key, text_or_empty().alias("text"))
     concerned, _ = split_by_keys(texts, wanted, "key")
     return concerned.dropDuplicates(["key"]).join(wanted, "key")
 

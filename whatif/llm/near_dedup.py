@@ -114,16 +114,33 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     return materialize(spokes.where(F.col("node") != F.col("centre")).distinct())
 
 
+def _candidates(nodes: DataFrame, spokes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The nodes at either end of a spoke, with the ``centres`` that their size lets them link to.
+
+    A node has at most one centre per band. The list stays with its set, which spares that a join.
+    """
+    size, centre_size = F.col("size"), F.col("centre_size")
+    may_link = settings.links(F.least(size, centre_size), size, centre_size)
+    members = spokes.select("node", F.when(may_link, F.col("centre")).alias("centre"))
+    ends = members.union(spokes.select("centre", F.lit(None)))
+    centres = ends.groupBy("node").agg(F.collect_set("centre").alias("centres"))
+    return materialize(nodes.select("node", "digest", "key").join(centres, "node"))
+
+
 def _star_links(spokes: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The spokes that are links."""
-    size, centre_size = F.col("size"), F.col("centre_size")
-    spokes = spokes.where(settings.links(F.least(size, centre_size), size, centre_size))
-    centre_sets, _ = split_by_keys(sets.toDF("centre", "centre_shingles"), spokes, "centre")
-    own_sets = sparse_join(sets, spokes, key="node")
+    as_centres = sets.select("node", "shingles").toDF("centre", "centre_shingles")
+    centre_sets, _ = split_by_keys(as_centres, spokes, "centre")
+    own_sets = sets.select("node", "shingles", F.explode("centres").alias("centre"))
     pairs = lookup_join(own_sets, centre_sets, ["centre"], keys_as_in=spokes)
-    overlap = F.size(F.array_intersect("shingles", "centre_shingles")).cast("bigint")
-    compared = materialize(pairs.select(*spokes.columns, overlap.alias("overlap")))
-    linked = compared.where(settings.links(F.col("overlap"), size, centre_size))
+    counted = {
+        "overlap": F.array_intersect("shingles", "centre_shingles"),
+        "size": F.col("shingles"),
+        "centre_size": F.col("centre_shingles"),
+    }
+    counts = [F.size(shingles).cast("bigint").alias(name) for name, shingles in counted.items()]
+    compared = materialize(pairs.select("node", "centre", *counts))
+    linked = compared.where(settings.links(F.col("overlap"), F.col("size"), F.col("centre_size")))
     return linked.select(F.col("node").alias("a"), F.col("centre").alias("b"))
 
 
@@ -209,14 +226,14 @@ def _remaining_links(
 def _components(docs: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The ``digest``, ``key`` and ``component`` of every node that shares a bucket."""
     spokes = _spokes(nodes)
-    ends = spokes.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-    candidates = materialize(nodes.select("node", "digest", "key").join(ends, "node"))
+    candidates = _candidates(nodes, spokes, settings)
     texts = fetch_texts(docs, candidates)
-    sets = materialize(texts.select("node", _shingles(settings).alias("shingles")))
+    centred = materialize(texts.select("node", "centres", _shingles(settings).alias("shingles")))
+    sets = centred.drop("centres")
 
-    labels = star_components(_star_links(spokes, sets, settings))
+    labels = star_components(_star_links(spokes, centred, settings))
     suspects = _suspects(materialize(_labelled(spokes, labels)), sets, settings)
-    components = _labelled(candidates, labels)
+    components = _labelled(candidates.drop("centres"), labels)
     if not suspects.isEmpty():
         merges = star_components(_remaining_links(suspects, sets, settings))
         components = merge_components(components, merges)
