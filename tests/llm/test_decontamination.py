@@ -58,22 +58,22 @@ def fingerprint(words):
     return 2 * bits.sum(axis=0) > len(words)
 
 
-def every_window(text, radius, items=ITEMS):
+def every_window(text, items=ITEMS):
     items = [(item_id, words_of(item)) for item_id, item in items if item_id not in range(10, 14)]
     n_items = Counter(shingle for _, item in items for shingle in shingles(item))
     words = words_of(text)
     for item_id, item in items:
         weights = {s: round(1000 * math.log1p(len(items) / n_items[s])) for s in shingles(item)}
         total, item_print, windows = sum(weights.values()), fingerprint(item), []
-        for start in range(len(words) - len(item) + 1):
+        for start in range(max(len(words) - len(item), 0) + 1):
             window = words[start : start + len(item)]
             held = sum(weights.get(shingle, 0) for shingle in shingles(window))
             distance = int((fingerprint(window) != item_print).sum())
-            if distance <= radius and 100 * held >= 80 * total:
+            if 100 * held >= 80 * total:
                 windows.append((-held, distance, start))
         if windows:
             held, distance, start = min(windows)
-            yield item_id, start, len(item), distance, -held / total
+            yield item_id, start, min(len(item), len(words)), distance, -held / total
 
 
 @pytest.mark.parametrize(
@@ -88,7 +88,7 @@ def every_window(text, radius, items=ITEMS):
 def test_matches_equal_those_of_every_window(spark, large_table_plans, settings):
     docs, items = documents(spark, corpus()), table(spark, BENCHMARK, ITEMS)
     found = rows(find_benchmark_items(*map(with_clashing_columns, (docs, items)), settings))
-    expected = [(doc_id, list(every_window(text, settings.radius))) for doc_id, text in corpus()]
+    expected = [(doc_id, list(every_window(text))) for doc_id, text in corpus()]
     assert_same_rows([row[:2] for row in found], [(doc_id, bool(own)) for doc_id, own in expected])
     assert_same_rows(
         [(doc_id, *match.values()) for doc_id, _, own in found for match in own],
@@ -97,6 +97,25 @@ def test_matches_equal_those_of_every_window(spark, large_table_plans, settings)
     assert any(match[-1] < 1 for _, own in expected for match in own)
 
 
+def test_shortened_items_are_found_anywhere_and_at_any_distance(spark):
+    # Made-up items, cut by one word and down to the threshold, alone and amid other words.
+    items = {size: prose(100 + size, size) for size in range(15, 60, 2)}
+    corpus, expected = [], []
+    for size, item in items.items():
+        least, left, right = 4 + math.ceil(4 * (size - 4) / 5), prose(size, 70), prose(1, 70)
+        for part in (item[:-1], item[:least], item[-least:], item[: least - 1]):
+            for text in map(edited, (part, left + part, part + right, left + part + right)):
+                own = [(len(corpus), *m) for m in every_window(text, [(size, edited(item))])]
+                assert len(own) == (len(part) >= least)
+                corpus.append((len(corpus), text))
+                expected += own
+    assert any(distance > MatchSettings().radius for *_, distance, _ in expected)
+    benchmark = table(spark, BENCHMARK, [(size, edited(item)) for size, item in items.items()])
+    found = rows(find_benchmark_items(documents(spark, corpus), benchmark))
+    assert sum(contaminated for _, contaminated, _ in found) == len(expected)
+    assert_same_rows([(n, *match.values()) for n, _, own in found for match in own], expected)
+
+
 def test_long_items_at_the_end_of_long_documents(spark):
     item, filler = prose(8, 600), prose(9, 50_000)
     corpus = [(1, edited(filler + item)), (2, edited(filler + item[:300])), (3, None), (3, None)]
@@ -111,7 +130,7 @@ def test_a_shingle_that_repeats_in_a_window_counts_once(spark):
     texts = [item * 2, refrain * 9, refrain * 5 + verse, refrain * 4 + verse[:20] + refrain * 2]
     corpus, items = list(enumerate(map(edited, texts))), [(1, edited(item))]
     found = rows(find_benchmark_items(documents(spark, corpus), table(spark, BENCHMARK, items)))
-    expected = [(n, *match) for n, text in corpus for match in every_window(text, 14, items)]
+    expected = [(n, *match) for n, text in corpus for match in every_window(text, items)]
     assert 0 < len(expected) < len(corpus)
     assert_same_rows([(n, *match.values()) for n, _, own in found for match in own], expected)
 

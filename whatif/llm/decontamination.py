@@ -1,10 +1,12 @@
 """Finding benchmark items in documents by the SimHash of item-sized windows.
 
-A window of as many words as an item matches it if
+A window of as many words as an item, or a whole text that has fewer, matches the item if it holds
+``min_percent`` of the weight of the item's distinct shingles. A shingle weighs less the more items
+have it, so an instruction that all items share proves little.
 
-- their SimHash fingerprints differ in at most ``radius`` bits, and
-- the window holds ``min_percent`` of the weight of the item's distinct shingles. A shingle weighs
-  less the more items have it, so an instruction that all items share proves little.
+Windows whose SimHash fingerprint is within ``radius`` bits of an item's are weighed first, which
+settles whole copies. A shortened or edited copy can lie further off, so an exact search follows for
+the other items that a document has a telling shingle of.
 
 Fingerprints are looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012). They are cut
 into blocks, and two that are within the radius have a block within ``radius // blocks`` bits. Items
@@ -48,7 +50,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 class MatchSettings:
     """What counts as a match, and how it is searched for.
 
-    The last three do not change the result. Tables made from the benchmark are broadcast up to
+    The last four do not change the result. Tables made from the benchmark are broadcast up to
     ``max_broadcast_rows`` and shuffled beyond. Without ``screen`` every window is fingerprinted.
     """
 
@@ -160,25 +162,39 @@ class _Benchmark:
         totals = self.shingles.groupBy("item").agg(
             F.sum("weight").alias("total"), F.max("weight").alias("heaviest")
         )
-        self.totals = totals.join(self.items.drop("words"), "item")
         fewest = F.floor(settings.min_percent * F.col("total") / (100 * F.col("heaviest")))
+        totals = totals.withColumn("min_hits", F.greatest(fewest, F.lit(1)))
+        self.totals = totals.join(self.items.drop("words"), "item")
         # There are at most as many sizes as the square root of twice the benchmark's words.
         self.sizes = (
             self.totals.groupBy("size")
-            .agg(F.min(F.greatest(fewest, F.lit(1))).alias("min_hits"), F.count("*").alias("n"))
+            .agg(F.min("min_hits").alias("min_hits"), F.count("*").alias("n"))
             .collect()
         )
         self.longest = max((row.size for row in self.sizes), default=1)
         self.hasher = _SimHasher(self.longest)
-
-    def with_shingles(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        """Join rows to the ``shingle``, ``item`` and ``weight`` of the items' distinct shingles."""
+        fingerprint = self.hasher.fingerprint(F.lit(0), F.col("size")).alias("item_print")
+        counted = self.hasher.running_counts(self.items, ["item", "size"])
+        self.prints = materialize(counted.select("item", "size", fingerprint))
+
+    def look_up(
+        self, rows: DataFrame, shingles: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join rows to a stored table with at most one row per item and ``shingle``."""
         if sum(row.size * row.n for row in self.sizes) <= self.settings.max_broadcast_rows:
-            return rows.join(F.broadcast(self.shingles), list(keys), how)
-        maybe_known, _ = split_by_keys(rows, self.shingles, "shingle")
-        known = self.shingles.select(*keys).distinct() if how == "left_semi" else self.shingles
+            return rows.join(F.broadcast(shingles), list(keys), how)
+        maybe_known, _ = split_by_keys(rows, shingles, "shingle")
+        known = shingles.select(*keys).distinct() if how == "left_semi" else shingles
         return lookup_join(materialize(maybe_known), known, keys, how)
 
+    def telling_shingles(self) -> DataFrame:
+        """The rarest shingles of each item: so many that all its others are too light to match."""
+        own = Window.partitionBy("item")
+        so_far = F.sum("weight").over(own.orderBy("weight", "shingle"))
+        tells = 100 * so_far >= self.settings.min_percent * F.sum("weight").over(own)
+        marked = self.shingles.withColumn("tells", tells)
+        return materialize(marked.where("tells").select("item", "shingle"))
+
     def hamming_index(self) -> DataFrame:
         """Each item under every ``probe`` that is within the per-block radius of one of its own."""
         blocks = self.settings.blocks
@@ -187,11 +203,8 @@ class _Benchmark:
             for n in range(self.settings.radius // blocks + 1)
             for flipped in combinations(range(FINGERPRINT_BITS // blocks), n)
         ]
-        fingerprint = self.hasher.fingerprint(F.lit(0), F.col("size"))
         index = (
-            self.hasher.running_counts(self.items, ["item", "size"])
-            .select("item", "size", fingerprint.alias("item_print"))
-            .withColumn("probe", F.explode(_block_probes("item_print", blocks)))
+            self.prints.withColumn("probe", F.explode(_block_probes("item_print", blocks)))
             .withColumn("flip", F.explode(literal_array(flips, "bigint")))
             .select("item", "item_print", F.col("probe").bitwiseXOR(F.col("flip")).alias("probe"))
         )
@@ -210,7 +223,7 @@ def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
     hits = words.withColumn("at", F.explode(_from_zero_to(F.size("words") - width)))
     hits = hits.select("key", "at", _shingle_at(F.col("at"), width).alias("shingle"))
     if benchmark.settings.screen:
-        hits = benchmark.with_shingles(hits, ["shingle"], "left_semi")
+        hits = benchmark.look_up(hits, benchmark.shingles, ["shingle"], "left_semi")
 
     own_tile = F.col("at") - F.col("at") % stride
     fewest_hits = min((row.min_hits for row in benchmark.sizes), default=1)
@@ -232,28 +245,63 @@ def _tiles(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
     )
 
 
-def _candidates(tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    """The pairs of a window and an item of its size whose fingerprints are within the radius."""
-    settings, start, size = benchmark.settings, F.col("start"), F.col("size")
-    sizes = literal_array(map(Row.asDict, benchmark.sizes), "struct<size int, min_hits int>")
-    n_hits = _window_sum("n_hits", start, size - settings.shingle_words + 1)
-    fingerprint = benchmark.hasher.fingerprint(start, size)
+def _counted(tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """Each ``tile`` with its ``offset`` and the running ``counts`` of its bits and hits."""
     is_hit = F.coalesce(F.get("hits", F.col("at")), F.lit(0))
     tiles = tiles.repartition(shuffle_partitions(tiles), "tile")
-    last_start = F.least(F.size("counts") - size, F.lit(benchmark.longest - 1))
-    distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
+    return benchmark.hasher.running_counts(tiles, ["tile", "offset"], n_hits=is_hit)
+
+
+def _windows(counted: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The ``start``, ``n_words`` and ``print`` of each row's windows for an item ``size``.
+
+    Only those with ``min_hits`` are made. A text shorter than the item is one window. In any other,
+    a window that the text's start or end cuts off lies within a full one, which holds no less.
+    """
+    start, n_words, length = F.col("start"), F.col("n_words"), F.size("counts")
+    fitted = F.when(F.col("offset") == 0, F.least("size", length)).otherwise(F.col("size"))
+    last_start = F.least(length - n_words, F.lit(benchmark.longest - 1))
+    n_hits = _window_sum("n_hits", start, n_words - benchmark.settings.shingle_words + 1)
     return (
-        benchmark.hasher.running_counts(tiles, ["tile"], n_hits=is_hit)
-        .select("*", F.inline(sizes))
+        counted.withColumn("n_words", fitted)
         .withColumn("start", F.explode(_from_zero_to(last_start)))
         .where(n_hits >= F.col("min_hits"))
-        .select("tile", "start", "size", fingerprint.alias("print"))
-        .withColumn("probe", F.explode(_block_probes("print", settings.blocks)))
+        .withColumn("print", benchmark.hasher.fingerprint(start, n_words))
+        .drop("counts")
+    )
+
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Pairs of a window and an item, with the ``distance`` of their fingerprints."""
+    distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
+    return pairs.select("tile", "start", "n_words", "item", distance.alias("distance"))
+
+
+def _near_candidates(tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The pairs of a window and an item whose fingerprints are within the radius."""
+    sizes = literal_array(map(Row.asDict, benchmark.sizes), "struct<size int, min_hits int>")
+    pairs = (
+        _windows(_counted(tiles, benchmark).select("*", F.inline(sizes)), benchmark)
+        .withColumn("probe", F.explode(_block_probes("print", benchmark.settings.blocks)))
         .join(benchmark.hamming_index(), "probe")
-        .where(distance <= settings.radius)
-        .select("tile", "start", "size", "item", distance.alias("distance"))
-        .distinct()
     )
+    return _candidates(pairs).where(F.col("distance") <= benchmark.settings.radius).distinct()
+
+
+def _open_candidates(tiles: DataFrame, settled: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The windows of each tile, however distant, for the items that it has a telling shingle of.
+
+    Pairs of a document ``key`` and an ``item`` that are ``settled`` are left out.
+    """
+    own = _distinct_shingles(benchmark.settings.shingle_words)
+    shingles = tiles.select("key", "tile", F.explode(own).alias("shingle"))
+    told = benchmark.look_up(shingles, benchmark.telling_shingles(), ["shingle"])
+    unsettled = told.join(settled, ["key", "item"], "left_anti")
+    pairs = materialize(unsettled.select("tile", "item").distinct())
+    items = benchmark.totals.select("item", "min_hits").join(benchmark.prints, "item")
+    counted = _counted(tiles.join(pairs, "tile", "left_semi"), benchmark)
+    wanted = counted.join(lookup_join(pairs, items, ["item"]), "tile")
+    return _candidates(_windows(wanted, benchmark))
 
 
 def _weigh(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
@@ -263,8 +311,8 @@ def _weigh(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark) -> Da
     A shingle counts from the first window that has it and not its previous occurrence, up to the
     window that starts with it.
     """
-    width, pair, at = benchmark.settings.shingle_words, ["tile", "item", "size"], F.col("at")
-    last_shingle = F.col("size") - width
+    width, pair, at = benchmark.settings.shingle_words, ["tile", "item", "n_words"], F.col("at")
+    last_shingle = F.col("n_words") - width
     shingles = (
         candidates.groupBy(pair)
         .agg(F.min("start").alias("first"), F.max("start").alias("last"))
@@ -276,7 +324,7 @@ def _weigh(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark) -> Da
     enters = F.struct(F.col("enters").alias("start"), F.col("weight").alias("change"))
     leaves = F.struct((at + 1).alias("start"), (-F.col("weight")).alias("change"))
     changes = (
-        benchmark.with_shingles(shingles, ["item", "shingle"], "inner")
+        benchmark.look_up(shingles, benchmark.shingles, ["item", "shingle"])
         .withColumn("enters", F.greatest(previous + 1, at - last_shingle))
         .select(*pair, F.inline(F.array(enters, leaves)))
     )
@@ -288,22 +336,27 @@ def _weigh(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark) -> Da
     )
 
 
+def _verify(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """The candidates that match, with their document's ``key`` and their item's ``total``."""
+    weighed = _weigh(materialize(candidates), tiles, benchmark).join(tiles, "tile")
+    first_word = (F.col("offset") + F.col("start")).alias("first_word")
+    placed = weighed.select("key", "item", first_word, "n_words", "distance", "held")
+    is_enough = 100 * F.col("held") >= benchmark.settings.min_percent * F.col("total")
+    return lookup_join(materialize(placed), benchmark.totals, ["item"]).where(is_enough)
+
+
 def _matches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per document ``key`` and item that it holds, the best window."""
     benchmark = _Benchmark(items, settings)
     tiles = _tiles(docs, benchmark)
-    weighed = _weigh(materialize(_candidates(tiles, benchmark)), tiles, benchmark)
-    first_word = (F.col("offset") + F.col("start")).alias("first_word")
-    placed = weighed.join(tiles, "tile").select("key", "item", first_word, "distance", "held")
-    verified = lookup_join(materialize(placed), benchmark.totals, ["item"])
-    window = F.struct(
-        "first_word",
-        F.col("size").alias("n_words"),
-        "distance",
-        (F.col("held") / F.col("total")).alias("similarity"),
-    )
+    near = _verify(_near_candidates(tiles, benchmark), tiles, benchmark)
+    # No window beyond the radius is better than one within it that holds the whole item.
+    settled = near.where(F.col("held") == F.col("total")).select("key", "item")
+    others = _verify(_open_candidates(tiles, settled, benchmark), tiles, benchmark)
+    similarity = (F.col("held") / F.col("total")).alias("similarity")
+    window = F.struct("first_word", "n_words", "distance", similarity)
     return materialize(
-        verified.where(100 * F.col("held") >= settings.min_percent * F.col("total"))
+        near.unionByName(others)
         .groupBy("key", "item", "item_id")
         .agg(F.min_by(window, F.struct(-F.col("held"), "distance", "first_word")).alias("best"))
         .select("key", "item_id", "best.*")
@@ -317,8 +370,8 @@ def find_benchmark_items(
 
     Returns per row ``doc_id``, whether it is ``contaminated``, and its ``matches``: per item that
     it holds, the ``first_word`` (from 0), ``n_words``, fingerprint ``distance`` and ``similarity``
-    of the most similar window; on a tie the nearest, then the first. A verbatim copy is always
-    found, an edited one if it stays within the radius.
+    of the most similar window; on a tie the nearest, then the first. Every copy that holds
+    enough of an item is found, be it verbatim, edited or cut short.
 
     Null and empty texts hold nothing. Items that are null or shorter than a shingle say too little
     to match anything, and items with the same words count as one, under the smallest id. Ids may be
