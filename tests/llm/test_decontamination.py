@@ -49,7 +49,7 @@ def words_of(text):
 
 
 def shingles(words):
-    return set(zip(*[words[n:] for n in range(5)]))
+    return set(zip(*[words[n:] for n in range(min(5, len(words)))]))
 
 
 def fingerprint(words):
@@ -59,7 +59,7 @@ def fingerprint(words):
 
 
 def every_window(text, items=ITEMS):
-    items = [(item_id, words_of(item)) for item_id, item in items if item_id not in range(10, 14)]
+    items = [(item_id, words_of(item)) for item_id, item in items if item_id not in (10, 11, 13)]
     n_items = Counter(shingle for _, item in items for shingle in shingles(item))
     words = words_of(text)
     for item_id, item in items:
@@ -116,6 +116,32 @@ def test_shortened_items_are_found_anywhere_and_at_any_distance(spark):
     assert_same_rows([(n, *match.values()) for n, _, own in found for match in own], expected)
 
 
+@pytest.mark.parametrize(
+    "items, texts, expected",
+    [
+        (
+            ["zork", "red blue", "one two three four", "?!"],
+            ["Zork", "a RED, blue red blue", "x one two three four", "one two three", "zorks ?!"],
+            [(0, 0, 0, 1), (1, 1, 1, 2), (2, 2, 1, 4)],
+        ),
+        (
+            ["小明有三个苹果，还剩几个？", "红色"],
+            ["请问小明有三个苹果，还剩几个呢", "abc红色的花", "小明有三个朋友"],
+            [(0, 0, 2, 11), (1, 1, 1, 2)],
+        ),
+    ],
+    ids=["few words", "no spaces"],
+)
+def test_items_with_few_spaces_are_found(spark, items, texts, expected):
+    # The items and texts are made up for this test.
+    benchmark = table(spark, BENCHMARK, list(enumerate(items)))
+    found = rows(find_benchmark_items(documents(spark, enumerate(texts)), benchmark))
+    assert_same_rows(
+        [(n, *match.values()) for n, _, own in found for match in own],
+        [(*match, 0, 1.0) for match in expected],
+    )
+
+
 def test_long_items_at_the_end_of_long_documents(spark):
     item, filler = prose(8, 600), prose(9, 50_000)
     corpus = [(1, edited(filler + item)), (2, edited(filler + item[:300])), (3, None), (3, None)]

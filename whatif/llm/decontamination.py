@@ -2,7 +2,8 @@
 
 A window of as many words as an item, or a whole text that has fewer, matches the item if it holds
 ``min_percent`` of the weight of the item's distinct shingles. A shingle weighs less the more items
-have it, so an instruction that all items share proves little.
+have it, so an instruction that all items share proves little. An item shorter than a shingle is one
+shingle of all its words, and is looked up as such.
 
 Windows whose SimHash fingerprint is within ``radius`` bits of an item's are weighed first, which
 settles whole copies. A shortened or edited copy can lie further off, so an exact search follows for
@@ -43,7 +44,13 @@ FINGERPRINT_BITS = 60
 # Counters of one of these widths are packed into longs, so that one addition counts several bits.
 _COUNTER_WIDTHS = (10, 12, 15, 20, 30)
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so each character is a word.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3000}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[{_LETTER}&&[^{_UNSPACED}]]+|[{_LETTER}]"
 
 
 @dataclass(frozen=True)
@@ -150,7 +157,11 @@ class _Benchmark:
         self.settings = settings
         distinct = benchmark.groupBy(_words()).agg(F.min("item_id").alias("item_id"))
         items = distinct.withColumns({"item": F.xxhash64("words"), "size": F.size("words")})
-        self.items = materialize(items.where(F.col("size") >= settings.shingle_words))
+        items = materialize(items.where(F.col("size") > 0))
+        is_short = F.col("size") < settings.shingle_words
+        self.items = items.where(~is_short)
+        self.short_items = items.where(is_short).withColumn("shingle", F.col("item")).drop("words")
+        self.short_sizes = self.short_items.groupBy("size").agg(F.count("*").alias("n")).collect()
 
         own = _distinct_shingles(settings.shingle_words)
         shingles = self.items.select("item", F.explode(own).alias("shingle"))
@@ -181,7 +192,8 @@ class _Benchmark:
         self, rows: DataFrame, shingles: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join rows to a stored table with at most one row per item and ``shingle``."""
-        if sum(row.size * row.n for row in self.sizes) <= self.settings.max_broadcast_rows:
+        n_words = sum(row.size * row.n for row in self.sizes + self.short_sizes)
+        if n_words <= self.settings.max_broadcast_rows:
             return rows.join(F.broadcast(shingles), list(keys), how)
         maybe_known, _ = split_by_keys(rows, shingles, "shingle")
         known = shingles.select(*keys).distinct() if how == "left_semi" else shingles
@@ -345,6 +357,25 @@ def _verify(candidates: DataFrame, tiles: DataFrame, benchmark: _Benchmark) -> D
     return lookup_join(materialize(placed), benchmark.totals, ["item"]).where(is_enough)
 
 
+def _short_matches(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """Per document ``key``, the first copy of each item that is shorter than a shingle."""
+    sizes = literal_array([row.size for row in benchmark.short_sizes], "int")
+    shingle = F.xxhash64(F.slice("words", F.col("at") + 1, F.col("size"))).alias("shingle")
+    shingles = (
+        docs.select(document_key(), _words())
+        .withColumn("size", F.explode(sizes))
+        .withColumn("at", F.explode(_from_zero_to(F.size("words") - F.col("size"))))
+        .select("key", "at", "size", shingle)
+    )
+    return (
+        benchmark.look_up(shingles, benchmark.short_items.drop("size"), ["shingle"])
+        .groupBy("key", "item", "item_id", F.col("size").alias("n_words"))
+        .agg(F.min("at").alias("first_word"))
+        .withColumns({"distance": F.lit(0), "similarity": F.lit(1.0)})
+        .drop("item")
+    )
+
+
 def _matches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per document ``key`` and item that it holds, the best window."""
     benchmark = _Benchmark(items, settings)
@@ -355,12 +386,15 @@ def _matches(docs: DataFrame, items: DataFrame, settings: MatchSettings) -> Data
     others = _verify(_open_candidates(tiles, settled, benchmark), tiles, benchmark)
     similarity = (F.col("held") / F.col("total")).alias("similarity")
     window = F.struct("first_word", "n_words", "distance", similarity)
-    return materialize(
+    matches = (
         near.unionByName(others)
         .groupBy("key", "item", "item_id")
         .agg(F.min_by(window, F.struct(-F.col("held"), "distance", "first_word")).alias("best"))
         .select("key", "item_id", "best.*")
     )
+    if benchmark.short_sizes:
+        matches = matches.unionByName(_short_matches(docs, benchmark))
+    return materialize(matches)
 
 
 def find_benchmark_items(
@@ -373,10 +407,10 @@ def find_benchmark_items(
     of the most similar window; on a tie the nearest, then the first. Every copy that holds
     enough of an item is found, be it verbatim, edited or cut short.
 
-    Null and empty texts hold nothing. Items that are null or shorter than a shingle say too little
-    to match anything, and items with the same words count as one, under the smallest id. Ids may be
-    null or repeat, and repeated rows each get the same result. No documents give no rows, and no
-    items give no matches. Other columns are ignored.
+    Null and empty texts hold nothing. An item shorter than a shingle matches only word for word,
+    and one without words never. Items with the same words count as one, under the smallest id. Ids
+    may be null or repeat, and repeated rows each get the same result. No documents give no rows,
+    and no items give no matches. Other columns are ignored.
     """
     matches = _matches(docs, benchmark, settings)
     match = F.struct(*matches.drop("key").columns)
