@@ -3,18 +3,20 @@
 The history is first reduced to *patterns*: its distinct combinations of features and label, each
 with its number of ``copies``. That takes one pass, and only the patterns are shuffled.
 
-MLlib draws each tree's bootstrap sample by partition number and row order. The patterns are
-therefore laid out again in a way that depends on their content alone, so the same rows give the
-same forest whatever the files, their order or the cluster.
-
-MLlib also keeps a few kilobytes per training row. Up to ``bootstrap_units`` rows, every copy is a
-row of its own and is drawn separately. Beyond that, copies of one pattern are bundled into weighted
-rows, which leaves that many plus at most one per pattern. Every outcome still counts; the bootstrap
-then draws bundles.
-
-A training row takes about 4 bytes per slot and 8 per tree: 2 KB for 200 trees, or 400 GB over the
-cluster at the default limit, on disk as far as memory is short. Jobs with several forests fit three
-at a time unless the session's ``spark.whatif.concurrentFits`` says otherwise.
+MLlib's own fit keeps about 4 bytes per slot and 8 per tree for every training row: 2 KB for 200
+trees, on disk as far as memory is short. It is therefore given at most 250,000 rows. A larger
+history is not expanded into rows at all. Its forest is grown by the same rules from counts over all
+its patterns (``whatif.model.growth``), which stores nothing per tree. Either way, the same rows
+give the same forest whatever the files, their order or the cluster.
+
+MLlib draws each tree's bootstrap sample by partition number and row order, so for it the patterns
+are laid out again in a way that depends on their content alone. Every copy is drawn separately,
+unless ``bootstrap_units`` is set low enough to bring a history within MLlib's share. Copies of one
+pattern are then bundled into weighted rows, which leaves that many plus at most one per pattern.
+Every outcome still counts; the bootstrap then draws bundles.
+
+Jobs with several forests fit three at a time unless the session's ``spark.whatif.concurrentFits``
+says otherwise.
 """
 
 import math
@@ -25,11 +27,13 @@ from datetime import date
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whatif.model.bootstrap import BinnedPatterns
 from whatif.model.forest import Forest, ForestSettings
+from whatif.model.growth import grow_forest
 from whatif.model.vocabulary import Vocabulary
 from whatif.schema import CASE_CATEGORY, LABEL
 from whatif.sources.scratch import materialize, scratch_scope
@@ -37,6 +41,9 @@ from whatif.sources.scratch import materialize, scratch_scope
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The most rows that MLlib fits itself, for which it keeps about 500 MB with 200 trees.
+_MAX_EXPANDED_ROWS = 250_000
+
 # A pattern with many copies is shuffled in pieces of this many rows, which spreads it over tasks.
 _ROWS_PER_PIECE = 250
 
@@ -100,6 +107,21 @@ def _weighted_rows(pieces: DataFrame, bundle: int) -> DataFrame:
     return rows.withColumn("weight", F.least("weight", F.lit(bundle)))
 
 
+def _grow_forests(
+    patterns: DataFrame, variants: Sequence[ForestSettings], vocabulary: Vocabulary
+) -> list[RandomForestClassificationModel]:
+    """A model per variant. Those with the same number of bins share one binned copy."""
+    spark = patterns.sparkSession
+    with scratch_scope(spark):
+        bins = {variant.max_bins for variant in variants}
+        binned = {n: BinnedPatterns.of(patterns, vocabulary, n) for n in bins}
+
+        def grow(settings: ForestSettings) -> RandomForestClassificationModel:
+            return grow_forest(binned[settings.max_bins], vocabulary, settings)
+
+        return concurrently(spark, grow, variants)
+
+
 def fit_forests(
     patterns: DataFrame,
     variants: Sequence[ForestSettings],
@@ -121,6 +143,10 @@ def fit_forests(
 
     bundle = math.ceil(total / shared.bootstrap_units)
     n_rows = min(total, total // bundle + n_patterns)
+    if n_rows > _MAX_EXPANDED_ROWS:
+        grown = zip(_grow_forests(patterns, variants, vocabulary), variants)
+        return [Forest(model, vocabulary, settings, as_of, total) for model, settings in grown]
+
     # Ordered with the option last, neighbouring rows take much the same paths through the trees.
     order = [*reversed(shared.features), LABEL]
     pieces = vocabulary.encode(_lay_out(patterns, order, n_rows, bundle))

@@ -70,14 +70,19 @@ class Vocabulary:
         indicators = [(name, value) for name, known in self.categories.items() for value in known]
         return indicators + [(name, None) for name in NUMBERS]
 
+    def with_indexes(self, rows: DataFrame) -> DataFrame:
+        """Add an ``_index`` column per category: the value's place, or else the first unused."""
+        for name, known in self.categories.items():
+            rows = _with_index(rows, name, known, index_column(name), len(known) + 1)
+        return rows
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector, and per category an ``_index`` and a ``_block`` column.
 
         An unknown value gets the index after the known ones. That last index has no slot, so the
         block stays all zero and every split on the column treats the value as "another one".
         """
-        for name, known in self.categories.items():
-            rows = _with_index(rows, name, known, index_column(name), len(known) + 1)
+        rows = self.with_indexes(rows)
         indexes = [index_column(name) for name in self.categories]
         blocks = [f"{SHORT_NAMES[name]}_block" for name in self.categories]
         stages = [
