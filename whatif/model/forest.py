@@ -6,13 +6,13 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whatif.model.leaves import LeafMasks, stored_nodes
 from whatif.model.vocabulary import MAX_SLOTS, Vocabulary
 from whatif.operators.encoding import index_column
 from whatif.operators.options import Offers, pair_with_options, per_option_list
@@ -72,8 +72,12 @@ class Forest:
     as_of: date
     training_rows: int
 
+    @cached_property
+    def _leaves(self) -> LeafMasks:
+        return LeafMasks(stored_nodes(SparkSession.active(), self.model), self.vocabulary)
+
     def predict(self, rows: DataFrame, **outputs: str) -> DataFrame:
-        """Walk the trees for every row, and add a column for each ``name=output`` given.
+        """Apply the trees to every row, and add a column for each ``name=output`` given.
 
         - ``p_relapse``: the probability of relapse, whichever number that class has;
         - ``predicted_label``: the most probable class, and ``prediction`` its number;
@@ -82,7 +86,7 @@ class Forest:
         - ``leaves``: the leaf reached in each tree, counted from the left.
         """
         labels = self.vocabulary.labels
-        shares = F.slice(vector_to_array(F.col("class_shares")), 1, len(labels))
+        shares = F.slice("class_shares", 1, len(labels))
         best = F.array_position(shares, F.array_max(shares)).cast("int") - 1
         unknown = [
             F.col(index_column(name)) == len(known)
@@ -94,23 +98,17 @@ class Forest:
             "prediction": best.cast("double"),
             "probabilities": shares,
             "has_unseen": reduce(operator.or_, unknown),
-            "leaves": vector_to_array(F.col("leaf_numbers")),
-        }
-        model = self.model
-        columns = {
-            model.probabilityCol: "class_shares",
-            model.leafCol: "leaf_numbers" if "leaves" in outputs.values() else "",
-            model.rawPredictionCol: "",
-            model.predictionCol: "",
+            "leaves": self._leaves.leaf_numbers(),
         }
-        return model.transform(self.vocabulary.encode(rows), columns).select(
+        indexed = self.vocabulary.with_indexes(rows)
+        return indexed.withColumn("class_shares", self._leaves.class_shares()).select(
             *rows.columns, *[available[output].alias(name) for name, output in outputs.items()]
         )
 
     def per_profile(self, rows: DataFrame | Offers, compute: AddColumns) -> DataFrame:
         """Add the columns that ``compute`` derives from the features of rows without nulls.
 
-        Walking hundreds of trees costs far more than a join, and the features have only so many
+        Applying hundreds of trees costs more than a join, and the features have only so many
         combinations. A large table is therefore computed once per distinct combination.
         """
         if isinstance(rows, Offers):

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whatif.model.forest import Forest
+from whatif.model.leaves import stored_nodes
 from whatif.operators.options import Offers
 from whatif.schema import RELAPSED, SHORT_NAMES
 from whatif.sources.literals import literal_array
-from whatif.sources.scratch import scratch_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,8 @@ class TreeNode:
 
 
 def read_trees(spark: SparkSession, forest: Forest) -> list[TreeNode]:
-    """The root of every tree. Python can reach the nodes only through MLlib's stored form."""
-    with scratch_scope(spark):
-        folder = scratch_folder(spark)
-        forest.model.save(folder)
-        # One row per node: fewer than 2^(depth + 1) for each tree.
-        stored = spark.read.parquet(f"{folder}/data").collect()
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
+    """The root of every tree."""
+    nodes = stored_nodes(spark, forest.model)
     slots, labels = forest.vocabulary.slots, forest.vocabulary.labels
 
     def build(tree_no: int, stored_id: int, node_no: int) -> TreeNode:
