@@ -7,18 +7,20 @@ pass therefore finds the same samples again, in any partitioning and after any r
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from whatif.model.vocabulary import Vocabulary
-from whatif.operators.counting import value_counts
+from whatif.operators.counting import per_value
 from whatif.operators.encoding import index_column
 from whatif.schema import NUMBERS
 from whatif.sources.scratch import materialize
@@ -33,10 +35,16 @@ Place = tuple[int, tuple[Step, ...]]
 _PIECE_COPIES = 64
 _DRAW_BITS = 16
 
+# A stored row holds at most this many pieces.
+_PIECES_PER_ROW = 64
+
 # A task holds this many pieces at a time, and hands on its counts in rows of this many.
 _BLOCK_ROWS = 100_000
 _COUNTS_PER_ROW = 8192
 
+# Columns are counted together while their bins and the classes have at most this many combinations.
+_JOINT_CELLS = 1024
+
 
 def _thresholds(counts: dict[float, int], bins: int) -> list[float]:
     """Points between neighbouring values that cut them into at most ``bins`` even parts."""
@@ -56,48 +64,184 @@ def _draw_frequencies() -> np.ndarray:
     return np.diff(np.rint(chances.cumsum(axis=1) * 2**_DRAW_BITS), prepend=0).astype(np.int32)
 
 
+def _counter(places: Sequence[Place], starts: list[int], n_classes: int) -> Callable:
+    """The work of one task: from blocks of pieces to its counts per place, bin and class.
+
+    A block is a list of arrays: keys, copies, classes, and the bins of each column. Most time goes
+    into adding a row's draws to a count. Rows are therefore added once per group of columns, to
+    their combination of bins, and each combination then to its own bins.
+    """
+    n_places, width, frequencies = len(places), starts[-1] * n_classes, _draw_frequencies()
+    widest_first = np.argsort(np.diff(starts))[::-1]
+    trees_at = defaultdict(list)
+    for n, (tree, steps) in enumerate(places):
+        trees_at[frozenset(steps)].append((n, np.uint64(tree)))
+    all_steps = frozenset().union(*trees_at)
+
+    # Local functions travel with the job, so executors need no copy of the package.
+    def combine(bins, labels):
+        """Per group each row's combination, and the pairs of a combination and a cell it is in."""
+        groups = []
+        for column in widest_first:
+            size, own = starts[column + 1] - starts[column], bins[column] - starts[column]
+            for n, (columns, codes) in enumerate([*groups, ([], labels.astype(np.intp))]):
+                codes, found = pd.factorize(codes * size + own)
+                if len(found) <= _JOINT_CELLS or not columns:
+                    groups[n : n + 1] = [([*columns, column], codes)]
+                    break
+        sizes, sources, cells = [], [], []
+        for columns, codes in groups:
+            examples = np.empty(codes.max() + 1, np.intp)
+            examples[codes] = np.arange(len(codes))
+            sources += [np.arange(len(examples)) + sum(sizes)] * len(columns)
+            cells += [bins[column][examples] * n_classes + labels[examples] for column in columns]
+            sizes.append(len(examples))
+        codes = [codes.astype(np.min_scalar_type(max(sizes))) for _, codes in groups]
+        return codes, sizes, np.hstack(sources), np.hstack(cells).astype(np.intp)
+
+    def add_block(block, draws, totals):
+        keys, copies, labels, *bins = block
+        keys, first_draw = keys.astype(np.uint64), (copies.astype(np.int64) - 1) << _DRAW_BITS
+        codes, sizes, sources, cells = combine(bins, labels)
+        everyone, passing = np.packbits(np.ones(len(keys), bool)), {}
+        for column, low, high, inside in all_steps:
+            in_range = (bins[column] >= low) & (bins[column] < high)
+            passing[column, low, high, inside] = np.packbits(in_range == inside)
+
+        for steps, trees in trees_at.items():
+            reached = reduce(np.bitwise_and, map(passing.get, steps), everyone)
+            rows = np.unpackbits(reached).view(bool).nonzero()[0]
+            if not len(rows):
+                continue
+            own_keys, own_first = keys[rows], first_draw[rows]
+            own_codes = [group[rows].astype(np.intp) for group in codes]
+            for n, tree in trees:
+                hashed = own_keys * tree
+                hashed >>= 64 - _DRAW_BITS
+                hashed = hashed.view(np.int64)
+                hashed += own_first
+                weights = draws.take(hashed).astype(float)
+                joint = [np.bincount(own, weights, size) for own, size in zip(own_codes, sizes)]
+                totals[n] += np.bincount(cells, np.concatenate(joint).take(sources), width)
+
+    def count_blocks(blocks):
+        outcomes = np.tile(np.arange(256, dtype=np.uint8), len(frequencies))
+        draws = outcomes.repeat(frequencies.ravel())
+        totals = np.zeros((n_places, width))
+        for block in blocks:
+            add_block(block, draws, totals)
+        return totals.astype(np.int64).reshape(n_places, starts[-1], n_classes)
+
+    return count_blocks
+
+
+def _renumbering(stored: Sequence[str], known: Sequence[str]) -> np.ndarray:
+    """The place in ``known`` of each stored value and then of any other; its length if absent."""
+    places = {value: n for n, value in enumerate(known)}
+    return np.array([places.get(value, len(known)) for value in (*stored, None)])
+
+
 @dataclass(frozen=True)
-class BinnedPatterns:
-    """Stored patterns, each feature as a bin. Bins are numbered through, column after column.
+class PackedPatterns:
+    """Patterns stored once for all forests that learn from them, each value by its number.
 
-    ``starts`` holds the first bin of each column, and then the number of all bins.
+    A row of ``table`` holds many ``pieces`` of one ``part``, each laid out as ``record``. Handing
+    them to Python one by one would take a third of every pass. ``number_counts`` has the rows per
+    part and value of the numeric features.
     """
 
     table: DataFrame
-    starts: list[int]
-    thresholds: dict[str, list[float]]
-    n_classes: int
+    record: np.dtype
+    values: Vocabulary
+    number_counts: list[Row]
 
     @classmethod
-    def of(cls, patterns: DataFrame, vocabulary: Vocabulary, max_bins: int) -> BinnedPatterns:
-        """From rows with ``copies`` that differ from each other in some other column."""
-        # One row per age in years and per value of the goal flag.
-        found = value_counts(patterns, NUMBERS, "copies").collect()
-        counts = defaultdict(dict)
-        for name, value, n_rows in found:
-            counts[name][float(value)] = n_rows
-        thresholds = {name: _thresholds(counts[name], max_bins) for name in NUMBERS}
-
-        bins = [F.col(index_column(name)).cast("int") for name in vocabulary.categories]
-        for name, cuts in thresholds.items():
-            passed = F.array(*[F.col(name) > cut for cut in cuts], F.lit(False))
-            bins.append(F.array_position(passed, False).cast("int") - 1)
-        sizes = [len(known) + 1 for known in (vocabulary.categories | thresholds).values()]
-        starts = list(accumulate(sizes, initial=0))
+    def of(
+        cls, patterns: DataFrame, vocabulary: Vocabulary, part_by: str | None = None
+    ) -> PackedPatterns:
+        """From rows with ``copies`` that differ from each other in some other column.
 
+        ``part_by`` is an integer column with few values, by which rows can later be left out.
+        """
         # As text, so that the width of an integer column does not change the samples.
         content = [F.col(name).cast("string") for name in patterns.columns if name != "copies"]
-        remaining = F.explode(F.sequence(F.col("copies"), F.lit(1), F.lit(-_PIECE_COPIES)))
-        binned = vocabulary.with_label_index(vocabulary.with_indexes(patterns)).select(
+        patterns = patterns.withColumn("part", F.col(part_by).cast("int") if part_by else F.lit(0))
+
+        # One row per part and age in years, and per part and value of the goal flag.
+        counts = per_value(patterns, NUMBERS, ["part"], n_rows=F.sum("copies")).collect()
+        numbers = {n: sorted({row.category for row in counts if row.feature == n}) for n in NUMBERS}
+        values = Vocabulary(vocabulary.categories | numbers, vocabulary.labels)
+        sizes = {index_column(name): len(known) for name, known in values.categories.items()}
+        sizes = {"label": len(values.labels)} | sizes
+        fields = [(name, np.min_scalar_type(size)) for name, size in sizes.items()]
+        record = np.dtype([("key", np.int64), ("copies", np.uint8), *fields])
+
+        numbered = values.with_label_index(values.with_indexes(patterns)).select(
+            "part",
             F.xxhash64(*content).alias("key"),
             "copies",
-            F.col("label").cast("int"),
-            *[(column + starts[n]).alias(f"bin_{n}") for n, column in enumerate(bins)],
+            *[F.col(name).cast("int") for name in sizes],
         )
-        pieces = binned.withColumn("copies", remaining).withColumns(
+        remaining = F.explode(F.sequence(F.col("copies"), F.lit(1), F.lit(-_PIECE_COPIES)))
+        pieces = numbered.withColumn("copies", remaining).withColumns(
             {"key": F.xxhash64("key", "copies"), "copies": F.least("copies", F.lit(_PIECE_COPIES))}
         )
-        return cls(materialize(pieces), starts, thresholds, max(len(vocabulary.labels), 2))
+
+        def pack(batches):
+            step = _PIECES_PER_ROW * record.itemsize
+            for batch in batches:
+                parts, *columns = (column.to_numpy() for column in batch.columns)
+                records = np.rec.fromarrays(columns, record)
+                for part in np.unique(parts):
+                    own = records[parts == part].tobytes()
+                    rows = [own[first : first + step] for first in range(0, len(own), step)]
+                    yield pa.record_batch({"part": np.full(len(rows), part), "pieces": rows})
+
+        packed = pieces.mapInArrow(pack, "part int, pieces binary")
+        return cls(materialize(packed), record, values, counts)
+
+    def without(self, part: int) -> PackedPatterns:
+        """The patterns of all other parts. Nothing is stored again."""
+        counts = [row for row in self.number_counts if row.part != part]
+        return replace(self, table=self.table.where(F.col("part") != part), number_counts=counts)
+
+    def binned(self, vocabulary: Vocabulary, max_bins: int) -> BinnedPatterns:
+        """The patterns as a forest with this vocabulary and number of bins sees them."""
+        counts = defaultdict(Counter)
+        for _, name, value, n_rows in self.number_counts:
+            counts[name][float(value)] += n_rows
+        thresholds = {name: _thresholds(counts[name], max_bins) for name in NUMBERS}
+        sizes = [len(known) + 1 for known in (vocabulary.categories | thresholds).values()]
+        starts = list(accumulate(sizes, initial=0))
+
+        stored = self.values.categories
+        bins = [_renumbering(stored[name], known) for name, known in vocabulary.categories.items()]
+        bins += [np.searchsorted(thresholds[name], [*map(float, stored[name])]) for name in NUMBERS]
+        lookups = [_renumbering(self.values.labels, vocabulary.labels)]
+        lookups += [(own + start).astype(np.int32) for own, start in zip(bins, starts)]
+        n_classes = max(len(vocabulary.labels), 2)
+        return BinnedPatterns(self.table, self.record, lookups, starts, thresholds, n_classes)
+
+
+@dataclass(frozen=True)
+class BinnedPatterns:
+    """Stored patterns, each feature as a bin. Bins are numbered through, column after column.
+
+    ``starts`` holds the first bin of each column, and then the number of all bins. ``lookups``
+    turn a record's numbers into its class and its bins.
+    """
+
+    table: DataFrame
+    record: np.dtype
+    lookups: list[np.ndarray]
+    starts: list[int]
+    thresholds: dict[str, list[float]]
+    n_classes: int
+
+    @classmethod
+    def of(cls, patterns: DataFrame, vocabulary: Vocabulary, max_bins: int) -> BinnedPatterns:
+        """From rows with ``copies`` that differ from each other in some other column."""
+        return PackedPatterns.of(patterns, vocabulary).binned(vocabulary, max_bins)
 
     @property
     def counts_per_node(self) -> int:
@@ -108,46 +252,17 @@ class BinnedPatterns:
 
         What tasks hold, shuffle and return is set by the number of nodes and not by the rows.
         """
-        n_bins, n_classes, width = self.starts[-1], self.n_classes, self.counts_per_node
-        n_places, frequencies = len(places), _draw_frequencies()
-        trees_at = defaultdict(list)
-        for n, (tree, steps) in enumerate(places):
-            trees_at[frozenset(steps)].append((n, np.uint64(tree)))
+        count_blocks = _counter(places, self.starts, self.n_classes)
+        record, lookups = self.record, self.lookups
 
-        # Local functions travel with the job, so executors need no copy of the package.
         def blocks(batches):
-            held = []
-            for batch in batches:
-                held.append(batch)
-                if sum(map(len, held)) >= _BLOCK_ROWS:
-                    yield pa.Table.from_batches(held)
-                    held = []
-            if held:
-                yield pa.Table.from_batches(held)
+            rows = (row.as_py() for batch in batches for row in batch["pieces"])
+            while held := b"".join(islice(rows, _BLOCK_ROWS // _PIECES_PER_ROW)):
+                keys, copies, *numbers = (np.frombuffer(held, record)[n] for n in record.names)
+                yield keys, copies, *map(np.take, lookups, numbers)
 
         def count_partition(batches):
-            outcomes = np.tile(np.arange(256, dtype=np.uint8), len(frequencies))
-            draws = outcomes.repeat(frequencies.ravel())
-            totals = np.zeros((n_places, width))
-            for block in blocks(batches):
-                keys, copies, labels, *bins = (column.to_numpy() for column in block.columns)
-                keys, first_draw = keys.view(np.uint64), (copies - 1) << _DRAW_BITS
-                cells = (np.stack(bins) * n_classes + labels).astype(np.min_scalar_type(width))
-                bins = np.stack(bins).astype(np.min_scalar_type(n_bins))
-                for steps, trees in trees_at.items():
-                    reached = np.ones(len(keys), bool)
-                    for column, low, high, inside in steps:
-                        in_range = (bins[column] >= low) & (bins[column] < high)
-                        reached &= in_range if inside else ~in_range
-                    rows = reached.nonzero()[0]
-                    own_keys, own_first = keys.take(rows), first_draw.take(rows)
-                    own_cells = cells.take(rows, axis=1).astype(np.intp)
-                    for n, tree in trees if len(rows) else ():
-                        hashed = (own_keys * tree >> (64 - _DRAW_BITS)).view(np.int64)
-                        weights, total = draws.take(own_first + hashed).astype(float), totals[n]
-                        for column in own_cells:
-                            total += np.bincount(column, weights, width)
-            flat = totals.ravel().astype(np.int64)
+            flat = count_blocks(blocks(batches)).ravel()
             firsts = range(0, len(flat), _COUNTS_PER_ROW)
             parts = [flat[first : first + _COUNTS_PER_ROW].tobytes() for first in firsts]
             yield pa.record_batch({"first": firsts, "counts": parts})
@@ -160,4 +275,4 @@ class BinnedPatterns:
         partial = self.table.mapInArrow(count_partition, schema)
         summed = sorted(partial.groupBy("first").applyInArrow(add_up, schema).collect())
         flat = np.frombuffer(b"".join(row.counts for row in summed), np.int64)
-        return flat.reshape(n_places, n_bins, n_classes)
+        return flat.reshape(len(places), self.starts[-1], self.n_classes)
