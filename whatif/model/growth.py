@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -97,13 +98,13 @@ def _divide(node: _Node, counts: np.ndarray, slots: list[list[_Split]]) -> None:
     node.split, node.gain, node.children = splits[best], float(gains[best]), (child(0), child(1))
 
 
-def _prune(node: _Node) -> None:
-    """Undo, from the bottom up, each split into two leaves with the same most frequent class."""
-    for child in node.children:
-        _prune(child)
-    if not any(child.children for child in node.children):
-        if len({child.classes.argmax() for child in node.children}) == 1:
-            node.split, node.gain, node.children = None, -1.0, ()
+def _pruned(node: _Node, depth: int) -> _Node:
+    """A copy down to ``depth``, without splits into two leaves of the same most frequent class."""
+    children = tuple(_pruned(child, depth - 1) for child in node.children if depth > 0)
+    predictions = {child.classes.argmax() for child in children}
+    if len(predictions) > 1 or any(child.children for child in children):
+        return replace(node, children=children)
+    return replace(node, split=None, gain=-1.0, children=())
 
 
 def _stored_nodes(node: _Node, own_id: int = 0) -> list[tuple]:
@@ -152,26 +153,34 @@ def _as_model(
         return RandomForestClassificationModel.load(path)
 
 
-def grow_forest(
-    binned: BinnedPatterns, vocabulary: Vocabulary, settings: ForestSettings
-) -> RandomForestClassificationModel:
+def grow_forests(
+    binned: BinnedPatterns, vocabulary: Vocabulary, variants: Sequence[ForestSettings]
+) -> dict[ForestSettings, RandomForestClassificationModel]:
     """Grow all trees side by side, with about one pass over the patterns per level.
 
+    The variants differ only in size and depth. A smaller forest has the first trees of a larger one
+    and a shallower tree is the top of a deeper one, so each tree is grown once for all of them.
+
     Only the smaller child of a split is counted. The other has what is left of its parent's counts.
     """
-    if settings.num_trees < 1 or settings.max_bins < 2:
+    if any(variant.num_trees < 1 or variant.max_bins < 2 for variant in variants):
         raise ValueError("a forest needs at least one tree and two bins")
     slots = _splits_by_slot(binned, vocabulary)
     per_pass = max(_COUNTS_PER_PASS // binned.counts_per_node, 1)
-    random = np.random.default_rng(settings.seed % 2**64)
-    trees = [2 * int(n) + 1 for n in random.integers(2**63, size=settings.num_trees)]
+    random = np.random.default_rng(variants[0].seed % 2**64)
+    n_trees = max(variant.num_trees for variant in variants)
+    trees = [2 * int(n) + 1 for n in random.integers(2**63, size=n_trees)]
+    depths = {
+        tree: max(variant.max_depth for variant in variants if n < variant.num_trees)
+        for n, tree in enumerate(trees)
+    }
     roots: list[_Node] = []
     waiting: list[tuple[_Node, _Node, np.ndarray]] = []
 
     def visit(node: _Node, counts: np.ndarray) -> None:
-        if len(node.steps) < settings.max_depth:
+        if len(node.steps) < depths[node.tree]:
             _divide(node, counts, slots)
-        if node.children and len(node.steps) + 1 < settings.max_depth:
+        if node.children and len(node.steps) + 1 < depths[node.tree]:
             smaller, larger = sorted(node.children, key=lambda child: child.classes.sum())
             waiting.append((smaller, larger, counts))
 
@@ -189,6 +198,8 @@ def grow_forest(
                 visit(smaller, counts)
                 visit(larger, of_both - counts)
 
-    for root in roots:
-        _prune(root)
-    return _as_model(binned.table.sparkSession, roots, len(slots), settings)
+    def model(settings: ForestSettings) -> RandomForestClassificationModel:
+        own = [_pruned(root, settings.max_depth) for root in roots[: settings.num_trees]]
+        return _as_model(binned.table.sparkSession, own, len(slots), settings)
+
+    return {variant: model(variant) for variant in variants}

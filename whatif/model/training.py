@@ -20,6 +20,7 @@ says otherwise.
 """
 
 import math
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -31,9 +32,9 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whatif.model.bootstrap import BinnedPatterns
+from whatif.model.bootstrap import PackedPatterns
 from whatif.model.forest import Forest, ForestSettings
-from whatif.model.growth import grow_forest
+from whatif.model.growth import grow_forests
 from whatif.model.vocabulary import Vocabulary
 from whatif.schema import CASE_CATEGORY, LABEL
 from whatif.sources.scratch import materialize, scratch_scope
@@ -110,16 +111,19 @@ def _weighted_rows(pieces: DataFrame, bundle: int) -> DataFrame:
 def _grow_forests(
     patterns: DataFrame, variants: Sequence[ForestSettings], vocabulary: Vocabulary
 ) -> list[RandomForestClassificationModel]:
-    """A model per variant. Those with the same number of bins share one binned copy."""
+    """A model per variant. Those with the same bins and seed share their trees."""
     spark = patterns.sparkSession
+    families = defaultdict(list)
+    for variant in variants:
+        families[variant.max_bins, variant.seed].append(variant)
     with scratch_scope(spark):
-        bins = {variant.max_bins for variant in variants}
-        binned = {n: BinnedPatterns.of(patterns, vocabulary, n) for n in bins}
+        packed = PackedPatterns.of(patterns, vocabulary)
 
-        def grow(settings: ForestSettings) -> RandomForestClassificationModel:
-            return grow_forest(binned[settings.max_bins], vocabulary, settings)
+        def grow(family: list[ForestSettings]) -> dict:
+            return grow_forests(packed.binned(vocabulary, family[0].max_bins), vocabulary, family)
 
-        return concurrently(spark, grow, variants)
+        models = ChainMap(*concurrently(spark, grow, families.values()))
+    return [models[variant] for variant in variants]
 
 
 def fit_forests(
