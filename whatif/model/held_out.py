@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whatif.functions.nulls import all_present
+from whatif.model.bootstrap import PackedPatterns
 from whatif.model.forest import Forest, ForestSettings
-from whatif.model.training import common_cases, count_patterns, fit_forests, pool_cases
-from whatif.model.vocabulary import Vocabulary
-from whatif.operators.counting import value_counts
+from whatif.model.training import common_cases, count_patterns, fit_forests, is_large, pool_cases
+from whatif.model.vocabulary import MAX_SLOTS, Vocabulary
+from whatif.operators.counting import per_value, value_counts
 from whatif.operators.holdout import (
     distinct_subjects,
     fold_of,
@@ -158,8 +159,8 @@ def hold_out_cohort(
 class FoldTrainer:
     """Trains, for any fold of people, a forest on the outcomes of all other folds.
 
-    The history is counted once for all folds. Each forest has its own vocabulary, so not even the
-    order of its slots or classes depends on the people that it scores.
+    The history is counted and stored once for all folds. Each forest has its own vocabulary and
+    bins, so not even the order of its slots or classes depends on the people that it scores.
     """
 
     def __init__(self, outcomes: DataFrame, settings: ForestSettings, as_of: date, folds: int):
@@ -169,11 +170,25 @@ class FoldTrainer:
         pooled = pool_cases(outcomes, common_cases(outcomes, settings))
         self.patterns = count_patterns(pooled, settings, by=["fold"])
         self._subjects = materialize(outcomes.select("subject_id", "fold").distinct())
+        columns = [*settings.categories, LABEL]
+        counts = per_value(self.patterns, columns, ["fold"], n_rows=F.sum("copies"))
+        self._counts = materialize(counts)
+        self._packed = None
+        # The folds together may have more values than a vocabulary takes. Each then packs its own.
+        if is_large(self.patterns) and self._counts.count() <= MAX_SLOTS:
+            self._packed = PackedPatterns.of(self.patterns, self._vocabulary(self._counts), "fold")
+
+    def _vocabulary(self, counts: DataFrame) -> Vocabulary:
+        totals = counts.groupBy("feature", "category").agg(F.sum("n_rows").alias("n_rows"))
+        return Vocabulary.from_counts(totals, self.settings.categories)
 
     def forest_for(self, fold: int, to_score: DataFrame) -> Forest:
         """The fold's forest, after checking that it learns from no subject in ``to_score``."""
         other_folds = F.col("fold") != fold
         require_disjoint(self._subjects.where(other_folds), to_score)
-        (forest,) = fit_forests(self.patterns.where(other_folds), [self.settings], self.as_of)
+        patterns = self.patterns.where(other_folds)
+        vocabulary = self._vocabulary(self._counts.where(other_folds))
+        packed = self._packed and self._packed.without(fold)
+        (forest,) = fit_forests(patterns, [self.settings], self.as_of, vocabulary, packed)
         log.info("fold %d: trained on %d rows", fold, forest.training_rows)
         return forest

@@ -89,6 +89,11 @@ def count_patterns(rows: DataFrame, settings: ForestSettings, by: Sequence[str]
     return materialize(grouped.agg(F.count("*").alias("copies")))
 
 
+def is_large(patterns: DataFrame) -> bool:
+    """Whether the patterns stand for more rows than MLlib fits one by one."""
+    return (patterns.agg(F.sum("copies")).first()[0] or 0) > _MAX_EXPANDED_ROWS
+
+
 def _lay_out(patterns: DataFrame, columns: Sequence[str], n_rows: int, bundle: int) -> DataFrame:
     """Cut patterns into pieces of bounded size, partitioned by their content."""
     partitions = _PARTITION_STEP * math.ceil(n_rows / (_PARTITION_STEP * _PARTITION_ROWS))
@@ -109,7 +114,10 @@ def _weighted_rows(pieces: DataFrame, bundle: int) -> DataFrame:
 
 
 def _grow_forests(
-    patterns: DataFrame, variants: Sequence[ForestSettings], vocabulary: Vocabulary
+    patterns: DataFrame,
+    variants: Sequence[ForestSettings],
+    vocabulary: Vocabulary,
+    packed: PackedPatterns | None,
 ) -> list[RandomForestClassificationModel]:
     """A model per variant. Those with the same bins and seed share their trees."""
     spark = patterns.sparkSession
@@ -117,7 +125,7 @@ def _grow_forests(
     for variant in variants:
         families[variant.max_bins, variant.seed].append(variant)
     with scratch_scope(spark):
-        packed = PackedPatterns.of(patterns, vocabulary)
+        packed = packed or PackedPatterns.of(patterns, vocabulary)
 
         def grow(family: list[ForestSettings]) -> dict:
             return grow_forests(packed.binned(vocabulary, family[0].max_bins), vocabulary, family)
@@ -131,11 +139,12 @@ def fit_forests(
     variants: Sequence[ForestSettings],
     as_of: date,
     vocabulary: Vocabulary | None = None,
+    packed: PackedPatterns | None = None,
 ) -> list[Forest]:
     """One forest per variant, all from one encoding of the patterns.
 
     The variants may differ in size, depth, bins and seed. The vocabulary is that of the patterns
-    unless a wider one is given.
+    unless a wider one is given. ``packed`` holds the same patterns, if they are stored already.
     """
     shared = variants[0]
     if len({(variant.min_case_share, variant.bootstrap_units) for variant in variants}) > 1:
@@ -148,7 +157,7 @@ def fit_forests(
     bundle = math.ceil(total / shared.bootstrap_units)
     n_rows = min(total, total // bundle + n_patterns)
     if n_rows > _MAX_EXPANDED_ROWS:
-        grown = zip(_grow_forests(patterns, variants, vocabulary), variants)
+        grown = zip(_grow_forests(patterns, variants, vocabulary, packed), variants)
         return [Forest(model, vocabulary, settings, as_of, total) for model, settings in grown]
 
     # Ordered with the option last, neighbouring rows take much the same paths through the trees.
