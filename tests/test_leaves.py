@@ -6,11 +6,13 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import physical_plan, rows
 from whatif.model import training
 from whatif.model.forest import ForestSettings
 from whatif.operators.model_input import usable_outcomes
+from whatif.operators.options import Offers
 from whatif.schema import FEATURES, REPORTING_DATE
+from whatif.sources.scratch import materialize
 from whatif.sources.tables import Tables
 
 
@@ -29,3 +31,19 @@ def test_scores_equal_mllibs_without_a_walk_per_row(spark, small, monkeypatch, e
     monkeypatch.setattr(type(model), "transform", Mock(side_effect=AssertionError))
     found = forest.predict(partly_unseen, shares="probabilities", leaves="leaves")
     assert sorted(rows(found)) == expected
+
+
+def test_scores_are_stored_and_joined_only_where_features_repeat(spark, small, large_table_plans):
+    tables = Tables(spark, small)
+    outcomes = usable_outcomes(tables["outcome_history"], REPORTING_DATE)
+    forest = training.train(outcomes, ForestSettings(num_trees=5), REPORTING_DATE)
+    once = materialize(outcomes.select(*FEATURES).dropDuplicates(["residence_id", "age"]))
+    often = once.crossJoin(spark.range(5)).drop("id")
+
+    def offers(profiles):
+        return Offers(profiles.drop("option_id"), tables["intervention_options"])
+
+    for distinct, repeated in [(once, often), (offers(once), offers(often))]:
+        direct, joined = forest.score(distinct), forest.score(repeated)
+        assert "Join" not in physical_plan(direct) and "Join" in physical_plan(joined)
+        assert sorted(rows(joined, *direct.columns)) == sorted(rows(direct) * 5) != []

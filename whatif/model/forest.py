@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,17 @@ DEFAULT_SETTINGS = ForestSettings()
 
 AddColumns = Callable[[DataFrame], DataFrame]
 
+# Storing and joining one forest's scores pays from this many rows per combination of features.
+_REPEATS_WORTH_A_JOIN = 2
+
+
+def _repeats_rarely(rows: DataFrame, features: Sequence[str], min_repeats: float) -> bool:
+    """Whether a combination of features has, by an estimate, fewer rows than that on average."""
+    if min_repeats <= 1:
+        return False
+    profiles = F.approx_count_distinct(F.xxhash64(*features))
+    return rows.agg(F.count("*") < min_repeats * profiles).first()[0]
+
 
 def _join_computed(rows: DataFrame, features: Sequence[str], compute: AddColumns) -> DataFrame:
     profiles = use_all_cores(rows.select(*features).distinct(), *features)
@@ -105,24 +116,32 @@ class Forest:
             *rows.columns, *[available[output].alias(name) for name, output in outputs.items()]
         )
 
-    def per_profile(self, rows: DataFrame | Offers, compute: AddColumns) -> DataFrame:
+    def per_profile(
+        self, rows: DataFrame | Offers, compute: AddColumns, min_repeats: float = 1
+    ) -> DataFrame:
         """Add the columns that ``compute`` derives from the features of rows without nulls.
 
         Applying hundreds of trees costs more than a join, and the features have only so many
-        combinations. A large table is therefore computed once per distinct combination.
+        combinations. A large table is therefore computed once per distinct combination, unless it
+        has fewer than ``min_repeats`` rows for each. The result is the same either way.
         """
         if isinstance(rows, Offers):
-            return self._per_offer(rows, compute)
+            return self._per_offer(rows, compute, min_repeats)
         if is_small(rows):
             return compute(use_all_cores(rows))
-        return _join_computed(rereadable(rows), self.settings.features, compute)
+        rows = rereadable(rows)
+        if _repeats_rarely(rows, self.settings.features, min_repeats):
+            return compute(use_all_cores(rows))
+        return _join_computed(rows, self.settings.features, compute)
 
-    def _per_offer(self, offers: Offers, compute: AddColumns) -> DataFrame:
+    def _per_offer(self, offers: Offers, compute: AddColumns, min_repeats: float) -> DataFrame:
         """Join the results of all options as one list, so that only situations are shuffled."""
         if is_small(offers.situations):
             return compute(pair_with_options(use_all_cores(offers.situations), offers.options))
         situations = rereadable(offers.situations)
         features = [name for name in self.settings.features if name != "option_id"]
+        if _repeats_rarely(situations, features, min_repeats):
+            return compute(pair_with_options(use_all_cores(situations), offers.options))
 
         def for_options(options: DataFrame) -> DataFrame:
             def list_results(profiles: DataFrame) -> DataFrame:
@@ -138,7 +157,7 @@ class Forest:
     def score(self, rows: DataFrame | Offers, *extras: str) -> DataFrame:
         """Add ``p_relapse``, ``predicted_label`` and any further outputs of ``predict``."""
         outputs = {name: name for name in ("p_relapse", "predicted_label", *extras)}
-        return self.per_profile(rows, lambda profiles: self.predict(profiles, **outputs))
+        return self.per_profile(rows, partial(self.predict, **outputs), _REPEATS_WORTH_A_JOIN)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees in MLlib's format, and then the rest as one JSON document."""
