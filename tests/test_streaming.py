@@ -1,5 +1,7 @@
 """Streams that arrive in shuffled parts, stop, crash and resume must end like one clean run."""
 
+import gzip
+import json
 import os
 import random
 import time
@@ -181,3 +183,19 @@ def test_each_request_is_answered_once_with_its_persons_scores(
     expected = [(n, *score) for n, person in requests for score in population if score[0] == person]
     assert expected
     assert sorted(run_with_a_crash(run, deliveries, monkeypatch)) == sorted(expected)
+
+
+def test_answers_are_compressed_json_lines_that_can_follow_plain_ones(spark, tmp_path):
+    deliveries = Deliveries(tmp_path / "in", ["score_requests"])
+    options = {"settings": ForestSettings(num_trees=3, max_depth=1), "folds": 2, "out": tmp_path}
+    deliveries.deliver(0)
+    stream_score_requests(spark, deliveries.folder, compression="none", **options)
+    deliveries.deliver(1)
+    deliveries.deliver(2)
+    answers = stream_score_requests(spark, deliveries.folder, **options)
+
+    plain = b"".join(map(Path.read_bytes, tmp_path.glob("answers/batch=0/*.json")))
+    packed = b"".join(map(Path.read_bytes, tmp_path.glob("answers/batch=1/*.json.gz")))
+    assert plain and 0 < len(packed) < len(gzip.decompress(packed)) / 2
+    lines = (plain + gzip.decompress(packed)).splitlines()
+    assert sorted(tuple(json.loads(line).values()) for line in lines) == sorted(rows(answers))

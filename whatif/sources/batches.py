@@ -5,7 +5,7 @@ batch. A job that stops halfway and repeats its last batch therefore neither los
 Each table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,7 @@ class AppendTable:
     """A table that is the union of its complete batches.
 
     A batch has a subfolder per value of the ``partition_by`` columns, which filters can skip.
+    ``write_options`` go to Spark's writer. Batches may differ in their compression.
     """
 
     def __init__(
@@ -35,12 +36,14 @@ class AppendTable:
         schema: T.StructType,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        write_options: Mapping[str, str | int] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.file_format = file_format
         self.partition_by = list(partition_by)
+        self.write_options = dict(write_options or {})
         self._written: set[int] = set()
 
     def batches(self) -> list[int]:
@@ -57,6 +60,7 @@ class AppendTable:
             # Few files per subfolder, but several tasks for one that is large.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer = writer.options(**self.write_options)
         writer.save(f"{self.path}/batch={batch}", mode="overwrite", partitionOverwriteMode="static")
         self._written.add(batch)
 

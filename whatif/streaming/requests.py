@@ -33,6 +33,9 @@ _ANSWERS = struct_of(
     request_id=LONG, subject_id=LONG, case_id=LONG, score=INT, option_id=LONG, p_relapse=DOUBLE
 )
 
+# A compressed file cannot be split, so this bounds what one task reads.
+_ANSWERS_PER_FILE = 1_000_000
+
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """Each request of a stream once, however late it comes again, with the id that it names.
@@ -132,6 +135,7 @@ def stream_score_requests(
     as_of: date = REPORTING_DATE,
     settings: ForestSettings = DEFAULT_SETTINGS,
     folds: int = FOLDS,
+    compression: str = "gzip",
     out: str | None = None,
     pace: Pace = ALL_AVAILABLE,
 ) -> DataFrame:
@@ -139,11 +143,15 @@ def stream_score_requests(
 
     One forest per fold of people is saved in ``fold_forests`` before any request is read. A person
     is always scored by the forest that never saw their fold, so no request waits for training.
+
+    Answers are kept for good and mostly repeat their field names, so the files are compressed
+    unless ``compression`` is ``"none"``. A stream can be resumed with another choice.
     """
     tables, outputs = Tables.of(spark, data), Outputs(spark, out)
     register = Register.of(tables)
     forests = _fold_forests(tables, outputs, settings, as_of, folds)
-    answers = AppendTable(spark, outputs.path("answers"), _ANSWERS, file_format="json")
+    options = {"compression": compression, "maxRecordsPerFile": _ANSWERS_PER_FILE}
+    answers = AppendTable(spark, outputs.path("answers"), _ANSWERS, "json", write_options=options)
 
     def store(requests: DataFrame, batch: int) -> None:
         answers.write(answer_requests(requests, register, forests, as_of), batch)
