@@ -46,3 +46,37 @@ def test_a_row_is_not_added_up_once_per_column(monkeypatch):
     monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
     counted(pieces(n_rows, starts), starts, [(TREE, ())])
     assert n_rows < sum(len(call.args[0]) for call in np.bincount.call_args_list) < 3 * n_rows
+
+
+@pytest.mark.parametrize("starts", [[0, 1, 2], [0, 300, 310, 330, 370]])
+def test_trees_counted_together_have_the_counts_of_each_alone(starts):
+    columns = pieces(100_000, starts)
+    # The most copies, all in one class, give the largest sums that a block can have.
+    columns[1][:], columns[2][:] = bootstrap._PIECE_COPIES, 0
+    paths = [(), ((0, 0, 1, True),), ((0, 0, 20, True),)]
+    places = [(TREE + 2 * n, steps) for steps in paths for n in range(5)]
+    alone = [counted(columns, starts, [place])[0] for place in places]
+    assert np.array_equal(counted(columns, starts, places), alone)
+    assert 255 * bootstrap._BLOCK_ROWS < bootstrap._PAIR_BASE <= 2**26
+
+
+@pytest.mark.parametrize("n_values", [1, 15])
+def test_a_small_node_and_its_sibling_add_up_to_their_parent(n_values):
+    starts = [0, 300, 310, 330, 370]
+    paths = [(), ((0, 0, n_values, True),), ((0, 0, n_values, False),)]
+    whole, small, rest = counted(pieces(50_003, starts), starts, [(TREE, steps) for steps in paths])
+    assert small.any() and np.array_equal(small + rest, whole)
+
+
+def test_shared_and_small_nodes_take_fewer_additions(monkeypatch):
+    starts = [0, 300, 310, 330, 370]
+    columns = pieces(50_000, starts)
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+
+    def additions(*places):
+        np.bincount.reset_mock()
+        counted(columns, starts, places)
+        return sum(len(call.args[0]) for call in np.bincount.call_args_list)
+
+    assert additions((TREE, ()), (TREE + 2, ())) == additions((TREE, ()))
+    assert additions((TREE, ((0, 0, 1, True),))) == 4 * np.count_nonzero(columns[3] == 0)

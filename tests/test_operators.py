@@ -15,7 +15,7 @@ from whatif.operators import options, partitioning
 from whatif.operators.as_of import as_of_join
 from whatif.operators.components import linked_groups
 from whatif.operators.counting import distinct_estimates, frequent_values
-from whatif.operators.encoding import CategoryIndex
+from whatif.operators.encoding import CategoryIndex, listed_index
 from whatif.operators.holdout import LeakageError, fold_of, require_disjoint
 from whatif.operators.metrics import prediction_quality
 from whatif.operators.partitioning import lookup_join, many_to_many_join, split_by_keys
@@ -350,3 +350,13 @@ def test_strict_birth_dates_fail_and_name_the_column(spark, awkward):
 def test_ages_can_be_taken_on_any_day(spark, awkward):
     ages = subject_ages(spark, awkward, as_of=date(2000, 2, 13))
     assert dict(rows(ages, "subject_id", "age"))[6] == 9
+
+
+def test_integers_are_looked_up_like_their_text(spark):
+    lookalikes = ["07", "+7", " 7", "7.0", "7\n", "-0", "", "\u0667", str(2**63)]
+    numbers = [7, 0, -3, 2**63 - 1, -(2**63)]
+    known = [*lookalikes, *map(str, numbers)]
+    values = table(spark, "n long", zip([*numbers, 8, None]))
+    found = rows(values.select(listed_index("n", known, is_integer=True), listed_index("n", known)))
+    places = [*range(len(lookalikes), len(known)), len(known), len(known)]
+    assert found == list(zip(places, places))

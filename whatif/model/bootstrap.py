@@ -45,6 +45,9 @@ _COUNTS_PER_ROW = 8192
 # Columns are counted together while their bins and the classes have at most this many combinations.
 _JOINT_CELLS = 1024
 
+# A block's draws add up to less than this, so one float holds the sums of two trees exactly.
+_PAIR_BASE = 2**26
+
 
 def _thresholds(counts: dict[float, int], bins: int) -> list[float]:
     """Points between neighbouring values that cut them into at most ``bins`` even parts."""
@@ -69,7 +72,8 @@ def _counter(places: Sequence[Place], starts: list[int], n_classes: int) -> Call
 
     A block is a list of arrays: keys, copies, classes, and the bins of each column. Most time goes
     into adding a row's draws to a count. Rows are therefore added once per group of columns, to
-    their combination of bins, and each combination then to its own bins.
+    their combination of bins, and each combination then to its own bins. Trees that reach the
+    same rows are added two at a time. Most nodes have few rows, which go straight to their bins.
     """
     n_places, width, frequencies = len(places), starts[-1] * n_classes, _draw_frequencies()
     widest_first = np.argsort(np.diff(starts))[::-1]
@@ -99,30 +103,62 @@ def _counter(places: Sequence[Place], starts: list[int], n_classes: int) -> Call
         codes = [codes.astype(np.min_scalar_type(max(sizes))) for _, codes in groups]
         return codes, sizes, np.hstack(sources), np.hstack(cells).astype(np.intp)
 
+    def set_bits(mask):
+        """Where a packed mask is true. Of a sparse one, only the bytes with a bit are searched."""
+        filled = (mask != 0).nonzero()[0]
+        if 2 * len(filled) > len(mask):
+            return np.unpackbits(mask).view(bool).nonzero()[0]
+        bits = np.unpackbits(mask[filled]).view(bool).nonzero()[0]
+        return filled[bits >> 3] << 3 | bits & 7
+
+    def adder(bins, labels):
+        """A function that takes rows, and gives one that sums a weight of each per cell."""
+        codes, sizes, sources, cells = combine(bins, labels)
+        cells_by_row = np.stack(bins, axis=1) * n_classes + labels[:, None]
+        cells_by_row = cells_by_row.astype(np.min_scalar_type(width))
+
+        def for_rows(rows):
+            if len(rows) * len(bins) < len(cells):
+                own_cells = cells_by_row.take(rows, axis=0).ravel()
+                return lambda weights: np.bincount(own_cells, weights.repeat(len(bins)), width)
+            own_codes = [group.take(rows).astype(np.intp) for group in codes]
+
+            def by_combination(weights):
+                joint = [np.bincount(own, weights, size) for own, size in zip(own_codes, sizes)]
+                return np.bincount(cells, np.concatenate(joint).take(sources), width)
+
+            return by_combination
+
+        return for_rows
+
+    def draw(tree, keys, first_draw, draws):
+        hashed = keys * tree
+        hashed >>= 64 - _DRAW_BITS
+        hashed = hashed.view(np.int64)
+        hashed += first_draw
+        return draws.take(hashed)
+
     def add_block(block, draws, totals):
         keys, copies, labels, *bins = block
-        keys, first_draw = keys.astype(np.uint64), (copies.astype(np.int64) - 1) << _DRAW_BITS
-        codes, sizes, sources, cells = combine(bins, labels)
+        keys, first_draw = keys.astype(np.uint64), (copies.astype(np.int32) - 1) << _DRAW_BITS
+        adder_for = adder(bins, labels)
         everyone, passing = np.packbits(np.ones(len(keys), bool)), {}
         for column, low, high, inside in all_steps:
             in_range = (bins[column] >= low) & (bins[column] < high)
             passing[column, low, high, inside] = np.packbits(in_range == inside)
 
         for steps, trees in trees_at.items():
-            reached = reduce(np.bitwise_and, map(passing.get, steps), everyone)
-            rows = np.unpackbits(reached).view(bool).nonzero()[0]
+            rows = set_bits(reduce(np.bitwise_and, map(passing.get, steps), everyone))
             if not len(rows):
                 continue
-            own_keys, own_first = keys[rows], first_draw[rows]
-            own_codes = [group[rows].astype(np.intp) for group in codes]
-            for n, tree in trees:
-                hashed = own_keys * tree
-                hashed >>= 64 - _DRAW_BITS
-                hashed = hashed.view(np.int64)
-                hashed += own_first
-                weights = draws.take(hashed).astype(float)
-                joint = [np.bincount(own, weights, size) for own, size in zip(own_codes, sizes)]
-                totals[n] += np.bincount(cells, np.concatenate(joint).take(sources), width)
+            add_up, own = adder_for(rows), (keys.take(rows), first_draw.take(rows), draws)
+            for (n, tree), (other_n, other) in zip(trees[::2], trees[1::2]):
+                weights = draw(tree, *own) * float(_PAIR_BASE)
+                weights += draw(other, *own)
+                totals[[n, other_n]] += np.divmod(add_up(weights).astype(np.int64), _PAIR_BASE)
+            if len(trees) % 2:
+                n, tree = trees[-1]
+                totals[n] += add_up(draw(tree, *own).astype(float))
 
     def count_blocks(blocks):
         outcomes = np.tile(np.arange(256, dtype=np.uint8), len(frequencies))

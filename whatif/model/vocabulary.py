@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from whatif.operators.counting import value_counts
 from whatif.operators.encoding import MAX_LISTED_VALUES, index_column, listed_index
@@ -25,7 +26,7 @@ def _with_index(
     """Add a value's place in ``known``, or else its length, as a nominal column for MLlib."""
     source = rows
     if len(known) <= MAX_LISTED_VALUES:
-        index = listed_index(column, known)
+        index = listed_index(column, known, isinstance(rows.schema[column].dataType, IntegralType))
     else:
         # No list is longer than MAX_SLOTS.
         places = literal_table(rows.sparkSession, enumerate(known), struct_of(_at=INT, _text=TEXT))

@@ -7,6 +7,7 @@ and never has to fit in one process: the case column alone has a value per case.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -38,9 +39,19 @@ def position_column(feature: str) -> str:
     return f"{SHORT_NAMES.get(feature, feature)}_pos"
 
 
-def listed_index(feature: str, known: Sequence[str]) -> Column:
-    """The place of a column's value, as text, in a short list; its length if it is absent."""
-    place = F.array_position(literal_array(known, "string"), F.col(feature).cast("string"))
+def _integer_written_as(text: str) -> int | None:
+    """The 64-bit integer that Spark would write as exactly this text, if there is one."""
+    is_plain = re.fullmatch("0|-?[1-9][0-9]{0,18}", text)
+    return int(text) if is_plain and -(2**63) <= int(text) < 2**63 else None
+
+
+def listed_index(feature: str, known: Sequence[str], is_integer: bool = False) -> Column:
+    """The place of a column's value, as text, in a short list; its length if it is absent.
+
+    For an integer column, ``is_integer`` finds the same place without making text of every row.
+    """
+    values, kind = (map(_integer_written_as, known), "bigint") if is_integer else (known, "string")
+    place = F.array_position(literal_array(values, kind), F.col(feature).cast(kind))
     # An absent value has place 0, which wraps to the first unused number.
     return F.pmod(or_zero(place) - 1, F.lit(len(known) + 1)).cast("int")
 
