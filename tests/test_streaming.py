@@ -11,17 +11,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import BIG, GOOD_LINE, HEADER, MOMENTS, awkward_tables
-from tests.support import arrow_table, assert_same_rows, rows, specified, table
+from tests.support import arrow_table, assert_same_rows, physical_plan, rows, specified, table
 from whatif.cli import jobs
 from whatif.model.forest import ForestSettings
 from whatif.model.held_out import FoldTrainer
+from whatif.operators.register import Register
 from whatif.plans.ingest import HistoryStore
+from whatif.plans.inputs import cohort_forest
 from whatif.plans.scoring import score_population
-from whatif.schema import CANDIDATE_KEY
+from whatif.schema import CANDIDATE_KEY, REPORTING_DATE
 from whatif.sources.batches import AppendTable, Buckets
-from whatif.streaming.requests import stream_score_requests
+from whatif.sources.tables import Tables
+from whatif.streaming.requests import answer_requests, stream_score_requests
 from whatif.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -199,3 +203,23 @@ def test_answers_are_compressed_json_lines_that_can_follow_plain_ones(spark, tmp
     assert plain and 0 < len(packed) < len(gzip.decompress(packed)) / 2
     lines = (plain + gzip.decompress(packed)).splitlines()
     assert sorted(tuple(json.loads(line).values()) for line in lines) == sorted(rows(answers))
+
+
+def test_candidates_are_neither_stored_nor_shuffled_on_the_way_to_an_answer(
+    spark, awkward, monkeypatch
+):
+    tables, stored, write = Tables(spark, awkward), set(), DataFrameWriter.parquet
+    forest = cohort_forest(tables, ForestSettings(num_trees=3, max_depth=1), REPORTING_DATE)
+    requests = tables["subjects"].selectExpr("subject_id AS request_id", "subject_id")
+
+    def note_write(writer, *args, **options):
+        stored.update(writer._df.columns)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_write)
+    answers = answer_requests(requests, Register.of(tables), [forest, forest], REPORTING_DATE)
+    expected = specified(awkward, "scorable_candidates", ", ".join(CANDIDATE_KEY))
+    assert_same_rows(rows(answers, *CANDIDATE_KEY), expected)
+    assert "case_id" in stored and "option_id" not in stored
+    plan = physical_plan(answers)
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")

@@ -117,15 +117,18 @@ def _fold_forests(
 def answer_requests(
     requests: DataFrame, register: Register, forests: list[Forest], as_of: date
 ) -> DataFrame:
-    """Every request with the scored candidates of its person, each person being scored once."""
-    situations = register.for_subjects(requests).situations(complete=True)
+    """Every request with the scored candidates of its person.
+
+    Requests meet situations before options are added, so no row per candidate is stored or
+    shuffled on the way. Where requests repeat much, each combination of features is scored once.
+    """
+    situations = materialize(register.for_subjects(requests).situations(complete=True))
+    asked = many_to_many_join(situations, requests.select("request_id", "subject_id"), "subject_id")
     per_fold = [
         forest.score(register.offers(as_of, own))
-        for forest, own in zip(forests, split_by_fold(situations, len(forests)))
+        for forest, own in zip(forests, split_by_fold(asked, len(forests)))
     ]
-    scores = reduce(DataFrame.unionByName, per_fold).select(*CANDIDATE_KEY, "p_relapse")
-    asked = requests.select("request_id", "subject_id")
-    return many_to_many_join(materialize(scores), asked, "subject_id")
+    return reduce(DataFrame.unionByName, per_fold).select("request_id", *CANDIDATE_KEY, "p_relapse")
 
 
 def stream_score_requests(
