@@ -38,6 +38,9 @@ _DRAW_BITS = 16
 # A stored row holds at most this many pieces.
 _PIECES_PER_ROW = 64
 
+# The bits of a long, without its sign.
+_WORD_BITS = 63
+
 # A task holds this many pieces at a time, and hands on its counts in rows of this many.
 _BLOCK_ROWS = 100_000
 _COUNTS_PER_ROW = 8192
@@ -177,6 +180,19 @@ def _renumbering(stored: Sequence[str], known: Sequence[str]) -> np.ndarray:
     return np.array([places.get(value, len(known)) for value in (*stored, None)])
 
 
+def _bit_fields(sizes: dict[str, int]) -> list[list[tuple[str, int, int]]]:
+    """Numbers from 0 to these sizes, side by side in longs: per long each name, shift and mask."""
+    words, used = [[]], 0
+    for name, size in sizes.items():
+        bits = size.bit_length()
+        if used + bits > _WORD_BITS:
+            words.append([])
+            used = 0
+        words[-1].append((name, used, 2**bits - 1))
+        used += bits
+    return words
+
+
 @dataclass(frozen=True)
 class PackedPatterns:
     """Patterns stored once for all forests that learn from them, each value by its number.
@@ -223,11 +239,24 @@ class PackedPatterns:
             {"key": F.xxhash64("key", "copies"), "copies": F.least("copies", F.lit(_PIECE_COPIES))}
         )
 
+        # Handing rows to Python costs time per column, so the small numbers travel together.
+        layout = _bit_fields({"copies": _PIECE_COPIES} | sizes)
+        joined = [
+            sum(F.shiftleft(F.col(name).cast("bigint"), shift) for name, shift, _ in word)
+            for word in layout
+        ]
+        pieces = pieces.select("part", "key", *[w.alias(f"word_{n}") for n, w in enumerate(joined)])
+
         def pack(batches):
             step = _PIECES_PER_ROW * record.itemsize
             for batch in batches:
-                parts, *columns = (column.to_numpy() for column in batch.columns)
-                records = np.rec.fromarrays(columns, record)
+                parts, keys, *words = (column.to_numpy() for column in batch.columns)
+                numbers = [
+                    word >> shift & mask
+                    for word, held in zip(words, layout)
+                    for _, shift, mask in held
+                ]
+                records = np.rec.fromarrays([keys, *numbers], record)
                 for part in np.unique(parts):
                     own = records[parts == part].tobytes()
                     rows = [own[first : first + step] for first in range(0, len(own), step)]
