@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, rows, session_settings
 from whatif.cli import jobs
 from whatif.operators import partitioning
+from whatif.operators.encoding import listed_index
 from whatif.operators.register import Register
 from whatif.plans.candidates import subject_candidates
 from whatif.schema import FEATURES
@@ -90,3 +91,13 @@ def test_vectors_take_any_number_of_values_without_collecting_them(spark, small,
 
 def test_a_line_is_split_only_once(spark, small):
     assert physical_plan(jobs()["history_rejects"](spark, small)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("low", [-(2**63), -3, 2**63 - 8])
+def test_integers_that_lie_close_together_are_numbered_without_a_search(spark, low):
+    known = [str(low + 7), "other", str(low), str(low + 2)]
+    values = [None, -(2**63), 2**63 - 1, 2**32 - 3, *range(low, low + 8)]
+    frame = spark.createDataFrame(list(zip(values)), "value long")
+    indexed = frame.withColumn("place", listed_index("value", known, is_integer=True))
+    assert_same_rows(rows(indexed), [(n, [*known, str(n)].index(str(n))) for n in values])
+    assert "array_position" not in physical_plan(indexed)

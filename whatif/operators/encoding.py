@@ -27,6 +27,9 @@ from whatif.sources.scratch import materialize
 # A feature with at most this many values is looked up in a literal list instead of by a join.
 MAX_LISTED_VALUES = 256
 
+# Listed integers that lie within this distance are looked up by position instead of searched for.
+_MAX_TABLE_SPAN = 4096
+
 # ML vectors address their slots with 32-bit integers.
 _MAX_SLOTS = 2**31 - 1
 
@@ -45,12 +48,25 @@ def _integer_written_as(text: str) -> int | None:
     return int(text) if is_plain and -(2**63) <= int(text) < 2**63 else None
 
 
+def _index_by_position(number: Column, places: Mapping[int, int], absent: int) -> Column:
+    """A number's place, from a table with an entry for every integer in the range of ``places``."""
+    low, high = min(places), max(places)
+    table = literal_array((places.get(n, absent) for n in range(low, high + 1)), "int")
+    entry = F.get(table, (number - low).cast("int"))
+    return F.when(number.between(low, high), entry).otherwise(absent)
+
+
 def listed_index(feature: str, known: Sequence[str], is_integer: bool = False) -> Column:
     """The place of a column's value, as text, in a short list; its length if it is absent.
 
     For an integer column, ``is_integer`` finds the same place without making text of every row.
     """
-    values, kind = (map(_integer_written_as, known), "bigint") if is_integer else (known, "string")
+    values, kind = known, "string"
+    if is_integer:
+        values, kind = [*map(_integer_written_as, known)], "bigint"
+        places = {value: values.index(value) for value in values if value is not None}
+        if places and max(places) - min(places) < _MAX_TABLE_SPAN:
+            return _index_by_position(F.col(feature).cast(kind), places, len(known))
     place = F.array_position(literal_array(values, kind), F.col(feature).cast(kind))
     # An absent value has place 0, which wraps to the first unused number.
     return F.pmod(or_zero(place) - 1, F.lit(len(known) + 1)).cast("int")
