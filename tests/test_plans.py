@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, rows, session_settings
 from whatif.cli import jobs
 from whatif.operators import partitioning
+from whatif.operators.changes import differences
 from whatif.operators.encoding import listed_index
 from whatif.operators.register import Register
 from whatif.plans.candidates import subject_candidates
@@ -101,3 +102,14 @@ def test_integers_that_lie_close_together_are_numbered_without_a_search(spark, l
     indexed = frame.withColumn("place", listed_index("value", known, is_integer=True))
     assert_same_rows(rows(indexed), [(n, [*known, str(n)].index(str(n))) for n in values])
     assert "array_position" not in physical_plan(indexed)
+
+
+def test_versions_are_sorted_by_plain_columns_and_still_match_on_null(spark, large_table_plans):
+    schema = "a long, b int, value string"
+    before = spark.createDataFrame([(1, None, "x"), (None, 0, "x"), (2, None, None)], schema)
+    after = spark.createDataFrame([(1, 0, "x"), (None, 0, "y"), (2, None, None)], schema)
+    changes = differences(before, after, ["a", "b"])
+    sorts = re.findall(".* ASC NULLS FIRST", physical_plan(changes))
+    assert sorts and all("a#" in order and "b#" in order for order in sorts)
+    expected = [(1, None, "delete", "x"), (1, 0, "insert", "x"), (None, 0, "update", "y")]
+    assert_same_rows(rows(changes), expected)

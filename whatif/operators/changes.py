@@ -64,13 +64,17 @@ def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     A deleted row shows its old values and the others their new ones. Null equals null, in keys too.
     """
     values = F.struct(*[name for name in after.columns if name not in keys])
-    key = F.struct(*keys).alias("key")
+    # Joined column by column, as Spark sorts by a struct much more slowly than by its fields.
+    sides = {key: (F.col(f"before.{key}"), F.col(f"after.{key}")) for key in keys}
+    same_key = [left.eqNullSafe(right) for left, right in sides.values()]
+    key = [F.coalesce(*both).alias(name) for name, both in sides.items()]
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), INSERT).when(new.isNull(), DELETE).otherwise(UPDATE)
     return (
-        before.select(key, values.alias("old"))
-        .join(after.select(key, values.alias("new")), "key", "full")
+        before.select(*keys, values.alias("old"))
+        .alias("before")
+        .join(after.select(*keys, values.alias("new")).alias("after"), same_key, "full")
         .where(~old.eqNullSafe(new))
-        .select("key.*", kind.alias("change_kind"), F.coalesce(new, old).alias("shown"))
+        .select(*key, kind.alias("change_kind"), F.coalesce(new, old).alias("shown"))
         .select(*keys, "change_kind", "shown.*")
     )
